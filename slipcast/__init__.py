@@ -1,8 +1 @@
 """Delay risk of software releases, computed from issue-tracker tables on Spark."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their code, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+MAX_DENSE_CELLS = 2**25
+
 
 class SparseRows(NamedTuple):
     """Row i has the entries from ``offsets[i]`` up to ``offsets[i + 1]``. Zeros are not stored."""
@@ -35,22 +38,58 @@ class SparseRows(NamedTuple):
         """The positions of the given rows' entries, row after row, and how many each row has."""
         firsts = self.offsets[rows]
         sizes = self.offsets[rows + 1] - firsts
-        entries = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
-        entries += np.arange(len(entries))
-        return entries, sizes
+        return _spans(firsts, sizes), sizes
 
     def take(self, rows: np.ndarray) -> SparseRows:
         entries, sizes = self.entries_of(rows)
         return SparseRows(np.append(0, np.cumsum(sizes)), self.features[entries], self.values[entries])
 
+    def by_feature(self) -> SparseColumns:
+        order = self.features.argsort(stable=True)
+        return SparseColumns(self.n_rows, self.features[order], self.entry_rows()[order], self.values[order])
+
+
+class SparseColumns(NamedTuple):
+    """The same entries sorted by feature, so that a few features can be read without going over the others."""
+
+    n_rows: int
+    features: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
     def dense(self, features: np.ndarray) -> np.ndarray:
-        """A matrix with one column for each of the given ascending features."""
-        columns = np.searchsorted(features, self.features)
-        wanted = np.append(features, -1)[columns] == self.features
-        matrix = np.zeros((self.n_rows, len(features)))
-        matrix[self.entry_rows()[wanted], columns[wanted]] = self.values[wanted]
+        """A matrix with all the rows' values for each of the given features."""
+        cells, values = self._cells(features)
+        matrix = np.zeros((len(features), self.n_rows))
+        matrix.ravel()[cells] = values
         return matrix
 
+    def reader(self, features: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that reads that matrix at flat positions. It searches instead if the matrix would be large."""
+        if len(features) * self.n_rows <= MAX_DENSE_CELLS:
+            return self.dense(features).ravel().__getitem__
+        cells, values = self._cells(features)
+        cells, values = np.append(cells, len(features) * self.n_rows), np.append(values, 0.0)
+
+        def search(wanted: np.ndarray) -> np.ndarray:
+            found = cells.searchsorted(wanted)
+            return values[found] * (cells[found] == wanted)
+
+        return search
+
+    def _cells(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = self.features.searchsorted(features)
+        sizes = self.features.searchsorted(features, side="right") - firsts
+        entries = _spans(firsts, sizes)
+        return (np.arange(len(features)) * self.n_rows).repeat(sizes) + self.rows[entries], self.values[entries]
+
+
+def _spans(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and lengths, joined."""
+    positions = (firsts + sizes - sizes.cumsum()).repeat(sizes)
+    positions += np.arange(len(positions))
+    return positions
+
 
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal keys begins."""
@@ -59,9 +98,16 @@ def run_starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray, in_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and the sum of each one's values. ``in_runs`` suits joined sorted lists."""
-    order = np.argsort(keys, stable=in_runs)
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative keys, ascending, and the sum of each one's values."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits < 64:
+        # Sorting keys with their places appended is several times faster than an argsort.
+        packed = keys << place_bits | np.arange(len(keys))
+        packed.sort()
+        order = packed & (2**place_bits - 1)
+    else:
+        order = keys.argsort()
     keys = keys[order]
     starts = run_starts(keys)
     return keys[starts], np.add.reduceat(values[order], starts)

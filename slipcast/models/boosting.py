@@ -11,15 +11,17 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from slipcast.functions.draws import SEED
+from slipcast.models.histograms import Sample
 from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
     MAX_DEPTH,
     OPEN,
     Ensemble,
     SplitRule,
-    descend,
-    fractions,
+    all_leaves,
     grow,
+    is_drawn,
+    join,
     logistic,
     new_roots,
     scramble,
@@ -27,7 +29,7 @@ from slipcast.models.trees import (
     tree_numbers,
 )
 
-TREES_PER_REFRESH = 12
+TREES_PER_REFRESH = 8
 REFRESHES_PER_CHECKPOINT = 5
 # Derivatives are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-24
@@ -90,7 +92,7 @@ def fit_boosters(data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndar
             for booster, found in zip(boosters, data.find_splits([booster.grove() for booster in boosters], blocks)):
                 booster.advance(*found)
                 if booster.is_complete:
-                    yield booster.number, Ensemble(np.concatenate(booster.finished), averaged=False)
+                    yield booster.number, Ensemble(join(booster.finished), averaged=False)
             boosters = [booster for booster in boosters if not booster.is_complete]
 
             while len(cached) > 1:
@@ -121,12 +123,11 @@ class _Booster:
 
     @property
     def pending(self) -> np.ndarray:
-        return np.concatenate([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
+        return join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
 
     def grove(self) -> Grove:
-        salts = scramble(tree_numbers(self.growing), self.params.seed)
-        pulls = partial(_log_loss_pulls, self.number, self.pending, self.weights, self.params.subsample, salts)
-        return Grove(self.growing, self.params.rule, pulls)
+        sample = partial(_log_loss_sample, self.number, self.pending, self.weights, self.params.subsample, self.params.seed)
+        return Grove(self.number, self.growing, self.params.rule, sample)
 
     def advance(self, leaf_sums: np.ndarray, splits: np.ndarray) -> None:
         """Take the outcome of a pass. Only the oldest tree saw exact derivatives in it, so only that can finish."""
@@ -138,7 +139,7 @@ class _Booster:
             self.n_pending += 1
             self.growing = younger
         if self.n_started < self.params.n_estimators and (self.params.overlap or not len(self.growing)):
-            self.growing = np.concatenate([self.growing, new_roots(range(self.n_started, self.n_started + 1))])
+            self.growing = join([self.growing, new_roots(range(self.n_started, self.n_started + 1))])
             self.n_started += 1
 
 
@@ -149,30 +150,32 @@ def _refresh_margins(blocks: RDD, boosters: Sequence[_Booster]) -> RDD:
         booster.n_pending = 0
 
     def refresh(block: Block) -> Block:
-        return block._replace(margins={number: _margins(block, number, trees) for number, trees in pending.items()})
+        margins = {number: _margins(block, number, trees) for number, trees in pending.items() if number in block.lane}
+        return block._replace(margins=margins)
 
     return blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _margins(block: Block, number: int, pending: np.ndarray) -> np.ndarray:
-    return block.margins.get(number, 0.0) + pending["value"][descend(pending, block.binned.rows)].sum(axis=0)
-
-
-def _log_loss_pulls(
-    number: int,
-    pending: np.ndarray,
-    weights: np.ndarray,
-    subsample: float,
-    salts: np.ndarray,
-    block: Block,
-    outputs: np.ndarray,
-) -> np.ndarray:
-    """The weighted gradient and hessian of each row for each growing tree, given all the trees before it."""
-    probabilities = logistic(_margins(block, number, pending) + (np.cumsum(outputs, axis=0) - outputs))
-    scale = weights[block.parts, block.labels] / RESOLUTION
+    return block.margins.get(number, 0.0) + pending["value"][all_leaves(pending, block.binned.columns)].sum(axis=0)
+
+
+def _log_loss_sample(
+    number: int, pending: np.ndarray, weights: np.ndarray, subsample: float, seed: int, nodes: np.ndarray, block: Block
+) -> Sample:
+    """Each growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
+    leaves = all_leaves(nodes, block.binned.columns)
+    outputs = nodes["value"][leaves]
+    margins = _margins(block, number, pending) + (outputs.cumsum(axis=0) - outputs)
+
+    scales = weights[block.parts, block.labels] / RESOLUTION
+    counts = np.broadcast_to(scales > 0, leaves.shape)
     if subsample < 1:
-        scale = scale * (fractions(block.draws, salts[:, None]) < subsample)
-    pulls = np.empty(outputs.shape, complex)
-    pulls.real = np.rint(scale * (probabilities - block.labels)) * RESOLUTION
-    pulls.imag = np.rint(scale * probabilities * (1 - probabilities)) * RESOLUTION
-    return pulls
+        counts = counts & is_drawn(block.draws, scramble(tree_numbers(nodes), seed)[:, None], subsample)
+    chosen = np.flatnonzero(counts)
+    rows = chosen - chosen // len(scales) * len(scales)
+    probabilities, scales = logistic(margins.ravel()[chosen]), scales[rows]
+    pulls = np.empty(len(rows), complex)
+    pulls.real = np.rint(scales * (probabilities - block.labels[rows])) * RESOLUTION
+    pulls.imag = np.rint(scales * probabilities * (1 - probabilities)) * RESOLUTION
+    return Sample(rows, leaves.ravel()[chosen], pulls)

@@ -6,20 +6,24 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate, chain, count
 
 import numpy as np
 
 from slipcast.functions.draws import SEED
+from slipcast.models.histograms import Sample
 from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
     MAX_DEPTH,
     OPEN,
     Ensemble,
     SplitRule,
-    fractions,
+    descend,
     grow,
     in_steps,
+    join,
     new_roots,
+    quantile_of_draws,
     scramble,
     tree_numbers,
 )
@@ -28,8 +32,8 @@ from slipcast.operators.sampling import balanced_weights
 FORESTS_AT_ONCE = 5
 # Weights are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-16
-# The distribution function of Poisson(1): how often a bootstrap sample of a large table holds a given row.
-BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
+# A bootstrap sample of a large table holds a row Poisson(1) times: once for each of these limits that its draw reaches.
+BOOTSTRAP_LIMITS = np.array(list(map(quantile_of_draws, accumulate(math.exp(-1) / math.factorial(n) for n in range(10)))))
 
 
 @dataclass(frozen=True)
@@ -65,38 +69,52 @@ class ForestParams:
 
 
 def fit_forests(data: TrainingSet, fits: Sequence[tuple[ForestParams, np.ndarray]]) -> Iterator[tuple[int, Ensemble]]:
-    """Fit a forest for each pair of settings and ``data.weights``, yielding its number and trees."""
-    for first in range(0, len(fits), FORESTS_AT_ONCE):
-        forests = [_plant(data, *fit) for fit in fits[first : first + FORESTS_AT_ONCE]]
-        while growing := [
-            (groves, place)
-            for groves in forests
-            for place, grove in enumerate(groves)
-            if OPEN in grove.nodes["feature"]
-        ]:
-            for (groves, place), found in zip(growing, data.find_splits([groves[place] for groves, place in growing])):
-                groves[place] = groves[place]._replace(nodes=grow(groves[place].nodes, *found, groves[place].rule))
-        for number, groves in enumerate(forests, first):
-            yield number, Ensemble(np.concatenate([grove.nodes for grove in groves]), averaged=True)
-
-
-def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray) -> list[Grove]:
-    if params.class_weight == "balanced":
-        weights = weights * data.weights(np.flatnonzero(weights.any(axis=1)), balanced_weights)
-    weights = np.rint(weights / RESOLUTION) * RESOLUTION
+    """Fit a forest for each pair of settings and ``data.weights``, yielding its number and trees.
+
+    On rows that are balanced already, class weights change nothing, and fits that differ only in them share a forest.
+    """
+    distinct: dict[tuple, tuple[ForestParams, np.ndarray, list[int]]] = {}
+    for number, (params, weights) in enumerate(fits):
+        if params.class_weight == "balanced":
+            weights = weights * data.weights(np.flatnonzero(weights.any(axis=1)), balanced_weights)
+        params, weights = replace(params, class_weight="none"), np.rint(weights / RESOLUTION) * RESOLUTION
+        distinct.setdefault((params, weights.tobytes()), (params, weights, []))[2].append(number)
+
+    waiting = list(distinct.values())
+    while batch := waiting[:FORESTS_AT_ONCE]:
+        waiting, grove_numbers = waiting[FORESTS_AT_ONCE:], count()
+        forests = [_plant(data, params, weights, grove_numbers) for params, weights, _ in batch]
+        grown = _grow_out(data, list(chain.from_iterable(forests)))
+        for groves, (_, _, numbers) in zip(forests, batch):
+            forest = Ensemble(join([grown[grove.number] for grove in groves]), averaged=True)
+            yield from ((number, forest) for number in numbers)
+
+
+def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray, numbers: Iterator[int]) -> list[Grove]:
     n_trees, max_depth = params.size
     min_leaf_weight = params.min_leaf_share * (weights * data.counts).sum()
     rule = SplitRule(max_depth, min_leaf_weight, params.feature_share, params.seed, per_node=True)
-    return [
-        Grove(roots, rule, partial(_bootstrap_pulls, weights, scramble(tree_numbers(roots), params.seed)))
-        for roots in in_steps(new_roots(range(n_trees)))
-    ]
+    sample = partial(_bootstrap_sample, weights, params.seed)
+    return [Grove(next(numbers), roots, rule, sample) for roots in in_steps(new_roots(range(n_trees)))]
+
+
+def _grow_out(data: TrainingSet, groves: list[Grove]) -> dict[int, np.ndarray]:
+    """Grow groves until none has an open leaf, and return their nodes by number."""
+    grown = {}
+    while groves:
+        for grove, found in zip(groves, data.find_splits(groves)):
+            grown[grove.number] = grow(grove.nodes, *found, grove.rule)
+        groves = [grove._replace(nodes=grown[grove.number]) for grove in groves if OPEN in grown[grove.number]["feature"]]
+    return grown
 
 
-def _bootstrap_pulls(weights: np.ndarray, salts: np.ndarray, block: Block, _outputs: np.ndarray) -> np.ndarray:
-    """The derivatives of squared error at 0, for each tree's bootstrap sample.
+def _bootstrap_sample(weights: np.ndarray, seed: int, nodes: np.ndarray, block: Block) -> Sample:
+    """Each tree's bootstrap sample, pulling with the derivatives of squared error at 0.
 
     With these the rule's gain is the fall in Gini impurity, halved, and a leaf's value is its share of late rows.
     """
-    repeats = np.searchsorted(BOOTSTRAP_CDF, fractions(block.draws, salts[:, None]))
-    return repeats * (weights[block.parts, block.labels] * (1j - block.labels))
+    pulls = weights[block.parts, block.labels] * (1j - block.labels)
+    draws = scramble(block.draws, scramble(tree_numbers(nodes), seed)[:, None])
+    trees, rows = ((draws >= BOOTSTRAP_LIMITS[0]) & (pulls != 0)).nonzero()
+    repeats = (draws[trees, rows] >= BOOTSTRAP_LIMITS[:, None]).sum(axis=0, dtype=np.uint8)
+    return Sample(rows, descend(nodes, block.binned.columns, trees, rows), repeats * pulls[rows])

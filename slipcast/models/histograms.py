@@ -12,14 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slipcast.functions.sparse import SparseRows, run_starts, sum_by_key
-from slipcast.models.trees import OPEN, SplitRule, fractions, scramble
+from slipcast.functions.sparse import SparseColumns, SparseRows, run_starts, sum_by_key
+from slipcast.models.trees import OPEN, SplitRule, is_drawn, scramble
 
-# Upper bin edges: 19% apart for shares and counts, below 64, and 2% apart for durations.
-_POSITIVE_EDGES = 2 ** np.concatenate([np.arange(-10, 6, 1 / 4), np.arange(6, 64, 1 / 32)])
+# Upper bin edges: three per doubling for shares and counts, which lie below 64, and 32 per doubling for durations.
+_POSITIVE_EDGES = 2 ** np.concatenate([np.arange(-4 * 3, 6 * 3) / 3, np.arange(6 * 32, 64 * 32) / 32])
 EDGES = np.concatenate([-_POSITIVE_EDGES[::-1], [-np.finfo(float).tiny, 0.0], _POSITIVE_EDGES])
 ZERO_BIN = int(np.searchsorted(EDGES, 0.0))
 BIN_BITS = 12
+# Adding into a dense table beats sorting until the table has about this many cells per entry.
+DENSE_TABLE_RATIO = 2
 
 SPLIT = np.dtype(
     [
@@ -36,47 +38,59 @@ class BinnedRows(NamedTuple):
     """Rows whose entries each point, through ``cells``, at one of the distinct ``codes`` of a feature and a bin."""
 
     rows: SparseRows
+    columns: SparseColumns
     cells: np.ndarray
     codes: np.ndarray
 
 
+class Sample(NamedTuple):
+    """The rows that count for some tree: each with its leaf in that tree and its derivatives, or ``pulls``."""
+
+    rows: np.ndarray
+    leaves: np.ndarray
+    pulls: np.ndarray
+
+
 def bin_rows(rows: SparseRows) -> BinnedRows:
     codes, cells = np.unique(rows.features << BIN_BITS | np.searchsorted(EDGES, rows.values), return_inverse=True)
-    return BinnedRows(rows, cells, codes)
+    return BinnedRows(rows, rows.by_feature(), cells, codes)
 
 
-def histogram(
-    binned: BinnedRows, nodes: np.ndarray, leaves: np.ndarray, pulls: np.ndarray, rule: SplitRule, feature_bits: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum ``pulls``, the derivatives per tree and row: per leaf, and per open leaf, sampled feature and bin.
+def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> tuple:
+    """Sum the sample's pulls per leaf, and per open leaf, feature that it may split on, and bin.
 
     Returns the leaves' sums, then ascending keys that pack a node's position, a feature and a bin, and their sums.
     """
-    n_rows, n_cells = binned.rows.n_rows, len(binned.codes)
-    leaves, pulls = leaves.ravel(), pulls.ravel()
     node_sums = np.zeros(len(nodes), complex)
-    np.add.at(node_sums, leaves, pulls)
+    np.add.at(node_sums, sample.leaves, sample.pulls)
 
     is_open = nodes["feature"] == OPEN
-    positions = np.flatnonzero(is_open)
+    positions = is_open.nonzero()[0]
     draws = scramble(scramble(nodes["tree"][positions], rule.seed), nodes["node"][positions] * rule.per_node)
-    features = binned.codes >> BIN_BITS
-
-    counted = np.flatnonzero(is_open[leaves] & (pulls != 0))
-    entries, sizes = binned.rows.entries_of(counted % n_rows)
-    slots = np.repeat((np.cumsum(is_open) - 1)[leaves[counted]], sizes)
-    cells, sums = binned.cells[entries], np.repeat(pulls[counted], sizes)
-    is_crowded = len(positions) * n_cells < 4 * len(entries)
-    if is_crowded:
-        table = np.zeros(len(positions) * n_cells, complex)
-        np.add.at(table, slots * n_cells + cells, sums)
-        filled = np.flatnonzero(table != 0)
-        (slots, cells), sums = np.divmod(filled, n_cells), table[filled]
-    if rule.feature_share < 1:
-        sampled = np.flatnonzero(fractions(draws[slots], features[cells]) < rule.feature_share)
-        slots, cells, sums = slots[sampled], cells[sampled], sums[sampled]
-    keys = positions[slots] << (feature_bits + BIN_BITS) | binned.codes[cells]
-    return node_sums[nodes["feature"] < 0], *((keys, sums) if is_crowded else sum_by_key(keys, sums))
+    cell_bits = len(binned.codes).bit_length()
+    cell_mask = 2**cell_bits - 1
+
+    def sampled(places: np.ndarray) -> np.ndarray | slice:
+        if rule.feature_share >= 1:
+            return slice(None)
+        features = (binned.codes >> BIN_BITS)[places & cell_mask]
+        return is_drawn(draws[places >> cell_bits], features, rule.feature_share).nonzero()[0]
+
+    counted = is_open[sample.leaves].nonzero()[0]
+    entries, sizes = binned.rows.entries_of(sample.rows[counted])
+    places = ((is_open.cumsum() - 1) << cell_bits)[sample.leaves[counted]].repeat(sizes) | binned.cells[entries]
+    sums = sample.pulls[counted].repeat(sizes)
+    if len(positions) << cell_bits < DENSE_TABLE_RATIO * rule.feature_share * len(places):
+        table = np.zeros(len(positions) << cell_bits, complex)
+        np.add.at(table, places, sums)
+        places = (table != 0).nonzero()[0]
+        places = places[sampled(places)]
+        sums = table[places]
+    else:
+        kept = sampled(places)
+        places, sums = sum_by_key(places[kept], sums[kept])
+    keys = positions[places >> cell_bits] << (feature_bits + BIN_BITS) | binned.codes[places & cell_mask]
+    return node_sums[nodes["feature"] < 0], keys, sums
 
 
 def shard(counts: tuple, n_shards: int, feature_bits: int) -> list[tuple]:
@@ -92,7 +106,7 @@ def shard(counts: tuple, n_shards: int, feature_bits: int) -> list[tuple]:
 
 def merge(histograms: Sequence[tuple]) -> tuple:
     leaf_sums, keys, sums = zip(*histograms)
-    return sum(leaf_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums), in_runs=True)
+    return sum(leaf_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums))
 
 
 def best_splits(counts: tuple, leaf_positions: np.ndarray, rule: SplitRule, feature_bits: int) -> np.ndarray:

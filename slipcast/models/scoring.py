@@ -6,22 +6,24 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.sparse import SparseRows
 from slipcast.models.trees import Ensemble
+from slipcast.session import ship_package
 
 THRESHOLD = 0.5
 
 
 def probability_of(spark: SparkSession, ensemble: Ensemble, features: Column | str = "features") -> Column:
     """The probability of label 1 for a column of sparse features."""
-    shared = spark.sparkContext.broadcast(tuple(ensemble))
+    shared = _share(spark, ensemble)
 
     @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
     def late_probability(maps):
-        return pa.array(Ensemble(*shared.value).probabilities(SparseRows.from_arrow(maps)))
+        return pa.array(shared.value.probabilities(SparseRows.from_arrow(maps)))
 
     return late_probability(features)
 
@@ -37,11 +39,11 @@ def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) ->
 
     Each batch of rows is reduced to its sums inside its task, so the output does not multiply by the trees.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(booster))
+    shared = _share(rows.sparkSession, booster)
 
     def batch_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outputs = Ensemble(*shared.value).outputs(SparseRows.from_arrow(batch["features"]))
+            outputs = shared.value.outputs(SparseRows.from_arrow(batch["features"]))
             margins = np.cumsum(np.vstack([np.zeros(len(batch)), outputs]), axis=0)
             labels = batch["label"].to_numpy()
             losses, hits = np.logaddexp(0, margins * (1 - 2 * labels)), (margins > 0) == labels
@@ -68,3 +70,8 @@ def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) ->
             F.try_divide(F.sum("hits"), n_rows).alias("accuracy"),
         )
     )
+
+
+def _share(spark: SparkSession, ensemble: Ensemble) -> Broadcast:
+    ship_package(spark)
+    return spark.sparkContext.broadcast(ensemble)

@@ -7,48 +7,56 @@ fit runs hundreds of passes over cached NumPy blocks, and planning a query for e
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slipcast.functions.draws import random_bits
 from slipcast.functions.sparse import SparseRows
-from slipcast.models.histograms import BinnedRows, best_splits, better_splits, bin_rows, histogram, merge, shard
-from slipcast.models.trees import Ensemble, SplitRule, descend, tree_numbers
+from slipcast.models.histograms import BinnedRows, Sample, best_splits, better_splits, bin_rows, histogram, merge, shard
+from slipcast.models.trees import Ensemble, SplitRule, tree_numbers
+from slipcast.session import ship_package
 from slipcast.sources.scratch import checkpoint_root
 
+MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
-# A task is worth starting for about this many rows times models.
-MIN_TASK_WORK = 4000
 FEATURES_PER_SHARD = 2**16
 # When a pass cannot yield more histogram cells than this, adding them up directly is cheaper than a shuffle.
-MAX_DIRECT_CELLS = 1_000_000
+MAX_DIRECT_CELLS = 4_000_000
 
 
 class Block(NamedTuple):
-    """One Arrow batch of training rows. ``margins`` holds each booster's log-odds so far, by the booster's number."""
+    """One Arrow batch of training rows. ``margins`` holds each booster's log-odds so far, by the booster's number.
+
+    The block counts for the groves whose numbers are in ``lane``.
+    """
 
     binned: BinnedRows
     draws: np.ndarray
     parts: np.ndarray
     labels: np.ndarray
     margins: dict[int, np.ndarray]
+    lane: range = range(sys.maxsize)
 
 
 class Grove(NamedTuple):
-    """Trees that grow by one rule. ``pulls(block, outputs)`` gives their derivatives from their current outputs."""
+    """Trees that grow by one rule. ``sample(nodes, block)`` says which rows pull on which of their leaves."""
 
+    number: int
     nodes: np.ndarray
     rule: SplitRule
-    pulls: Callable[[Block, np.ndarray], np.ndarray]
+    sample: Callable[[np.ndarray, Block], Sample]
 
 
 class TrainingSet:
@@ -61,6 +69,7 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, ids: Sequence[str], part: Column | None = None, n_models: int = 1):
         spark = rows.sparkSession
         checkpoint_root(spark)
+        ship_package(spark)
         part = F.lit(0) if part is None else part
         rows = rows.select("features", random_bits(ids, "rows").alias("draw"), part.alias("part"), "label")
         groups = (
@@ -78,11 +87,18 @@ class TrainingSet:
         self._n_features = max(feature or 0 for feature in last_features) + 1
         self._context = spark.sparkContext
 
-        n_useful = min(self._context.defaultParallelism, sum(n_rows) * n_models // MIN_TASK_WORK)
-        n_partitions = max(2, n_useful, math.ceil(sum(n_rows) / MAX_PARTITION_ROWS))
-        packed = rows.repartition(n_partitions, "draw").mapInArrow(_pack_blocks, "block binary")
-        self.blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-        self.blocks.checkpoint()
+        # With fewer partitions than cores, each is served in several lanes that divide the models between them.
+        n_cores, n_all = self._context.defaultParallelism, sum(n_rows)
+        n_partitions = max(2, min(n_cores, n_all // MIN_PARTITION_ROWS), math.ceil(n_all / MAX_PARTITION_ROWS))
+        n_lanes = max(1, min(n_models, n_cores // n_partitions))
+
+        def unpack(index: int, records: Iterable[Row]) -> Iterator[Block]:
+            lane = range(index // n_partitions, sys.maxsize, n_lanes)
+            return (pickle.loads(record.block)._replace(lane=lane) for record in records)
+
+        packed = rows.repartition(n_partitions, "draw").mapInArrow(_pack_blocks, "block binary").rdd
+        self.blocks = self._context.union([packed] * n_lanes).mapPartitionsWithIndex(unpack)
+        self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -108,11 +124,12 @@ class TrainingSet:
         targets = [(np.flatnonzero(grove.nodes["feature"] < 0), grove.rule) for grove in groves]
 
         def count(block: Block) -> Iterator[tuple]:
-            for number, (nodes, rule, pulls) in enumerate(groves):
-                leaves = descend(nodes, block.binned.rows)
-                counts = histogram(block.binned, nodes, leaves, pulls(block, nodes["value"][leaves]), rule, feature_bits)
-                for shard_no, piece in enumerate(shard(counts, n_shards, feature_bits)):
-                    yield number * n_shards + shard_no, [piece]
+            _settle_worker()
+            for place, (number, nodes, rule, sample) in enumerate(groves):
+                if number in block.lane:
+                    counts = histogram(block.binned, sample(nodes, block), nodes, rule, feature_bits)
+                    for shard_no, piece in enumerate(shard(counts, n_shards, feature_bits)):
+                        yield place * n_shards + shard_no, [piece]
 
         def choose(keyed: tuple) -> tuple:
             number, counts = keyed[0] // n_shards, merge(keyed[1])
@@ -135,8 +152,8 @@ class TrainingSet:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
 
         def count_hits(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-            models = [ensemble.cut(*size) for size in sizes]
-            for block in blocks:
+            for block in (block for block in blocks if 0 in block.lane):
+                models = [ensemble.cut(*size) for size in sizes]
                 chosen = np.flatnonzero(np.isin(block.parts, parts))
                 rows, labels = block.binned.rows.take(chosen), block.labels[chosen]
                 yield np.array([np.sum((model.probabilities(rows) > 0.5) == labels) for model in models])
@@ -145,11 +162,17 @@ class TrainingSet:
         return [Fraction(n_right, int(self.counts[list(parts)].sum())) for n_right in hits.tolist()]
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage after every Python task. Exempting the loaded modules, once, saves a third of a pass."""
+    gc.freeze()
+
+
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         binned = bin_rows(SparseRows.from_arrow(batch["features"]))
         block = Block(binned, *[batch[name].to_numpy() for name in ("draw", "part", "label")], margins={})
-        yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _gather(pieces: list[tuple], more: list[tuple]) -> list[tuple]:

@@ -7,12 +7,13 @@ hessians as its imaginary part, so that one array operation adds up both.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from slipcast.functions.sparse import SparseRows
+from slipcast.functions.sparse import SparseColumns, SparseRows
 
 NODE = np.dtype(
     [
@@ -29,8 +30,8 @@ NODE = np.dtype(
 LEAF, OPEN = -1, -2
 MAX_DEPTH = 30
 MIN_GAIN = 1e-9
-TREES_PER_STEP = 32
-MAX_LOOKUP_CELLS = 2**23
+TREES_PER_STEP = 10
+STEPS_BETWEEN_WEEDING = 3
 
 
 class SplitRule(NamedTuple):
@@ -83,7 +84,8 @@ class Ensemble(NamedTuple):
 
     def outputs(self, rows: SparseRows) -> np.ndarray:
         """Each tree's leaf value for each row."""
-        return np.concatenate([nodes["value"][descend(nodes, rows)] for nodes in in_steps(self.nodes)])
+        columns = rows.by_feature()
+        return np.concatenate([nodes["value"][all_leaves(nodes, columns)] for nodes in in_steps(self.nodes)])
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """Each row's probability of label 1."""
@@ -96,17 +98,21 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """Sixty-four random-looking bits for each key and salt, the same on every machine."""
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    bits = (keys.astype(np.uint64, copy=False) ^ np.asarray(salt).astype(np.uint64, copy=False)) * odd
-    bits ^= bits >> np.uint64(32)
+    """A random-looking 64-bit integer for each key and salt, the same on every machine."""
+    odd = np.int64(0x2545F4914F6CDD1D)
+    bits = (keys.astype(np.int64, copy=False) ^ salt) * odd
+    bits ^= bits >> 32
     bits *= odd
     return bits
 
 
-def fractions(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """A uniform number in [0, 1) for each key and salt."""
-    return (scramble(keys, salt) >> np.uint64(11)).view(np.int64) * 2.0**-53
+def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: float) -> np.ndarray:
+    """Whether each key falls in a random ``share``, below 1, of all keys. Every salt picks another share."""
+    return scramble(keys, salt) < quantile_of_draws(share)
+
+
+def quantile_of_draws(share: float) -> int:
+    return int(share * 2**64) - 2**63
 
 
 def new_roots(trees: range) -> np.ndarray:
@@ -129,25 +135,35 @@ def left_children(nodes: np.ndarray) -> np.ndarray:
     return np.cumsum(nodes["node"] == 1) + 2 * (np.cumsum(nodes["feature"] >= 0) - 1)
 
 
-def descend(nodes: np.ndarray, rows: SparseRows) -> np.ndarray:
-    """The position of the leaf that each tree gives each row."""
+def descend(nodes: np.ndarray, columns: SparseColumns, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The position of the leaf that each given tree, counted from 0, has for the given row."""
     is_split = nodes["feature"] >= 0
-    used = np.unique(nodes["feature"][is_split])
-    if rows.n_rows * len(used) > MAX_LOOKUP_CELLS and rows.n_rows > 1:
-        return np.hstack([descend(nodes, rows.take(half)) for half in np.array_split(np.arange(rows.n_rows), 2)])
-
-    values, columns = rows.dense(used).ravel(), np.searchsorted(used, nodes["feature"])
-    left, thresholds = left_children(nodes), nodes["threshold"].copy()
-    roots = np.flatnonzero(nodes["node"] == 1)
-    leaves = np.repeat(roots, rows.n_rows)
-    moving = np.flatnonzero(is_split[leaves])
-    here, row_starts = leaves[moving], moving % max(rows.n_rows, 1) * len(used)
+    used, slots = np.unique(np.maximum(nodes["feature"], LEAF), return_inverse=True)
+    # A leaf leads to itself, so that rows which have arrived need to be weeded out only now and then.
+    lefts = np.where(is_split, left_children(nodes), np.arange(len(nodes)))
+    thresholds = np.where(is_split, nodes["threshold"], np.inf)
+    values, slot_starts = columns.reader(used), slots * columns.n_rows
+
+    leaves = np.flatnonzero(nodes["node"] == 1)[trees]
+    moving = is_split[leaves].nonzero()[0]
     while len(moving):
-        here = left[here] + (values[row_starts + columns[here]] > thresholds[here])
+        here, their_rows = leaves[moving], rows[moving]
+        for _ in range(STEPS_BETWEEN_WEEDING):
+            here = lefts[here] + (values(slot_starts[here] + their_rows) > thresholds[here])
         leaves[moving] = here
-        going_on = np.flatnonzero(is_split[here])
-        moving, here, row_starts = moving[going_on], here[going_on], row_starts[going_on]
-    return leaves.reshape(len(roots), rows.n_rows)
+        moving = moving.compress(is_split[here])
+    return leaves
+
+
+def all_leaves(nodes: np.ndarray, columns: SparseColumns) -> np.ndarray:
+    """The position of the leaf that every tree has for every row."""
+    trees, rows = np.indices((len(tree_numbers(nodes)), columns.n_rows))
+    return descend(nodes, columns, trees.ravel(), rows.ravel()).reshape(trees.shape)
+
+
+def join(tables: Sequence[np.ndarray]) -> np.ndarray:
+    """Append node tables as raw records, which spares NumPy from matching their fields one by one."""
+    return np.concatenate([table.view(f"V{NODE.itemsize}") for table in tables]).view(NODE)
 
 
 def grow(nodes: np.ndarray, leaf_sums: np.ndarray, splits: np.ndarray, rule: SplitRule) -> np.ndarray:
@@ -164,7 +180,7 @@ def grow(nodes: np.ndarray, leaf_sums: np.ndarray, splits: np.ndarray, rule: Spl
     children["node"] = 2 * nodes["node"][parents, None] + (0, 1)
     children["feature"] = np.where(children["node"] >> rule.max_depth, LEAF, OPEN)
     children["sums"] = np.column_stack([splits["left"], nodes["sums"][parents] - splits["left"]])
-    nodes = np.concatenate([nodes, children.ravel()])
+    nodes = join([nodes, children.ravel()])
     nodes["value"] = rule.leaf_values(nodes["sums"])
     return nodes.take(np.argsort(nodes["tree"], stable=True))
 
@@ -173,12 +189,15 @@ def settle(tree: np.ndarray, rule: SplitRule) -> np.ndarray:
     """Work one tree's gains out again from its leaves' sums, and undo the splits that the rule no longer allows."""
     tree, left = tree.copy(), left_children(tree)
     splits = np.flatnonzero(tree["feature"] >= 0)
-    levels = np.split(splits, np.searchsorted(tree["node"][splits], 2 ** np.arange(1, rule.max_depth)))
+    bounds = tree["node"][splits].searchsorted(2 ** np.arange(rule.max_depth + 1)).tolist()
+    levels = [splits[first:end] for first, end in pairwise(bounds) if first < end]
     sums = tree["sums"]
     for level in reversed(levels):
         sums[level] = sums[left[level]] + sums[left[level] + 1]
     tree["gain"][splits] = rule.gains(sums[left[splits]], sums[splits])
     tree["value"] = rule.leaf_values(sums)
+    if tree["gain"][splits].all():
+        return tree
 
     is_kept, is_split = np.ones(len(tree), bool), tree["gain"] > 0
     for level in levels:

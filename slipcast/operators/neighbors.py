@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from slipcast.functions.sparse import SparseRows, sum_by_key
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import number_rows, top_rows
+from slipcast.session import ship_package
 from slipcast.sources.scratch import materialize
 
 TILE_ROWS = 256
@@ -49,6 +50,7 @@ def nearest_neighbors(
     With ``approximate``, a row visits only tiles within half its radius and takes them to share none of its rest,
     which keeps the work linear even among rows that differ only in their epics. Distances are exact either way.
     """
+    ship_package(rows.sparkSession)
     tile_rows = max(tile_rows, k + 1)
     points = rows.select(F.struct(*ids).alias("id"), "features", _point_box().alias("box"))
     order = ["curve", "box.low", "box.first_rest", "box.rest_norm", F.hash(F.map_entries("features")), "id"]
@@ -186,14 +188,14 @@ def _search(tiles: DataFrame, seekers: str, k: int) -> DataFrame:
 
 def _closest(seekers: SparseRows, members: SparseRows, k: int, at_home: bool) -> pa.Array:
     """Rank a tile's members for each seeker with matrix products, then measure the chosen ones exactly."""
-    totals = np.arange(2)
+    ours, theirs, totals = seekers.by_feature(), members.by_feature(), np.arange(2)
     # The totals are subtracted directly: in a product their size would drown the other features.
-    rank = np.square(seekers.dense(totals)[:, None] - members.dense(totals)).sum(axis=2)
-    rank += np.bincount(members.entry_rows(), members.values**2 * (members.features >= 2), members.n_rows)
-    shared = np.setdiff1d(np.intersect1d(seekers.features, members.features), totals)
+    rank = np.square(ours.dense(totals)[:, :, None] - theirs.dense(totals)[:, None]).sum(axis=0)
+    rank += np.bincount(theirs.rows, theirs.values**2 * (theirs.features >= len(totals)), theirs.n_rows)
+    shared = np.setdiff1d(np.intersect1d(ours.features, theirs.features), totals)
     for start in range(0, len(shared), COLUMNS_PER_PRODUCT):
-        columns = shared[start : start + COLUMNS_PER_PRODUCT]
-        rank -= 2 * seekers.dense(columns) @ members.dense(columns).T
+        features = shared[start : start + COLUMNS_PER_PRODUCT]
+        rank -= 2 * ours.dense(features).T @ theirs.dense(features)
     if at_home:
         np.fill_diagonal(rank, np.inf)
 
@@ -209,5 +211,5 @@ def _distances(left: SparseRows, right: SparseRows) -> np.ndarray:
     features = np.concatenate([left.features, right.features])
     width = features.max(initial=0) + 1
     keys = np.concatenate([left.entry_rows(), right.entry_rows()]) * width + features
-    keys, differences = sum_by_key(keys, np.concatenate([left.values, -right.values]), in_runs=True)
+    keys, differences = sum_by_key(keys, np.concatenate([left.values, -right.values]))
     return np.sqrt(np.bincount(keys // width, differences**2, left.n_rows))

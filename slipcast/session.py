@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -28,6 +31,8 @@ SETTINGS = {
     ),
 }
 
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -35,6 +40,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package even if it is not installed on the executors. Only the first call does anything."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+    with _shipping:
+        # A package that is not a folder came through --py-files, and so is on the executors already.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(parents=True, exist_ok=True)
+        with ZipFile(archive, "w") as contents:
+            for module in package.rglob("*.py"):
+                contents.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for a handful of items at once, so that their short stages share the cluster."""
     with ThreadPoolExecutor() as pool:
