@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slipcast.operators.joins import union_all
-from slipcast.operators.profiling import content_profile, length_profile
+from slipcast.operators.profiling import length_profile
 from slipcast.operators.relations import audit_foreign_key
-from slipcast.sources.database import Database
 from slipcast.sources.schemas import FOREIGN_KEYS, SNAPSHOT_TABLES
 from slipcast.sources.tracker import Tracker
 
@@ -22,10 +21,3 @@ def reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each foreign key, count null and dangling values, childless parents and the largest family."""
     tracker = Tracker.from_folder(spark, folder)
     return union_all(audit_foreign_key(tracker, foreign_key) for foreign_key in FOREIGN_KEYS)
-
-
-def copy_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Copy the tables from a database into ``folder``, and profile the copy so that it can be verified."""
-    Database.from_url(url).copy_to(spark, folder)
-    tracker = Tracker.from_folder(spark, folder)
-    return union_all(content_profile(tracker.table(table), table) for table in SNAPSHOT_TABLES)

@@ -1,6 +1,7 @@
 """Streams that keep tables current in ``output`` and return them. Started again on the same folder, they resume.
 
-None uses a watermark: a change or a booking counts however late it comes.
+With an ``interval``, such as "5 minutes", a stream runs until it is stopped; without one it takes what has arrived
+and ends. None uses a watermark: a change or a booking counts however late it comes.
 """
 
 from __future__ import annotations
@@ -22,17 +23,17 @@ from slipcast.sources.keyed_table import KeyedTable
 from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY
 from slipcast.sources.scratch import materialize, scratch_folder
 from slipcast.sources.tracker import Tracker
-from slipcast.streaming.runner import Pace, follow, read_stream
+from slipcast.streaming.runner import follow, read_stream
 
 STATE_COLUMNS = ("status", ESTIMATE, SPENT, "cod_epic", "cod_sprint")
 
 
-def stream_issue_state(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_issue_state(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
     """The winning state of every changed issue, removed ones included, and how many distinct changes it has had."""
     output = output or scratch_folder(spark, "issue-state")
     state = F.struct("updated", "cod_update", F.col("deleted").eqNullSafe(True).alias("deleted"), *STATE_COLUMNS)
     states = (
-        read_stream(spark, folder, ISSUE_UPDATE, pace)
+        read_stream(spark, folder, ISSUE_UPDATE)
         .select("cod_update", "cod_issue", state.alias("state"))
         .dropDuplicates(["cod_update"])
         .groupBy("cod_issue")
@@ -42,12 +43,12 @@ def stream_issue_state(spark: SparkSession, folder: str, output: str | None = No
     )
     table = KeyedTable(spark, f"{output}/states", ["cod_issue"])
     # A repeated batch must still be computed, or Spark would not commit its own state for it.
-    follow(states, lambda rows, batch: table.apply(batch, materialize(rows)), output, pace)
+    follow(states, lambda rows, batch: table.apply(batch, materialize(rows)), output, interval)
     table.initialize(lambda: spark.createDataFrame([], states.schema))
     return table.read()
 
 
-def stream_issue_facts(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_issue_facts(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
     """The issue facts, while issues and their links arrive on separate streams in any order.
 
     A stream-to-stream join would have to remember every link. Aggregating the union of the streams remembers one
@@ -56,8 +57,8 @@ def stream_issue_facts(spark: SparkSession, folder: str, output: str | None = No
     output = output or scratch_folder(spark, "issue-facts")
     tracker = Tracker.from_folder(spark, folder)
     sprints = linking.sprint_projects(tracker.sprints, tracker.projects)
-    issues = read_stream(spark, folder, ISSUE, pace).select(*linking.ISSUE_COLUMNS)
-    links = linking.known_links(read_stream(spark, folder, LINK, pace), tracker.versions, tracker.projects)
+    issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS)
+    links = linking.known_links(read_stream(spark, folder, LINK), tracker.versions, tracker.projects)
     own_columns = [F.max(name).alias(name) for name in issues.columns[1:]]
     arrivals = union_all([issues, links]).groupBy("cod_issue").agg(*own_columns, *linking.first_link())
 
@@ -65,13 +66,13 @@ def stream_issue_facts(spark: SparkSession, folder: str, output: str | None = No
         return linking.with_project(rows.where("owned"), sprints).select(*linking.FACT_COLUMNS)
 
     table = KeyedTable(spark, f"{output}/facts", ["cod_issue"])
-    follow(arrivals, lambda rows, batch: table.apply(batch, facts(materialize(rows))), output, pace)
+    follow(arrivals, lambda rows, batch: table.apply(batch, facts(materialize(rows))), output, interval)
     table.initialize(lambda: facts(spark.createDataFrame([], arrivals.schema)))
     return table.read()
 
 
 def stream_version_features(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The long feature table, while issues arrive. Features are stored with their tallies, which batches add to."""
     output = output or scratch_folder(spark, "version-features")
@@ -90,13 +91,13 @@ def stream_version_features(
         stored = table.read().where(F.col("feature") != SPENT).withColumn("scope", scope)
         return feature_values(merge_tallies(tallies, stored.join(tallies, [*ROW_KEYS, "scope"], "semi")))
 
-    issues = read_stream(spark, folder, ISSUE, pace).select(*linking.ISSUE_COLUMNS)
-    follow(issues, lambda rows, batch: table.apply(batch, changed_features(rows)), output, pace)
+    issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS)
+    follow(issues, lambda rows, batch: table.apply(batch, changed_features(rows)), output, interval)
     table.initialize(lambda: changed_features(spark.createDataFrame([], issues.schema)))
     return table.read().select(*FEATURE_COLUMNS)
 
 
-def stream_logged_time(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_logged_time(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
     """The time booked per project and day, while bookings arrive. A late booking counts on its own day."""
     output = output or scratch_folder(spark, "logged-time")
     facts = linking.project_facts(Tracker.from_folder(spark, folder), "cod_worklog")
@@ -106,24 +107,24 @@ def stream_logged_time(spark: SparkSession, folder: str, output: str | None = No
     def changed_days(entries: DataFrame) -> DataFrame:
         return added_to(table, project_days(entries, projects), BOOKING_TOTALS)
 
-    entries = read_stream(spark, folder, WORKLOG_ENTRY, pace).select("cod_worklog", "created", "time_spent")
-    follow(entries, lambda rows, batch: table.apply(batch, changed_days(rows)), output, pace)
+    entries = read_stream(spark, folder, WORKLOG_ENTRY).select("cod_worklog", "created", "time_spent")
+    follow(entries, lambda rows, batch: table.apply(batch, changed_days(rows)), output, interval)
     table.initialize(lambda: changed_days(spark.createDataFrame([], entries.schema)))
     return table.read()
 
 
 def stream_overrun_labels(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Totals and labels per feature row, starting from the snapshot, while issues are edited, moved and removed."""
     output = output or scratch_folder(spark, "overrun-labels")
     view = LabelView(spark, Tracker.from_folder(spark, folder), output)
-    follow(read_stream(spark, folder, ISSUE_UPDATE, pace), view.apply, output, pace)
+    follow(read_stream(spark, folder, ISSUE_UPDATE), view.apply, output, interval)
     return view.read()
 
 
 def stream_delay_risk(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace(), model_folder: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
     """Every release's delay risk, rescored whenever its issues change.
 
@@ -138,7 +139,7 @@ def stream_delay_risk(
         return version_risks(model.score(tally(facts))).select("cod_version", "n_rows", "n_issues", "delay_risk")
 
     view = VersionView(spark, tracker, output, ["cod_version"], risks)
-    follow(read_stream(spark, folder, ISSUE_UPDATE, pace), view.apply, output, pace)
+    follow(read_stream(spark, folder, ISSUE_UPDATE), view.apply, output, interval)
 
     final_facts = linking.issue_facts(tracker.with_issues(merged_issues(tracker.issues, tracker.updates)))
     return view.read().join(risks(final_facts).selectExpr("cod_version", "delay_risk AS batch_risk"), "cod_version", "full")

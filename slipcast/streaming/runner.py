@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,25 +11,19 @@ from slipcast.sources.schemas import Table
 from slipcast.sources.scratch import scratch_scope
 from slipcast.sources.tracker import table_path
 
+BYTES_PER_BATCH = 8 * 2**30
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream runs. With no ``interval``, such as ``"5 minutes"``, it takes what has arrived and stops."""
 
-    interval: str | None = None
-    bytes_per_batch: int = 8 * 2**30
-
-
-def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table's rows as its files appear, with the declared schema. No file is skipped for being old."""
     # A file stream takes a folder or a pattern; a pattern that matches only the table also admits a single file.
     parent, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(folder, table)).rpartition("/")
-    reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
     return reader.parquet(f"{parent}/{{{name}}}").select(*table.columns)
 
 
-def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, pace: Pace) -> None:
-    """Hand each batch and its number to ``apply`` until the stream ends.
+def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> None:
+    """Hand each batch and its number to ``apply``: for ever at an ``interval``, or else until no input is left.
 
     Progress is kept in ``output``. After a stop, Spark repeats the unfinished batch with the same rows and number,
     so an ``apply`` that commits by number takes every row exactly once.
@@ -40,7 +33,7 @@ def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: s
         with scratch_scope(rows.sparkSession):
             apply(rows, batch)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
     query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
     try:
