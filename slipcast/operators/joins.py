@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.005
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +36,7 @@ def lookup(
     fingerprint = F.xxhash64(*keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(fingerprint.isin(frequent), n_partitions).otherwise(1)
+    n_salts = F.when(fingerprint.isin(frequent), SALTS_PER_PARTITION * n_partitions).otherwise(1)
 
     salted = rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), n_salts))
     replicated = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys}).withColumn(
