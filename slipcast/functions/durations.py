@@ -14,11 +14,12 @@ DURATION = rf"\A *+(?:{TERM} *+)++\z"
 
 def duration_seconds(text: Column) -> Column:
     """The seconds in a duration, or null unless the whole text is terms and plain spaces."""
-    unit_seconds = F.map_from_arrays(F.lit(list(UNIT_SECONDS)), F.lit(list(UNIT_SECONDS.values())))
+    units = UNIT_SECONDS | {unit.upper(): seconds for unit, seconds in UNIT_SECONDS.items()}
+    unit_seconds = F.map_from_arrays(F.lit(list(units)), F.lit(list(units.values())))
 
     def add_term(seconds: Column, term: Column) -> Column:
-        amount = F.left(term, F.length(term) - 1).cast("bigint")
-        return seconds + amount * unit_seconds[F.lower(F.substring(term, -1, 1))]
+        amount = F.substring(term, F.lit(1), F.octet_length(term) - 1).cast("bigint")
+        return seconds + amount * unit_seconds[F.substring(term, -1, 1)]
 
     terms = F.regexp_extract_all(text, F.lit(TERM), 0)
     return F.when(text.rlike(DURATION), F.aggregate(terms, F.lit(0).cast("bigint"), add_term))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.scoring import probability_of
-from slipcast.operators.encoding import encode, predictors
-from slipcast.operators.features import ROW_KEYS, feature_name, is_epic, is_whole_row, sorted_map
+from slipcast.operators.encoding import predictors
+from slipcast.operators.features import ROW_KEYS, feature_name, is_epic
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import top_rows
 from slipcast.sources.scratch import materialize, small_frame
@@ -58,21 +60,16 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
     bounds the rescoring of a catch-all release by the size of the model.
     """
     spark = tallies.sparkSession
-    used = _used_features(model).select("feature_index", F.lit(True).alias("is_used"))
-    cells = lookup(encode(tallies, model.vocabulary), used, "feature_index", "left", spread_by=ROW_KEYS)
-    rows = materialize(
-        cells.where(is_whole_row() | F.col("is_used"))
-        .groupBy(*ROW_KEYS)
-        .agg(
-            sorted_map(F.col("feature_index"), F.col("feature_value")).alias("features"),
-            F.collect_list(F.when(is_epic(), F.struct("category", "feature_index"))).alias("epics"),
-        )
-        .withColumn("probability", probability_of(spark, model.ensemble))
-    )
+    used = materialize(model.vocabulary.join(_used_features(model), "feature_index", "semi"))
+    rows = materialize(replace(model, vocabulary=used).score(tallies))
+    used_epics = used.where(is_epic()).select("feature_index", "category")
+    variants = rows.withColumn("feature_index", F.explode(F.map_keys("features")))
     without_epic = F.map_filter("features", lambda index, _: index != F.col("feature_index"))
-    shifts = rows.select("*", F.inline("epics")).select(
-        "cod_version", "category", (F.col("probability") - probability_of(spark, model.ensemble, without_epic)).alias("shift")
+    shift = F.col("probability") - probability_of(spark, model.ensemble, without_epic)
+    shifts = lookup(variants, used_epics, "feature_index", spread_by=ROW_KEYS).select(
+        "cod_version", "category", shift.alias("shift")
     )
+
     counts = tallies.where(is_epic()).dropna(subset="cod_project").select("cod_version", "category", "n_issues")
     epics = (
         counts.unionByName(shifts, allowMissingColumns=True)

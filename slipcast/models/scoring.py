@@ -21,8 +21,8 @@ def probability_of(spark: SparkSession, ensemble: Ensemble, features: Column | s
     """The probability of label 1 for a column of sparse features."""
     shared = _share(spark, ensemble)
 
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-    def late_probability(maps):
+    @F.arrow_udf("double")
+    def late_probability(maps: pa.Array) -> pa.Array:
         return pa.array(shared.value.probabilities(SparseRows.from_arrow(maps)))
 
     return late_probability(features)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from slipcast.functions.effort import TOTALS, late_label
 from slipcast.operators.features import (
     ATTRIBUTES,
+    CATEGORY_KEYS,
     EPIC,
     ROW_KEYS,
     feature_name,
     feature_values,
+    gather_rows,
     is_epic,
     is_whole_row,
-    sorted_map,
 )
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import number_rows
@@ -33,14 +34,14 @@ def fit_vocabulary(tallies: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
 
     Indexes follow the two totals, attribute by attribute. Texts are in code point order and epics in numeric order.
     """
-    used = tallies.where(~is_whole_row()).groupBy("attribute", "category").agg(F.sum("n_issues").alias("n_issues"))
+    used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS).agg(F.sum("n_issues").alias("n_issues"))
     order = [
         F.array_position(F.lit(list(attributes)), F.col("attribute")),
         F.when(is_epic(), F.col("category").try_cast("bigint")),
         F.col("category"),
     ]
     indexed = number_rows(used, order, "feature_index", start=len(TOTALS))
-    return indexed.select("attribute", "category", "feature_index", "n_issues", _column_name().alias("column_name"))
+    return indexed.select(*CATEGORY_KEYS, "feature_index", "n_issues", _column_name().alias("column_name"))
 
 
 def _column_name() -> Column:
@@ -80,14 +81,15 @@ def encode(tallies: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def assemble(tallies: DataFrame, vocabulary: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """One record per feature row: keys, n_issues, totals, label and ``features``, a map from index to value.
+    """One record per feature row: keys, n_issues, label and ``features``, a sparse map from index to value.
 
-    Features named in ``exclude`` are kept out of the map; the label is not affected.
+    Features that the vocabulary lacks or that ``exclude`` names are kept out of the map; the label is not affected.
     """
-    features = sorted_map(F.col("feature_index"), F.col("feature_value"), ~F.col("feature").isin(*exclude))
-    totals = [F.max(F.when(is_whole_row(), F.col(name))).alias(name) for name in ("n_issues", *TOTALS)]
-    rows = encode(tallies, vocabulary).groupBy(*ROW_KEYS).agg(*totals, features.alias("features"))
-    return rows.withColumn("label", late_label())
+    indexes = vocabulary.where(~feature_name().isin(*exclude)).select(*CATEGORY_KEYS, "feature_index")
+    rows = gather_rows(lookup(tallies, indexes, CATEGORY_KEYS, "left", spread_by=ROW_KEYS), F.col("feature_index"))
+    totals = [F.create_map(F.lit(index), name) for index, name in enumerate(TOTALS) if name not in exclude]
+    features = F.map_concat(*[part.cast("map<bigint, double>") for part in (*totals, rows.shares, rows.epic_counts)])
+    return rows.select(*ROW_KEYS, "n_issues", late_label().alias("label"), features.alias("features"))
 
 
 def widen(tallies: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
@@ -98,25 +100,32 @@ def widen(tallies: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_WIDE
     """
     by_use = vocabulary.orderBy(is_epic(), F.desc("n_issues"), "feature_index").take(max_columns + 1)
     named = sorted(by_use[:max_columns], key=lambda category: category.feature_index)
-
-    names = vocabulary.select(feature_name().alias("feature"), "column_name")
-    features = lookup(feature_values(tallies), names, "feature", "left", spread_by=ROW_KEYS)
-    name, value = F.col("column_name"), F.col("feature_value")
-    totals = [F.max(F.when(is_whole_row(), F.col(total))).alias(total) for total in TOTALS]
-    if len(by_use) > max_columns:
-        has_column = name.isin([category.column_name for category in named])
-        maps = {"named": has_column, "other_features": ~has_column}
-    else:
-        maps = {"named": name.isNotNull()}
-    rows = features.groupBy(*ROW_KEYS).agg(
-        *totals, *[sorted_map(name, value, where).alias(column) for column, where in maps.items()]
+    places = small_frame(
+        tallies.sparkSession, enumerate(category.column_name for category in named), "place int, column_name string"
+    )
+    slots = vocabulary.join(places, "column_name", "left").select(*CATEGORY_KEYS, "place", "column_name")
+    rows = gather_rows(lookup(tallies, slots, CATEGORY_KEYS, "left", spread_by=ROW_KEYS), F.struct(*places.columns))
+
+    features = F.map_entries(F.map_concat("shares", "epic_counts"))
+    others = F.filter(features, lambda entry: entry["key"]["place"].isNull())
+    rows = rows.withColumn("placed", F.filter(features, lambda entry: entry["key"]["place"].isNotNull())).select(
+        *ROW_KEYS,
+        *TOTALS,
+        _padded(F.col("placed.key.place"), F.col("placed.value"), len(named)).alias("cells"),
+        F.map_from_arrays(others["key"]["column_name"], others["value"]).alias("other_features"),
     )
+    cells = [
+        f"{'bigint' if category.attribute == EPIC else 'double'}(get(cells, {place})) AS {category.column_name}"
+        for place, category in enumerate(named)
+    ]
+    return rows.selectExpr(*ROW_KEYS, *TOTALS, *cells, *(["other_features"] if len(by_use) > max_columns else []))
 
-    def cell(category) -> str:
-        data_type = "bigint" if category.attribute == EPIC else "double"
-        return f"CAST(coalesce(named['{category.column_name}'], 0) AS {data_type}) AS {category.column_name}"
 
-    return rows.selectExpr(*ROW_KEYS, *TOTALS, *map(cell, named), *list(maps)[1:])
+def _padded(places: Column, values: Column, width: int) -> Column:
+    """An array with ``values`` at ascending ``places`` and zeros elsewhere, built in runs rather than cell by cell."""
+    before = F.concat(F.array(F.lit(-1)), places)
+    zeros = F.zip_with(before, F.array_append(places, width), lambda last, place: F.array_repeat(F.lit(0.0), place - last - 1))
+    return F.flatten(F.zip_with(zeros, F.array_append(values, 0.0), F.array_append))
 
 
 def select_family(wide: DataFrame, attribute: str) -> DataFrame:

@@ -16,7 +16,8 @@ from slipcast.operators.joins import lookup, union_all
 
 ROW_KEYS = ("cod_version", "cod_project")
 FEATURE_COLUMNS = (*ROW_KEYS, "feature", "feature_value")
-TALLY_KEYS = (*ROW_KEYS, "attribute", "category")
+CATEGORY_KEYS = ("attribute", "category")
+TALLY_KEYS = (*ROW_KEYS, *CATEGORY_KEYS)
 
 EPIC = "cod_epic"
 ATTRIBUTES = ("priority", "issuetype", EPIC)
@@ -108,7 +109,23 @@ def without_rare_epics(tallies: DataFrame, min_rows: int = 2) -> DataFrame:
     return tallies.where(~is_epic()).unionByName(lookup(epics, common, "category", "semi", spread_by=ROW_KEYS))
 
 
-def sorted_map(key: Column, value: Column, where: Column | None = None) -> Column:
-    """An aggregate that gathers a feature row's features into one sparse map, in key order."""
-    entry = F.struct(key, value)
-    return F.map_from_entries(F.sort_array(F.collect_list(entry if where is None else F.when(where, entry))))
+def gather_rows(tallies: DataFrame, key: Column) -> DataFrame:
+    """One record per feature row: keys, n_issues, totals, and the sparse maps ``shares`` and ``epic_counts``.
+
+    ``key`` gives a category's key in its map; categories for which it is null are left out.
+    """
+    count, is_kept = F.col("n_issues"), key.isNotNull() & ~is_whole_row()
+    return (
+        tallies.dropna(subset="cod_project")
+        .groupBy(*ROW_KEYS)
+        .agg(
+            *[F.max(F.when(is_whole_row(), F.col(name))).alias(name) for name in ("n_issues", *TOTALS)],
+            _sorted_map(key, count, is_kept & ~is_epic()).alias("shares"),
+            _sorted_map(key, count, is_kept & is_epic()).alias("epic_counts"),
+        )
+        .withColumn("shares", F.transform_values("shares", lambda _, n_alike: n_alike / count))
+    )
+
+
+def _sorted_map(key: Column, value: Column, where: Column) -> Column:
+    return F.map_from_entries(F.sort_array(F.collect_list(F.when(where, F.struct(key, value)))))

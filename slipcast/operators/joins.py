@@ -23,32 +23,44 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    If either side is within the session's broadcast limit, this is a plain join. Otherwise a one-pass sketch finds
-    the keys, null included, that may hold over ``HOT_KEY_SHARE`` of the rows. Their rows are salted by the columns
-    ``spread_by``, which must vary within a key, and only their table rows are replicated.
+    A table within the session's broadcast limit is broadcast. Otherwise a one-pass sketch finds the keys, null
+    included, that may hold over ``HOT_KEY_SHARE`` of the rows. Their rows are salted by the columns ``spread_by``,
+    which must vary within a key, and only their table rows are replicated. Few rows, or a stream, whose batch size
+    bounds every key, need no salt.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A stream is joined plainly: its batch size bounds every key.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     keys = _names(on)
-    if rows.isStreaming or _is_small(table) or _is_small(rows):
-        return rows.join(table, keys, how)
-
-    fingerprint = F.xxhash64(*keys)
+    if _is_small(table) and not _has_collections(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if not (rows.isStreaming or _is_small(rows)):
+        rows, table = _salted(rows, table, keys, _names(spread_by))
+        keys = [*keys, "_salt"]
+    if _has_collections(table) or _has_collections(rows):
+        # Spark sizes an array or a map as one element, and so might broadcast a side that is far too large.
+        table = table.hint("merge")
+    return rows.join(table, keys, how).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str]) -> tuple[DataFrame, DataFrame]:
+    fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(fingerprint.isin(frequent), SALTS_PER_PARTITION * n_partitions).otherwise(1)
-
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), n_salts))
-    replicated = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys}).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _has_collections(frame: DataFrame) -> bool:
+    return any("array<" in data_type or "map<" in data_type for _, data_type in frame.dtypes)
+
+
 def _is_small(frame: DataFrame) -> bool:
     """Whether everything that ``frame`` reads fits in ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slipcast.functions.effort import ESTIMATE, SPENT
 from slipcast.operators.joins import lookup
+from slipcast.sources.schemas import ISSUE, LINK, PROJECT, SPRINT, VERSION
 from slipcast.sources.tracker import Tracker
 
 ISSUE_COLUMNS = ("cod_issue", ESTIMATE, SPENT, "priority", "cod_sprint", "cod_epic", "issuetype")
@@ -103,6 +104,7 @@ def with_project(issues: DataFrame, projects_of_sprints: DataFrame) -> DataFrame
 
 def issue_facts(tracker: Tracker, *extra_columns: str) -> DataFrame:
     """One row per issue that has a sprint and a release, with ``FACT_COLUMNS`` and any further issue columns."""
+    tracker.open(ISSUE, SPRINT, LINK, VERSION, PROJECT)
     issues = tracker.issues.select(*ISSUE_COLUMNS, *extra_columns)
     planned = with_project(issues, sprint_projects(tracker.sprints, tracker.projects))
     return planned.join(issue_versions(tracker), "cod_issue").select(*FACT_COLUMNS, *extra_columns)

@@ -12,6 +12,7 @@ and the least squared norm: rows with no such feature in common are at least the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,6 +29,8 @@ from slipcast.sources.scratch import materialize
 TILE_ROWS = 256
 BOX_FAN_OUT = 32
 N_AXES = 32
+# A box takes about 600 bytes.
+MAX_BROADCAST_BOXES = 20_000
 APPROXIMATE_REACH = 0.5
 ROUNDING = 1e-14
 COLUMNS_PER_PRODUCT = 1024
@@ -139,17 +142,22 @@ def _with_curve(points: DataFrame) -> DataFrame:
 def _visits(seekers: DataFrame, boxes: DataFrame, n_boxes: int, approximate: bool) -> DataFrame:
     """Each seeker once per foreign ``tile`` within its radius."""
     parent = F.expr(f"tile div {BOX_FAN_OUT}")
-    levels = [boxes]
+    levels = [(boxes, n_boxes)]
     while n_boxes > BOX_FAN_OUT:
-        children = levels[-1].groupBy(parent.alias("tile")).agg(F.collect_list("box").alias("boxes"))
-        levels.append(materialize(children.select("tile", _enclosing(F.col("boxes")).alias("box"))))
-        n_boxes = -(-n_boxes // BOX_FAN_OUT)
+        children = boxes.groupBy(parent.alias("tile")).agg(F.collect_list("box").alias("boxes"))
+        boxes = materialize(children.select("tile", _enclosing(F.col("boxes")).alias("box")))
+        n_boxes = math.ceil(n_boxes / BOX_FAN_OUT)
+        levels.append((boxes, n_boxes))
 
     visits = seekers.withColumn("tile", F.expr(f"home div {BOX_FAN_OUT ** len(levels)}"))
-    for level in reversed(levels):
-        inside = level.select(parent.alias("parent"), "tile", F.col("box").alias("bounds"))
-        entered = lookup(visits.withColumnRenamed("tile", "parent"), inside, "parent", spread_by="home")
-        visits = entered.where(_within_radius(approximate)).drop("parent", "bounds")
+    for boxes, n_boxes in reversed(levels):
+        visits = visits.withColumnRenamed("tile", "parent")
+        inside = boxes.select(parent.alias("parent"), "tile", F.col("box").alias("bounds"))
+        if n_boxes <= MAX_BROADCAST_BOXES:
+            visits = visits.join(F.broadcast(inside), "parent")
+        else:
+            visits = lookup(visits, inside, "parent", spread_by="id")
+        visits = visits.where(_within_radius(approximate)).drop("parent", "bounds")
     return visits.where("tile != home")
 
 
@@ -171,8 +179,8 @@ def _search(tiles: DataFrame, seekers: str, k: int) -> DataFrame:
     """Add ``found``: for each row in the array ``seekers``, its ``k`` nearest among the tile's ``members``."""
     at_home = seekers == "members"
 
-    @F.arrow_udf("array<array<struct<member: int, distance: double>>>", F.ArrowUDFType.SCALAR)
-    def closest(seeker_lists, member_lists):
+    @F.arrow_udf("array<array<struct<member: int, distance: double>>>")
+    def closest(seeker_lists: pa.Array, member_lists: pa.Array) -> pa.Array:
         found = [
             _closest(SparseRows.from_arrow(rows.values), SparseRows.from_arrow(members.values), k, at_home)
             for rows, members in zip(seeker_lists, member_lists)

@@ -11,6 +11,7 @@ from slipcast.functions.effort import total
 from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import running_sums
 from slipcast.sources.schemas import ForeignKey
+from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import Tracker
 
 PAGE_SIZE = 1000
@@ -28,23 +29,29 @@ def child_pages(relations: Mapping[str, tuple[DataFrame, DataFrame]], page_size:
     ``relations`` maps a name to the parents' ids and to distinct (parent id, child id) pairs. A childless parent has
     one empty page.
     """
+    family = ["relation", "parent_id"]
+    parents = union_all(ids.select(F.lit(name), "*").toDF(*family) for name, (ids, _) in relations.items())
+    children = union_all(
+        pairs.dropna().select(F.lit(name), "*").toDF(*family, "child_id") for name, (_, pairs) in relations.items()
+    )
+    large = materialize(children.groupBy(*family).count().where(F.col("count") > page_size).select(*family))
+    child_ids = F.sort_array(F.collect_list("child_id")).alias("child_ids")
 
-    def family(name: str, parents: DataFrame, pairs: DataFrame) -> DataFrame:
-        parents = parents.toDF("parent_id")
-        children = lookup(pairs.toDF("parent_id", "child_id"), parents, "parent_id", "semi", spread_by="child_id")
-        return union_all([children, parents]).withColumn("relation", F.lit(name))
-
-    members = union_all(family(name, *relation) for name, relation in relations.items())
-    counted = running_sums(
-        members.withColumn("children", F.col("child_id").isNotNull().cast("int")),
-        groups=["relation", "parent_id"],
-        order=["child_id"],
-        columns=["children"],
+    # Nearly all lists fit in one page and need no sorting across tasks. A parent joins its group as a null child.
+    single_pages = (
+        lookup(union_all([children, parents]), large, family, "anti", spread_by="child_id")
+        .groupBy(*family)
+        .agg(F.count("child_id").alias("n_children"), child_ids, F.count("*").alias("n_members"))
+        .where("n_members > n_children")
+        .select(*family, F.lit(0).alias("page_no"), "n_children", "child_ids")
     )
-    page_no = F.floor(F.greatest(F.col("running_children") - 1, F.lit(0)) / page_size).cast("int")
-    return counted.groupBy("relation", "parent_id", page_no.alias("page_no")).agg(
-        F.max("total_children").alias("n_children"), F.sort_array(F.collect_list("child_id")).alias("child_ids")
+    crowded = lookup(children, materialize(parents.join(large, family, "semi")), family, "semi", spread_by="child_id")
+    more_pages = (
+        running_sums(crowded.withColumn("children", F.lit(1)), family, ["child_id"], ["children"])
+        .groupBy(*family, F.expr(f"int((running_children - 1) div {page_size})").alias("page_no"))
+        .agg(F.max("total_children").alias("n_children"), child_ids)
     )
+    return single_pages.unionByName(more_pages)
 
 
 def audit_foreign_key(tracker: Tracker, foreign_key: ForeignKey) -> DataFrame:

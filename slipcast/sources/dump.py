@@ -19,6 +19,15 @@ ESCAPED_BACKSLASH = "\\\\"
 # The other characters that are escaped, and how they are written.
 ESCAPES = {",": "\\,", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\v": "\\v"}
 FIELD = r"(?s)\G((?:[^,\\]++|\\.)*+),"
+# CSV options under which a single column is written as it is. Unlike the text format, CSV heads every file.
+VERBATIM = {
+    "sep": "\t",
+    "quote": "",
+    "escapeQuotes": False,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class LoadedDump(NamedTuple):
@@ -28,12 +37,9 @@ class LoadedDump(NamedTuple):
 
 def write_dump(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder as dump files, each with a header."""
-    record = F.concat_ws(",", *[_escaped(F.col(name).cast("string")) for name in rows.columns])
-    # As the only column of a CSV file that has no quoting, a record is written as it is.
-    rows.select(record.alias(",".join(rows.columns))).write.csv(
-        folder, header=True, sep="\t", quote="", escapeQuotes=False, emptyValue="", lineSep="\n",
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    texts = [_escaped(rows[name]) if kind == "string" else rows[name].cast("string") for name, kind in rows.dtypes]
+    record = F.concat_ws(",", *[F.coalesce(text, F.lit(NULL)) for text in texts])
+    rows.select(record.alias(",".join(rows.columns))).write.csv(folder, header=True, **VERBATIM)
 
 
 def parse_dump(lines: DataFrame, table: Table) -> DataFrame:
@@ -41,7 +47,8 @@ def parse_dump(lines: DataFrame, table: Table) -> DataFrame:
 
     A fault is the name of a column whose value does not fit its type, or ``field count``.
     """
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD))
+    closed = F.concat("record", F.lit(","))
+    fields = F.when(closed.contains(ESCAPES[","]), F.regexp_extract_all(closed, F.lit(FIELD))).otherwise(F.split("record", ","))
     texts = {name: F.nullif(F.get("fields", place), F.lit(NULL)) for place, name in enumerate(table.columns)}
     values = {
         name: _unescaped(texts[name]) if data_type == TEXT else texts[name].try_cast(data_type)
@@ -82,7 +89,7 @@ def load_dump(spark: SparkSession, dump: str, table: Table, folder: str) -> Load
 def _escaped(text: Column) -> Column:
     for character, written in {"\\": ESCAPED_BACKSLASH, **ESCAPES}.items():
         text = F.replace(text, F.lit(character), F.lit(written))
-    return F.coalesce(text, F.lit(NULL))
+    return text
 
 
 def _unescaped(text: Column) -> Column:

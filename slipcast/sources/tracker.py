@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipcast.session import run_side_by_side
 from slipcast.sources import schemas
 from slipcast.sources.schemas import Table
 
@@ -29,16 +30,21 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 class Tracker:
     """A snapshot of the tracker and its change feed. Each table is opened on first use."""
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
-        self.table = cache(read)
+    def __init__(self, spark: SparkSession, read: Callable[[SparkSession, Table], DataFrame]):
+        self.spark = spark
+        self.table = cache(lambda table: read(spark, table))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tracker:
-        return cls(lambda table: read_table(spark, folder, table))
+        return cls(spark, lambda _, table: read_table(spark, folder, table))
 
     def with_issues(self, issues: DataFrame) -> Tracker:
         """The same tracker with other issues."""
-        return Tracker(lambda table: issues if table is schemas.ISSUE else self.table(table))
+        return Tracker(self.spark, lambda _, table: issues if table is schemas.ISSUE else self.table(table))
+
+    def open(self, *tables: Table) -> list[DataFrame]:
+        """Open several tables at once, since each takes a file listing and a small job to check its schema."""
+        return run_side_by_side(self.spark, self.table, tables)
 
     @property
     def projects(self) -> DataFrame:
