@@ -83,7 +83,9 @@ class BoostingParams:
         return {**vars(other), "n_estimators": max(self.n_estimators, other.n_estimators)} == vars(self)
 
 
-def fit_boosters(data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]) -> Iterator[tuple[int, Ensemble]]:
+def fit_boosters(
+    data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]
+) -> Iterator[tuple[int, Ensemble]]:
     """Fit a booster for each pair of settings and ``data.weights``, yielding its number and trees as it finishes."""
     boosters = [_Booster(number, *fit) for number, fit in enumerate(fits)]
     blocks, cached, refreshes = data.blocks, [], count(1)
@@ -126,7 +128,7 @@ class _Booster:
         return join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
 
     def grove(self) -> Grove:
-        sample = partial(_log_loss_sample, self.number, self.pending, self.weights, self.params.subsample, self.params.seed)
+        sample = partial(_log_loss_sample, self.number, self.params, self.weights, self.pending)
         return Grove(self.number, self.growing, self.params.rule, sample)
 
     def advance(self, leaf_sums: np.ndarray, splits: np.ndarray) -> None:
@@ -161,7 +163,7 @@ def _margins(block: Block, number: int, pending: np.ndarray) -> np.ndarray:
 
 
 def _log_loss_sample(
-    number: int, pending: np.ndarray, weights: np.ndarray, subsample: float, seed: int, nodes: np.ndarray, block: Block
+    number: int, params: BoostingParams, weights: np.ndarray, pending: np.ndarray, nodes: np.ndarray, block: Block
 ) -> Sample:
     """Each growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
     leaves = all_leaves(nodes, block.binned.columns)
@@ -169,11 +171,12 @@ def _log_loss_sample(
     margins = _margins(block, number, pending) + (outputs.cumsum(axis=0) - outputs)
 
     scales = weights[block.parts, block.labels] / RESOLUTION
-    counts = np.broadcast_to(scales > 0, leaves.shape)
-    if subsample < 1:
-        counts = counts & is_drawn(block.draws, scramble(tree_numbers(nodes), seed)[:, None], subsample)
-    chosen = np.flatnonzero(counts)
-    rows = chosen - chosen // len(scales) * len(scales)
+    is_counted = np.broadcast_to(scales > 0, leaves.shape)
+    if params.subsample < 1:
+        salts = scramble(tree_numbers(nodes), params.seed)
+        is_counted = is_counted & is_drawn(block.draws, salts[:, None], params.subsample)
+    chosen = np.flatnonzero(is_counted)
+    rows = np.tile(np.arange(len(scales)), len(leaves))[chosen]
     probabilities, scales = logistic(margins.ravel()[chosen]), scales[rows]
     pulls = np.empty(len(rows), complex)
     pulls.real = np.rint(scales * (probabilities - block.labels[rows])) * RESOLUTION

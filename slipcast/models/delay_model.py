@@ -58,9 +58,10 @@ class DelayModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """Read a model from its folder alone."""
-        trees, vocabulary, header = [spark.read.parquet(f"{folder}/{name}") for name in ("trees", "vocabulary", "params")]
-        kind, params, model_id = header.first()
-        if not trees.select("model_id").union(vocabulary.select("model_id")).where(F.col("model_id") != model_id).isEmpty():
+        trees, vocabulary = spark.read.parquet(f"{folder}/trees"), spark.read.parquet(f"{folder}/vocabulary")
+        kind, params, model_id = spark.read.parquet(f"{folder}/params").first()
+        ids = trees.select("model_id").union(vocabulary.select("model_id"))
+        if not ids.where(F.col("model_id") != model_id).isEmpty():
             raise ValueError(f"{folder} holds parts of different models; save the model again.")
 
         stored = trees.select(*STORED_FIELDS).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])

@@ -28,7 +28,9 @@ def fit_one(data: TrainingSet, params: Params, class_weights: ClassWeights | Non
     return ensemble
 
 
-def fit_rows(rows: DataFrame, ids: Sequence[str], params: Params, class_weights: ClassWeights | None = None) -> Ensemble:
+def fit_rows(
+    rows: DataFrame, ids: Sequence[str], params: Params, class_weights: ClassWeights | None = None
+) -> Ensemble:
     """Fit one model on rows with ``features`` and ``label``."""
     with TrainingSet(rows, ids, n_models=params.n_estimators if isinstance(params, ForestParams) else 1) as data:
         return fit_one(data, params, class_weights)

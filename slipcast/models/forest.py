@@ -33,7 +33,9 @@ FORESTS_AT_ONCE = 5
 # Weights are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-16
 # A bootstrap sample of a large table holds a row Poisson(1) times: once for each of these limits that its draw reaches.
-BOOTSTRAP_LIMITS = np.array(list(map(quantile_of_draws, accumulate(math.exp(-1) / math.factorial(n) for n in range(10)))))
+BOOTSTRAP_LIMITS = np.array(
+    [quantile_of_draws(share) for share in accumulate(math.exp(-1) / math.factorial(n) for n in range(10))]
+)
 
 
 @dataclass(frozen=True)
@@ -102,9 +104,12 @@ def _grow_out(data: TrainingSet, groves: list[Grove]) -> dict[int, np.ndarray]:
     """Grow groves until none has an open leaf, and return their nodes by number."""
     grown = {}
     while groves:
-        for grove, found in zip(groves, data.find_splits(groves)):
-            grown[grove.number] = grow(grove.nodes, *found, grove.rule)
-        groves = [grove._replace(nodes=grown[grove.number]) for grove in groves if OPEN in grown[grove.number]["feature"]]
+        groves = [
+            grove._replace(nodes=grow(grove.nodes, *found, grove.rule))
+            for grove, found in zip(groves, data.find_splits(groves))
+        ]
+        grown.update((grove.number, grove.nodes) for grove in groves)
+        groves = [grove for grove in groves if OPEN in grove.nodes["feature"]]
     return grown
 
 

@@ -51,16 +51,22 @@ class Sample(NamedTuple):
     pulls: np.ndarray
 
 
+class Histogram(NamedTuple):
+    """Summed pulls per leaf, and ``sums`` by ascending ``keys`` that pack a node's position, a feature and a bin."""
+
+    leaf_sums: np.ndarray
+    keys: np.ndarray
+    sums: np.ndarray
+    feature_bits: int
+
+
 def bin_rows(rows: SparseRows) -> BinnedRows:
     codes, cells = np.unique(rows.features << BIN_BITS | np.searchsorted(EDGES, rows.values), return_inverse=True)
     return BinnedRows(rows, rows.by_feature(), cells, codes)
 
 
-def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> tuple:
-    """Sum the sample's pulls per leaf, and per open leaf, feature that it may split on, and bin.
-
-    Returns the leaves' sums, then ascending keys that pack a node's position, a feature and a bin, and their sums.
-    """
+def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> Histogram:
+    """Sum the sample's pulls per leaf, and per open leaf, feature that it may split on, and bin."""
     node_sums = np.zeros(len(nodes), complex)
     np.add.at(node_sums, sample.leaves, sample.pulls)
 
@@ -90,28 +96,27 @@ def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: Split
         kept = sampled(places)
         places, sums = sum_by_key(places[kept], sums[kept])
     keys = positions[places >> cell_bits] << (feature_bits + BIN_BITS) | binned.codes[places & cell_mask]
-    return node_sums[nodes["feature"] < 0], keys, sums
+    return Histogram(node_sums[nodes["feature"] < 0], keys, sums, feature_bits)
 
 
-def shard(counts: tuple, n_shards: int, feature_bits: int) -> list[tuple]:
+def shard(whole: Histogram, n_shards: int) -> list[Histogram]:
     """Divide a histogram by feature. Every shard keeps the leaves' sums, from which the zero bins follow."""
     if n_shards == 1:
-        return [counts]
-    leaf_sums, keys, sums = counts
-    shards = (keys >> BIN_BITS) % 2**feature_bits % n_shards
+        return [whole]
+    shards = (whole.keys >> BIN_BITS) % 2**whole.feature_bits % n_shards
     order = np.argsort(shards, stable=True)
     groups = np.split(order, np.searchsorted(shards[order], np.arange(1, n_shards)))
-    return [(leaf_sums, keys[group], sums[group]) for group in groups]
+    return [whole._replace(keys=whole.keys[group], sums=whole.sums[group]) for group in groups]
 
 
-def merge(histograms: Sequence[tuple]) -> tuple:
-    leaf_sums, keys, sums = zip(*histograms)
-    return sum(leaf_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums))
+def merge(histograms: Sequence[Histogram]) -> Histogram:
+    leaf_sums, keys, sums, feature_bits = zip(*histograms)
+    return Histogram(sum(leaf_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums)), feature_bits[0])
 
 
-def best_splits(counts: tuple, leaf_positions: np.ndarray, rule: SplitRule, feature_bits: int) -> np.ndarray:
+def best_splits(summed: Histogram, leaf_positions: np.ndarray, rule: SplitRule) -> np.ndarray:
     """The best allowed split of each node in a summed histogram. Thresholds lie midway between occupied bins."""
-    leaf_sums, keys, sums = counts
+    leaf_sums, keys, sums, feature_bits = summed
     starts = run_starts(keys >> BIN_BITS)
     columns = keys[starts] >> BIN_BITS
     wholes = leaf_sums[np.searchsorted(leaf_positions, columns >> feature_bits)]

@@ -43,7 +43,7 @@ RISK_MODEL = Recipe(
 
 
 def stored_risk_model(spark: SparkSession, tracker: Tracker, folder: str) -> str:
-    """Fit the risk model on the tracker's training rows and save it, unless ``folder`` has a model. Returns the folder."""
+    """Return ``folder``, first fitting the risk model on the tracker's training rows if none is stored there."""
     if not DelayModel.is_stored(spark, folder):
         table = FeatureTable.build(tracker)
         RISK_MODEL.fit(table.train, table.vocabulary).save(folder)

@@ -33,7 +33,7 @@ def version_risks(scored: DataFrame) -> DataFrame:
 
 
 def importances(model: DelayModel) -> DataFrame:
-    """Every predictor's feature, feature_index, ``n_splits`` and ``importance``, its share of the gain of all splits."""
+    """Every predictor's name, index, ``n_splits`` and ``importance``, its share of the gain of all splits."""
     used = predictors(model.vocabulary).join(_used_features(model), "feature_index", "left").fillna(0)
     return used.select("feature", "feature_index", "n_splits", "importance")
 
@@ -76,7 +76,7 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
         .groupBy("cod_version", F.col("category").cast("bigint").alias("cod_epic"))
         .agg(F.sum("n_issues").alias("n_issues"), F.zeroifnull(F.sum("shift")).alias("shift"))
     )
-    risks = rows.groupBy("cod_version").agg(F.count("*").alias("n_rows"), (100 * F.avg("probability")).alias("delay_risk"))
+    risks = version_risks(rows).select("cod_version", "n_rows", "delay_risk")
     contribution = 100 * F.col("shift") / F.col("n_rows")
     return lookup(epics, risks, "cod_version", spread_by="cod_epic").select(
         "cod_version",
@@ -93,4 +93,5 @@ def _used_features(model: DelayModel) -> DataFrame:
     features, places, n_splits = np.unique(splits["feature"], return_inverse=True, return_counts=True)
     gains = np.bincount(places, splits["gain"], len(features))
     records = zip(features.tolist(), n_splits.tolist(), (gains / gains.sum()).tolist())
-    return small_frame(model.vocabulary.sparkSession, records, "feature_index bigint, n_splits bigint, importance double")
+    columns = "feature_index bigint, n_splits bigint, importance double"
+    return small_frame(model.vocabulary.sparkSession, records, columns)

@@ -11,6 +11,7 @@ import gc
 import math
 import pickle
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import cache
@@ -24,7 +25,17 @@ from pyspark.sql import functions as F
 
 from slipcast.functions.draws import random_bits
 from slipcast.functions.sparse import SparseRows
-from slipcast.models.histograms import BinnedRows, Sample, best_splits, better_splits, bin_rows, histogram, merge, shard
+from slipcast.models.histograms import (
+    BinnedRows,
+    Histogram,
+    Sample,
+    best_splits,
+    better_splits,
+    bin_rows,
+    histogram,
+    merge,
+    shard,
+)
 from slipcast.models.trees import Ensemble, SplitRule, tree_numbers
 from slipcast.session import ship_package
 from slipcast.sources.scratch import checkpoint_root
@@ -32,9 +43,14 @@ from slipcast.sources.scratch import checkpoint_root
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
 FEATURES_PER_SHARD = 2**16
+MAX_SHARDS = 1024
+MAX_FAN_IN = 100
+PIECES_PER_MERGE = 8
 # When a pass cannot yield more histogram cells than this, adding them up directly is cheaper than a shuffle.
 MAX_DIRECT_CELLS = 4_000_000
 
+_freeze_once = cache(gc.freeze)
+
 
 class Block(NamedTuple):
     """One Arrow batch of training rows. ``margins`` holds each booster's log-odds so far, by the booster's number.
@@ -120,33 +136,44 @@ class TrainingSet:
     def find_splits(self, groves: Sequence[Grove], blocks: RDD | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
         """One pass: for each grove, the sums of its leaves and the best splits of the open ones."""
         feature_bits = self._n_features.bit_length()
-        n_shards = math.ceil(self._n_features / FEATURES_PER_SHARD)
+        n_shards = min(math.ceil(self._n_features / FEATURES_PER_SHARD), MAX_SHARDS)
         targets = [(np.flatnonzero(grove.nodes["feature"] < 0), grove.rule) for grove in groves]
 
-        def count(block: Block) -> Iterator[tuple]:
-            _settle_worker()
+        def count(block: Block) -> Iterator[tuple[int, list[Histogram]]]:
             for place, (number, nodes, rule, sample) in enumerate(groves):
                 if number in block.lane:
-                    counts = histogram(block.binned, sample(nodes, block), nodes, rule, feature_bits)
-                    for shard_no, piece in enumerate(shard(counts, n_shards, feature_bits)):
+                    whole = histogram(block.binned, sample(nodes, block), nodes, rule, feature_bits)
+                    for shard_no, piece in enumerate(shard(whole, n_shards)):
                         yield place * n_shards + shard_no, [piece]
 
-        def choose(keyed: tuple) -> tuple:
-            number, counts = keyed[0] // n_shards, merge(keyed[1])
-            return number, (counts[0], best_splits(counts, *targets[number], feature_bits))
+        def choose(keyed: tuple[int, list[Histogram]]) -> tuple:
+            place, summed = keyed[0] // n_shards, merge(keyed[1])
+            return place, (summed.leaf_sums, best_splits(summed, *targets[place]))
 
-        pieces = (blocks or self.blocks).flatMap(count)
+        pieces = (blocks or self.blocks).mapPartitions(_settled).flatMap(count)
         n_trees = sum(len(tree_numbers(grove.nodes)) for grove in groves)
         if n_shards == 1 and n_trees * self._n_entries <= MAX_DIRECT_CELLS:
-            gathered = {number: [] for number in range(len(groves))}
-            for number, piece in pieces.collect():
-                gathered[number] += piece
+            gathered = defaultdict(list)
+            for place, piece in pieces.collect():
+                gathered[place] += piece
             chosen = dict(map(choose, gathered.items()))
         else:
-            n_reducers = min(len(groves) * n_shards, max(self._context.defaultParallelism, n_shards))
-            per_shard = pieces.reduceByKey(_gather, n_reducers).map(choose)
+            per_shard = self._add_up(pieces, len(groves) * n_shards).map(choose)
             chosen = (per_shard.reduceByKey(_better, len(groves)) if n_shards > 1 else per_shard).collectAsMap()
-        return [chosen[number] for number in range(len(groves))]
+        return [chosen[place] for place in range(len(groves))]
+
+    def _add_up(self, pieces: RDD, n_keys: int) -> RDD:
+        """Gather each key's histograms, first within groups of partitions if one task would get too many."""
+        n_cores = self._context.defaultParallelism
+        if pieces.getNumPartitions() > MAX_FAN_IN:
+            n_groups = math.isqrt(pieces.getNumPartitions())
+
+            def grouped(index: int, keyed: Iterable[tuple]) -> Iterator[tuple]:
+                return ((key * n_groups + index % n_groups, piece) for key, piece in keyed)
+
+            partial_sums = pieces.mapPartitionsWithIndex(grouped).reduceByKey(_gather, min(n_keys * n_groups, n_cores))
+            pieces = partial_sums.map(lambda keyed: (keyed[0] // n_groups, keyed[1]))
+        return pieces.reduceByKey(_gather, min(n_keys, n_cores))
 
     def accuracies(self, ensemble: Ensemble, sizes: Sequence[tuple[int, int]], parts: Sequence[int]) -> list[Fraction]:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
@@ -162,10 +189,10 @@ class TrainingSet:
         return [Fraction(n_right, int(self.counts[list(parts)].sum())) for n_right in hits.tolist()]
 
 
-@cache
-def _settle_worker() -> None:
+def _settled(blocks: Iterable[Block]) -> Iterable[Block]:
     """Spark collects garbage after every Python task. Exempting the loaded modules, once, saves a third of a pass."""
-    gc.freeze()
+    _freeze_once()
+    return blocks
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +202,10 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _gather(pieces: list[tuple], more: list[tuple]) -> list[tuple]:
+def _gather(pieces: list[Histogram], more: list[Histogram]) -> list[Histogram]:
     """Collect a key's histograms, adding them up only now and then, since every addition sorts."""
     pieces = pieces + more
-    return [merge(pieces)] if len(pieces) > 8 else pieces
+    return [merge(pieces)] if len(pieces) > PIECES_PER_MERGE else pieces
 
 
 def _better(first: tuple, second: tuple) -> tuple:

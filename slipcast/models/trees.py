@@ -131,7 +131,7 @@ def in_steps(nodes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def left_children(nodes: np.ndarray) -> np.ndarray:
-    """The position of each split's left child: in this order, every earlier root and split accounts for those before."""
+    """The position of each split's left child. Before it come the roots so far and two children per earlier split."""
     return np.cumsum(nodes["node"] == 1) + 2 * (np.cumsum(nodes["feature"] >= 0) - 1)
 
 

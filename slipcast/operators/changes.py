@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipcast.operators.joins import lookup
+from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import top_rows
 from slipcast.sources.schemas import FOREIGN_KEYS, ISSUE
+from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import Tracker
 
 
@@ -66,16 +67,18 @@ def validate_changes(changes: DataFrame, tracker: Tracker) -> DataFrame:
 
     A parent is known if it is in the snapshot or is itself the subject of a change.
     """
+    once = materialize(changes.groupBy(*changes.columns).agg(F.count("*").alias("n_deliveries")))
+    foreign_keys = [key for key in FOREIGN_KEYS if key.child is ISSUE]
+    ids = [tracker.table(key.parent).select(F.lit(key.column), key.parent.key) for key in foreign_keys]
+    ids.append(once.select(F.lit("cod_parent"), "cod_issue").distinct())
+    known = union_all(part.toDF("column", "id") for part in ids)
+    named = once.unpivot("cod_update", [key.column for key in foreign_keys], "column", "id").dropna()
+    unknown = (
+        lookup(named, known, ["column", "id"], "anti", spread_by="cod_update")
+        .groupBy("cod_update")
+        .agg(F.collect_list("column").alias("unknown"))
+    )
     faults = {column: F.length(column) > limit for column, limit in ISSUE.text_limits.items()}
-    checked = changes
-    for foreign_key in (key for key in FOREIGN_KEYS if key.child is ISSUE):
-        column, parent = foreign_key.column, foreign_key.parent
-        ids = tracker.table(parent).select(parent.key)
-        if parent is ISSUE:
-            ids = ids.union(changes.select(parent.key)).distinct()
-        known = ids.select(F.col(parent.key).alias(column), F.lit(True).alias(f"known_{column}"))
-        checked = lookup(checked, known, column, "left", spread_by="cod_update")
-        faults[column] = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
-
+    faults |= {key.column: F.array_contains("unknown", key.column) for key in foreign_keys}
     listed = F.concat_ws(",", *[F.when(faults[column], column) for column in sorted(faults)])
-    return checked.groupBy(*changes.columns, listed.alias("faults")).agg(F.count("*").alias("n_deliveries"))
+    return once.join(unknown, "cod_update", "left").select(*once.columns, listed.alias("faults"))

@@ -24,19 +24,21 @@ from slipcast.operators.features import (
 )
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import number_rows
-from slipcast.sources.scratch import small_frame
+from slipcast.session import run_side_by_side
+from slipcast.sources.scratch import materialize, small_frame
 
+ATTRIBUTE_ORDER = ["priority", "status", "issuetype", EPIC]
 MAX_WIDE_COLUMNS = 2000
 
 
-def fit_vocabulary(tallies: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def fit_vocabulary(tallies: DataFrame) -> DataFrame:
     """One row per category in use: attribute, category, feature_index, n_issues and column_name.
 
     Indexes follow the two totals, attribute by attribute. Texts are in code point order and epics in numeric order.
     """
     used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS).agg(F.sum("n_issues").alias("n_issues"))
     order = [
-        F.array_position(F.lit(list(attributes)), F.col("attribute")),
+        F.array_position(F.lit(ATTRIBUTE_ORDER), F.col("attribute")),
         F.when(is_epic(), F.col("category").try_cast("bigint")),
         F.col("category"),
     ]
@@ -66,11 +68,14 @@ def count_predictors(vocabulary: DataFrame) -> int:
 
 def one_hot(facts: DataFrame, vocabulary: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Add ``<attribute>_index``, the position of the one indicator that is set; null for a null or unseen value."""
-    for attribute in attributes:
-        indexes = vocabulary.where(F.col("attribute") == attribute).select(
-            F.col("category").try_cast(facts.schema[attribute].dataType).alias(attribute),
-            F.col("feature_index").alias(f"{attribute}_index"),
-        )
+
+    def stored_indexes(attribute: str) -> DataFrame:
+        categories = vocabulary.where(F.col("attribute") == attribute)
+        value = F.col("category").try_cast(facts.schema[attribute].dataType)
+        return materialize(categories.select(value, "feature_index").toDF(attribute, f"{attribute}_index"))
+
+    # Stored apart from the many epics, the few priorities and types are seen to be small enough to broadcast.
+    for attribute, indexes in zip(attributes, run_side_by_side(facts.sparkSession, stored_indexes, attributes)):
         facts = lookup(facts, indexes, attribute, "left", spread_by="cod_issue")
     return facts
 
@@ -123,8 +128,8 @@ def widen(tallies: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_WIDE
 
 def _padded(places: Column, values: Column, width: int) -> Column:
     """An array with ``values`` at ascending ``places`` and zeros elsewhere, built in runs rather than cell by cell."""
-    before = F.concat(F.array(F.lit(-1)), places)
-    zeros = F.zip_with(before, F.array_append(places, width), lambda last, place: F.array_repeat(F.lit(0.0), place - last - 1))
+    after, until = F.array_prepend(places, -1), F.array_append(places, width)
+    zeros = F.zip_with(after, until, lambda last, place: F.array_repeat(F.lit(0.0), place - last - 1))
     return F.flatten(F.zip_with(zeros, F.array_append(values, 0.0), F.array_append))
 
 

@@ -136,7 +136,8 @@ def _lowest_neighbors(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's higher neighbors at its lowest neighbor."""
     lowest = _lowest_neighbors(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low", "left", spread_by="high").select("high", F.coalesce("lowest", "low").alias("low"))
+    rewired = lookup(edges, lowest, "low", "left", spread_by="high")
+    return rewired.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

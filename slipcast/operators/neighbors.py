@@ -13,7 +13,7 @@ and the least squared norm: rows with no such feature in common are at least the
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,31 +50,23 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``ids``, neighbor_rank, ``neighbor`` (a struct of ids) and distance.
 
-    With ``approximate``, a row visits only tiles within half its radius and takes them to share none of its rest,
-    which keeps the work linear even among rows that differ only in their epics. Distances are exact either way.
+    With ``approximate``, a row skips the tiles whose totals alone are over half its radius away, which saves nearly
+    half of the visits and misses about one neighbor in a hundred. Distances are exact either way.
     """
     ship_package(rows.sparkSession)
     tile_rows = max(tile_rows, k + 1)
-    points = rows.select(F.struct(*ids).alias("id"), "features", _point_box().alias("box"))
-    order = ["curve", "box.low", "box.first_rest", "box.rest_norm", F.hash(F.map_entries("features")), "id"]
-    placed = number_rows(_with_curve(points), order, "place", start=0)
     n_tiles = max(rows.count() // tile_rows, 1)
-    tiles = materialize(
-        placed.groupBy(F.least(F.expr(f"place div {tile_rows}"), F.lit(n_tiles - 1)).alias("tile"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", F.map_entries("features").alias("entries"), "box"))).alias("m"))
-        .select("tile", F.transform("m", _member).alias("members"))
-        .withColumn("box", _enclosing(F.col("members.box")))
-        .transform(_search, "members", k)
-    )
+    points = rows.select(F.struct(*ids).alias("id"), "features")
+    tiles = materialize(_search(_tiles(points, tile_rows, n_tiles), "members", k))
     residents = tiles.select(F.col("tile").alias("home"), F.inline(F.arrays_zip("members", "found")))
     candidates = residents.select("members.id", "found")
 
     if n_tiles > 1:
-        radius = F.array_max("found.distance") * (APPROXIMATE_REACH if approximate else 1 - ROUNDING)
-        seekers = residents.select("home", "members.*", radius.alias("radius")).where("radius > 0")
+        radius = F.array_max("found.distance") * (1 - ROUNDING)
+        seekers = _with_box(residents.select("home", "members.*", (radius**2).alias("squared_radius")))
         # A party comes from at most BOX_FAN_OUT tiles, which bounds it however popular its destination is.
-        parties = (
-            _visits(seekers, tiles.select("tile", "box"), n_tiles, approximate)
+        parties = materialize(
+            _visits(seekers, tiles.drop("members", "found"), n_tiles, APPROXIMATE_REACH if approximate else 1.0)
             .groupBy("tile", F.expr(f"home div {BOX_FAN_OUT}").alias("party"))
             .agg(F.collect_list(F.struct("id", "features")).alias("visitors"))
         )
@@ -86,41 +78,44 @@ def nearest_neighbors(
     return nearest.select("id.*", "neighbor_rank", "neighbor", "distance")
 
 
-def _member(point: Column) -> Column:
-    return F.struct(point["id"].alias("id"), F.map_from_entries(point["entries"]).alias("features"), point["box"].alias("box"))
-
-
-def _box(low: Column, high: Column, first_rest: Column, last_rest: Column, rest_norm: Column) -> Column:
-    return F.struct(
-        low.alias("low"),
-        high.alias("high"),
-        first_rest.alias("first_rest"),
-        last_rest.alias("last_rest"),
-        rest_norm.alias("rest_norm"),
+def _tiles(points: DataFrame, tile_rows: int, n_tiles: int) -> DataFrame:
+    """One row per ``tile`` with its ``members`` and its box. The last tile also takes the remainder."""
+    order = ["curve", "low", "first_rest", "rest_norm", F.hash(F.map_entries("features")), "id"]
+    placed = number_rows(_with_curve(_with_box(points)), order, "place", start=0)
+    members = F.array_sort(
+        F.collect_list(F.struct("id", "features", "place")), lambda a, b: (a["place"] - b["place"]).cast("int")
     )
+    tile = F.least(F.expr(f"place div {tile_rows}"), F.lit(n_tiles - 1))
+    return placed.groupBy(tile.alias("tile")).agg(members.alias("members"), *_enclosing_box())
 
 
-def _point_box() -> Column:
-    axes = F.expr(f"array({', '.join(f'coalesce(features[{axis}], 0D)' for axis in range(N_AXES))})")
+def _with_box(points: DataFrame) -> DataFrame:
+    """Add the box of a single point: low, high, first_rest, last_rest and rest_norm."""
+    axes = F.transform(F.sequence(F.lit(0), F.lit(N_AXES - 1)), lambda axis: F.zeroifnull(F.col("features")[axis]))
     rest = F.map_filter("features", lambda index, _: index >= N_AXES)
-    indexes = F.map_keys(rest)
-    return _box(axes, axes, F.array_min(indexes), F.array_max(indexes), _squared_norm(F.map_values(rest)))
+    box = {
+        "low": axes,
+        "first_rest": F.array_min(F.map_keys(rest)),
+        "last_rest": F.array_max(F.map_keys(rest)),
+        "rest_norm": _squared_norm(F.map_values(rest)),
+    }
+    return points.withColumns(box).withColumn("high", F.col("low"))
 
 
-def _enclosing(boxes: Column) -> Column:
-    """The smallest box around an array of boxes."""
+def _enclosing_box() -> list[Column]:
+    """Aggregates that give the smallest box around a group of boxes, of which there are a few hundred at most."""
 
-    def corner(name: str, extreme) -> Column:
-        corners = boxes[name]
-        return F.aggregate(corners, corners[0], lambda a, b: F.zip_with(a, b, lambda x, y: extreme(x, y)))
+    def corner(name: str, extreme: Callable[..., Column]) -> Column:
+        corners = F.collect_list(name)
+        return F.aggregate(corners, corners[0], lambda a, b: F.zip_with(a, b, lambda x, y: extreme(x, y))).alias(name)
 
-    return _box(
+    return [
         corner("low", F.least),
         corner("high", F.greatest),
-        F.array_min(boxes["first_rest"]),
-        F.array_max(boxes["last_rest"]),
-        F.array_min(boxes["rest_norm"]),
-    )
+        F.min("first_rest").alias("first_rest"),
+        F.max("last_rest").alias("last_rest"),
+        F.min("rest_norm").alias("rest_norm"),
+    ]
 
 
 def _squared_norm(values: Column) -> Column:
@@ -128,51 +123,48 @@ def _squared_norm(values: Column) -> Column:
 
 
 def _with_curve(points: DataFrame) -> DataFrame:
-    """Add the position on a Z-order curve through the first two axes. It affects speed, never the result."""
-    cells = {
-        name: F.least(F.greatest(F.col("box.low")[axis] + 2**30, F.lit(0)), F.lit(2**31 - 1)).cast("bigint")
-        for axis, name in enumerate("xy")
-    }
-    points = points.withColumns(cells)
+    """Add the position on a Z-order curve through the first two axes. It affects speed, never the distances."""
+    for axis, name in enumerate("xy"):
+        points = points.withColumn(name, F.expr(f"bigint(least(greatest(low[{axis}] + {2**30}, 0), {2**31 - 1}))"))
     for shift, mask in BIT_SPREAD:
-        points = points.withColumns({name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in cells})
-    return points.withColumn("curve", F.expr("shiftleft(x, 1) | y")).drop(*cells)
+        points = points.withColumns({name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in "xy"})
+    return points.withColumn("curve", F.expr("shiftleft(x, 1) | y")).drop("x", "y")
 
 
-def _visits(seekers: DataFrame, boxes: DataFrame, n_boxes: int, approximate: bool) -> DataFrame:
+def _visits(seekers: DataFrame, boxes: DataFrame, n_boxes: int, reach: float) -> DataFrame:
     """Each seeker once per foreign ``tile`` within its radius."""
     parent = F.expr(f"tile div {BOX_FAN_OUT}")
     levels = [(boxes, n_boxes)]
     while n_boxes > BOX_FAN_OUT:
-        children = boxes.groupBy(parent.alias("tile")).agg(F.collect_list("box").alias("boxes"))
-        boxes = materialize(children.select("tile", _enclosing(F.col("boxes")).alias("box")))
+        boxes = materialize(boxes.groupBy(parent.alias("tile")).agg(*_enclosing_box()))
         n_boxes = math.ceil(n_boxes / BOX_FAN_OUT)
         levels.append((boxes, n_boxes))
 
     visits = seekers.withColumn("tile", F.expr(f"home div {BOX_FAN_OUT ** len(levels)}"))
     for boxes, n_boxes in reversed(levels):
         visits = visits.withColumnRenamed("tile", "parent")
-        inside = boxes.select(parent.alias("parent"), "tile", F.col("box").alias("bounds"))
+        inside = boxes.select(parent.alias("parent"), "tile", F.struct("*").alias("box"))
         if n_boxes <= MAX_BROADCAST_BOXES:
             visits = visits.join(F.broadcast(inside), "parent")
         else:
             visits = lookup(visits, inside, "parent", spread_by="id")
-        visits = visits.where(_within_radius(approximate)).drop("parent", "bounds")
+        visits = visits.where(_within_radius(reach)).drop("parent", "box")
     return visits.where("tile != home")
 
 
-def _within_radius(approximate: bool) -> Column:
-    """Whether a row inside ``bounds`` could be closer than ``radius`` to the point ``box``."""
-    point, bounds, limit = F.col("box"), F.col("bounds"), F.col("radius") ** 2
+def _within_radius(reach: float) -> Column:
+    """Whether a row inside ``box`` could be strictly within the radius, and its totals within ``reach`` of that."""
+    box, limit = F.col("box"), F.col("squared_radius")
 
     def gap(axis: Column | int) -> Column:
-        value = point["low"][axis]
-        return F.greatest(bounds["low"][axis] - value, value - bounds["high"][axis], F.lit(0.0))
+        value = F.col("low")[axis]
+        return F.greatest(box["low"][axis] - value, value - box["high"][axis], F.lit(0.0))
 
-    may_share = (point["first_rest"] <= bounds["last_rest"]) & (bounds["first_rest"] <= point["last_rest"])
-    rest = F.when(may_share & F.lit(not approximate), 0.0).otherwise(point["rest_norm"] + bounds["rest_norm"])
+    may_share = (F.col("first_rest") <= box["last_rest"]) & (box["first_rest"] <= F.col("last_rest"))
+    rest = F.when(may_share, 0.0).otherwise(F.col("rest_norm") + box["rest_norm"])
     on_all_axes = _squared_norm(F.transform(F.sequence(F.lit(0), F.lit(N_AXES - 1)), gap))
-    return (gap(0) ** 2 + gap(1) ** 2 < limit) & (on_all_axes + rest < limit)
+    # The totals alone rule out nearly every box, at a fraction of the cost.
+    return F.when(gap(0) * gap(0) + gap(1) * gap(1) < limit * reach**2, on_all_axes + rest < limit)
 
 
 def _search(tiles: DataFrame, seekers: str, k: int) -> DataFrame:

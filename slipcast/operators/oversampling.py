@@ -15,6 +15,7 @@ from slipcast.operators.sampling import Deck, class_counts, minority_label
 from slipcast.sources.scratch import materialize
 
 N_NEIGHBORS = 4
+COPIES_PER_RUN = 1000
 SAMPLE_KEYS = (*ROW_KEYS, "copy_no")
 
 
@@ -36,7 +37,8 @@ def smote(rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS,
     n_minority = counts.get(label, 0)
     n_missing = counts.get(1 - label, 0) - n_minority
     if not n_missing:
-        return real.withColumns({"neighbor": F.lit(None).cast(rows.select(*ids).schema), "gap": F.lit(None).cast("double")})
+        null = F.lit(None)
+        return real.withColumns({"neighbor": null.cast(rows.select(*ids).schema), "gap": null.cast("double")})
     if n_minority <= k:
         raise ValueError(f"Oversampling needs more than {k} rows of each label; rows per label: {counts}.")
 
@@ -48,10 +50,9 @@ def smote(rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS,
         {"pick": F.pmod(random_bits(sample, "neighbor", seed), k), "gap": random_fraction(sample, "gap", seed)}
     )
 
-    choices = nearest_neighbors(minority, ids, k).groupBy(*ids).agg(F.sort_array(F.collect_list("neighbor")).alias("near"))
-    paired = lookup(draws, materialize(choices), ids, spread_by="copy_no").withColumn(
-        "neighbor", F.col("near")[F.col("pick")]
-    )
+    near = F.sort_array(F.collect_list("neighbor")).alias("near")
+    choices = materialize(nearest_neighbors(minority, ids, k).groupBy(*ids).agg(near))
+    paired = lookup(draws, choices, ids, spread_by="copy_no").withColumn("neighbor", F.col("near")[F.col("pick")])
     targets = minority.select(F.struct(*ids).alias("neighbor"), F.col("features").alias("target"))
     between = F.map_zip_with(
         "features", "target", lambda _, base, target: _part_way(F.zeroifnull(base), F.zeroifnull(target))
@@ -64,10 +65,11 @@ def _part_way(base: Column, target: Column) -> Column:
     return base + F.col("gap") * (target - base)
 
 
-def _copies(rows: DataFrame, n_copies: Column, most_copies: int, ids: Sequence[str], per_task: int = 1000) -> DataFrame:
-    """Repeat each row with copy_no from 1 to ``n_copies``. A very rare label's copies are spread over tasks."""
+def _copies(rows: DataFrame, n_copies: Column, most_copies: int, ids: Sequence[str]) -> DataFrame:
+    """Repeat each row with copy_no from 1 to ``n_copies``. A very rare label's copies are spread over tasks in runs."""
     rows = rows.withColumn("n_copies", n_copies).where("n_copies > 0")
-    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1).cast("bigint"), "n_copies", F.lit(per_task))))
-    if most_copies > per_task:
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "n_copies", F.lit(COPIES_PER_RUN))))
+    if most_copies > COPIES_PER_RUN:
         runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ids, "first")
-    return runs.withColumn("copy_no", F.explode(F.sequence("first", F.least(F.col("first") + per_task - 1, "n_copies"))))
+    last = F.least(F.col("first") + COPIES_PER_RUN - 1, "n_copies")
+    return runs.withColumn("copy_no", F.explode(F.sequence("first", last)))

@@ -21,10 +21,11 @@ def feature_scales(tallies: DataFrame) -> DataFrame:
     The scale is the population standard deviation, or 1 for a constant feature.
     """
     n_rows = row_labels(tallies).count()
-    outside_rows = tallies.where(F.col("cod_project").isNull() & ~is_whole_row()).select(feature_name().alias("feature"))
+    # A category that only issues without a project have is a feature too, with no stored value.
+    unused = tallies.where(F.col("cod_project").isNull() & ~is_whole_row()).select(feature_name().alias("feature"))
     value = F.col("feature_value")
     stored = (
-        union_all([feature_values(tallies).select("feature", value), outside_rows])
+        union_all([feature_values(tallies).select("feature", value), unused])
         .groupBy("feature")
         .agg(
             F.count_if(value != 0).alias("n_nonzero"),

@@ -17,6 +17,11 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(_overdue_predictions(Tracker.from_folder(spark, folder)))
 
 
+def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The confusion matrix and the accuracy of the overdue flag over all feature rows."""
+    return metrics.confusion(_overdue_predictions(Tracker.from_folder(spark, folder)))
+
+
 def accuracy_by_project(spark: SparkSession, folder: str) -> DataFrame:
     """Per project, how often the overdue flag is right, beside the accuracy of always guessing the usual label."""
     counts = metrics.confusion(_overdue_predictions(Tracker.from_folder(spark, folder)), ["cod_project"])

@@ -38,6 +38,11 @@ SELECT 'weighted avg', weighted_avg(precision_score, support), weighted_avg(reca
 FROM classes HAVING count(*) > 0
 """
 
+ACCURACY = f"""
+SELECT count(*) AS n_rows, {_CONFUSION}, coalesce(avg((label = prediction)::INT), 1) AS accuracy
+FROM ({_OVERDUE_PREDICTIONS})
+"""
+
 ACCURACY_BY_PROJECT = f"""
 SELECT cod_project, count(*) AS n_rows, {_CONFUSION}, avg((label = prediction)::INT) AS accuracy,
        greatest(avg(label), 1 - avg(label)) AS majority_share

@@ -53,7 +53,7 @@ def link_version_join(spark: SparkSession, folder: str) -> DataFrame:
     """The links that lead to an existing release, with its name and whether it is released."""
     tracker = Tracker.from_folder(spark, folder)
     linked = lookup(tracker.links, tracker.versions, "cod_version", spread_by="cod_version_issue")
-    return linked.select("cod_version_issue", "cod_issue", "cod_version", F.col("name").alias("version_name"), "released")
+    return linked.selectExpr("cod_version_issue", "cod_issue", "cod_version", "name AS version_name", "released")
 
 
 def version_project_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,20 @@ from slipcast.sources.scratch import scratch_folder
 from slipcast.sources.tracker import Tracker
 
 
-def delay_risk(
+def predict_probability(
     spark: SparkSession, folder: str, model_folder: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The scoring run: every release's risk of delay in percent, from a stored model and its vocabulary alone."""
+    """Every feature row's probability of being late and its predicted label, from a stored model alone."""
     tracker = Tracker.from_folder(spark, folder)
     model = DelayModel.load(spark, model_folder or stored_risk_model(spark, tracker, scratch_folder(spark, "model")))
-    return risk.version_risks(model.score(tally(project_facts(tracker)), threshold))
+    return model.score(tally(project_facts(tracker)), threshold).drop("features")
+
+
+def delay_risk(
+    spark: SparkSession, folder: str, model_folder: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The scoring run: every release's risk of delay in percent, from a stored model and its vocabulary alone."""
+    return risk.version_risks(predict_probability(spark, folder, model_folder, threshold))
 
 
 def delay_flag(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:

@@ -47,14 +47,15 @@ def parse_dump(lines: DataFrame, table: Table) -> DataFrame:
 
     A fault is the name of a column whose value does not fit its type, or ``field count``.
     """
-    closed = F.concat("record", F.lit(","))
-    fields = F.when(closed.contains(ESCAPES[","]), F.regexp_extract_all(closed, F.lit(FIELD))).otherwise(F.split("record", ","))
+    record = F.col("record")
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD))
+    fields = F.when(record.contains(ESCAPES[","]) | record.endswith("\\"), by_pattern).otherwise(F.split(record, ","))
     texts = {name: F.nullif(F.get("fields", place), F.lit(NULL)) for place, name in enumerate(table.columns)}
     values = {
         name: _unescaped(texts[name]) if data_type == TEXT else texts[name].try_cast(data_type)
         for name, data_type in table.columns.items()
     }
-    is_whole = (F.size("fields") == len(table.columns)) & (F.array_join("fields", ",") == F.col("record"))
+    is_whole = (F.size("fields") == len(table.columns)) & (F.array_join("fields", ",") == record)
     unfit = [
         F.when(F.col("row")[name].isNull() & (texts[name].isNotNull() | F.lit(name == table.key)), name)
         for name, data_type in table.columns.items()

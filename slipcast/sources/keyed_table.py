@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slipcast.operators.joins import union_all
 from slipcast.operators.ranking import top_rows
@@ -29,20 +31,26 @@ class Commit(NamedTuple):
 
 
 class KeyedTable:
-    """The table in ``folder``, with one row per value of ``keys``, which must not be null."""
+    """The table in ``folder``, with one row per value of ``keys``, which must not be null.
+
+    An instance sees the batches that were committed when it was made, and its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], batches_per_copy: int = 20):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.batches_per_copy = batches_per_copy
+        file_system, pattern = hadoop_path(spark, f"{folder}/batch_*/_SUCCESS")
+        markers = file_system.globStatus(pattern) or []
+        self._commits = sorted(self._commit(marker.getPath().getParent().getName()) for marker in markers)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._commits)
 
     def next_batch(self) -> int:
         """The lowest batch number that has not been committed."""
-        return max((commit.batch for commit in self._commits()), default=FIRST_COPY) + 1
+        return max((commit.batch for commit in self._commits), default=FIRST_COPY) + 1
 
     def initialize(self, rows: Callable[[], DataFrame]) -> None:
         """Store the starting rows, unless an earlier run has."""
@@ -52,7 +60,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
         full, *changes = self._live_commits(before)
-        rows = self.spark.read.parquet(full.path)
+        rows = self.spark.read.schema(self._schema).parquet(full.path)
         if not changes:
             return rows
         schema = rows.select("*", F.lit(False).alias("_deleted"), F.lit(0).cast("bigint").alias("_batch")).schema
@@ -77,10 +85,14 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a new reader nor a rerun of the last batch needs, for a clean-up job."""
-        commits = self._commits()
+        commits = self._commits
         needed = self._live_commits(before=commits[-1].batch) if len(commits) > 1 else []
         return [commit.path for commit in commits[:-1] if commit not in needed]
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._live_commits()[0].path).schema
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.keys, "anti").select(*rows.columns).unionByName(
             changes.where(~F.col("_deleted")).select(*rows.columns)
@@ -88,16 +100,17 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/batch_{batch}_{kind}_{uuid.uuid4().hex}")
+        commit = self._commit(f"batch_{batch}_{kind}_{uuid.uuid4().hex}")
+        writer.parquet(commit.path)
+        self._commits.append(commit)
 
-    def _commits(self) -> list[Commit]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.folder}/batch_*/_SUCCESS")
-        names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-        return sorted(Commit(int(name.split("_")[1]), name.split("_")[2], f"{self.folder}/{name}") for name in names)
+    def _commit(self, name: str) -> Commit:
+        _, batch, kind, _ = name.split("_")
+        return Commit(int(batch), kind, f"{self.folder}/{name}")
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
         """The last full copy and the changes since."""
-        commits = [commit for commit in self._commits() if before is None or commit.batch < before]
+        commits = [commit for commit in self._commits if before is None or commit.batch < before]
         if not commits:
             raise FileNotFoundError(f"No table has been stored in {self.folder}.")
         return commits[max(place for place, commit in enumerate(commits) if commit.kind == FULL) :]

@@ -47,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that the block makes as soon as it ends, so that an endless job does not pile them up."""
+    """Remove the scratch folders that the block makes when it ends, so that an endless job does not pile them up."""
     made: list[str] = []
     outer = _scope_folders.set(made)
     try:

@@ -28,7 +28,9 @@ from slipcast.streaming.runner import follow, read_stream
 STATE_COLUMNS = ("status", ESTIMATE, SPENT, "cod_epic", "cod_sprint")
 
 
-def stream_issue_state(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_issue_state(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The winning state of every changed issue, removed ones included, and how many distinct changes it has had."""
     output = output or scratch_folder(spark, "issue-state")
     state = F.struct("updated", "cod_update", F.col("deleted").eqNullSafe(True).alias("deleted"), *STATE_COLUMNS)
@@ -48,7 +50,9 @@ def stream_issue_state(spark: SparkSession, folder: str, output: str | None = No
     return table.read()
 
 
-def stream_issue_facts(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_issue_facts(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The issue facts, while issues and their links arrive on separate streams in any order.
 
     A stream-to-stream join would have to remember every link. Aggregating the union of the streams remembers one
@@ -97,7 +101,9 @@ def stream_version_features(
     return table.read().select(*FEATURE_COLUMNS)
 
 
-def stream_logged_time(spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_logged_time(
+    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The time booked per project and day, while bookings arrive. A late booking counts on its own day."""
     output = output or scratch_folder(spark, "logged-time")
     facts = linking.project_facts(Tracker.from_folder(spark, folder), "cod_worklog")
@@ -124,7 +130,11 @@ def stream_overrun_labels(
 
 
 def stream_delay_risk(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None, model_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    interval: str | None = None,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Every release's delay risk, rescored whenever its issues change.
 
@@ -142,4 +152,5 @@ def stream_delay_risk(
     follow(read_stream(spark, folder, ISSUE_UPDATE), view.apply, output, interval)
 
     final_facts = linking.issue_facts(tracker.with_issues(merged_issues(tracker.issues, tracker.updates)))
-    return view.read().join(risks(final_facts).selectExpr("cod_version", "delay_risk AS batch_risk"), "cod_version", "full")
+    one_pass = risks(final_facts).selectExpr("cod_version", "delay_risk AS batch_risk")
+    return view.read().join(one_pass, "cod_version", "full")

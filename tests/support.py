@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -43,6 +44,17 @@ def run_sql(sql, folder):
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def run_jobs(spark, jobs, folder):
+    """Run jobs a few at a time. Each one's future holds its DataFrame and rows, or its error."""
+
+    def run(job):
+        frame = job(spark, folder)
+        return frame, frame.collect()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 def assert_matches_sql(frame, sql, folder):
     columns, expected = run_sql(sql, folder)
     assert frame.columns == columns, f"{frame.columns} != {columns}"

@@ -20,7 +20,7 @@ from slipcast.plans import (
     sampling,
     sampling_sql,
 )
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_same_rows, run_jobs, run_sql, session_settings
 
 SQL_BY_JOB = {
     quality.table_scan: quality_sql.TABLE_SCAN,
@@ -68,6 +68,7 @@ SQL_BY_JOB = {
     sampling.class_counts: sampling_sql.CLASS_COUNTS,
     sampling.class_weights: sampling_sql.CLASS_WEIGHTS,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.accuracy: evaluation_sql.ACCURACY,
     evaluation.accuracy_by_project: evaluation_sql.ACCURACY_BY_PROJECT,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     reports.project_overruns: reports_sql.PROJECT_OVERRUNS,
@@ -84,23 +85,25 @@ SQL_BY_JOB = {
     changes.label_changes: changes_sql.LABEL_CHANGES,
 }
 
-each_job = pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+LARGE_TABLES_ABROAD = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+SETTINGS_BY_FOLDER = {"small_folder": {}, "awkward_folder": LARGE_TABLES_ABROAD, "empty_folder": {}}
 
 
-@each_job
-def test_on_sample_tables(spark, small_folder, job):
-    assert_matches_sql(job(spark, small_folder), SQL_BY_JOB[job], small_folder)
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def runs(spark, request):
+    folder, settings = request.getfixturevalue(request.param), SETTINGS_BY_FOLDER[request.param]
+    with session_settings(spark, settings):
+        return folder, settings, run_jobs(spark, SQL_BY_JOB, folder)
 
 
-@each_job
-def test_on_awkward_tables_with_shuffle_joins_in_another_time_zone(spark, awkward_folder, no_broadcasts, job):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        result = job(spark, awkward_folder)
-        assert_matches_sql(result, SQL_BY_JOB[job], awkward_folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" not in plan and "CartesianProduct" not in plan
+@pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
+def test_job_equals_its_sql_and_pairs_no_rows_blindly(runs, job):
+    folder, settings, outcomes = runs
+    frame, rows = outcomes[job].result()
+    columns, expected = run_sql(SQL_BY_JOB[job], folder)
+    assert frame.columns == columns
+    assert_same_rows(rows, expected)
 
-
-@each_job
-def test_on_empty_tables(spark, empty_folder, job):
-    assert_matches_sql(job(spark, empty_folder), SQL_BY_JOB[job], empty_folder)
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert settings != LARGE_TABLES_ABROAD or "Broadcast" not in plan

@@ -13,7 +13,15 @@ from slipcast.models.risk import version_risks
 from slipcast.operators.feature_table import FeatureTable
 from slipcast.plans import features_sql, sampling, scoring, training
 from slipcast.sources.tracker import Tracker
-from tests.support import assert_same_rows, roc_area, run_sql
+from tests.support import assert_same_rows, roc_area, run_jobs, run_sql
+
+LEAST_AREAS = {
+    training.random_forest: 0.7,
+    training.gradient_boosting: 0.85,
+    training.weighted_boosting: 0.85,
+    training.regularized_boosting: 0.85,
+    training.forecast_without_timespent: 0.55,
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +37,15 @@ def model_folder(spark, medium_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def risk_predictions(spark, medium_folder):
-    return training.regularized_boosting(spark, medium_folder).collect()
+def rows_of(spark, medium_folder):
+    jobs = [*LEAST_AREAS, training.boosting_loss_curve, training.out_of_fold_predictions]
+    outcomes = run_jobs(spark, jobs, medium_folder)
+    return lambda job: outcomes[job].result()[1]
+
+
+@pytest.fixture(scope="module")
+def risk_predictions(rows_of):
+    return rows_of(training.regularized_boosting)
 
 
 def area_of(rows, column="probability"):
@@ -43,17 +58,9 @@ def held_out(rows, split):
     return [row for row in rows if row.subset == "test"]
 
 
-@pytest.mark.parametrize(
-    ("job", "least_area"),
-    [
-        (training.random_forest, 0.7),
-        (training.gradient_boosting, 0.85),
-        (training.weighted_boosting, 0.85),
-        (training.forecast_without_timespent, 0.55),
-    ],
-)
-def test_models_rank_held_out_releases(spark, medium_folder, split, job, least_area):
-    rows = job(spark, medium_folder).collect()
+@pytest.mark.parametrize(("job", "least_area"), LEAST_AREAS.items())
+def test_models_rank_held_out_releases(rows_of, split, job, least_area):
+    rows = rows_of(job)
     assert area_of(held_out(rows, split)) >= least_area
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
 
@@ -64,10 +71,9 @@ def test_excluded_features_never_reach_a_model(spark, example_folder):
     assert sum(row.label for row in rows) == 2
 
 
-def test_loss_curve_runs_from_a_coin_toss_to_the_risk_model(spark, medium_folder, split, risk_predictions):
+def test_loss_curve_runs_from_a_coin_toss_to_the_risk_model(rows_of, split, risk_predictions):
     test = held_out(risk_predictions, split)
-    assert area_of(test) >= 0.85
-    curve = sorted(training.boosting_loss_curve(spark, medium_folder).collect())
+    curve = sorted(rows_of(training.boosting_loss_curve))
     assert [row[:3] for row in curve] == [(n, len(split) - len(test), len(test)) for n in range(51)]
     assert curve[0][3:] == pytest.approx((math.log(2), math.log(2), sum(1 - row.label for row in test) / len(test)))
 
@@ -76,8 +82,8 @@ def test_loss_curve_runs_from_a_coin_toss_to_the_risk_model(spark, medium_folder
     assert curve[-1][4:] == pytest.approx((loss, accuracy)) and curve[-1].train_loss < loss < 0.6
 
 
-def test_out_of_fold_predictions_cover_every_fold(spark, medium_folder):
-    rows = training.out_of_fold_predictions(spark, medium_folder).collect()
+def test_out_of_fold_predictions_cover_every_fold(spark, medium_folder, rows_of):
+    rows = rows_of(training.out_of_fold_predictions)
     folds = sampling.stratified_folds(spark, medium_folder).select("cod_version", "cod_project", "fold", "label")
     assert_same_rows([row[:4] for row in rows], folds.collect())
     assert area_of(rows) >= 0.85

@@ -58,8 +58,10 @@ def test_exact_search_equals_comparing_all_pairs(spark, no_broadcasts, tile_rows
     assert [record[3] for record in sorted(found)] == pytest.approx(np.sort(distances)[:, :4].ravel(), rel=1e-12)
 
 
-def test_approximate_search_finds_nearly_all(spark):
+@pytest.mark.parametrize("totals_differ", [True, False])
+def test_approximate_search_finds_nearly_all(spark, totals_differ):
     matrix = release_like_rows(900)
+    matrix[:, :2] *= totals_differ
     assert check_and_recall(search(spark, matrix, approximate=True), all_distances(matrix)) >= 0.9
 
 
@@ -111,7 +113,8 @@ def test_balanced_releases_are_numbered_real_rows_first(spark, awkward_folder):
     by_label = defaultdict(list)
     for row in jobs.smote(spark, awkward_folder).sort("sample_no").collect():
         by_label[row.label].append(row)
-    exported = {row[1:3]: np.array([*row[3:7], row[8]]) for row in run_sql(features_sql.EXPORT_FEATURES, awkward_folder)[1]}
+    _, summaries = run_sql(features_sql.EXPORT_FEATURES, awkward_folder)
+    exported = {row[1:3]: np.array([*row[3:7], row[8]]) for row in summaries}
 
     for rows in by_label.values():
         assert [row.sample_no for row in rows] == list(range(1, len(by_label[0]) + 1))

@@ -41,7 +41,8 @@ def test_split_of_many_rows_is_exact_even_and_independent_of_partitioning(spark)
     rows = labelled(spark, 70_000, 30_001)
 
     def held_out(frame, seed=42):
-        return {row.id for row in sampling.stratified_split(frame, ["id"], seed=seed).where("subset = 'test'").collect()}
+        split = sampling.stratified_split(frame, ["id"], seed=seed)
+        return {row.id for row in split.where("subset = 'test'").collect()}
 
     drawn = held_out(rows)
     assert len(drawn) == 30_001

@@ -5,10 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from slipcast.functions import sparse
 from slipcast.functions.sparse import SparseRows
+from slipcast.functions.vectors import ml_vector
 from slipcast.models import training_set
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_many, fit_one, fit_rows
@@ -97,6 +99,7 @@ def test_booster_equals_trying_every_split(booster):
 def test_booster_is_the_same_with_other_partitions_and_sharded_histograms(rows, booster, monkeypatch):
     monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 90)
     monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 9)
+    monkeypatch.setattr(training_set, "MAX_FAN_IN", 2)
     sharded = fit_rows(rows.repartition(3), ["id"], replace(PARAMS, n_estimators=4), positive_weights)
     assert np.array_equal(sharded.nodes, booster.cut(4).nodes)
 
@@ -157,6 +160,17 @@ def test_forest_predicts_unseen_rows_and_holds_its_smaller_versions(spark, data)
     assert np.array_equal(smaller.outputs(as_sparse(MATRIX)), forest.cut(15, 4).outputs(as_sparse(MATRIX)))
 
 
+def test_forest_predicts_as_well_as_mllibs_on_the_same_rows(spark, rows, data):
+    unseen = feature_rows(spark, UNSEEN_MATRIX, UNSEEN_LABELS)
+    train, test = [frame.withColumn("features", ml_vector("features", MATRIX.shape[1])) for frame in (rows, unseen)]
+    mllib_forest = RandomForestClassifier(numTrees=100, maxDepth=8, featureSubsetStrategy="0.2", seed=1).fit(train)
+    theirs = mllib_forest.transform(test).sort("id").collect()
+    assert np.array_equal([row.features.toArray() for row in theirs], UNSEEN_MATRIX)
+
+    ours = fit_one(data, ForestParams(n_estimators=100, max_depth=8)).probabilities(as_sparse(UNSEEN_MATRIX))
+    assert roc_area(UNSEEN_LABELS, ours) > roc_area(UNSEEN_LABELS, [row.probability[1] for row in theirs]) - 0.02
+
+
 def test_forest_bootstraps_rows_and_balances_labels(data):
     nodes = fit_one(data, ForestParams(n_estimators=200, max_depth=1, class_weight="balanced")).nodes
     roots = nodes[nodes["node"] == 1]
