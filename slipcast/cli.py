@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder of tracker tables")
         command.add_argument("--result", help="a new folder for the result; without it the first rows are shown")
+        command.add_argument("--master", help="a Spark master URL, such as local[8]")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if convert := OPTION_TYPES.get(parameter.annotation.removesuffix(" | None")):
@@ -74,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_folder, result_format = options.pop("job"), options.pop("result"), options.pop("format")
-    result = job(build_session(), **options)
+    result = job(build_session(options.pop("master")), **options)
     if result_folder:
         result.write.format(result_format).save(result_folder, header=True)
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,28 @@ class DelayModel:
     ensemble: Ensemble
     vocabulary: DataFrame
 
+    @cached_property
+    def used_features(self) -> DataFrame:
+        """The features that the trees split on: feature_index, n_splits and ``importance``, their share of the gain."""
+        splits = self.ensemble.nodes[self.ensemble.nodes["feature"] >= 0]
+        features, places, n_splits = np.unique(splits["feature"], return_inverse=True, return_counts=True)
+        gains = np.bincount(places, splits["gain"], len(features))
+        records = zip(features.tolist(), n_splits.tolist(), (gains / gains.sum()).tolist())
+        columns = "feature_index bigint, n_splits bigint, importance double"
+        return small_frame(self.vocabulary.sparkSession, records, columns)
+
+    @cached_property
+    def used_vocabulary(self) -> DataFrame:
+        """The categories that the trees split on. Unlike the whole vocabulary they are bounded by the model's size."""
+        used = self.vocabulary.join(self.used_features, "feature_index", "semi")
+        return used.sparkSession.createDataFrame(used.toArrow(), used.schema)
+
     def score(self, tallies: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Encode feature rows with the model's vocabulary and predict them. Unseen categories count as absent."""
-        return predict(assemble(tallies, self.vocabulary), self.ensemble, threshold)
+        """Encode feature rows with the model's vocabulary and predict them. Unseen categories count as absent.
+
+        Only the categories that matter are gathered, so even a release with every epic makes a small record.
+        """
+        return predict(assemble(tallies, self.used_vocabulary), self.ensemble, threshold)
 
     def save(self, folder: str) -> None:
         """Write the Parquet tables ``trees``, ``vocabulary`` and ``params``, replacing a model stored there before.

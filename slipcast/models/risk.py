@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.scoring import probability_of
 from slipcast.operators.encoding import predictors
-from slipcast.operators.features import ROW_KEYS, feature_name, is_epic
-from slipcast.operators.joins import lookup
+from slipcast.operators.features import ROW_KEYS, epic_id, is_epic
+from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import top_rows
-from slipcast.sources.scratch import materialize, small_frame
+from slipcast.sources.scratch import materialize
 
 
 def version_risks(scored: DataFrame) -> DataFrame:
@@ -34,19 +31,15 @@ def version_risks(scored: DataFrame) -> DataFrame:
 
 def importances(model: DelayModel) -> DataFrame:
     """Every predictor's name, index, ``n_splits`` and ``importance``, its share of the gain of all splits."""
-    used = predictors(model.vocabulary).join(_used_features(model), "feature_index", "left").fillna(0)
+    used = predictors(model.vocabulary).join(model.used_features, "feature_index", "left").fillna(0)
     return used.select("feature", "feature_index", "n_splits", "importance")
 
 
 def top_epics(model: DelayModel, tallies: DataFrame, k: int) -> DataFrame:
     """Each release's ``k`` epics with the most ``impact``: the epic's importance times its issues in the release."""
-    counts = (
-        tallies.where(is_epic())
-        .dropna(subset="cod_project")
-        .groupBy("cod_version", F.col("category").cast("bigint").alias("cod_epic"), feature_name().alias("feature"))
-        .agg(F.sum("n_issues").alias("n_issues"))
-    )
-    weighed = lookup(counts, importances(model), "feature", "left", spread_by="cod_version").fillna(0, "importance")
+    counts = _epic_tallies(tallies).groupBy("cod_version", "cod_epic").agg(F.sum("n_issues").alias("n_issues"))
+    weights = _used_epics(model).join(model.used_features, "feature_index")
+    weighed = lookup(counts, weights, "cod_epic", "left", spread_by="cod_version").fillna(0, "importance")
     impacts = weighed.withColumn("impact", F.col("importance") * F.col("n_issues"))
     ranked = top_rows(impacts, ["cod_version"], [F.desc("impact"), "cod_epic"], k, "impact_rank")
     return ranked.select("cod_version", "impact_rank", "cod_epic", "n_issues", "importance", "impact")
@@ -56,24 +49,18 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
     """For each release and epic, how many points of ``delay_risk`` the epic adds; negative if it lowers the risk.
 
     The release is scored again as if the epic's issues belonged to no epic, with its totals and shares unchanged.
-    Only epics on which the model splits can make a difference, so rows are cut down to those features first, which
-    bounds the rescoring of a catch-all release by the size of the model.
+    Only epics on which the model splits can make a difference, so only those are rescored.
     """
-    spark = tallies.sparkSession
-    used = materialize(model.vocabulary.join(_used_features(model), "feature_index", "semi"))
-    rows = materialize(replace(model, vocabulary=used).score(tallies))
-    used_epics = used.where(is_epic()).select("feature_index", "category")
+    rows = materialize(model.score(tallies))
     variants = rows.withColumn("feature_index", F.explode(F.map_keys("features")))
     without_epic = F.map_filter("features", lambda index, _: index != F.col("feature_index"))
-    shift = F.col("probability") - probability_of(spark, model.ensemble, without_epic)
-    shifts = lookup(variants, used_epics, "feature_index", spread_by=ROW_KEYS).select(
-        "cod_version", "category", shift.alias("shift")
+    shift = F.col("probability") - probability_of(tallies.sparkSession, model.ensemble, without_epic)
+    shifts = lookup(variants, _used_epics(model), "feature_index", spread_by=ROW_KEYS).select(
+        "cod_version", "cod_epic", shift.alias("shift")
     )
-
-    counts = tallies.where(is_epic()).dropna(subset="cod_project").select("cod_version", "category", "n_issues")
     epics = (
-        counts.unionByName(shifts, allowMissingColumns=True)
-        .groupBy("cod_version", F.col("category").cast("bigint").alias("cod_epic"))
+        union_all([_epic_tallies(tallies), shifts])
+        .groupBy("cod_version", "cod_epic")
         .agg(F.sum("n_issues").alias("n_issues"), F.zeroifnull(F.sum("shift")).alias("shift"))
     )
     risks = version_risks(rows).select("cod_version", "n_rows", "delay_risk")
@@ -88,10 +75,10 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _used_features(model: DelayModel) -> DataFrame:
-    splits = model.ensemble.nodes[model.ensemble.nodes["feature"] >= 0]
-    features, places, n_splits = np.unique(splits["feature"], return_inverse=True, return_counts=True)
-    gains = np.bincount(places, splits["gain"], len(features))
-    records = zip(features.tolist(), n_splits.tolist(), (gains / gains.sum()).tolist())
-    columns = "feature_index bigint, n_splits bigint, importance double"
-    return small_frame(model.vocabulary.sparkSession, records, columns)
+def _epic_tallies(tallies: DataFrame) -> DataFrame:
+    counted = tallies.where(is_epic()).dropna(subset="cod_project")
+    return counted.select("cod_version", epic_id(), "n_issues")
+
+
+def _used_epics(model: DelayModel) -> DataFrame:
+    return model.used_vocabulary.where(is_epic()).select(epic_id(), "feature_index")

@@ -16,6 +16,7 @@ from slipcast.operators.features import (
     CATEGORY_KEYS,
     EPIC,
     ROW_KEYS,
+    epic_id,
     feature_name,
     feature_values,
     gather_rows,
@@ -39,7 +40,7 @@ def fit_vocabulary(tallies: DataFrame) -> DataFrame:
     used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS).agg(F.sum("n_issues").alias("n_issues"))
     order = [
         F.array_position(F.lit(ATTRIBUTE_ORDER), F.col("attribute")),
-        F.when(is_epic(), F.col("category").try_cast("bigint")),
+        F.when(is_epic(), epic_id()),
         F.col("category"),
     ]
     indexed = number_rows(used, order, "feature_index", start=len(TOTALS))
@@ -119,11 +120,13 @@ def widen(tallies: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_WIDE
         _padded(F.col("placed.key.place"), F.col("placed.value"), len(named)).alias("cells"),
         F.map_from_arrays(others["key"]["column_name"], others["value"]).alias("other_features"),
     )
+    rows = rows.withColumn("counts", F.col("cells").cast("array<bigint>"))
     cells = [
-        f"{'bigint' if category.attribute == EPIC else 'double'}(get(cells, {place})) AS {category.column_name}"
+        f"get({'counts' if category.attribute == EPIC else 'cells'}, {place}) AS {category.column_name}"
         for place, category in enumerate(named)
     ]
-    return rows.selectExpr(*ROW_KEYS, *TOTALS, *cells, *(["other_features"] if len(by_use) > max_columns else []))
+    overflow = ["other_features"] if len(by_use) > max_columns else []
+    return rows.selectExpr(*ROW_KEYS, *TOTALS, *cells, *overflow)
 
 
 def _padded(places: Column, values: Column, width: int) -> Column:

@@ -64,6 +64,11 @@ def is_epic() -> Column:
     return F.col("attribute") == EPIC
 
 
+def epic_id() -> Column:
+    """An epic's category as its id again."""
+    return F.col("category").try_cast("bigint").alias(EPIC)
+
+
 def feature_name() -> Column:
     """The name of a category's feature, such as ``priority_High`` or ``cod_epic_7``."""
     return F.concat("attribute", F.lit("_"), "category")
@@ -114,14 +119,15 @@ def gather_rows(tallies: DataFrame, key: Column) -> DataFrame:
 
     ``key`` gives a category's key in its map; categories for which it is null are left out.
     """
-    count, is_kept = F.col("n_issues"), key.isNotNull() & ~is_whole_row()
+    count = F.col("n_issues")
     return (
         tallies.dropna(subset="cod_project")
+        .where(is_whole_row() | key.isNotNull())
         .groupBy(*ROW_KEYS)
         .agg(
             *[F.max(F.when(is_whole_row(), F.col(name))).alias(name) for name in ("n_issues", *TOTALS)],
-            _sorted_map(key, count, is_kept & ~is_epic()).alias("shares"),
-            _sorted_map(key, count, is_kept & is_epic()).alias("epic_counts"),
+            _sorted_map(key, count, ~is_whole_row() & ~is_epic()).alias("shares"),
+            _sorted_map(key, count, is_epic()).alias("epic_counts"),
         )
         .withColumn("shares", F.transform_values("shares", lambda _, n_alike: n_alike / count))
     )

@@ -101,11 +101,12 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def encode_open_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The features of unreleased versions at the positions that a model trained on released ones expects."""
+def encode_open_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the vocabulary of the released versions in ``output``, and encode the unreleased versions with it."""
     history, upcoming = FeatureTable.by_release_state(Tracker.from_folder(spark, folder))
-    stored_vocabulary = materialize(history.vocabulary)
-    cells = encoding.encode(upcoming.tallies, stored_vocabulary)
+    path = f"{output or scratch_folder(spark, 'history')}/vocabulary"
+    history.vocabulary.write.mode("overwrite").parquet(path)
+    cells = encoding.encode(upcoming.tallies, spark.read.parquet(path))
     return cells.select(*ROW_KEYS, "feature", "feature_index", "feature_value")
 
 

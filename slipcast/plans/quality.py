@@ -13,8 +13,8 @@ from slipcast.sources.tracker import Tracker
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read every table with its declared schema, and report each column's nulls and overlong texts."""
-    tracker = Tracker.from_folder(spark, folder)
-    return union_all(length_profile(tracker.table(table), table) for table in SNAPSHOT_TABLES)
+    tables = Tracker.from_folder(spark, folder).open(*SNAPSHOT_TABLES)
+    return union_all(map(length_profile, tables, SNAPSHOT_TABLES))
 
 
 def reference_audit(spark: SparkSession, folder: str) -> DataFrame:

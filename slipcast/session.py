@@ -22,24 +22,31 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tree training runs hundreds of short Python stages; over TCP each one waits on a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state is never evicted, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Tree training runs hundreds of short Python stages, and over TCP each waits on a delayed acknowledgement. This is
+# not set for clusters, whose container paths can be too long for a socket's name.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _shipping = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("slipcast").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("slipcast").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one JVM."""
+    return master.split("[")[0] == "local"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let tasks import this package even if it is not installed on the executors. Only the first call does anything."""
     package = Path(__file__).parent

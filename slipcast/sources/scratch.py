@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slipcast.session import is_local
+
 _scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
 
 
@@ -21,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="slipcast-")
     if context.getCheckpointDir() is None:
