@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -28,6 +28,7 @@ from slipcast.models.trees import (
     settle,
     tree_numbers,
 )
+from slipcast.sources.scratch import release
 
 TREES_PER_REFRESH = 8
 REFRESHES_PER_CHECKPOINT = 5
@@ -87,26 +88,53 @@ def fit_boosters(
     data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]
 ) -> Iterator[tuple[int, Ensemble]]:
     """Fit a booster for each pair of settings and ``data.weights``, yielding its number and trees as it finishes."""
-    boosters = [_Booster(number, *fit) for number, fit in enumerate(fits)]
-    blocks, cached, refreshes = data.blocks, [], count(1)
-    try:
+    # Numbering the boosters by depth spreads the costly ones evenly over lanes and reducers.
+    places = sorted(range(len(fits)), key=lambda place: fits[place][0].max_depth)
+    boosters = [_Booster(number, *fits[place]) for number, place in enumerate(places)]
+    with closing(_MarginCache(data.blocks)) as cache:
         while boosters:
-            for booster, found in zip(boosters, data.find_splits([booster.grove() for booster in boosters], blocks)):
-                booster.advance(*found)
+            outcomes = data.find_splits([booster.grove() for booster in boosters], cache.blocks)
+            cache.release_superseded()
+            for booster, outcome in zip(boosters, outcomes):
+                booster.advance(*outcome)
                 if booster.is_complete:
-                    yield booster.number, Ensemble(join(booster.finished), averaged=False)
+                    yield places[booster.number], Ensemble(join(booster.finished), averaged=False)
             boosters = [booster for booster in boosters if not booster.is_complete]
-
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
             if any(booster.n_pending >= TREES_PER_REFRESH for booster in boosters):
-                blocks = _refresh_margins(blocks, boosters)
-                cached.append(blocks)
-                if next(refreshes) % REFRESHES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-    finally:
-        for copy in cached:
-            copy.unpersist()
+                cache.add({booster.number: booster.hand_over_pending() for booster in boosters})
+
+
+class _MarginCache:
+    """The training blocks with each booster's margins, so that a pass has to replay only the last few trees."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks = blocks
+        self._copies: list[RDD] = []
+
+    def add(self, trees: Mapping[int, np.ndarray]) -> None:
+        """Have the next pass cache the blocks anew, with these trees added to their boosters' margins."""
+
+        def refresh(block: Block) -> Block:
+            margins = {number: _margins(block, number, trees[number]) for number in trees if number in block.lane}
+            return block._replace(margins=margins)
+
+        self.blocks = self.blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
+        self._copies.append(self.blocks)
+        if len(self._copies) > REFRESHES_PER_CHECKPOINT:
+            self.blocks.checkpoint()
+
+    def release_superseded(self) -> None:
+        """After a pass, older copies are needed only as lineage, and not even that once the newest is checkpointed."""
+        if len(self._copies) > REFRESHES_PER_CHECKPOINT:
+            while len(self._copies) > 1:
+                release(self._copies.pop(0))
+        for copy in self._copies[:-1]:
+            if copy.is_cached:
+                copy.unpersist()
+
+    def close(self) -> None:
+        for copy in self._copies:
+            release(copy)
 
 
 class _Booster:
@@ -127,6 +155,10 @@ class _Booster:
     def pending(self) -> np.ndarray:
         return join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
 
+    def hand_over_pending(self) -> np.ndarray:
+        pending, self.n_pending = self.pending, 0
+        return pending
+
     def grove(self) -> Grove:
         sample = partial(_log_loss_sample, self.number, self.params, self.weights, self.pending)
         return Grove(self.number, self.growing, self.params.rule, sample)
@@ -145,19 +177,6 @@ class _Booster:
             self.n_started += 1
 
 
-def _refresh_margins(blocks: RDD, boosters: Sequence[_Booster]) -> RDD:
-    """Add the pending trees to the cached margins, so that a pass never has to replay more than a few trees."""
-    pending = {booster.number: booster.pending for booster in boosters}
-    for booster in boosters:
-        booster.n_pending = 0
-
-    def refresh(block: Block) -> Block:
-        margins = {number: _margins(block, number, trees) for number, trees in pending.items() if number in block.lane}
-        return block._replace(margins=margins)
-
-    return blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _margins(block: Block, number: int, pending: np.ndarray) -> np.ndarray:
     return block.margins.get(number, 0.0) + pending["value"][all_leaves(pending, block.binned.columns)].sum(axis=0)
 

@@ -38,7 +38,7 @@ from slipcast.models.histograms import (
 )
 from slipcast.models.trees import Ensemble, SplitRule, tree_numbers
 from slipcast.session import ship_package
-from slipcast.sources.scratch import checkpoint_root
+from slipcast.sources.scratch import checkpoint_root, release
 
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
@@ -115,12 +115,13 @@ class TrainingSet:
         packed = rows.repartition(n_partitions, "draw").mapInArrow(_pack_blocks, "block binary").rdd
         self.blocks = self._context.union([packed] * n_lanes).mapPartitionsWithIndex(unpack)
         self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self.blocks.count()
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
-        self.blocks.unpersist()
+        release(self.blocks)
 
     def weights(
         self,
@@ -158,8 +159,12 @@ class TrainingSet:
                 gathered[place] += piece
             chosen = dict(map(choose, gathered.items()))
         else:
-            per_shard = self._add_up(pieces, len(groves) * n_shards).map(choose)
-            chosen = (per_shard.reduceByKey(_better, len(groves)) if n_shards > 1 else per_shard).collectAsMap()
+            found = self._add_up(pieces, len(groves) * n_shards).map(choose)
+            if n_shards > 1:
+                found = found.reduceByKey(_better, len(groves))
+            chosen = found.collectAsMap()
+            # Left to the garbage collector, the shuffle files of hundreds of passes would pile up.
+            found.cleanShuffleDependencies()
         return [chosen[place] for place in range(len(groves))]
 
     def _add_up(self, pieces: RDD, n_keys: int) -> RDD:

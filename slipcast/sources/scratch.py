@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -62,6 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
+def release(cached: RDD) -> None:
+    """Free the cache of an RDD that nothing needs any more, and the checkpoint that it wrote, if it did."""
+    cached.unpersist()
+    if cached.isCheckpointed():
+        file_system, location = hadoop_path(cached.context, cached.getCheckpointFile())
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

@@ -1,6 +1,7 @@
 """The distributed learners against a plain recursive one that tries every split on a dense matrix."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from slipcast.functions import sparse
 from slipcast.functions.sparse import SparseRows
 from slipcast.functions.vectors import ml_vector
-from slipcast.models import training_set
+from slipcast.models import boosting, training_set
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_many, fit_one, fit_rows
 from slipcast.models.forest import ForestParams
@@ -104,7 +105,7 @@ def test_booster_is_the_same_with_other_partitions_and_sharded_histograms(rows,
     assert np.array_equal(sharded.nodes, booster.cut(4).nodes)
 
 
-def test_booster_survives_losing_its_cached_blocks(spark, rows, booster, monkeypatch):
+def test_booster_survives_losing_its_cached_blocks_and_leaves_no_checkpoints(spark, rows, booster, monkeypatch):
     find_splits = TrainingSet.find_splits
 
     def after_losing_the_cache(*arguments):
@@ -112,8 +113,13 @@ def test_booster_survives_losing_its_cached_blocks(spark, rows, booster, monkeyp
             cached.unpersist(True)
         return find_splits(*arguments)
 
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.iterdir())
     monkeypatch.setattr(TrainingSet, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 3)
     assert np.array_equal(fit_rows(rows, ["id"], PARAMS, positive_weights).nodes, booster.nodes)
+    assert set(checkpoints.iterdir()) <= before
 
 
 def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data):
