@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.scoring import probability_of
 from slipcast.operators.encoding import predictors
-from slipcast.operators.features import ROW_KEYS, epic_id, is_epic
+from slipcast.operators.features import ROW_KEYS, is_epic
 from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import top_rows
 from slipcast.sources.scratch import materialize
@@ -77,8 +77,9 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
 
 def _epic_tallies(tallies: DataFrame) -> DataFrame:
     counted = tallies.where(is_epic()).dropna(subset="cod_project")
-    return counted.select("cod_version", epic_id(), "n_issues")
+    return counted.select("cod_version", "cod_epic", "n_issues")
 
 
 def _used_epics(model: DelayModel) -> DataFrame:
-    return model.used_vocabulary.where(is_epic()).select(epic_id(), "feature_index")
+    epics = model.used_vocabulary.where(is_epic())
+    return epics.selectExpr("try_cast(category AS bigint) AS cod_epic", "feature_index")

@@ -16,7 +16,6 @@ from slipcast.operators.features import (
     CATEGORY_KEYS,
     EPIC,
     ROW_KEYS,
-    epic_id,
     feature_name,
     feature_values,
     gather_rows,
@@ -37,12 +36,8 @@ def fit_vocabulary(tallies: DataFrame) -> DataFrame:
 
     Indexes follow the two totals, attribute by attribute. Texts are in code point order and epics in numeric order.
     """
-    used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS).agg(F.sum("n_issues").alias("n_issues"))
-    order = [
-        F.array_position(F.lit(ATTRIBUTE_ORDER), F.col("attribute")),
-        F.when(is_epic(), epic_id()),
-        F.col("category"),
-    ]
+    used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS, EPIC).agg(F.sum("n_issues").alias("n_issues"))
+    order = [F.array_position(F.lit(ATTRIBUTE_ORDER), F.col("attribute")), EPIC, "category"]
     indexed = number_rows(used, order, "feature_index", start=len(TOTALS))
     return indexed.select(*CATEGORY_KEYS, "feature_index", "n_issues", _column_name().alias("column_name"))
 

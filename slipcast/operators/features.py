@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from slipcast.functions.effort import TOTALS, effort_totals, late_label, overrun
 from slipcast.operators.joins import lookup, union_all
 
-ROW_KEYS = ("cod_version", "cod_project")
-FEATURE_COLUMNS = (*ROW_KEYS, "feature", "feature_value")
-CATEGORY_KEYS = ("attribute", "category")
-TALLY_KEYS = (*ROW_KEYS, *CATEGORY_KEYS)
-
 EPIC = "cod_epic"
 ATTRIBUTES = ("priority", "issuetype", EPIC)
 WHOLE_ROW = "all"
 
+ROW_KEYS = ("cod_version", "cod_project")
+CATEGORY_KEYS = ("attribute", "category")
+TALLY_KEYS = (*ROW_KEYS, EPIC, *CATEGORY_KEYS)
+FEATURE_COLUMNS = (*ROW_KEYS, "feature", "feature_value")
+
 
 def overrun_labels(facts: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per feature row: its totals, ``overrun``, ``label`` and any further aggregates of its issues."""
@@ -36,19 +36,24 @@ def with_label(totals: DataFrame) -> DataFrame:
 
 
 def tally(facts: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Count and sum the issues per feature row and category, in one pre-aggregated shuffle.
+    """Count and sum the issues per feature row and category. ``cod_epic`` is null except in an epic's tally.
 
     The attribute ``WHOLE_ROW`` covers all of a row's issues. Issues without a project are tallied too, because
     their categories belong to the vocabulary.
     """
-    categories = {WHOLE_ROW: F.lit(""), **{name: F.col(name).cast("string") for name in attributes}}
-    pairs = [F.struct(F.lit(name).alias("attribute"), value.alias("category")) for name, value in categories.items()]
-    return (
-        facts.select(*ROW_KEYS, *TOTALS, F.inline(F.array(*pairs)))
-        .dropna(subset="category")
-        .groupBy(*TALLY_KEYS)
-        .agg(*effort_totals())
+    texts = [name for name in attributes if name != EPIC]
+    groupings = [(*ROW_KEYS, *texts), (*ROW_KEYS, EPIC)] if EPIC in attributes else [(*ROW_KEYS, *texts)]
+    combinations = facts.groupingSets(groupings, *ROW_KEYS, *texts, EPIC).agg(
+        F.when(F.grouping(EPIC) == 1, "").alias(WHOLE_ROW), *effort_totals()
     )
+    categories = [
+        F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("category"))
+        for name in (WHOLE_ROW, *attributes)
+    ]
+    # This brings a feature row's few combinations together but leaves its epics, which may be very many, apart.
+    # Neither the sums per category nor the shares need another shuffle.
+    placed = combinations.repartition(*ROW_KEYS, EPIC)
+    return merge_tallies(placed.select("*", F.inline(F.array(*categories))).dropna(subset="category"))
 
 
 def merge_tallies(*tallies: DataFrame) -> DataFrame:
@@ -64,11 +69,6 @@ def is_epic() -> Column:
     return F.col("attribute") == EPIC
 
 
-def epic_id() -> Column:
-    """An epic's category as its id again."""
-    return F.col("category").try_cast("bigint").alias(EPIC)
-
-
 def feature_name() -> Column:
     """The name of a category's feature, such as ``priority_High`` or ``cod_epic_7``."""
     return F.concat("attribute", F.lit("_"), "category")
@@ -85,9 +85,7 @@ def feature_values(tallies: DataFrame) -> DataFrame:
 
     Issues with a null category stay in the denominator of the shares.
     """
-    # Epics need no denominator, so they stay out of their row's window and a catch-all release is spread out.
-    shares = Window.partitionBy(*ROW_KEYS, F.when(is_epic(), F.col("category")))
-    row_issues = F.max(F.when(is_whole_row(), F.col("n_issues"))).over(shares)
+    row_issues = F.max(F.when(is_whole_row(), F.col("n_issues"))).over(Window.partitionBy(*ROW_KEYS, EPIC))
 
     def feature(name: Column, value: Column) -> Column:
         return F.struct(name.alias("feature"), value.cast("double").alias("feature_value"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipcast.functions.effort import ESTIMATE, SPENT, TOTALS, effort_totals, is_late, late_label, overrun
-from slipcast.operators.features import ROW_KEYS, epic_id, is_epic, overrun_labels, row_labels, tally
+from slipcast.operators.features import ROW_KEYS, is_epic, overrun_labels, row_labels, tally
 from slipcast.operators.joins import lookup
 from slipcast.operators.linking import project_facts, sprint_projects
 from slipcast.operators.ranking import top_rows
@@ -62,7 +62,7 @@ def epic_overruns(spark: SparkSession, folder: str) -> DataFrame:
     usual_share = labels.agg(F.avg("label")).scalar()
     figures = (
         lookup(tallies.where(is_epic()), labels, ROW_KEYS, spread_by="category")
-        .groupBy(epic_id())
+        .groupBy("cod_epic")
         .agg(
             F.sum("n_issues").alias("n_issues"),
             F.sum(overrun()).alias("own_overrun"),

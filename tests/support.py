@@ -81,6 +81,18 @@ def roc_area(labels, scores):
     return (ranks[is_late].mean() - (is_late.sum() + 1) / 2) / (~is_late).sum()
 
 
+def learnable_rows(n_rows, seed):
+    """A matrix and its labels. Distinct values fall in bins of their own; one feature is constant and one absent."""
+    generator = np.random.default_rng(seed)
+    matrix = np.zeros((n_rows, 24))
+    matrix[:, :2] = generator.integers(-4, 20, (n_rows, 2)) * 900
+    matrix[:, 2:5] = generator.choice([0, 0.25, 0.5, 1], (n_rows, 3))
+    matrix[:, 5] = 1
+    matrix[:, 7:] = np.minimum(generator.poisson(0.15, (n_rows, 17)), 3)
+    signal = (matrix[:, 1] - matrix[:, 0]) / 4000 + 2 * matrix[:, 9] - matrix[:, 2] - 0.7
+    return matrix, (signal + generator.normal(0, 0.5, n_rows) > 0).astype(int)
+
+
 def feature_rows(spark, matrix, labels=None):
     """A matrix as rows with an ``id``, a ``label`` and sparse ``features``."""
     labels = np.zeros(len(matrix), int) if labels is None else labels

@@ -20,25 +20,11 @@ from slipcast.models.scoring import predict
 from slipcast.models.training_set import TrainingSet
 from slipcast.models.trees import all_leaves
 from slipcast.operators.sampling import positive_weights
-from tests.support import feature_rows, roc_area
+from tests.support import feature_rows, learnable_rows, roc_area
 
 PARAMS = BoostingParams(n_estimators=10, learning_rate=0.3, max_depth=4, reg_alpha=0.1, gamma=0.5)
-
-
-def examples(n_rows, seed):
-    """Distinct values are far enough apart to fall in bins of their own. One feature is constant and one absent."""
-    generator = np.random.default_rng(seed)
-    matrix = np.zeros((n_rows, 24))
-    matrix[:, :2] = generator.integers(-4, 20, (n_rows, 2)) * 900
-    matrix[:, 2:5] = generator.choice([0, 0.25, 0.5, 1], (n_rows, 3))
-    matrix[:, 5] = 1
-    matrix[:, 7:] = np.minimum(generator.poisson(0.15, (n_rows, 17)), 3)
-    signal = (matrix[:, 1] - matrix[:, 0]) / 4000 + 2 * matrix[:, 9] - matrix[:, 2] - 0.7
-    return matrix, (signal + generator.normal(0, 0.5, n_rows) > 0).astype(int)
-
-
-MATRIX, LABELS = examples(400, seed=1)
-UNSEEN_MATRIX, UNSEEN_LABELS = examples(400, seed=2)
+MATRIX, LABELS = learnable_rows(400, seed=1)
+UNSEEN_MATRIX, UNSEEN_LABELS = learnable_rows(400, seed=2)
 
 
 def as_sparse(matrix):
