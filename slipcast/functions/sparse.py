@@ -34,14 +34,8 @@ class SparseRows(NamedTuple):
         """The row of each entry."""
         return np.repeat(np.arange(self.n_rows), np.diff(self.offsets))
 
-    def entries_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the given rows' entries, row after row, and how many each row has."""
-        firsts = self.offsets[rows]
-        sizes = self.offsets[rows + 1] - firsts
-        return _spans(firsts, sizes), sizes
-
     def take(self, rows: np.ndarray) -> SparseRows:
-        entries, sizes = self.entries_of(rows)
+        entries, sizes = entries_of(self.offsets, rows)
         return SparseRows(np.append(0, np.cumsum(sizes)), self.features[entries], self.values[entries])
 
     def by_feature(self) -> SparseColumns:
@@ -84,6 +78,13 @@ class SparseColumns(NamedTuple):
         return (np.arange(len(features)) * self.n_rows).repeat(sizes) + self.rows[entries], self.values[entries]
 
 
+def entries_of(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the given rows' entries, row after row, and how many each row has."""
+    firsts = offsets[rows]
+    sizes = offsets[rows + 1] - firsts
+    return _spans(firsts, sizes), sizes
+
+
 def _spans(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges of the given starts and lengths, joined."""
     positions = (firsts + sizes - sizes.cumsum()).repeat(sizes)

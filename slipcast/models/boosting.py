@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,7 +30,8 @@ from slipcast.models.trees import (
 )
 from slipcast.sources.scratch import release
 
-TREES_PER_REFRESH = 8
+# Caching the blocks anew costs about as much as replaying this many trees on them.
+REPLAYS_PER_REFRESH = 24
 REFRESHES_PER_CHECKPOINT = 5
 # Derivatives are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-24
@@ -81,16 +82,17 @@ class BoostingParams:
 
     def contains(self, other: BoostingParams) -> bool:
         """Whether the other booster is this one stopped early."""
-        return {**vars(other), "n_estimators": max(self.n_estimators, other.n_estimators)} == vars(self)
+        return other.n_estimators <= self.n_estimators and replace(other, n_estimators=self.n_estimators) == self
 
 
 def fit_boosters(
     data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]
 ) -> Iterator[tuple[int, Ensemble]]:
-    """Fit a booster for each pair of settings and ``data.weights``, yielding its number and trees as it finishes."""
+    """Fit a booster for each pair of settings and ``data.weights``, yielding its place and trees as it finishes."""
     # Numbering the boosters by depth spreads the costly ones evenly over lanes and reducers.
     places = sorted(range(len(fits)), key=lambda place: fits[place][0].max_depth)
     boosters = [_Booster(number, *fits[place]) for number, place in enumerate(places)]
+    n_replays = 0
     with closing(_MarginCache(data.blocks)) as cache:
         while boosters:
             outcomes = data.find_splits([booster.grove() for booster in boosters], cache.blocks)
@@ -100,8 +102,10 @@ def fit_boosters(
                 if booster.is_complete:
                     yield places[booster.number], Ensemble(join(booster.finished), averaged=False)
             boosters = [booster for booster in boosters if not booster.is_complete]
-            if any(booster.n_pending >= TREES_PER_REFRESH for booster in boosters):
+            n_replays += max((booster.n_pending for booster in boosters), default=0)
+            if n_replays >= REPLAYS_PER_REFRESH:
                 cache.add({booster.number: booster.hand_over_pending() for booster in boosters})
+                n_replays = 0
 
 
 class _MarginCache:

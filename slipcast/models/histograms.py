@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slipcast.functions.sparse import SparseColumns, SparseRows, run_starts, sum_by_key
+from slipcast.functions.sparse import SparseColumns, SparseRows, entries_of, run_starts, sum_by_key
 from slipcast.models.trees import OPEN, SplitRule, is_drawn, scramble
 
 # Upper bin edges: three per doubling for shares and counts, which lie below 64, and 32 per doubling for durations.
@@ -35,10 +35,13 @@ SPLIT = np.dtype(
 
 
 class BinnedRows(NamedTuple):
-    """Rows whose entries each point, through ``cells``, at one of the distinct ``codes`` of a feature and a bin."""
+    """Rows in two layouts: ``columns`` to route them through trees, and row by row to count them.
+
+    There, each entry's cell is its place among the distinct ``codes``, which pack a feature and a bin.
+    """
 
-    rows: SparseRows
     columns: SparseColumns
+    offsets: np.ndarray
     cells: np.ndarray
     codes: np.ndarray
 
@@ -62,7 +65,7 @@ class Histogram(NamedTuple):
 
 def bin_rows(rows: SparseRows) -> BinnedRows:
     codes, cells = np.unique(rows.features << BIN_BITS | np.searchsorted(EDGES, rows.values), return_inverse=True)
-    return BinnedRows(rows, rows.by_feature(), cells, codes)
+    return BinnedRows(rows.by_feature(), rows.offsets, cells, codes)
 
 
 def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> Histogram:
@@ -83,7 +86,7 @@ def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: Split
         return is_drawn(draws[places >> cell_bits], features, rule.feature_share).nonzero()[0]
 
     counted = is_open[sample.leaves].nonzero()[0]
-    entries, sizes = binned.rows.entries_of(sample.rows[counted])
+    entries, sizes = entries_of(binned.offsets, sample.rows[counted])
     places = ((is_open.cumsum() - 1) << cell_bits)[sample.leaves[counted]].repeat(sizes) | binned.cells[entries]
     sums = sample.pulls[counted].repeat(sizes)
     if len(positions) << cell_bits < DENSE_TABLE_RATIO * rule.feature_share * len(places):

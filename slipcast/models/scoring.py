@@ -23,7 +23,7 @@ def probability_of(spark: SparkSession, ensemble: Ensemble, features: Column | s
 
     @F.arrow_udf("double")
     def late_probability(maps: pa.Array) -> pa.Array:
-        return pa.array(shared.value.probabilities(SparseRows.from_arrow(maps)))
+        return pa.array(shared.value.probabilities(SparseRows.from_arrow(maps).by_feature()))
 
     return late_probability(features)
 
@@ -43,7 +43,7 @@ def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) ->
 
     def batch_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outputs = shared.value.outputs(SparseRows.from_arrow(batch["features"]))
+            outputs = shared.value.outputs(SparseRows.from_arrow(batch["features"]).by_feature())
             margins = np.cumsum(np.vstack([np.zeros(len(batch)), outputs]), axis=0)
             labels = batch["label"].to_numpy()
             losses, hits = np.logaddexp(0, margins * (1 - 2 * labels)), (margins > 0) == labels

@@ -36,12 +36,14 @@ from slipcast.models.histograms import (
     merge,
     shard,
 )
+from slipcast.models.scoring import THRESHOLD
 from slipcast.models.trees import Ensemble, SplitRule, tree_numbers
 from slipcast.session import ship_package
 from slipcast.sources.scratch import checkpoint_root, release
 
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
+# Histograms are summed in shards when there are many features, and in two steps when there are many partitions.
 FEATURES_PER_SHARD = 2**16
 MAX_SHARDS = 1024
 MAX_FAN_IN = 100
@@ -184,11 +186,11 @@ class TrainingSet:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
 
         def count_hits(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+            models = [ensemble.cut(*size) for size in sizes]
             for block in (block for block in blocks if 0 in block.lane):
-                models = [ensemble.cut(*size) for size in sizes]
-                chosen = np.flatnonzero(np.isin(block.parts, parts))
-                rows, labels = block.binned.rows.take(chosen), block.labels[chosen]
-                yield np.array([np.sum((model.probabilities(rows) > 0.5) == labels) for model in models])
+                rows = np.flatnonzero(np.isin(block.parts, parts))
+                predictions = [model.probabilities(block.binned.columns, rows) > THRESHOLD for model in models]
+                yield (np.array(predictions) == block.labels[rows]).sum(axis=1)
 
         hits = self.blocks.mapPartitions(count_hits).reduce(np.add)
         return [Fraction(n_right, int(self.counts[list(parts)].sum())) for n_right in hits.tolist()]

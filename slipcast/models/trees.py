@@ -2,7 +2,7 @@
 
 A table is sorted by ``tree`` and ``node``. The root is node 1, and node n has the children 2n and 2n + 1; rows at or
 below the threshold go left. ``sums`` holds the sum of the rows' gradients as its real part and that of their
-hessians as its imaginary part, so that one array operation adds up both.
+hessians as its imaginary part, so that one array operation adds up both. Such a pair for a single row is its *pull*.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slipcast.functions.sparse import SparseColumns, SparseRows
+from slipcast.functions.sparse import SparseColumns
 
 NODE = np.dtype(
     [
@@ -51,7 +51,7 @@ class SplitRule(NamedTuple):
     learning_rate: float = 1.0
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * np.sign(sums.real) * self._pull(sums) / self._resistance(sums)
+        return -self.learning_rate * np.sign(sums.real) * self._shrunk_gradient(sums) / self._damped_hessian(sums)
 
     def gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """The gain of splitting ``left`` off ``whole``; 0 where the rule does not allow it."""
@@ -61,12 +61,12 @@ class SplitRule(NamedTuple):
         return gains * is_allowed
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._pull(sums)) / self._resistance(sums)
+        return np.square(self._shrunk_gradient(sums)) / self._damped_hessian(sums)
 
-    def _pull(self, sums: np.ndarray) -> np.ndarray:
+    def _shrunk_gradient(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(sums.real) - self.reg_alpha, 0)
 
-    def _resistance(self, sums: np.ndarray) -> np.ndarray:
+    def _damped_hessian(self, sums: np.ndarray) -> np.ndarray:
         return sums.imag + max(self.reg_lambda, 1e-30)
 
 
@@ -82,14 +82,13 @@ class Ensemble(NamedTuple):
         nodes["feature"][nodes["node"] >> max_depth == 1] = LEAF
         return self._replace(nodes=nodes)
 
-    def outputs(self, rows: SparseRows) -> np.ndarray:
-        """Each tree's leaf value for each row."""
-        columns = rows.by_feature()
-        return np.concatenate([nodes["value"][all_leaves(nodes, columns)] for nodes in in_steps(self.nodes)])
+    def outputs(self, columns: SparseColumns, rows: np.ndarray | None = None) -> np.ndarray:
+        """Each tree's leaf value for each row, or for the given rows."""
+        return np.concatenate([nodes["value"][all_leaves(nodes, columns, rows)] for nodes in in_steps(self.nodes)])
 
-    def probabilities(self, rows: SparseRows) -> np.ndarray:
-        """Each row's probability of label 1."""
-        outputs = self.outputs(rows)
+    def probabilities(self, columns: SparseColumns, rows: np.ndarray | None = None) -> np.ndarray:
+        """The probability of label 1 for each row, or for the given rows."""
+        outputs = self.outputs(columns, rows)
         return outputs.mean(axis=0) if self.averaged else logistic(outputs.sum(axis=0))
 
 
@@ -112,10 +111,12 @@ def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: float) -> np.ndarr
 
 
 def quantile_of_draws(share: float) -> int:
+    """The value that the given share of scrambled keys lie below."""
     return int(share * 2**64) - 2**63
 
 
 def new_roots(trees: range) -> np.ndarray:
+    """Trees that consist of one open leaf."""
     roots = np.zeros(len(trees), NODE)
     roots["tree"], roots["node"], roots["feature"] = trees, 1, OPEN
     return roots
@@ -155,10 +156,12 @@ def descend(nodes: np.ndarray, columns: SparseColumns, trees: np.ndarray, rows:
     return leaves
 
 
-def all_leaves(nodes: np.ndarray, columns: SparseColumns) -> np.ndarray:
-    """The position of the leaf that every tree has for every row."""
-    trees, rows = np.indices((len(tree_numbers(nodes)), columns.n_rows))
-    return descend(nodes, columns, trees.ravel(), rows.ravel()).reshape(trees.shape)
+def all_leaves(nodes: np.ndarray, columns: SparseColumns, rows: np.ndarray | None = None) -> np.ndarray:
+    """The position of the leaf that every tree has for every row, or for the given rows."""
+    rows = np.arange(columns.n_rows) if rows is None else rows
+    n_trees = len(tree_numbers(nodes))
+    leaves = descend(nodes, columns, np.arange(n_trees).repeat(len(rows)), np.tile(rows, n_trees))
+    return leaves.reshape(n_trees, len(rows))
 
 
 def join(tables: Sequence[np.ndarray]) -> np.ndarray:

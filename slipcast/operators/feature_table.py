@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.operators.encoding import assemble, fit_vocabulary
-from slipcast.operators.features import tally
+from slipcast.operators.features import tally, without_rare_epics
 from slipcast.operators.joins import lookup
 from slipcast.operators.linking import issue_facts
 from slipcast.operators.sampling import stratified_split
@@ -25,15 +25,16 @@ class FeatureTable:
         self.exclude = exclude
 
     @classmethod
-    def build(cls, tracker: Tracker, exclude: Sequence[str] = ()) -> FeatureTable:
-        return cls(materialize(tally(issue_facts(tracker))), exclude)
+    def build(cls, tracker: Tracker, exclude: Sequence[str] = (), min_epic_rows: int = 0) -> FeatureTable:
+        """The table of all releases, without the epics that occur in fewer than ``min_epic_rows`` feature rows."""
+        tallies = materialize(tally(issue_facts(tracker)))
+        return cls(materialize(without_rare_epics(tallies, min_epic_rows)) if min_epic_rows else tallies, exclude)
 
     @classmethod
     def by_release_state(cls, tracker: Tracker) -> tuple[FeatureTable, FeatureTable]:
         """The table of the released versions, which are history, and that of all other, open versions."""
         states = tracker.versions.select("cod_version", F.col("released").eqNullSafe(True).alias("released"))
-        tallies = materialize(tally(issue_facts(tracker)))
-        marked = lookup(tallies, states, "cod_version", spread_by="category")
+        marked = lookup(cls.build(tracker).tallies, states, "cod_version", spread_by="category")
         released = F.col("released")
         return cls(marked.where(released).drop(released)), cls(marked.where(~released).drop(released))
 

@@ -69,8 +69,11 @@ class KeyedTable:
         return self._overlay(rows, latest)
 
     def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Commit a batch, numbered from 0, unless it already is. No key may be both upserted and deleted."""
-        if batch < self.next_batch():
+        """Commit a batch, numbered from 0, unless it repeats the last one. No key may be both upserted and deleted."""
+        last = self.next_batch() - 1
+        if batch < last:
+            raise ValueError(f"{self.folder} is at batch {last}, so batch {batch} cannot come from the same source.")
+        if batch == last:
             return
         if not self.exists():
             self._write(upserts, batch, FULL)
@@ -94,9 +97,8 @@ class KeyedTable:
         return self.spark.read.parquet(self._live_commits()[0].path).schema
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, self.keys, "anti").select(*rows.columns).unionByName(
-            changes.where(~F.col("_deleted")).select(*rows.columns)
-        )
+        kept = rows.join(changes, self.keys, "anti").select(*rows.columns)
+        return kept.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -28,7 +28,8 @@ UNSEEN_MATRIX, UNSEEN_LABELS = learnable_rows(400, seed=2)
 
 
 def as_sparse(matrix):
-    return SparseRows.from_arrow(pa.array([list(enumerate(row)) for row in matrix], pa.map_(pa.int64(), pa.float64())))
+    maps = pa.array([list(enumerate(row)) for row in matrix], pa.map_(pa.int64(), pa.float64()))
+    return SparseRows.from_arrow(maps).by_feature()
 
 
 def shrunk(gradient, params):
@@ -102,7 +103,7 @@ def test_booster_survives_losing_its_cached_blocks_and_leaves_no_checkpoints(spa
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(checkpoints.iterdir())
     monkeypatch.setattr(TrainingSet, "find_splits", after_losing_the_cache)
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(boosting, "REPLAYS_PER_REFRESH", 1)
     monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 3)
     assert np.array_equal(fit_rows(rows, ["id"], PARAMS, positive_weights).nodes, booster.nodes)
     assert set(checkpoints.iterdir()) <= before
@@ -120,7 +121,7 @@ def test_overlapped_trees_obey_the_rule_with_exact_derivatives_and_predict_as_we
     overlapped = fit_one(data, replace(params, overlap=True))
     nodes, margins = overlapped.nodes, np.zeros(len(LABELS))
     assert (nodes["gain"][nodes["feature"] >= 0] > params.gamma).all() and nodes["node"].max() < 2 ** (4 + 1)
-    for leaves in all_leaves(nodes, as_sparse(MATRIX).by_feature()):
+    for leaves in all_leaves(nodes, as_sparse(MATRIX)):
         gradients, hessians = derivatives(margins, 1)
         for leaf in np.unique(leaves):
             gradient, hessian = gradients[leaves == leaf].sum(), hessians[leaves == leaf].sum()
