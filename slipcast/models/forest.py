@@ -1,4 +1,4 @@
-"""Random forests (Breiman, 2001), grown level by level with all their trees in the same passes."""
+"""Random forests (Breiman, 2001), grown level by level with many trees in the same passes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, chain, count
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 
@@ -16,6 +16,7 @@ from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
     MAX_DEPTH,
     OPEN,
+    TREES_PER_STEP,
     Ensemble,
     SplitRule,
     descend,
@@ -29,7 +30,8 @@ from slipcast.models.trees import (
 )
 from slipcast.operators.sampling import balanced_weights
 
-FORESTS_AT_ONCE = 5
+# Growing trees are sent to the tasks in every pass, so only as many grow at once as can reach this many nodes.
+MAX_GROWING_NODES = 8_000_000
 # Weights are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-16
 # A bootstrap sample of a large table holds a row Poisson(1) times: once for each of these limits that its draw reaches.
@@ -57,6 +59,8 @@ class ForestParams:
     def __post_init__(self):
         if self.n_estimators < 1 or not 1 <= self.size[1] <= MAX_DEPTH:
             raise ValueError(f"A forest needs at least one tree and a depth from 1 to {MAX_DEPTH}.")
+        if self.min_leaf_share <= 0:
+            raise ValueError("min_leaf_share must be positive.")
         if self.class_weight not in ("balanced", "none"):
             raise ValueError("class_weight is 'balanced' or 'none'.")
 
@@ -64,6 +68,10 @@ class ForestParams:
     def size(self) -> tuple[int, int]:
         return self.n_estimators, MAX_DEPTH if self.max_depth is None else self.max_depth
 
+    def most_nodes(self, n_rows: int) -> int:
+        """An upper bound on the nodes of one tree."""
+        return 2 * min(n_rows, 2 ** self.size[1], math.ceil(1 / self.min_leaf_share))
+
     def contains(self, other: ForestParams) -> bool:
         """Whether the other forest is this one with fewer or shallower trees."""
         is_smaller = all(theirs <= ours for theirs, ours in zip(other.size, self.size))
@@ -71,25 +79,28 @@ class ForestParams:
 
 
 def fit_forests(data: TrainingSet, fits: Sequence[tuple[ForestParams, np.ndarray]]) -> Iterator[tuple[int, Ensemble]]:
-    """Fit a forest for each pair of settings and ``data.weights``, yielding its number and trees.
+    """Fit a forest for each pair of settings and ``data.weights``, yielding its place and trees.
 
     On rows that are balanced already, class weights change nothing, and fits that differ only in them share a forest.
     """
     distinct: dict[tuple, tuple[ForestParams, np.ndarray, list[int]]] = {}
-    for number, (params, weights) in enumerate(fits):
+    for place, (params, weights) in enumerate(fits):
         if params.class_weight == "balanced":
             weights = weights * data.weights(np.flatnonzero(weights.any(axis=1)), balanced_weights)
         params, weights = replace(params, class_weight="none"), np.rint(weights / RESOLUTION) * RESOLUTION
-        distinct.setdefault((params, weights.tobytes()), (params, weights, []))[2].append(number)
+        distinct.setdefault((params, weights.tobytes()), (params, weights, []))[2].append(place)
 
-    waiting = list(distinct.values())
-    while batch := waiting[:FORESTS_AT_ONCE]:
-        waiting, grove_numbers = waiting[FORESTS_AT_ONCE:], count()
-        forests = [_plant(data, params, weights, grove_numbers) for params, weights, _ in batch]
-        grown = _grow_out(data, list(chain.from_iterable(forests)))
-        for groves, (_, _, numbers) in zip(forests, batch):
-            forest = Ensemble(join([grown[grove.number] for grove in groves]), averaged=True)
-            yield from ((number, forest) for number in numbers)
+    grove_numbers = count()
+    forests = [(_plant(data, params, weights, grove_numbers), places) for params, weights, places in distinct.values()]
+    most_nodes = max((params.most_nodes(int(data.counts.sum())) for params, _ in fits), default=1)
+    n_at_once = max(1, MAX_GROWING_NODES // (most_nodes * TREES_PER_STEP))
+    waiting = [grove for groves, _ in forests for grove in groves]
+    grown = chain.from_iterable(
+        _grow_out(data, waiting[first : first + n_at_once]) for first in range(0, len(waiting), n_at_once)
+    )
+    for groves, places in forests:
+        forest = Ensemble(join(list(islice(grown, len(groves)))), averaged=True)
+        yield from ((place, forest) for place in places)
 
 
 def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray, numbers: Iterator[int]) -> list[Grove]:
@@ -100,8 +111,8 @@ def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray, numbers
     return [Grove(next(numbers), roots, rule, sample) for roots in in_steps(new_roots(range(n_trees)))]
 
 
-def _grow_out(data: TrainingSet, groves: list[Grove]) -> dict[int, np.ndarray]:
-    """Grow groves until none has an open leaf, and return their nodes by number."""
+def _grow_out(data: TrainingSet, groves: list[Grove]) -> list[np.ndarray]:
+    """Grow groves until none has an open leaf, and return their nodes in the same order."""
     grown = {}
     while groves:
         groves = [
@@ -110,7 +121,7 @@ def _grow_out(data: TrainingSet, groves: list[Grove]) -> dict[int, np.ndarray]:
         ]
         grown.update((grove.number, grove.nodes) for grove in groves)
         groves = [grove for grove in groves if OPEN in grove.nodes["feature"]]
-    return grown
+    return list(grown.values())
 
 
 def _bootstrap_sample(weights: np.ndarray, seed: int, nodes: np.ndarray, block: Block) -> Sample:

@@ -186,9 +186,9 @@ class TrainingSet:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
 
         def count_hits(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-            models = [ensemble.cut(*size) for size in sizes]
             for block in (block for block in blocks if 0 in block.lane):
                 rows = np.flatnonzero(np.isin(block.parts, parts))
+                models = (ensemble.cut(*size) for size in sizes)
                 predictions = [model.probabilities(block.binned.columns, rows) > THRESHOLD for model in models]
                 yield (np.array(predictions) == block.labels[rows]).sum(axis=1)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.sources.schemas import TEXT, SchemaError, Table
+from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import table_path
 
 NULL = "\\N"
@@ -63,8 +64,7 @@ def parse_dump(lines: DataFrame, table: Table) -> DataFrame:
     ]
     faults = F.when(is_whole, F.array_compact(F.array(*unfit))).otherwise(F.array(F.lit("field count")))
     return (
-        # A generator keeps the optimizer from repeating the split in every filter that is pushed down.
-        lines.withColumn("fields", F.explode(F.array(fields)))
+        lines.withColumn("fields", fields)
         .withColumn("row", F.struct(*[value.alias(name) for name, value in values.items()]))
         .withColumn("faults", faults)
         .drop("fields")
@@ -79,8 +79,9 @@ def load_dump(spark: SparkSession, dump: str, table: Table, folder: str) -> Load
     if first and first.record != header:
         raise SchemaError(f"{table.name}: {first.file} does not begin with the header {header}")
 
-    records = parse_dump(lines.where(F.col("record") != header), table)
     is_fit = F.size("faults") == 0
+    parsed = parse_dump(lines.where(F.col("record") != header), table)
+    records = materialize(parsed.withColumn("record", F.when(~is_fit, F.col("record"))))
     rows_path, quarantine_path = table_path(folder, table), f"{folder}/{table.name}_quarantine.parquet"
     records.where(is_fit).select("row.*").write.mode("overwrite").parquet(rows_path)
     records.where(~is_fit).drop("row").write.mode("overwrite").parquet(quarantine_path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slipcast.functions import sparse
 from slipcast.functions.sparse import SparseRows
 from slipcast.functions.vectors import ml_vector
-from slipcast.models import boosting, training_set
+from slipcast.models import boosting, forest, training_set
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_many, fit_one, fit_rows
 from slipcast.models.forest import ForestParams
@@ -144,13 +144,20 @@ def test_each_tree_draws_its_own_rows_and_features(data):
 
 
 def test_forest_predicts_unseen_rows_and_holds_its_smaller_versions(spark, data):
-    forest = fit_one(data, ForestParams(n_estimators=40, max_depth=12))
-    scored = predict(feature_rows(spark, UNSEEN_MATRIX, UNSEEN_LABELS), forest).sort("id").collect()
-    assert [row.probability for row in scored] == pytest.approx(forest.probabilities(as_sparse(UNSEEN_MATRIX)))
+    larger = fit_one(data, ForestParams(n_estimators=40, max_depth=12))
+    scored = predict(feature_rows(spark, UNSEEN_MATRIX, UNSEEN_LABELS), larger).sort("id").collect()
+    assert [row.probability for row in scored] == pytest.approx(larger.probabilities(as_sparse(UNSEEN_MATRIX)))
     assert roc_area(UNSEEN_LABELS, [row.probability for row in scored]) > 0.9
 
     smaller = fit_one(data, ForestParams(n_estimators=15, max_depth=4))
-    assert np.array_equal(smaller.outputs(as_sparse(MATRIX)), forest.cut(15, 4).outputs(as_sparse(MATRIX)))
+    assert np.array_equal(smaller.outputs(as_sparse(MATRIX)), larger.cut(15, 4).outputs(as_sparse(MATRIX)))
+
+
+def test_forests_are_the_same_when_few_trees_grow_at_once(data, monkeypatch):
+    fits = [(ForestParams(n_estimators=25, max_depth=3), data.weights([part])) for part in data.parts]
+    at_once = dict(fit_many(data, fits))
+    monkeypatch.setattr(forest, "MAX_GROWING_NODES", 400)
+    assert all(np.array_equal(fitted.nodes, at_once[place].nodes) for place, fitted in fit_many(data, fits))
 
 
 def test_forest_predicts_as_well_as_mllibs_on_the_same_rows(spark, rows, data):
