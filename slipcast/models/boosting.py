@@ -115,11 +115,15 @@ class _MarginCache:
         self.blocks = blocks
         self._copies: list[RDD] = []
 
-    def add(self, trees: Mapping[int, np.ndarray]) -> None:
+    def add(self, trees: Mapping[int, Ensemble]) -> None:
         """Have the next pass cache the blocks anew, with these trees added to their boosters' margins."""
 
         def refresh(block: Block) -> Block:
-            margins = {number: _margins(block, number, trees[number]) for number in trees if number in block.lane}
+            margins = {
+                number: block.margins.get(number, 0.0) + added.outputs(block.binned.columns).sum(axis=0)
+                for number, added in trees.items()
+                if number in block.lane
+            }
             return block._replace(margins=margins)
 
         self.blocks = self.blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,9 +163,9 @@ class _Booster:
     def pending(self) -> np.ndarray:
         return join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
 
-    def hand_over_pending(self) -> np.ndarray:
+    def hand_over_pending(self) -> Ensemble:
         pending, self.n_pending = self.pending, 0
-        return pending
+        return Ensemble(pending, averaged=False)
 
     def grove(self) -> Grove:
         sample = partial(_log_loss_sample, self.number, self.params, self.weights, self.pending)
@@ -181,17 +185,15 @@ class _Booster:
             self.n_started += 1
 
 
-def _margins(block: Block, number: int, pending: np.ndarray) -> np.ndarray:
-    return block.margins.get(number, 0.0) + pending["value"][all_leaves(pending, block.binned.columns)].sum(axis=0)
-
-
 def _log_loss_sample(
     number: int, params: BoostingParams, weights: np.ndarray, pending: np.ndarray, nodes: np.ndarray, block: Block
 ) -> Sample:
     """Each growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
-    leaves = all_leaves(nodes, block.binned.columns)
-    outputs = nodes["value"][leaves]
-    margins = _margins(block, number, pending) + (outputs.cumsum(axis=0) - outputs)
+    trees, n_pending = join([pending, nodes]), len(tree_numbers(pending))
+    leaves = all_leaves(trees, block.binned.columns)
+    outputs = trees["value"][leaves]
+    margins = block.margins.get(number, 0.0) + (outputs.cumsum(axis=0) - outputs)[n_pending:]
+    leaves = leaves[n_pending:] - len(pending)
 
     scales = weights[block.parts, block.labels] / RESOLUTION
     is_counted = np.broadcast_to(scales > 0, leaves.shape)

@@ -131,15 +131,17 @@ def best_splits(summed: Histogram, leaf_positions: np.ndarray, rule: SplitRule)
 
     # Taking each column's total off the next one's first bin restarts the running sum there.
     sums[np.cumsum(sizes)[:-1]] -= wholes[:-1]
-    lefts = np.cumsum(sums)
-    gains = rule.gains(lefts, np.repeat(wholes, sizes))
-    best = _first_maxima(keys >> (feature_bits + BIN_BITS), gains)
-    best = best[gains[best] > 0]
+    lefts, wholes = sums.cumsum(), wholes.repeat(sizes)
+    candidates = rule.has_heavy_children(lefts, wholes).nonzero()[0]
+    gains = rule.gains(lefts[candidates], wholes[candidates])
+    winners = _first_maxima(keys[candidates] >> (feature_bits + BIN_BITS), gains)
+    winners = winners[gains[winners] > 0]
+    best = candidates[winners]
 
     splits = np.zeros(len(best), SPLIT)
     splits["position"], splits["feature"] = np.divmod(keys[best] >> BIN_BITS, 2**feature_bits)
     splits["threshold"] = EDGES[(keys[best] % 2**BIN_BITS + keys[best + 1] % 2**BIN_BITS - 1) // 2]
-    splits["gain"], splits["left"] = gains[best], lefts[best]
+    splits["gain"], splits["left"] = gains[winners], lefts[best]
     return splits
 
 

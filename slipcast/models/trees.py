@@ -55,10 +55,11 @@ class SplitRule(NamedTuple):
 
     def gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """The gain of splitting ``left`` off ``whole``; 0 where the rule does not allow it."""
-        right = whole - left
-        gains = self._score(left) + self._score(right) - self._score(whole)
-        is_allowed = (np.minimum(left.imag, right.imag) >= self.min_child_weight) & (gains > max(self.gamma, MIN_GAIN))
-        return gains * is_allowed
+        gains = self._score(left) + self._score(whole - left) - self._score(whole)
+        return gains * (self.has_heavy_children(left, whole) & (gains > max(self.gamma, MIN_GAIN)))
+
+    def has_heavy_children(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.minimum(left.imag, whole.imag - left.imag) >= self.min_child_weight
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return np.square(self._shrunk_gradient(sums)) / self._damped_hessian(sums)
@@ -181,8 +182,9 @@ def grow(nodes: np.ndarray, leaf_sums: np.ndarray, splits: np.ndarray, rule: Spl
     children = np.zeros((len(parents), 2), NODE)
     children["tree"] = nodes["tree"][parents, None]
     children["node"] = 2 * nodes["node"][parents, None] + (0, 1)
-    children["feature"] = np.where(children["node"] >> rule.max_depth, LEAF, OPEN)
     children["sums"] = np.column_stack([splits["left"], nodes["sums"][parents] - splits["left"]])
+    may_split = (children["node"] < 2**rule.max_depth) & (children["sums"].imag >= 2 * rule.min_child_weight)
+    children["feature"] = np.where(may_split, OPEN, LEAF)
     nodes = join([nodes, children.ravel()])
     nodes["value"] = rule.leaf_values(nodes["sums"])
     return nodes.take(np.argsort(nodes["tree"], stable=True))
