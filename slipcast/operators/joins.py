@@ -19,22 +19,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str | Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | Sequence[str],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     A table within the session's broadcast limit is broadcast. Otherwise a one-pass sketch finds the keys, null
     included, that may hold over ``HOT_KEY_SHARE`` of the rows. Their rows are salted by the columns ``spread_by``,
-    which must vary within a key, and only their table rows are replicated. Few rows, or a stream, whose batch size
-    bounds every key, need no salt.
+    which must vary within a key, and only their table rows are replicated. A stream cannot be sketched, so it needs
+    static rows that are ``like`` it.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     keys = _names(on)
     if _is_small(table) and not _has_collections(table):
         return rows.join(F.broadcast(table), keys, how)
-    if not (rows.isStreaming or _is_small(rows)):
-        rows, table = _salted(rows, table, keys, _names(spread_by))
+    sketched = rows if like is None else like
+    if not _is_small(sketched):
+        n_salts = _salts_per_key(sketched, keys)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), n_salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys = [*keys, "_salt"]
     if _has_collections(table) or _has_collections(rows):
         # Spark sizes an array or a map as one element, and so might broadcast a side that is far too large.
@@ -42,15 +51,12 @@ def lookup(
     return rows.join(table, keys, how).drop("_salt")
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Many for the keys that are frequent in ``rows``, of which the sketch names 200 at most, and 1 for the others."""
     fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(fingerprint.isin(frequent), SALTS_PER_PARTITION * n_partitions).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+    return F.when(fingerprint.isin(frequent), SALTS_PER_PARTITION * n_partitions).otherwise(1)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -66,13 +66,16 @@ def _matches_by_substring(sprints: DataFrame, projects: DataFrame) -> DataFrame:
     return matched.select("cod_sprint", "name", "cod_project", "key")
 
 
-def known_links(links: DataFrame, versions: DataFrame, projects: DataFrame) -> DataFrame:
-    """The links to existing releases; ``owned`` says whether the release belongs to an existing project."""
+def known_links(links: DataFrame, versions: DataFrame, projects: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The links to existing releases; ``owned`` says whether the release belongs to an existing project.
+
+    A stream of links needs static links ``like`` it, which show the releases that hold many.
+    """
     owners = projects.select("cod_project", F.lit(True).alias("owned"))
     releases = lookup(versions, owners, "cod_project", "left", spread_by="cod_version").select(
         "cod_version", F.col("owned").isNotNull().alias("owned")
     )
-    return lookup(links.dropna(subset="cod_issue"), releases, "cod_version", spread_by="cod_version_issue")
+    return lookup(links.dropna(subset="cod_issue"), releases, "cod_version", spread_by="cod_version_issue", like=like)
 
 
 def first_link() -> list[Column]:

@@ -22,7 +22,7 @@ from slipcast.operators.worklogs import BOOKING_TOTALS, project_days
 from slipcast.sources.keyed_table import KeyedTable
 from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY
 from slipcast.sources.scratch import materialize, scratch_folder
-from slipcast.sources.tracker import Tracker
+from slipcast.sources.tracker import Tracker, table_path
 from slipcast.streaming.runner import follow, read_stream
 
 STATE_COLUMNS = ("status", ESTIMATE, SPENT, "cod_epic", "cod_sprint")
@@ -62,7 +62,8 @@ def stream_issue_facts(
     tracker = Tracker.from_folder(spark, folder)
     sprints = linking.sprint_projects(tracker.sprints, tracker.projects)
     issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS)
-    links = linking.known_links(read_stream(spark, folder, LINK), tracker.versions, tracker.projects)
+    links_so_far = spark.read.schema(LINK.schema).parquet(table_path(folder, LINK))
+    links = linking.known_links(read_stream(spark, folder, LINK), tracker.versions, tracker.projects, links_so_far)
     own_columns = [F.max(name).alias(name) for name in issues.columns[1:]]
     arrivals = union_all([issues, links]).groupBy("cod_issue").agg(*own_columns, *linking.first_link())
 
