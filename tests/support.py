@@ -24,7 +24,9 @@ def add_file(folder, table, rows):
     """Add rows, given as dicts, to a table as one more file. Columns that a row lacks are null."""
     path = Path(table_path(str(folder), table))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), path / f"{uuid.uuid4().hex}.parquet")
+    # The file is hidden until it is complete, since a running stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), path / "_incoming")
+    (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, rows_by_table):

@@ -1,6 +1,8 @@
 """Streams and batch upkeep, fed in shuffled instalments and stopped at the worst moments."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -72,6 +74,28 @@ def test_a_stream_ends_with_the_batch_result(spark, request, tables, job, arrivi
     assert_matches_sql(job(spark, folder), sql, folder)
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    feed = awkward_tables()[ISSUE_UPDATE]
+    folder = write_tables(tmp_path / "tables", {ISSUE_UPDATE: feed[:100]})
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "output" / "progress" / "commits" / str(batch)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_issue_state, spark, folder, str(tmp_path / "output"), "1 second")
+        try:
+            wait_for(0)
+            add_file(folder, ISSUE_UPDATE, feed[100:])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), jobs_sql.ISSUE_STATES, folder)
+
+
 def test_streamed_risks_equal_one_pass_over_the_final_issues(spark, tmp_path):
     result, folder = run_in_instalments(spark, jobs.stream_delay_risk, [ISSUE_UPDATE], tmp_path)
     rows = result.collect()
