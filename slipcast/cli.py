@@ -1,10 +1,11 @@
-"""Run a job on a folder of tracker tables, and show or store its result."""
+"""Run a job on a folder of tables, and show or store its result."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,24 +45,24 @@ JOB_MODULES = (
 OPTION_TYPES = {"str": str, "int": int, "float": float}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slipcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("folder", help="the folder of tracker tables")
+        command.add_argument("folder", help="the folder of input tables")
         command.add_argument("--result", help="a new folder for the result; without it the first rows are shown")
         command.add_argument("--master", help="a Spark master URL, such as local[8]")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
@@ -72,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_folder, result_format = options.pop("job"), options.pop("result"), options.pop("format")
     result = job(build_session(options.pop("master")), **options)
     if result_folder:

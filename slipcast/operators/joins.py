@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slipcast.sources.scratch import materialize
+
 HOT_KEY_SHARE = 0.005
-# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 8
+# The sample on which shares are measured. A key at HOT_KEY_SHARE occurs about 500 times in it.
+SAMPLED_KEYS = 100_000
+# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,34 +34,53 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table within the session's broadcast limit is broadcast. Otherwise a one-pass sketch finds the keys, null
-    included, that may hold over ``HOT_KEY_SHARE`` of the rows. Their rows are salted by the columns ``spread_by``,
-    which must vary within a key, and only their table rows are replicated. A stream cannot be sketched, so it needs
-    static rows that are ``like`` it.
+    A table within the session's broadcast limit is broadcast. Otherwise the keys, null included, that hold over
+    ``HOT_KEY_SHARE`` of the rows get salts in proportion to their share. The salt comes from the columns
+    ``spread_by``, which must vary within a key, and only the table rows of those keys are replicated.
+
+    Shares are measured on the key columns of ``like``, static rows whose keys are distributed as those of ``rows``.
+    A stream needs them. Without them, ``rows`` are measured, and are stored first if that would rerun a join or an
+    aggregation.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     keys = _names(on)
     if _is_small(table) and not _has_collections(table):
         return rows.join(F.broadcast(table), keys, how)
-    sketched = rows if like is None else like
-    if not _is_small(sketched):
-        n_salts = _salts_per_key(sketched, keys)
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), n_salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        keys = [*keys, "_salt"]
+    if not _is_small(rows if like is None else like):
+        if like is None:
+            like = rows = rows if _is_scan(rows) else materialize(rows)
+        n_salts = _salts_per_key(like, keys)
+        if n_salts is not None:
+            rows = rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), n_salts))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+            keys = [*keys, "_salt"]
     if _has_collections(table) or _has_collections(rows):
-        # Spark sizes an array or a map as one element, and so might broadcast a side that is far too large.
+        # Spark sizes an array, a map or a blob as a few bytes, and so might broadcast a side that is far too large.
         table = table.hint("merge")
     return rows.join(table, keys, how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """Many for the keys that are frequent in ``rows``, of which the sketch names 200 at most, and 1 for the others."""
+def hot_key_shares(keys: DataFrame) -> dict[int, float]:
+    """The values that hold over ``HOT_KEY_SHARE`` of a one-column frame, about 200 at most, with their shares."""
+    n_rows = keys.count()
+    if not n_rows:
+        return {}
+    n_sampled = min(n_rows, SAMPLED_KEYS)
+    counts = keys.sample(n_sampled / n_rows, seed=0).groupBy(*keys.columns).count()
+    hot = counts.where(F.col("count") > max(HOT_KEY_SHARE * n_sampled, 1))
+    return {key: count / n_sampled for key, count in hot.collect()}
+
+
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+    """How many salts a row's key has, or None if no key is hot."""
     fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(fingerprint.isin(frequent), SALTS_PER_PARTITION * n_partitions).otherwise(1)
+    shares = hot_key_shares(rows.select(fingerprint.alias("key")))
+    if not shares:
+        return None
+    all_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = ", ".join(f"{key}L, {math.ceil(share * all_salts)}" for key, share in shares.items())
+    return F.when(fingerprint.isin(list(shares)), F.expr(f"map({entries})")[fingerprint]).otherwise(1)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
@@ -64,7 +88,19 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 
 
 def _has_collections(frame: DataFrame) -> bool:
-    return any("array<" in data_type or "map<" in data_type for _, data_type in frame.dtypes)
+    return any(kind in data_type for _, data_type in frame.dtypes for kind in ("array<", "map<", "binary"))
+
+
+def _is_scan(frame: DataFrame) -> bool:
+    """Whether ``frame`` only filters, projects and stacks what it reads, so that reading its keys again is cheap."""
+    pending = [frame._jdf.queryExecution().analyzed()]
+    while pending:
+        node = pending.pop()
+        inputs = node.children()
+        if inputs.size() and node.nodeName() not in ("Project", "Filter", "Union", "Generate", "SubqueryAlias"):
+            return False
+        pending += [inputs.apply(i) for i in range(inputs.size())]
+    return True
 
 
 def _is_small(frame: DataFrame) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,14 +71,14 @@ def release(cached: RDD) -> None:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. ``options`` go to the Parquet writer.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from slipcast.session import build_session
-from tests.support import session_settings, write_tables
+from slipcast.session import build_session, session_settings
+from tests.support import write_tables
 from tests.trackers import awkward_tables, worked_example_tables
 
 

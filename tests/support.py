@@ -3,7 +3,6 @@
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -107,15 +106,3 @@ def feature_rows(spark, matrix, labels=None):
 
 def dense(features, width):
     return np.array([features.get(index, 0.0) for index in range(width)])
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -20,7 +20,8 @@ from slipcast.plans import (
     sampling,
     sampling_sql,
 )
-from tests.support import assert_same_rows, run_jobs, run_sql, session_settings
+from slipcast.session import session_settings
+from tests.support import assert_same_rows, run_jobs, run_sql
 
 SQL_BY_JOB = {
     quality.table_scan: quality_sql.TABLE_SCAN,

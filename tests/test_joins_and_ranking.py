@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from slipcast.operators import linking
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import number_rows, running_sums
+from slipcast.session import session_settings
 from slipcast.sources.scratch import small_frame
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
