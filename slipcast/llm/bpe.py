@@ -60,7 +60,10 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 class Tokenizer:
-    """A byte-level BPE tokenizer. Options of the file format that it does not implement raise ``ValueError``."""
+    """A byte-level BPE tokenizer. Options of the file format that it does not implement raise ``ValueError``.
+
+    It uses Python's Unicode tables. A tool with other versions of them may treat a recently added character otherwise.
+    """
 
     def __init__(self, path: str | Path):
         if Path(path).stat().st_size > MAX_FILE_BYTES:

@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 
 from slipcast.functions.draws import SEED
-from slipcast.llm.words import MULTIPLIER, Words, count_pairs, ngram_hashes, offsets_of, ranges
+from slipcast.llm.words import MULTIPLIER, Words, count_pairs, ngram_hashes, ranges
 
 # An item is embedded up to the largest of these lengths that it fills, so that few sizes of window serve all items.
 WINDOW_WORDS = sorted({round(5 * 1.25**step) for step in range(12)})

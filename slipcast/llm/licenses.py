@@ -18,6 +18,8 @@ from slipcast.llm.license_templates import TEMPLATES, Template
 MAX_TEMPLATE_CHARS = 8 << 20
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 SENTENCE_BREAK = r"[\n\r]|[.!?]\s"
+# Words of the templates that most English texts have too, and so are the last choice as cues.
+COMMON_WORDS = {"by", "following", "including", "is", "the", "this", "under", "without", "work"}
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -76,7 +78,8 @@ def _cue_words(bigrams: list[str], min_dice: float) -> list[str]:
     """Long words of a template, so many that a text with none of them cannot reach ``min_dice``."""
     cues, left = [], [bigram.split() for bigram in bigrams]
     while 2 * len(left) / (len(left) + len(bigrams)) >= min_dice:
-        cues.append(max((word for pair in left for word in pair), key=len))
+        words = [word for pair in left for word in pair]
+        cues.append(max(words, key=lambda word: (word not in COMMON_WORDS, len(word))))
         left = [pair for pair in left if cues[-1] not in pair]
     return cues
 

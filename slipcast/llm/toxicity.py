@@ -59,8 +59,9 @@ class ToxicityModel:
         """Learn from the ``docs`` that ``labels`` mark with ``toxic`` = 1, against all ``docs`` as unlabelled text.
 
         ``prior`` is the share of toxic documents among ``docs``. It defaults to their share among the labels, which
-        is right if documents were picked for labelling at random; that is the only use of the label 0. Labels that
-        are null or belong to no document are ignored. Without a toxic example every text scores 0.
+        is right if documents were picked for labelling at random; that is the only use of the label 0. So pass it
+        when ``labels`` lists only toxic documents. Labels that are null or belong to no document are ignored. Without
+        a toxic example every text scores 0.
         """
         known = known_labels(docs, labels, "toxic")
         labelled_share = known.agg(F.avg("label")).first()[0]
