@@ -16,7 +16,7 @@ from slipcast.llm.inputs import read_table, word_tokenizer
 from slipcast.llm.jaccard import JaccardJoin, Similarity
 from slipcast.llm.substrings import remove_repeats
 from slipcast.llm.toxicity import ToxicityModel
-from slipcast.sources.scratch import materialize
+from slipcast.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared scratch folder and read from there."""
+    """Apply the stages to ``documents``. Of what a stage stores in the shared folder, only its result is kept."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(result)
+        docs = spark.read.parquet(result)
     return docs
