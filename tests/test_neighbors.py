@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from slipcast.operators.neighbors import nearest_neighbors
+from slipcast.operators import neighbors
+from slipcast.operators.neighbors import nearest_neighbors, tile_searches
 from slipcast.operators.oversampling import smote
 from slipcast.plans import features_sql
 from slipcast.plans import sampling as jobs
+from slipcast.sources.scratch import small_frame
 from tests.support import dense, feature_rows, run_sql
 
 WIDTH = 60
@@ -27,6 +29,19 @@ def release_like_rows(n_rows, seed=3):
     return matrix
 
 
+def crowd(n_rows, n_epics):
+    """Rows with equal totals and two random epics, one of which is the same in a third of them."""
+    generator = np.random.default_rng(0)
+    epics = np.array([generator.choice(n_epics, 2, replace=False) + 1 for _ in range(n_rows)])
+    epics[::3, 0] = 0
+    return epics + neighbors.N_AXES
+
+
+def crowd_rows(spark, epics):
+    records = [(place, [(0, 3600.0), (1, 7200.0), *((epic, 1.0) for epic in own)]) for place, own in enumerate(epics)]
+    return small_frame(spark, records, "id bigint, features map<bigint, double>")
+
+
 def all_distances(matrix):
     distances = np.sqrt(np.square(matrix[:, None] - matrix).sum(axis=2))
     np.fill_diagonal(distances, np.inf)
@@ -46,7 +61,11 @@ def check_and_recall(found, distances):
 
 
 def search(spark, matrix, **options):
-    nearest = nearest_neighbors(feature_rows(spark, matrix), ["id"], 4, **options)
+    return search_rows(feature_rows(spark, matrix), **options)
+
+
+def search_rows(rows, **options):
+    nearest = nearest_neighbors(rows, ["id"], 4, **options)
     return [(row.id, row.neighbor_rank, row.neighbor.id, row.distance) for row in nearest.collect()]
 
 
@@ -58,6 +77,33 @@ def test_exact_search_equals_comparing_all_pairs(spark, no_broadcasts, tile_rows
     assert [record[3] for record in sorted(found)] == pytest.approx(np.sort(distances)[:, :4].ravel(), rel=1e-12)
 
 
+def test_exact_search_is_the_same_with_too_many_boxes_to_broadcast(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_BOXES", 0)
+    matrix = release_like_rows(200)
+    assert check_and_recall(search(spark, matrix, tile_rows=6), all_distances(matrix)) == 1
+
+
+@pytest.mark.parametrize("n_epics", [30, 2000])
+def test_a_crowd_of_equal_totals_finds_its_neighbors_through_shared_epics(spark, n_epics):
+    epics = crowd(2000, n_epics)
+    distances = np.sqrt(4.0 - 2 * (epics[:, None, :, None] == epics[None, :, None, :]).sum(axis=(2, 3)))
+    np.fill_diagonal(distances, np.inf)
+    exact, approximate = (search_rows(crowd_rows(spark, epics), approximate=choice) for choice in (False, True))
+    assert check_and_recall(exact, distances) == 1 and check_and_recall(approximate, distances) >= 0.9
+    assert [record[3] for record in sorted(exact)] == pytest.approx(np.sort(distances)[:, :4].ravel())
+
+
+@pytest.mark.parametrize("n_epics", [30, 2000])
+def test_work_in_a_crowd_grows_with_its_rows_and_not_with_their_pairs(spark, n_epics):
+    def comparisons(n_rows, approximate=False):
+        searches = tile_searches(crowd_rows(spark, crowd(n_rows, n_epics)), ["id"], 4, approximate)
+        return searches.groupBy().sum("n_compared").first()[0]
+
+    smaller, twice_doubled = comparisons(2560), comparisons(10_240)
+    assert twice_doubled < 2.5**2 * smaller
+    assert comparisons(10_240, approximate=True) < 0.6 * twice_doubled
+
+
 @pytest.mark.parametrize("totals_differ", [True, False])
 def test_approximate_search_finds_nearly_all(spark, totals_differ):
     matrix = release_like_rows(900)
@@ -65,10 +111,10 @@ def test_approximate_search_finds_nearly_all(spark, totals_differ):
     assert check_and_recall(search(spark, matrix, approximate=True), all_distances(matrix)) >= 0.9
 
 
-@pytest.mark.parametrize("n_rows", [1, 2, 4])
-def test_few_rows_get_all_the_others(spark, n_rows):
+@pytest.mark.parametrize(("n_rows", "approximate"), [(1, False), (2, False), (4, False), (4, True)])
+def test_few_rows_get_all_the_others(spark, n_rows, approximate):
     matrix = np.arange(n_rows)[:, None] ** 2.0
-    assert check_and_recall(search(spark, matrix), all_distances(matrix)) == 1
+    assert check_and_recall(search(spark, matrix, approximate=approximate), all_distances(matrix)) == 1
 
 
 @pytest.mark.parametrize(("job", "recall"), [(jobs.minority_neighbors, 1), (jobs.minority_neighbors_approx, 0.9)])
