@@ -53,8 +53,15 @@ def subtree_sums(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     No (ancestor, descendant) pairs are listed. In pass k a node holds the sum of its descendants fewer than 2**k
     steps away and hands it to its ancestor at exactly 2**k steps. On a loop that would count nodes repeatedly, so
     the nodes of a loop get the sum of everything that leads into it instead.
+
+    A sum that overflows is an error. It is carried as null until the end, as the passes may overflow on a loop whose
+    true sum does not.
     """
-    sums = [F.try_sum(column).alias(column) for column in columns]
+    sums = [F.when(F.count(column) == F.count("*"), F.try_sum(column)).alias(column) for column in columns]
+
+    def with_received(column: str) -> Column:
+        return F.try_add(column, F.when(F.isnull("received"), 0).otherwise(F.col("received")[column])).alias(column)
+
     own = nodes.select("id", *columns)
     parts = [own]
     climbing = materialize(_known_links(nodes, *columns).withColumn("lowest", F.col("ancestor")))
@@ -70,19 +77,16 @@ def subtree_sums(nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
         climbing = materialize(
             lookup(climbing, above, "ancestor", spread_by="id")
             .join(received, "id", "left")
-            .select(
-                "id",
-                F.col("above.ancestor"),
-                *[F.try_add(column, F.zeroifnull(f"received.{column}")).alias(column) for column in columns],
-                F.least("lowest", "above.lowest").alias("lowest"),
-            )
+            .withColumn("lowest", F.least("lowest", "above.lowest"))
+            .select("id", "above.ancestor", *map(with_received, columns), "lowest")
         )
 
     totals = union_all(parts).groupBy("id").agg(*sums)
-    if not progress.n_nodes:
-        return totals
-    on_loops = materialize(_loop_sums(climbing, own, sums))
-    return totals.join(on_loops, "id", "anti").unionByName(on_loops)
+    if progress.n_nodes:
+        on_loops = materialize(_loop_sums(climbing, own, sums))
+        totals = totals.join(on_loops, "id", "anti").unionByName(on_loops)
+    overflow = F.raise_error(F.format_string("Overflow in the sums of the subtree of %s.", "id"))
+    return totals.withColumns({column: F.coalesce(column, overflow) for column in columns})
 
 
 def _known_links(nodes: DataFrame, *columns: str) -> DataFrame:

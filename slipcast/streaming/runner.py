@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slipcast.sources.schemas import Table
@@ -12,10 +13,19 @@ from slipcast.sources.scratch import scratch_scope
 from slipcast.sources.tracker import table_path
 
 BYTES_PER_BATCH = 8 * 2**30
+NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table's rows as its files appear, with the declared schema. No file is skipped for being old."""
+    """The table's rows as its files appear, with the declared schema. No file is skipped for being old.
+
+    Raises ``SchemaError`` if the files that are there already lack a column, which would otherwise read as null.
+    """
+    try:
+        table.check(spark.read.parquet(table_path(folder, table)).schema)
+    except AnalysisException as error:
+        if error.getCondition() not in NO_FILES_YET:
+            raise
     # A file stream takes a folder or a pattern; a pattern that matches only the table also admits a single file.
     parent, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(folder, table)).rpartition("/")
     reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")

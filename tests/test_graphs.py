@@ -53,6 +53,15 @@ def test_roots_and_subtrees_equal_a_walk_up_every_chain(spark, shape):
     assert_same_rows(subtree_sums(nodes, ["amount"]).collect(), list(sums.items()))
 
 
+def test_an_overflowing_subtree_is_an_error_but_a_large_loop_is_not(spark):
+    columns = "id bigint, parent bigint, amount bigint"
+    overflowing = small_frame(spark, [(0, None, 0), (1, 0, 0), (2, 1, 2**62), (3, 2, 2**62)], columns)
+    with pytest.raises(Exception, match="Overflow in the sums"):
+        subtree_sums(overflowing, ["amount"]).where("id = 0").collect()
+    looped = small_frame(spark, [(node, parent, 2**60) for node, parent in loop([1, 2, 3, 4, 5]).items()], columns)
+    assert {row.amount for row in subtree_sums(looped, ["amount"]).collect()} == {5 * 2**60}
+
+
 @pytest.mark.parametrize(
     "edges",
     [

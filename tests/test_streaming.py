@@ -4,12 +4,13 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 
 from slipcast.plans import changes, changes_sql, features_sql, linking_sql
 from slipcast.sources.keyed_table import KeyedTable
-from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY
+from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY, SchemaError
 from slipcast.streaming import jobs, jobs_sql
 from tests.support import add_file, assert_matches_sql, assert_same_rows, run_sql, write_tables
 from tests.trackers import awkward_tables
@@ -103,3 +104,11 @@ def test_streamed_risks_equal_one_pass_over_the_final_issues(spark, tmp_path):
     assert_same_rows([row[:3] for row in rows], run_sql(sql, folder)[1])
     assert [row.delay_risk for row in rows] == pytest.approx([row.batch_risk for row in rows])
     assert len({row.delay_risk for row in rows}) > 1
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    for table, rows in awkward_tables().items():
+        columns = {name: data_type for name, data_type in table.columns.items() if name != "timespent"}
+        add_file(tmp_path, replace(table, columns=columns), rows)
+    with pytest.raises(SchemaError, match="timespent is missing"):
+        jobs.stream_version_features(spark, str(tmp_path))
