@@ -34,18 +34,21 @@ def child_pages(relations: Mapping[str, tuple[DataFrame, DataFrame]], page_size:
     children = union_all(
         pairs.dropna().select(F.lit(name), "*").toDF(*family, "child_id") for name, (_, pairs) in relations.items()
     )
-    large = materialize(children.groupBy(*family).count().where(F.col("count") > page_size).select(*family))
+    # A parent joins its own family as a null child.
+    members = materialize(union_all([children, parents]))
+    sizes = [F.count("child_id").alias("n_children"), F.bool_or(F.isnull("child_id")).alias("has_parent")]
+    large = materialize(members.groupBy(*family).agg(*sizes).where(F.col("n_children") > page_size))
     child_ids = F.sort_array(F.collect_list("child_id")).alias("child_ids")
 
-    # Nearly all lists fit in one page and need no sorting across tasks. A parent joins its group as a null child.
+    # Nearly all lists fit in one page and need no sorting across tasks.
     single_pages = (
-        lookup(union_all([children, parents]), large, family, "anti", spread_by="child_id")
+        lookup(members, large, family, "anti", spread_by="child_id")
         .groupBy(*family)
-        .agg(F.count("child_id").alias("n_children"), child_ids, F.count("*").alias("n_members"))
-        .where("n_members > n_children")
+        .agg(*sizes, child_ids)
+        .where("has_parent")
         .select(*family, F.lit(0).alias("page_no"), "n_children", "child_ids")
     )
-    crowded = lookup(children, materialize(parents.join(large, family, "semi")), family, "semi", spread_by="child_id")
+    crowded = lookup(members.dropna(), large.where("has_parent"), family, "semi", spread_by="child_id")
     more_pages = (
         running_sums(crowded.withColumn("children", F.lit(1)), family, ["child_id"], ["children"])
         .groupBy(*family, F.expr(f"int((running_children - 1) div {page_size})").alias("page_no"))

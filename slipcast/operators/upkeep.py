@@ -6,6 +6,7 @@ Every ``apply`` may be stopped at any point and rerun with the same batch: the t
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ class VersionView:
         keys: Sequence[str],
         derive: Callable[[DataFrame], DataFrame],
     ):
-        self.derive = derive
+        self.derive, self.links = derive, tracker.links
         self.issues = LinkedIssues(spark, tracker, folder)
         self.table = KeyedTable(spark, f"{folder}/view", keys)
         self.table.initialize(lambda: derive(self.issues.facts(self.issues.states.read())))
@@ -83,9 +84,10 @@ class VersionView:
     def apply(self, changes: DataFrame, batch: int) -> None:
         self.issues.apply(changes, batch)
         touched = materialize(self.issues.unseen_by(self.table).select("cod_version").distinct())
-        states = lookup(self.issues.states.read(), touched, "cod_version", "semi", spread_by="cod_issue")
+        of_touched = partial(lookup, table=touched, on="cod_version", how="semi", like=self.links)
+        states = of_touched(self.issues.states.read(), spread_by="cod_issue")
         fresh = materialize(self.derive(self.issues.facts(states)))
-        stale = lookup(self.read(), touched, "cod_version", "semi", spread_by=self.table.keys)
+        stale = of_touched(self.read(), spread_by=self.table.keys)
         self.table.apply(batch, fresh, deletes=stale.join(fresh, self.table.keys, "anti"))
 
     def read(self) -> DataFrame:

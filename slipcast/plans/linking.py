@@ -65,7 +65,8 @@ def issue_version_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete path from a sprint through an issue and a link to a release and the project that owns it."""
     tracker = Tracker.from_folder(spark, folder)
     to_versions = lookup(tracker.links, _owned_versions(tracker), "cod_version", spread_by="cod_version_issue")
-    return lookup(to_versions, _planned_issues(tracker), "cod_issue", spread_by="cod_version_issue").select(
+    planned = _planned_issues(tracker)
+    return lookup(to_versions, planned, "cod_issue", spread_by="cod_version_issue", like=tracker.links).select(
         "cod_version_issue",
         "cod_issue",
         "cod_sprint",

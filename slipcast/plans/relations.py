@@ -12,7 +12,7 @@ from slipcast.operators.joins import lookup
 from slipcast.operators.linking import sprint_matches
 from slipcast.operators.relations import attach_parent, child_pages
 from slipcast.operators.worklogs import reconcile
-from slipcast.sources.scratch import materialize
+from slipcast.sources.schemas import EPIC, ISSUE, LINK, PROJECT, SPRINT, VERSION, WORKLOG, WORKLOG_ENTRY
 from slipcast.sources.tracker import Tracker
 
 
@@ -54,8 +54,9 @@ def issue_parent_join(spark: SparkSession, folder: str) -> DataFrame:
 def nest_children(spark: SparkSession, folder: str) -> DataFrame:
     """The child ids of every epic, sprint, worklog, release and project, in pages of a thousand."""
     tracker = Tracker.from_folder(spark, folder)
+    tracker.open(EPIC, ISSUE, LINK, PROJECT, SPRINT, VERSION, WORKLOG, WORKLOG_ENTRY)
     links = lookup(tracker.links, tracker.issues, "cod_issue", "semi", spread_by="cod_version_issue")
-    linked_once = materialize(links.select("cod_version", "cod_issue").distinct())
+    linked_once = links.select("cod_version", "cod_issue").distinct()
 
     def relation(parents: DataFrame, key: str, children: DataFrame, child: str) -> tuple[DataFrame, DataFrame]:
         return parents.select(key), children.select(key, child)

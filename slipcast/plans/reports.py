@@ -137,7 +137,8 @@ def schedule_slip(spark: SparkSession, folder: str) -> DataFrame:
     """The days between each release's planned date and its last resolved issue, beside its effort label."""
     tracker = Tracker.from_folder(spark, folder)
     planned = tracker.versions.select("cod_version", "release_date")
-    facts = lookup(project_facts(tracker, "resolution_date"), planned, "cod_version", spread_by="cod_issue")
+    resolved = project_facts(tracker, "resolution_date")
+    facts = lookup(resolved, planned, "cod_version", spread_by="cod_issue", like=tracker.links)
     release_day = F.col("release_date").cast("date")
     rows = overrun_labels(
         facts,

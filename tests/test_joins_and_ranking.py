@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slipcast.operators import linking
-from slipcast.operators.joins import lookup
+from slipcast.operators.joins import hot_key_shares, lookup
 from slipcast.operators.ranking import number_rows, running_sums
 from slipcast.session import session_settings
 from slipcast.sources.scratch import small_frame
@@ -35,6 +35,26 @@ def test_salted_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, no_broadc
     assert len(sizes) == 8 and max(sizes) < 1.5 * 9000 / 8
 
 
+def test_only_hot_keys_are_replicated_and_by_their_share(spark, no_broadcasts, skewed):
+    assert hot_key_shares(skewed.select("key")) == {7: pytest.approx(1 / 3), None: pytest.approx(1 / 3)}
+    unique = spark.range(300_000).selectExpr("id", "id AS key")
+    joined = lookup(unique, spark.range(5000).toDF("key"), "key", spread_by="id")
+    assert "_salt" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_measuring_hot_keys_does_not_rerun_a_join(spark, no_broadcasts, skewed):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    joined = skewed.join(spark.range(9000), "id").mapInArrow(counted, skewed.schema)
+    assert lookup(joined, spark.range(5000).toDF("key"), "key", "left", spread_by="id").count() == 9000
+    assert n_computed.value == 9000
+
+
 def test_rows_are_numbered_across_slices(skewed):
     order = [F.desc("key"), F.col("id")]
     expected = skewed.withColumn("place", F.row_number().over(Window.orderBy(*order)) + 4)
