@@ -16,10 +16,10 @@ from slipcast.operators.features import (
     CATEGORY_KEYS,
     EPIC,
     ROW_KEYS,
+    WITH_STATUS,
     feature_name,
     feature_values,
     gather_rows,
-    is_epic,
     is_whole_row,
 )
 from slipcast.operators.joins import lookup
@@ -27,9 +27,6 @@ from slipcast.operators.ranking import number_rows
 from slipcast.session import run_side_by_side
 from slipcast.sources.scratch import materialize, small_frame
 
-ATTRIBUTE_ORDER = ["priority", "status", "issuetype", EPIC]
-MAX_WIDE_COLUMNS = 2000
-
 
 def fit_vocabulary(tallies: DataFrame) -> DataFrame:
     """One row per category in use: attribute, category, feature_index, n_issues and column_name.
@@ -37,7 +34,7 @@ def fit_vocabulary(tallies: DataFrame) -> DataFrame:
     Indexes follow the two totals, attribute by attribute. Texts are in code point order and epics in numeric order.
     """
     used = tallies.where(~is_whole_row()).groupBy(*CATEGORY_KEYS, EPIC).agg(F.sum("n_issues").alias("n_issues"))
-    order = [F.array_position(F.lit(ATTRIBUTE_ORDER), F.col("attribute")), EPIC, "category"]
+    order = [F.array_position(F.lit(list(WITH_STATUS)), F.col("attribute")), EPIC, "category"]
     indexed = number_rows(used, order, "feature_index", start=len(TOTALS))
     return indexed.select(*CATEGORY_KEYS, "feature_index", "n_issues", _column_name().alias("column_name"))
 
@@ -93,35 +90,26 @@ def assemble(tallies: DataFrame, vocabulary: DataFrame, exclude: Sequence[str] =
     return rows.select(*ROW_KEYS, "n_issues", late_label().alias("label"), features.alias("features"))
 
 
-def widen(tallies: DataFrame, vocabulary: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+def widen(tallies: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One record per feature row with the two totals and a named column per category, 0 where it is absent.
 
-    A schema cannot grow without limit. Past ``max_columns`` categories, the least used epics go into one map column,
-    ``other_features``, under the names that their columns would have had.
+    The schema is as long as ``vocabulary``. Where the epics are too many for any schema, pass a part of the vocabulary
+    or use the long form.
     """
-    by_use = vocabulary.orderBy(is_epic(), F.desc("n_issues"), "feature_index").take(max_columns + 1)
-    named = sorted(by_use[:max_columns], key=lambda category: category.feature_index)
+    named = sorted(vocabulary.select("feature_index", *CATEGORY_KEYS, "column_name").collect())
     places = small_frame(
-        tallies.sparkSession, enumerate(category.column_name for category in named), "place int, column_name string"
-    )
-    slots = vocabulary.join(places, "column_name", "left").select(*CATEGORY_KEYS, "place", "column_name")
-    rows = gather_rows(lookup(tallies, slots, CATEGORY_KEYS, "left", spread_by=ROW_KEYS), F.struct(*places.columns))
-
-    features = F.map_entries(F.map_concat("shares", "epic_counts"))
-    others = F.filter(features, lambda entry: entry["key"]["place"].isNull())
-    rows = rows.withColumn("placed", F.filter(features, lambda entry: entry["key"]["place"].isNotNull())).select(
-        *ROW_KEYS,
-        *TOTALS,
-        _padded(F.col("placed.key.place"), F.col("placed.value"), len(named)).alias("cells"),
-        F.map_from_arrays(others["key"]["column_name"], others["value"]).alias("other_features"),
+        tallies.sparkSession,
+        [(entry.attribute, entry.category, place) for place, entry in enumerate(named)],
+        "attribute string, category string, place int",
     )
-    rows = rows.withColumn("counts", F.col("cells").cast("array<bigint>"))
+    rows = gather_rows(lookup(tallies, places, CATEGORY_KEYS, "left", spread_by=ROW_KEYS), F.col("place"))
+    features = F.map_concat("shares", "epic_counts")
+    rows = rows.withColumn("cells", _padded(F.map_keys(features), F.map_values(features), len(named)))
     cells = [
-        f"get({'counts' if category.attribute == EPIC else 'cells'}, {place}) AS {category.column_name}"
-        for place, category in enumerate(named)
+        f"get({'counts' if entry.attribute == EPIC else 'cells'}, {place}) AS {entry.column_name}"
+        for place, entry in enumerate(named)
     ]
-    overflow = ["other_features"] if len(by_use) > max_columns else []
-    return rows.selectExpr(*ROW_KEYS, *TOTALS, *cells, *overflow)
+    return rows.withColumn("counts", F.col("cells").cast("array<bigint>")).selectExpr(*ROW_KEYS, *TOTALS, *cells)
 
 
 def _padded(places: Column, values: Column, width: int) -> Column:
@@ -129,8 +117,3 @@ def _padded(places: Column, values: Column, width: int) -> Column:
     after, until = F.array_prepend(places, -1), F.array_append(places, width)
     zeros = F.zip_with(after, until, lambda last, place: F.array_repeat(F.lit(0.0), place - last - 1))
     return F.flatten(F.zip_with(zeros, F.array_append(values, 0.0), F.array_append))
-
-
-def select_family(wide: DataFrame, attribute: str) -> DataFrame:
-    """The keys of a wide feature table and the columns of one attribute."""
-    return wide.select(*ROW_KEYS, *[name for name in wide.columns if name.startswith(f"{attribute}_")])

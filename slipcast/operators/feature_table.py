@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.operators.encoding import assemble, fit_vocabulary
-from slipcast.operators.features import tally, without_rare_epics
+from slipcast.operators.features import ATTRIBUTES, tally, without_rare_epics
 from slipcast.operators.joins import lookup
 from slipcast.operators.linking import issue_facts
 from slipcast.operators.sampling import stratified_split
@@ -25,9 +25,14 @@ class FeatureTable:
         self.exclude = exclude
 
     @classmethod
-    def build(cls, tracker: Tracker, exclude: Sequence[str] = (), min_epic_rows: int = 0) -> FeatureTable:
-        """The table of all releases, without the epics that occur in fewer than ``min_epic_rows`` feature rows."""
-        tallies = materialize(tally(issue_facts(tracker)))
+    def build(
+        cls, tracker: Tracker, exclude: Sequence[str] = (), min_epic_rows: int = 0, families: Sequence[str] = ATTRIBUTES
+    ) -> FeatureTable:
+        """The table of all releases, without the epics that occur in fewer than ``min_epic_rows`` feature rows.
+
+        ``families`` are the issue columns whose values become features.
+        """
+        tallies = materialize(tally(issue_facts(tracker, *families), families))
         return cls(materialize(without_rare_epics(tallies, min_epic_rows)) if min_epic_rows else tallies, exclude)
 
     @classmethod

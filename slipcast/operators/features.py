@@ -15,7 +15,9 @@ from slipcast.functions.effort import TOTALS, effort_totals, late_label, overrun
 from slipcast.operators.joins import lookup, union_all
 
 EPIC = "cod_epic"
+STATUS = "status"
 ATTRIBUTES = ("priority", "issuetype", EPIC)
+WITH_STATUS = ("priority", STATUS, "issuetype", EPIC)
 WHOLE_ROW = "all"
 
 ROW_KEYS = ("cod_version", "cod_project")

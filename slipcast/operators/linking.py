@@ -18,6 +18,14 @@ from slipcast.sources.tracker import Tracker
 
 ISSUE_COLUMNS = ("cod_issue", ESTIMATE, SPENT, "priority", "cod_sprint", "cod_epic", "issuetype")
 FACT_COLUMNS = (*ISSUE_COLUMNS, "cod_project", "cod_version")
+# All that the issue facts are made from.
+FACT_INPUTS = {
+    ISSUE: ISSUE_COLUMNS,
+    SPRINT: ("cod_sprint", "name"),
+    LINK: ("cod_version_issue", "cod_version", "cod_issue"),
+    VERSION: ("cod_version", "cod_project"),
+    PROJECT: ("cod_project", "key"),
+}
 
 MAX_INLINE_PROJECTS = 500
 
@@ -107,7 +115,8 @@ def with_project(issues: DataFrame, projects_of_sprints: DataFrame) -> DataFrame
 
 def issue_facts(tracker: Tracker, *extra_columns: str) -> DataFrame:
     """One row per issue that has a sprint and a release, with ``FACT_COLUMNS`` and any further issue columns."""
-    tracker.open(ISSUE, SPRINT, LINK, VERSION, PROJECT)
+    tracker.open(*FACT_INPUTS)
+    extra_columns = [name for name in extra_columns if name not in ISSUE_COLUMNS]
     issues = tracker.issues.select(*ISSUE_COLUMNS, *extra_columns)
     planned = with_project(issues, sprint_projects(tracker.sprints, tracker.projects))
     return planned.join(issue_versions(tracker), "cod_issue").select(*FACT_COLUMNS, *extra_columns)

@@ -109,6 +109,30 @@ def first_split_gains(
     )
 
 
+def drifts(history: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Compare the tallies of two sets of feature rows, feature by feature: non-zero rows, means and ``drift``.
+
+    The drift is the Kolmogorov-Smirnov distance: the widest gap between the sides' shares of rows at or below a value.
+    A side without rows has no mean, and then there is no drift.
+    """
+    sides = {"history": history, "open": upcoming}
+    n_rows = {side: row_labels(tallies).count() for side, tallies in sides.items()}
+    cells = union_all(feature_values(tallies).withColumn(side, F.lit(1)) for side, tallies in sides.items())
+    value = F.col("feature_value")
+    stored = materialize(cells.groupBy("feature", value).agg(*[F.count(side).alias(side) for side in sides]))
+    summaries = materialize(
+        stored.groupBy("feature").agg(
+            *[total(F.when(value != 0, F.col(side))).alias(f"{side}_nonzero") for side in sides],
+            *[F.try_divide(F.sum(value * F.col(side)), F.lit(n_rows[side])).alias(f"{side}_mean") for side in sides],
+        )
+    )
+    n_zeros = [(n_rows[side] - F.col(f"{side}_nonzero")).alias(side) for side in sides]
+    counts = stored.where(value != 0).union(summaries.select("feature", F.lit(0.0), *n_zeros))
+    below = [F.try_divide(f"running_{side}", F.lit(n_rows[side])) for side in sides]
+    summed = running_sums(counts, ["feature"], ["feature_value"], list(sides))
+    return summaries.join(summed.groupBy("feature").agg(F.max(F.abs(below[0] - below[1])).alias("drift")), "feature")
+
+
 def _label_counts_by_value(tallies: DataFrame) -> DataFrame:
     """The number of feature rows, ``n``, and of ``late`` ones per feature and value, zero included."""
     labels = row_labels(tallies).select(*ROW_KEYS, "label")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.effort import TOTALS
 from slipcast.operators import encoding, features, statistics
 from slipcast.operators.feature_table import FeatureTable
-from slipcast.operators.features import FEATURE_COLUMNS, ROW_KEYS
+from slipcast.operators.features import ATTRIBUTES, FEATURE_COLUMNS, ROW_KEYS
 from slipcast.operators.joins import lookup
 from slipcast.operators.linking import issue_facts, project_facts
 from slipcast.sources.export import read_export, write_export
@@ -23,15 +25,24 @@ def version_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.version_features(project_facts(Tracker.from_folder(spark, folder)))
 
 
-def version_features_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table as a spreadsheet shows it: a row per release and project, a named column per feature."""
-    table = FeatureTable.build(Tracker.from_folder(spark, folder))
+def version_features_wide(
+    spark: SparkSession, folder: str, attributes: Sequence[str] = ATTRIBUTES, min_epic_rows: int = 0
+) -> DataFrame:
+    """The feature table as a spreadsheet shows it: a row per release and project, a named column per feature.
+
+    Every category gets a column, however many there are. To narrow the table, name fewer ``attributes`` or leave out
+    the epics that occur in fewer than ``min_epic_rows`` feature rows.
+    """
+    table = FeatureTable.build(Tracker.from_folder(spark, folder), min_epic_rows=min_epic_rows, families=attributes)
     return encoding.widen(table.tallies, table.vocabulary)
 
 
 def select_by_prefix(spark: SparkSession, folder: str, attribute: str = "priority") -> DataFrame:
     """One family of the wide table's columns, such as the priority shares, with the keys."""
-    return encoding.select_family(version_features_wide(spark, folder), attribute)
+    # Some column names end in a feature index, which counts the categories of the families before.
+    families = ATTRIBUTES[: ATTRIBUTES.index(attribute) + 1]
+    table = FeatureTable.build(Tracker.from_folder(spark, folder), families=families)
+    return encoding.widen(table.tallies, table.vocabulary.where(F.col("attribute") == attribute)).drop(*TOTALS)
 
 
 def overrun_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +146,12 @@ def feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.feature_scales(FeatureTable.build(Tracker.from_folder(spark, folder)).tallies)
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the unreleased versions is from that of the released ones, which a model learns from."""
+    history, upcoming = FeatureTable.by_release_state(Tracker.from_folder(spark, folder))
+    return statistics.drifts(history.tallies, upcoming.tallies)
+
+
 def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The 31 values that cut each total and share into bins of nearly equally many feature rows."""
     return statistics.equal_count_cuts(FeatureTable.build(Tracker.from_folder(spark, folder)).tallies)

@@ -145,3 +145,23 @@ SELECT DISTINCT ON (feature) *
 FROM (FROM gains QUALIFY gain >= max(gain) OVER (PARTITION BY feature) - 1e-9)
 ORDER BY feature, split_value
 """
+
+FEATURE_DRIFT = f"""
+WITH features AS ({VERSION_FEATURES}),
+cells AS (
+  SELECT feature, coalesce(feature_value, 0) AS value, released IS TRUE AS is_history
+  FROM (SELECT cod_version, l.cod_project, released FROM ({OVERRUN_LABEL}) l JOIN tb_version USING (cod_version))
+  JOIN (SELECT DISTINCT feature FROM features) ON true
+  LEFT JOIN features USING (cod_version, cod_project, feature)
+),
+gaps AS (
+  SELECT *, sum(is_history::INT) OVER up_to / nullif(sum(is_history::INT) OVER whole, 0)
+            - sum(1 - is_history::INT) OVER up_to / nullif(sum(1 - is_history::INT) OVER whole, 0) AS gap
+  FROM cells WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
+)
+SELECT feature, count(*) FILTER (is_history AND value <> 0) AS history_nonzero,
+       count(*) FILTER (NOT is_history AND value <> 0) AS open_nonzero,
+       avg(value) FILTER (is_history) AS history_mean, avg(value) FILTER (NOT is_history) AS open_mean,
+       max(abs(gap)) AS drift
+FROM gaps GROUP BY feature
+"""

@@ -64,6 +64,7 @@ SQL_BY_JOB = {
     features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.encode_open_versions: features_sql.ENCODE_OPEN_VERSIONS,
     features.export_features: features_sql.EXPORT_FEATURES,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.feature_scaling: features_sql.FEATURE_SCALING,
     features.boosting_split_gains: features_sql.BOOSTING_SPLIT_GAINS,
     sampling.class_counts: sampling_sql.CLASS_COUNTS,
