@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
@@ -18,15 +19,13 @@ from slipcast.models.trees import (
     OPEN,
     Ensemble,
     SplitRule,
-    all_leaves,
+    descend,
     grow,
     is_drawn,
     join,
     logistic,
     new_roots,
     scramble,
-    settle,
-    tree_numbers,
 )
 from slipcast.sources.scratch import release
 
@@ -39,13 +38,7 @@ RESOLUTION = 2.0**-24
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The settings of one booster.
-
-    Normally a tree starts when the one before it is complete, at a pass per level. With ``overlap`` a tree starts in
-    every pass, one level behind its predecessor, which cuts the passes by a factor of ``max_depth``. Its splits are
-    then picked while the last few trees still lack their lowest levels, but they are checked against the rule, and
-    its leaves are set, with exact derivatives.
-    """
+    """The settings of one booster."""
 
     n_estimators: int = 100
     learning_rate: float = 0.1
@@ -57,7 +50,6 @@ class BoostingParams:
     reg_lambda: float = 1.0
     reg_alpha: float = 0.0
     seed: int = SEED
-    overlap: bool = False
 
     def __post_init__(self):
         if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
@@ -88,10 +80,37 @@ class BoostingParams:
 def fit_boosters(
     data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]
 ) -> Iterator[tuple[int, Ensemble]]:
-    """Fit a booster for each pair of settings and ``data.weights``, yielding its place and trees as it finishes."""
-    # Numbering the boosters by depth spreads the costly ones evenly over lanes and reducers.
-    places = sorted(range(len(fits)), key=lambda place: fits[place][0].max_depth)
+    """Fit a booster for each pair of settings and ``data.weights``, yielding its place and trees as it finishes.
+
+    A booster needs a pass per level of every tree, in series. Where a search has few enough rows, the boosters are
+    spread over the tasks instead of the rows. All sums are exact, so both ways give the same trees.
+    """
+    # Numbering the boosters by cost spreads the costly ones evenly over lanes and reducers.
+    places = sorted(range(len(fits)), key=lambda place: math.prod(fits[place][0].size))
     boosters = [_Booster(number, *fits[place]) for number, place in enumerate(places)]
+    for booster in (_fit_in_own_tasks if data.is_copyable else _fit_in_shared_passes)(data, boosters):
+        yield places[booster.number], Ensemble(join(booster.finished), averaged=False)
+
+
+def _fit_in_own_tasks(data: TrainingSet, boosters: list[_Booster]) -> Iterator[_Booster]:
+    context, copy, feature_bits = data.blocks.context, data.copy, data.feature_bits
+
+    def fit(booster: _Booster) -> _Booster:
+        blocks = copy.value
+        while not booster.is_complete:
+            grove = booster.grove()
+            booster.advance(*grove.choose([grove.histogram(block, feature_bits) for block in blocks]))
+            if booster.n_pending:
+                trees = {booster.number: booster.hand_over_pending()}
+                blocks = [_with_trees(block, trees) for block in blocks]
+        return booster
+
+    for first in range(0, len(boosters), context.defaultParallelism):
+        wave = boosters[first : first + context.defaultParallelism]
+        yield from context.parallelize(wave, len(wave)).map(fit).collect()
+
+
+def _fit_in_shared_passes(data: TrainingSet, boosters: list[_Booster]) -> Iterator[_Booster]:
     n_replays = 0
     with closing(_MarginCache(data.blocks)) as cache:
         while boosters:
@@ -99,8 +118,7 @@ def fit_boosters(
             cache.release_superseded()
             for booster, outcome in zip(boosters, outcomes):
                 booster.advance(*outcome)
-                if booster.is_complete:
-                    yield places[booster.number], Ensemble(join(booster.finished), averaged=False)
+            yield from (booster for booster in boosters if booster.is_complete)
             boosters = [booster for booster in boosters if not booster.is_complete]
             n_replays += max((booster.n_pending for booster in boosters), default=0)
             if n_replays >= REPLAYS_PER_REFRESH:
@@ -108,6 +126,13 @@ def fit_boosters(
                 n_replays = 0
 
 
+def _with_trees(block: Block, trees: Mapping[int, Ensemble]) -> Block:
+    """The block with the margins of just these boosters, each after the given trees."""
+    before, columns = block.margins, block.binned.columns
+    margins = {number: added.add_outputs(before.get(number, 0.0), columns) for number, added in trees.items()}
+    return block._replace(margins=margins)
+
+
 class _MarginCache:
     """The training blocks with each booster's margins, so that a pass has to replay only the last few trees."""
 
@@ -119,12 +144,7 @@ class _MarginCache:
         """Have the next pass cache the blocks anew, with these trees added to their boosters' margins."""
 
         def refresh(block: Block) -> Block:
-            margins = {
-                number: block.margins.get(number, 0.0) + added.outputs(block.binned.columns).sum(axis=0)
-                for number, added in trees.items()
-                if number in block.lane
-            }
-            return block._replace(margins=margins)
+            return _with_trees(block, {number: added for number, added in trees.items() if number in block.lane})
 
         self.blocks = self.blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
         self._copies.append(self.blocks)
@@ -153,57 +173,44 @@ class _Booster:
         self.finished: list[np.ndarray] = []
         self.n_pending = 0
         self.growing = new_roots(range(1))
-        self.n_started = 1
 
     @property
     def is_complete(self) -> bool:
         return len(self.finished) == self.params.n_estimators
 
     @property
-    def pending(self) -> np.ndarray:
-        return join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]])
+    def pending(self) -> Ensemble:
+        return Ensemble(join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]]), averaged=False)
 
     def hand_over_pending(self) -> Ensemble:
         pending, self.n_pending = self.pending, 0
-        return Ensemble(pending, averaged=False)
+        return pending
 
     def grove(self) -> Grove:
         sample = partial(_log_loss_sample, self.number, self.params, self.weights, self.pending)
         return Grove(self.number, self.growing, self.params.rule, sample)
 
-    def advance(self, leaf_sums: np.ndarray, splits: np.ndarray) -> None:
-        """Take the outcome of a pass. Only the oldest tree saw exact derivatives in it, so only that can finish."""
-        rule = self.params.rule
-        self.growing = grow(self.growing, leaf_sums, splits, rule)
-        oldest, younger = np.split(self.growing, [np.searchsorted(self.growing["tree"], len(self.finished) + 1)])
-        if OPEN not in oldest["feature"]:
-            self.finished.append(settle(oldest, rule))
+    def advance(self, root_sums: np.ndarray, splits: np.ndarray) -> None:
+        """Take the outcome of a pass. The next tree starts when this one has no open leaf left."""
+        self.growing = grow(self.growing, root_sums, splits, self.params.rule)
+        if OPEN not in self.growing["feature"]:
+            self.finished.append(self.growing)
             self.n_pending += 1
-            self.growing = younger
-        if self.n_started < self.params.n_estimators and (self.params.overlap or not len(self.growing)):
-            self.growing = join([self.growing, new_roots(range(self.n_started, self.n_started + 1))])
-            self.n_started += 1
+            self.growing = new_roots(range(len(self.finished), len(self.finished) + 1))
 
 
 def _log_loss_sample(
-    number: int, params: BoostingParams, weights: np.ndarray, pending: np.ndarray, nodes: np.ndarray, block: Block
+    number: int, params: BoostingParams, weights: np.ndarray, pending: Ensemble, tree: np.ndarray, block: Block
 ) -> Sample:
-    """Each growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
-    trees, n_pending = join([pending, nodes]), len(tree_numbers(pending))
-    leaves = all_leaves(trees, block.binned.columns)
-    outputs = trees["value"][leaves]
-    margins = block.margins.get(number, 0.0) + (outputs.cumsum(axis=0) - outputs)[n_pending:]
-    leaves = leaves[n_pending:] - len(pending)
-
+    """The growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
     scales = weights[block.parts, block.labels] / RESOLUTION
-    is_counted = np.broadcast_to(scales > 0, leaves.shape)
+    is_counted = scales > 0
     if params.subsample < 1:
-        salts = scramble(tree_numbers(nodes), params.seed)
-        is_counted = is_counted & is_drawn(block.draws, salts[:, None], params.subsample)
-    chosen = np.flatnonzero(is_counted)
-    rows = np.tile(np.arange(len(scales)), len(leaves))[chosen]
-    probabilities, scales = logistic(margins.ravel()[chosen]), scales[rows]
+        is_counted &= is_drawn(block.draws, scramble(tree["tree"][:1], params.seed), params.subsample)
+    rows, columns = np.flatnonzero(is_counted), block.binned.columns
+    margins = pending.add_outputs(np.broadcast_to(block.margins.get(number, 0.0), len(scales))[rows], columns, rows)
+    probabilities, scales = logistic(margins), scales[rows]
     pulls = np.empty(len(rows), complex)
     pulls.real = np.rint(scales * (probabilities - block.labels[rows])) * RESOLUTION
     pulls.imag = np.rint(scales * probabilities * (1 - probabilities)) * RESOLUTION
-    return Sample(rows, leaves.ravel()[chosen], pulls)
+    return Sample(rows, descend(tree, columns, np.zeros_like(rows), rows), pulls)

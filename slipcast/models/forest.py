@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, chain, count, islice
+from itertools import accumulate, count, islice
 
 import numpy as np
 
@@ -14,14 +15,15 @@ from slipcast.functions.draws import SEED
 from slipcast.models.histograms import Sample
 from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
+    LEAF,
     MAX_DEPTH,
+    MAX_SENT_NODES,
     OPEN,
     TREES_PER_STEP,
     Ensemble,
     SplitRule,
     descend,
     grow,
-    in_steps,
     join,
     new_roots,
     quantile_of_draws,
@@ -30,14 +32,9 @@ from slipcast.models.trees import (
 )
 from slipcast.operators.sampling import balanced_weights
 
-# Growing trees are sent to the tasks in every pass, so only as many grow at once as can reach this many nodes.
-MAX_GROWING_NODES = 8_000_000
 # Weights are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-16
-# A bootstrap sample of a large table holds a row Poisson(1) times: once for each of these limits that its draw reaches.
-BOOTSTRAP_LIMITS = np.array(
-    [quantile_of_draws(share) for share in accumulate(math.exp(-1) / math.factorial(n) for n in range(10))]
-)
+MAX_REPEATS = 10
 
 
 @dataclass(frozen=True)
@@ -45,22 +42,26 @@ class ForestParams:
     """The settings of one forest. A ``max_depth`` of None stands for the greatest, 30.
 
     Each node picks from a random ``feature_share`` of the features. The customary square root of their number would
-    leave a node with little but epics that none of its rows have. A leaf holds at least ``min_leaf_share`` of the
-    training weight, which bounds the size of a tree on any amount of data and has no effect below 16,384 rows.
+    leave a node with little but epics that none of its rows have.
+
+    ``max_samples`` bounds the labelled rows that one tree is fitted on, and with them its size. A tree draws as many
+    rows as there are, or about so many if there are more. Without ``bootstrap`` it takes each row once instead.
     """
 
     n_estimators: int = 100
     max_depth: int | None = None
     class_weight: str = "none"
     feature_share: float = 0.2
-    min_leaf_share: float = 2.0**-15
+    min_leaf_rows: int = 1
+    bootstrap: bool = True
+    max_samples: int = 500_000
     seed: int = SEED
 
     def __post_init__(self):
         if self.n_estimators < 1 or not 1 <= self.size[1] <= MAX_DEPTH:
             raise ValueError(f"A forest needs at least one tree and a depth from 1 to {MAX_DEPTH}.")
-        if self.min_leaf_share <= 0:
-            raise ValueError("min_leaf_share must be positive.")
+        if self.min_leaf_rows < 1 or self.max_samples < 1:
+            raise ValueError("min_leaf_rows and max_samples must be positive.")
         if self.class_weight not in ("balanced", "none"):
             raise ValueError("class_weight is 'balanced' or 'none'.")
 
@@ -70,7 +71,7 @@ class ForestParams:
 
     def most_nodes(self, n_rows: int) -> int:
         """An upper bound on the nodes of one tree."""
-        return 2 * min(n_rows, 2 ** self.size[1], math.ceil(1 / self.min_leaf_share))
+        return 2 * min(n_rows, 2 ** self.size[1], self.max_samples if self.bootstrap else n_rows)
 
     def contains(self, other: ForestParams) -> bool:
         """Whether the other forest is this one with fewer or shallower trees."""
@@ -92,45 +93,59 @@ def fit_forests(data: TrainingSet, fits: Sequence[tuple[ForestParams, np.ndarray
 
     grove_numbers = count()
     forests = [(_plant(data, params, weights, grove_numbers), places) for params, weights, places in distinct.values()]
-    most_nodes = max((params.most_nodes(int(data.counts.sum())) for params, _ in fits), default=1)
-    n_at_once = max(1, MAX_GROWING_NODES // (most_nodes * TREES_PER_STEP))
-    waiting = [grove for groves, _ in forests for grove in groves]
-    grown = chain.from_iterable(
-        _grow_out(data, waiting[first : first + n_at_once]) for first in range(0, len(waiting), n_at_once)
-    )
+    grown = _grow_out(data, [grove for groves, _ in forests for grove in groves])
     for groves, places in forests:
         forest = Ensemble(join(list(islice(grown, len(groves)))), averaged=True)
         yield from ((place, forest) for place in places)
 
 
 def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray, numbers: Iterator[int]) -> list[Grove]:
+    """A forest's roots, in groves that stay small enough to send to the tasks however their trees grow."""
     n_trees, max_depth = params.size
-    min_leaf_weight = params.min_leaf_share * (weights * data.counts).sum()
+    n_rows = int(data.counts[weights > 0].sum())
+    min_leaf_weight = params.min_leaf_rows * weights[weights > 0].min()
     rule = SplitRule(max_depth, min_leaf_weight, params.feature_share, params.seed, per_node=True)
-    sample = partial(_bootstrap_sample, weights, params.seed)
-    return [Grove(next(numbers), roots, rule, sample) for roots in in_steps(new_roots(range(n_trees)))]
+    sample = partial(_bootstrap_sample, weights, params.seed, _repeat_limits(params, n_rows))
+    size = min(max(1, MAX_SENT_NODES // params.most_nodes(n_rows)), TREES_PER_STEP)
+    groups = np.split(new_roots(range(n_trees)), range(size, n_trees, size))
+    return [Grove(next(numbers), roots, rule, sample) for roots in groups]
 
 
-def _grow_out(data: TrainingSet, groves: list[Grove]) -> list[np.ndarray]:
-    """Grow groves until none has an open leaf, and return their nodes in the same order."""
-    grown = {}
-    while groves:
-        groves = [
-            grove._replace(nodes=grow(grove.nodes, *found, grove.rule))
-            for grove, found in zip(groves, data.find_splits(groves))
-        ]
-        grown.update((grove.number, grove.nodes) for grove in groves)
-        groves = [grove for grove in groves if OPEN in grove.nodes["feature"]]
-    return list(grown.values())
+def _repeat_limits(params: ForestParams, n_rows: int) -> np.ndarray:
+    """A sample holds a row once for each of these limits that its draw reaches: a Poisson number of times."""
+    if not params.bootstrap:
+        return np.array([quantile_of_draws(0)])
+    rate = min(1, params.max_samples / n_rows)
+    shares = accumulate(math.exp(-rate) * rate**n / math.factorial(n) for n in range(MAX_REPEATS))
+    return np.array([quantile_of_draws(share) for share in shares if share < 1])
 
 
-def _bootstrap_sample(weights: np.ndarray, seed: int, nodes: np.ndarray, block: Block) -> Sample:
+def _grow_out(data: TrainingSet, groves: list[Grove]) -> Iterator[np.ndarray]:
+    """Grow groves until they have no open leaf, and yield their nodes in the same order.
+
+    A pass takes the first unfinished groves, as many as have ``MAX_SENT_NODES`` nodes so far. The others wait.
+    """
+    waiting = {grove.number: grove for grove in groves}
+    for number in list(waiting):
+        while OPEN in waiting[number].nodes["feature"]:
+            growing = [grove for grove in waiting.values() if OPEN in grove.nodes["feature"]]
+            sizes = list(accumulate(len(grove.nodes) for grove in growing))
+            growing = growing[: max(1, bisect_right(sizes, MAX_SENT_NODES))]
+            for grove, found in zip(growing, data.find_splits(growing)):
+                nodes = grow(grove.nodes, *found, grove.rule)
+                # No split improves a leaf with one label.
+                nodes["feature"][(nodes["value"] == 0) | (nodes["value"] == 1)] = LEAF
+                waiting[grove.number] = grove._replace(nodes=nodes)
+        yield waiting.pop(number).nodes
+
+
+def _bootstrap_sample(weights: np.ndarray, seed: int, limits: np.ndarray, nodes: np.ndarray, block: Block) -> Sample:
     """Each tree's bootstrap sample, pulling with the derivatives of squared error at 0.
 
     With these the rule's gain is the fall in Gini impurity, halved, and a leaf's value is its share of late rows.
     """
     pulls = weights[block.parts, block.labels] * (1j - block.labels)
     draws = scramble(block.draws, scramble(tree_numbers(nodes), seed)[:, None])
-    trees, rows = ((draws >= BOOTSTRAP_LIMITS[0]) & (pulls != 0)).nonzero()
-    repeats = (draws[trees, rows] >= BOOTSTRAP_LIMITS[:, None]).sum(axis=0, dtype=np.uint8)
+    trees, rows = ((draws >= limits[0]) & (pulls != 0)).nonzero()
+    repeats = (draws[trees, rows] >= limits[:, None]).sum(axis=0, dtype=np.uint8)
     return Sample(rows, descend(nodes, block.binned.columns, trees, rows), repeats * pulls[rows])

@@ -1,7 +1,7 @@
 """Sparse gradient histograms: what tasks compute from their rows, and how summed ones yield the best splits.
 
 Only non-zero features are counted, so the cost follows the stored values and not the number of epics. Bins are a
-fixed geometric series rather than quantiles of the data: they need no table per feature, and no held-out row can
+fixed series rather than quantiles of the data: they need no table per feature, and no held-out row can
 influence them.
 """
 
@@ -15,8 +15,11 @@ import numpy as np
 from slipcast.functions.sparse import SparseColumns, SparseRows, entries_of, run_starts, sum_by_key
 from slipcast.models.trees import OPEN, SplitRule, is_drawn, scramble
 
-# Upper bin edges: three per doubling for shares and counts, which lie below 64, and 32 per doubling for durations.
-_POSITIVE_EDGES = 2 ** np.concatenate([np.arange(-4 * 3, 6 * 3) / 3, np.arange(6 * 32, 64 * 32) / 32])
+# Upper bin edges. Shares get one per doubling up to 1/32 and even steps from there, with 1 in a bin of its own. Counts,
+# which lie below 64, get three per doubling, and durations 32.
+_SHARE_EDGES = np.concatenate([2.0 ** np.arange(-14, -5), np.arange(1, 32) / 32, [1 - 2.0**-14]])
+_LARGER_EDGES = 2 ** np.concatenate([np.arange(6 * 3) / 3, np.arange(6 * 32, 64 * 32) / 32])
+_POSITIVE_EDGES = np.concatenate([_SHARE_EDGES, _LARGER_EDGES])
 EDGES = np.concatenate([-_POSITIVE_EDGES[::-1], [-np.finfo(float).tiny, 0.0], _POSITIVE_EDGES])
 ZERO_BIN = int(np.searchsorted(EDGES, 0.0))
 BIN_BITS = 12
@@ -55,9 +58,12 @@ class Sample(NamedTuple):
 
 
 class Histogram(NamedTuple):
-    """Summed pulls per leaf, and ``sums`` by ascending ``keys`` that pack a node's position, a feature and a bin."""
+    """Summed pulls by ascending ``keys`` that pack a node's position, a feature and a bin.
 
-    leaf_sums: np.ndarray
+    ``root_sums`` is empty after a tree's first pass, since every other node gets its sum from its parent's split.
+    """
+
+    root_sums: np.ndarray
     keys: np.ndarray
     sums: np.ndarray
     feature_bits: int
@@ -69,9 +75,10 @@ def bin_rows(rows: SparseRows) -> BinnedRows:
 
 
 def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> Histogram:
-    """Sum the sample's pulls per leaf, and per open leaf, feature that it may split on, and bin."""
-    node_sums = np.zeros(len(nodes), complex)
-    np.add.at(node_sums, sample.leaves, sample.pulls)
+    """Sum the sample's pulls per open leaf, feature that it may split on, and bin."""
+    root_sums = np.zeros(len(nodes) if nodes["node"].max() == 1 else 0, complex)
+    if len(root_sums):
+        np.add.at(root_sums, sample.leaves, sample.pulls)
 
     is_open = nodes["feature"] == OPEN
     positions = is_open.nonzero()[0]
@@ -99,11 +106,11 @@ def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: Split
         kept = sampled(places)
         places, sums = sum_by_key(places[kept], sums[kept])
     keys = positions[places >> cell_bits] << (feature_bits + BIN_BITS) | binned.codes[places & cell_mask]
-    return Histogram(node_sums[nodes["feature"] < 0], keys, sums, feature_bits)
+    return Histogram(root_sums, keys, sums, feature_bits)
 
 
 def shard(whole: Histogram, n_shards: int) -> list[Histogram]:
-    """Divide a histogram by feature. Every shard keeps the leaves' sums, from which the zero bins follow."""
+    """Divide a histogram by feature."""
     if n_shards == 1:
         return [whole]
     shards = (whole.keys >> BIN_BITS) % 2**whole.feature_bits % n_shards
@@ -113,16 +120,18 @@ def shard(whole: Histogram, n_shards: int) -> list[Histogram]:
 
 
 def merge(histograms: Sequence[Histogram]) -> Histogram:
-    leaf_sums, keys, sums, feature_bits = zip(*histograms)
-    return Histogram(sum(leaf_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums)), feature_bits[0])
+    root_sums, keys, sums, feature_bits = zip(*histograms)
+    if len(histograms) == 1:
+        return histograms[0]
+    return Histogram(sum(root_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums)), feature_bits[0])
 
 
-def best_splits(summed: Histogram, leaf_positions: np.ndarray, rule: SplitRule) -> np.ndarray:
+def best_splits(summed: Histogram, nodes: np.ndarray, rule: SplitRule) -> np.ndarray:
     """The best allowed split of each node in a summed histogram. Thresholds lie midway between occupied bins."""
-    leaf_sums, keys, sums, feature_bits = summed
+    root_sums, keys, sums, feature_bits = summed
     starts = run_starts(keys >> BIN_BITS)
     columns = keys[starts] >> BIN_BITS
-    wholes = leaf_sums[np.searchsorted(leaf_positions, columns >> feature_bits)]
+    wholes = (root_sums if len(root_sums) else nodes["sums"])[columns >> feature_bits]
     zero_keys, zero_sums = columns << BIN_BITS | ZERO_BIN, wholes - np.add.reduceat(sums, starts)
     has_zeros = zero_sums != 0
     sizes = np.diff(starts, append=len(keys)) + has_zeros

@@ -14,6 +14,7 @@ from slipcast.operators.feature_table import FeatureTable
 from slipcast.operators.features import ROW_KEYS
 from slipcast.operators.oversampling import SAMPLE_KEYS, smote
 from slipcast.operators.sampling import positive_weights
+from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import Tracker
 
 
@@ -25,7 +26,7 @@ class Recipe:
 
     def fit(self, rows: DataFrame, vocabulary: DataFrame) -> DelayModel:
         """Fit a model on labelled feature rows that were encoded with ``vocabulary``."""
-        rows, ids = (smote(rows), SAMPLE_KEYS) if self.oversample else (rows, ROW_KEYS)
+        rows, ids = (materialize(smote(rows)), SAMPLE_KEYS) if self.oversample else (rows, ROW_KEYS)
         return DelayModel(self.params, fit_rows(rows, ids, self.params, self.class_weights), vocabulary)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.models.delay_model import DelayModel
-from slipcast.models.scoring import probability_of
+from slipcast.models.scoring import with_probability
 from slipcast.operators.encoding import predictors
 from slipcast.operators.features import ROW_KEYS, is_epic
 from slipcast.operators.joins import lookup, union_all
@@ -54,10 +54,11 @@ def epic_effects(model: DelayModel, tallies: DataFrame) -> DataFrame:
     rows = materialize(model.score(tallies))
     variants = rows.withColumn("feature_index", F.explode(F.map_keys("features")))
     without_epic = F.map_filter("features", lambda index, _: index != F.col("feature_index"))
-    shift = F.col("probability") - probability_of(tallies.sparkSession, model.ensemble, without_epic)
-    shifts = lookup(variants, _used_epics(model), "feature_index", spread_by=ROW_KEYS).select(
-        "cod_version", "cod_epic", shift.alias("shift")
+    variants = lookup(variants, _used_epics(model), "feature_index", spread_by=ROW_KEYS).select(
+        "cod_version", "cod_epic", F.col("probability").alias("with_epic"), without_epic.alias("features")
     )
+    shift = F.col("with_epic") - F.col("probability")
+    shifts = with_probability(variants, model.ensemble).select("cod_version", "cod_epic", shift.alias("shift"))
     epics = (
         union_all([_epic_tallies(tallies), shifts])
         .groupBy("cod_version", "cod_epic")

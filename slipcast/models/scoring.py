@@ -1,37 +1,45 @@
-"""Apply fitted trees to feature rows. An ensemble's size is bounded by its settings, so it is broadcast."""
+"""Apply fitted trees to feature rows. Trees are broadcast in groups of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.sparse import SparseRows
 from slipcast.models.trees import Ensemble
 from slipcast.session import ship_package
+from slipcast.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
 
-def probability_of(spark: SparkSession, ensemble: Ensemble, features: Column | str = "features") -> Column:
-    """The probability of label 1 for a column of sparse features."""
-    shared = _share(spark, ensemble)
+def with_probability(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """Add the ``probability`` of label 1. Each further group of a large ensemble's trees takes a pass over the rows."""
+    *earlier_groups, last_group = ensemble.in_groups()
+    rows = rows.withColumn("probability", F.lit(0.0))
+    for group in earlier_groups:
+        rows = materialize(_add_outputs(rows, group, lambda sums: sums))
+    return _add_outputs(rows, last_group, ensemble.link)
+
+
+def _add_outputs(rows: DataFrame, group: Ensemble, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    shared = _share(rows.sparkSession, group)
 
     @F.arrow_udf("double")
-    def late_probability(maps: pa.Array) -> pa.Array:
-        return pa.array(shared.value.probabilities(SparseRows.from_arrow(maps).by_feature()))
+    def add_trees(sums: pa.Array, maps: pa.Array) -> pa.Array:
+        return pa.array(finish(shared.value.add_outputs(sums.to_numpy(), SparseRows.from_arrow(maps).by_feature())))
 
-    return late_probability(features)
+    return rows.withColumn("probability", add_trees("probability", "features"))
 
 
 def predict(rows: DataFrame, ensemble: Ensemble, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``probability``, and a ``prediction`` that is 1 when it is strictly above the threshold."""
-    scored = rows.withColumn("probability", probability_of(rows.sparkSession, ensemble))
-    return scored.withColumn("prediction", (F.col("probability") > threshold).cast("int"))
+    return with_probability(rows, ensemble).withColumn("prediction", (F.col("probability") > threshold).cast("int"))
 
 
 def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) -> DataFrame:
@@ -73,5 +81,7 @@ def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) ->
 
 
 def _share(spark: SparkSession, ensemble: Ensemble) -> Broadcast:
+    if len(ensemble.in_groups()) > 1:
+        raise ValueError(f"{len(ensemble.nodes)} nodes are too many to broadcast at once.")
     ship_package(spark)
     return spark.sparkContext.broadcast(ensemble)

@@ -14,12 +14,12 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import cache
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -50,6 +50,8 @@ MAX_FAN_IN = 100
 PIECES_PER_MERGE = 8
 # When a pass cannot yield more histogram cells than this, adding them up directly is cheaper than a shuffle.
 MAX_DIRECT_CELLS = 4_000_000
+# Up to this many rows and stored values together, about 30 MB, a search may send a copy of its rows to the executors.
+MAX_COPIED_ENTRIES = 1_000_000
 
 _freeze_once = cache(gc.freeze)
 
@@ -76,12 +78,20 @@ class Grove(NamedTuple):
     rule: SplitRule
     sample: Callable[[np.ndarray, Block], Sample]
 
+    def histogram(self, block: Block, feature_bits: int) -> Histogram:
+        return histogram(block.binned, self.sample(self.nodes, block), self.nodes, self.rule, feature_bits)
+
+    def choose(self, histograms: Sequence[Histogram]) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of new roots and the best splits, given the histograms of all blocks."""
+        summed = merge(histograms)
+        return summed.root_sums, best_splits(summed, self.nodes, self.rule)
+
 
 class TrainingSet:
     """Labelled rows, cached in blocks. Use it in a ``with`` statement, which frees the cache.
 
     ``part`` numbers the rows' folds from 0, so that models with different training rows can share the passes.
-    ``n_models`` says roughly how many models will be fitted at once.
+    ``n_models`` says roughly how many models will be fitted at once. Pass stored rows: they are read twice.
     """
 
     def __init__(self, rows: DataFrame, ids: Sequence[str], part: Column | None = None, n_models: int = 1):
@@ -103,6 +113,8 @@ class TrainingSet:
         self.counts[parts, labels] = n_rows
         self._n_entries = sum(n_entries)
         self._n_features = max(feature or 0 for feature in last_features) + 1
+        self.feature_bits = self._n_features.bit_length()
+        self.is_copyable = n_models > 1 and self._n_entries + sum(n_rows) <= MAX_COPIED_ENTRIES
         self._context = spark.sparkContext
 
         # With fewer partitions than cores, each is served in several lanes that divide the models between them.
@@ -125,6 +137,11 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         release(self.blocks)
 
+    @cached_property
+    def copy(self) -> Broadcast:
+        """All the blocks, for tasks that fit a whole model each. Only for rows that are ``is_copyable``."""
+        return self._context.broadcast(self.blocks.filter(lambda block: 0 in block.lane).collect())
+
     def weights(
         self,
         parts: Iterable[int] | None = None,
@@ -137,21 +154,19 @@ class TrainingSet:
         return np.outer(is_chosen, [by_label.get(label, 1.0) for label in (0, 1)])
 
     def find_splits(self, groves: Sequence[Grove], blocks: RDD | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """One pass: for each grove, the sums of its leaves and the best splits of the open ones."""
-        feature_bits = self._n_features.bit_length()
+        """One pass: for each grove, the sums of its roots if they are new, and the best splits of its open leaves."""
+        feature_bits = self.feature_bits
         n_shards = min(math.ceil(self._n_features / FEATURES_PER_SHARD), MAX_SHARDS)
-        targets = [(np.flatnonzero(grove.nodes["feature"] < 0), grove.rule) for grove in groves]
 
         def count(block: Block) -> Iterator[tuple[int, list[Histogram]]]:
-            for place, (number, nodes, rule, sample) in enumerate(groves):
-                if number in block.lane:
-                    whole = histogram(block.binned, sample(nodes, block), nodes, rule, feature_bits)
-                    for shard_no, piece in enumerate(shard(whole, n_shards)):
+            for place, grove in enumerate(groves):
+                if grove.number in block.lane:
+                    for shard_no, piece in enumerate(shard(grove.histogram(block, feature_bits), n_shards)):
                         yield place * n_shards + shard_no, [piece]
 
         def choose(keyed: tuple[int, list[Histogram]]) -> tuple:
-            place, summed = keyed[0] // n_shards, merge(keyed[1])
-            return place, (summed.leaf_sums, best_splits(summed, *targets[place]))
+            place = keyed[0] // n_shards
+            return place, groves[place].choose(keyed[1])
 
         pieces = (blocks or self.blocks).mapPartitions(_settled).flatMap(count)
         n_trees = sum(len(tree_numbers(grove.nodes)) for grove in groves)
@@ -184,15 +199,28 @@ class TrainingSet:
 
     def accuracies(self, ensemble: Ensemble, sizes: Sequence[tuple[int, int]], parts: Sequence[int]) -> list[Fraction]:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
-
-        def count_hits(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-            for block in (block for block in blocks if 0 in block.lane):
-                rows = np.flatnonzero(np.isin(block.parts, parts))
-                models = (ensemble.cut(*size) for size in sizes)
-                predictions = [model.probabilities(block.binned.columns, rows) > THRESHOLD for model in models]
-                yield (np.array(predictions) == block.labels[rows]).sum(axis=1)
-
-        hits = self.blocks.mapPartitions(count_hits).reduce(np.add)
+        links = [ensemble.cut(*size).link for size in sizes]
+
+        def start(block: Block) -> tuple:
+            return block, np.flatnonzero(np.isin(block.parts, parts)), [0.0] * len(sizes)
+
+        def add(group: Ensemble, scored: tuple) -> tuple:
+            block, rows, sums = scored
+            models = (group.cut(*size) for size in sizes)
+            return block, rows, [model.add_outputs(own, block.binned.columns, rows) for model, own in zip(models, sums)]
+
+        def count_hits(scored: tuple) -> np.ndarray:
+            block, rows, sums = scored
+            return np.sum([(link(own) > THRESHOLD) == block.labels[rows] for link, own in zip(links, sums)], axis=1)
+
+        *earlier_groups, last_group = ensemble.in_groups()
+        steps = [self.blocks.filter(lambda block: 0 in block.lane).map(start)]
+        for group in earlier_groups:
+            steps.append(steps[-1].map(partial(add, group)).persist(StorageLevel.MEMORY_AND_DISK))
+            steps[-1].count()
+            steps[-2].unpersist()
+        hits = steps[-1].map(partial(add, last_group)).map(count_hits).reduce(np.add)
+        steps[-1].unpersist()
         return [Fraction(n_right, int(self.counts[list(parts)].sum())) for n_right in hits.tolist()]
 
 

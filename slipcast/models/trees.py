@@ -7,13 +7,13 @@ hessians as its imaginary part, so that one array operation adds up both. Such a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from slipcast.functions.sparse import SparseColumns
+from slipcast.functions.sparse import SparseColumns, run_starts
 
 NODE = np.dtype(
     [
@@ -30,6 +30,8 @@ NODE = np.dtype(
 LEAF, OPEN = -1, -2
 MAX_DEPTH = 30
 MIN_GAIN = 1e-9
+# How many nodes, of 56 bytes each, are sent to the tasks at once.
+MAX_SENT_NODES = 1_000_000
 TREES_PER_STEP = 10
 STEPS_BETWEEN_WEEDING = 3
 
@@ -87,10 +89,27 @@ class Ensemble(NamedTuple):
         """Each tree's leaf value for each row, or for the given rows."""
         return np.concatenate([nodes["value"][all_leaves(nodes, columns, rows)] for nodes in in_steps(self.nodes)])
 
+    def add_outputs(self, sums: ArrayLike, columns: SparseColumns, rows: np.ndarray | None = None) -> np.ndarray:
+        """Add the trees' leaf values one by one, so that rounding does not depend on how the trees are grouped."""
+        for nodes in in_steps(self.nodes) if len(self.nodes) else ():
+            sums = sum(nodes["value"][all_leaves(nodes, columns, rows)], sums)
+        return sums
+
     def probabilities(self, columns: SparseColumns, rows: np.ndarray | None = None) -> np.ndarray:
         """The probability of label 1 for each row, or for the given rows."""
-        outputs = self.outputs(columns, rows)
-        return outputs.mean(axis=0) if self.averaged else logistic(outputs.sum(axis=0))
+        return self.link(self.add_outputs(0.0, columns, rows))
+
+    @property
+    def link(self) -> Callable[[np.ndarray], np.ndarray]:
+        """What turns the summed leaf values into probabilities. It does not hold on to the trees."""
+        n_trees = len(tree_numbers(self.nodes))
+        return (lambda sums: sums / n_trees) if self.averaged else logistic
+
+    def in_groups(self) -> list[Ensemble]:
+        """The trees in groups that are small enough to send to tasks: ``MAX_SENT_NODES`` nodes and one tree more."""
+        roots = np.flatnonzero(self.nodes["node"] == 1)
+        starts = roots[run_starts(roots // MAX_SENT_NODES)]
+        return [self._replace(nodes=nodes) for nodes in np.split(self.nodes, starts[1:])]
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -170,11 +189,11 @@ def join(tables: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([table.view(f"V{NODE.itemsize}") for table in tables]).view(NODE)
 
 
-def grow(nodes: np.ndarray, leaf_sums: np.ndarray, splits: np.ndarray, rule: SplitRule) -> np.ndarray:
-    """Take the leaves' new sums, make the given splits and close the other open leaves."""
+def grow(nodes: np.ndarray, root_sums: np.ndarray, splits: np.ndarray, rule: SplitRule) -> np.ndarray:
+    """Make the given splits and close the other open leaves. Trees that are only roots so far learn their sums."""
     nodes = nodes.copy()
-    is_leaf = nodes["feature"] < 0
-    nodes["sums"][is_leaf], nodes["feature"][is_leaf] = leaf_sums, LEAF
+    nodes["sums"][: len(root_sums)] = root_sums
+    nodes["feature"][nodes["feature"] == OPEN] = LEAF
     parents = splits["position"]
     for field in ("feature", "threshold", "gain"):
         nodes[field][parents] = splits[field]
@@ -188,24 +207,3 @@ def grow(nodes: np.ndarray, leaf_sums: np.ndarray, splits: np.ndarray, rule: Spl
     nodes = join([nodes, children.ravel()])
     nodes["value"] = rule.leaf_values(nodes["sums"])
     return nodes.take(np.argsort(nodes["tree"], stable=True))
-
-
-def settle(tree: np.ndarray, rule: SplitRule) -> np.ndarray:
-    """Work one tree's gains out again from its leaves' sums, and undo the splits that the rule no longer allows."""
-    tree, left = tree.copy(), left_children(tree)
-    splits = np.flatnonzero(tree["feature"] >= 0)
-    bounds = tree["node"][splits].searchsorted(2 ** np.arange(rule.max_depth + 1)).tolist()
-    levels = [splits[first:end] for first, end in pairwise(bounds) if first < end]
-    sums = tree["sums"]
-    for level in reversed(levels):
-        sums[level] = sums[left[level]] + sums[left[level] + 1]
-    tree["gain"][splits] = rule.gains(sums[left[splits]], sums[splits])
-    tree["value"] = rule.leaf_values(sums)
-    if tree["gain"][splits].all():
-        return tree
-
-    is_kept, is_split = np.ones(len(tree), bool), tree["gain"] > 0
-    for level in levels:
-        is_kept[left[level]] = is_kept[left[level] + 1] = is_kept[level] & is_split[level]
-    tree["feature"][~is_split] = LEAF
-    return tree[is_kept]

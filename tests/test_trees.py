@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from slipcast.functions import sparse
 from slipcast.functions.sparse import SparseRows
 from slipcast.functions.vectors import ml_vector
-from slipcast.models import boosting, forest, training_set
+from slipcast.models import boosting, forest, training_set, trees
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_many, fit_one, fit_rows
 from slipcast.models.forest import ForestParams
+from slipcast.models.histograms import BIN_BITS, EDGES
 from slipcast.models.scoring import predict
 from slipcast.models.training_set import TrainingSet
-from slipcast.models.trees import all_leaves
+from slipcast.models.tuning import BOOSTING_GRID, BOOSTING_TRIALS
 from slipcast.operators.sampling import positive_weights
 from tests.support import feature_rows, learnable_rows, roc_area
 
@@ -76,14 +77,24 @@ def booster(data):
     return fit_one(data, PARAMS, positive_weights)
 
 
-def test_booster_equals_trying_every_split(booster):
-    weights, margins = np.where(LABELS, (1 - LABELS).sum() / LABELS.sum(), 1), np.zeros(len(LABELS))
+def assert_takes_the_best_splits(booster, params, weights):
+    margins = np.zeros(len(LABELS))
     for outputs in booster.outputs(as_sparse(MATRIX)):
-        expected = exhaustive_tree(np.ones(len(LABELS), bool), *derivatives(margins, weights), PARAMS)
+        expected = exhaustive_tree(np.ones(len(LABELS), bool), *derivatives(margins, weights), params)
         assert outputs == pytest.approx(expected, abs=1e-6)
         margins += expected
 
 
+def test_booster_equals_trying_every_split(booster):
+    assert_takes_the_best_splits(booster, PARAMS, np.where(LABELS, (1 - LABELS).sum() / LABELS.sum(), 1))
+
+
+@pytest.mark.parametrize("search", [BOOSTING_GRID, BOOSTING_TRIALS])
+def test_the_boosters_of_the_searches_equal_trying_every_split(data, search):
+    for params in (search.base, replace(search.base, n_estimators=15, max_depth=6, learning_rate=0.3)):
+        assert_takes_the_best_splits(fit_one(data, params), params, 1)
+
+
 def test_booster_is_the_same_with_other_partitions_and_sharded_histograms(rows, booster, monkeypatch):
     monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 90)
     monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 9)
@@ -109,29 +120,18 @@ def test_booster_survives_losing_its_cached_blocks_and_leaves_no_checkpoints(spa
     assert set(checkpoints.iterdir()) <= before
 
 
-def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data):
-    sampled = replace(PARAMS, n_estimators=12, subsample=0.7, colsample_bytree=0.7, overlap=True)
+@pytest.mark.parametrize("in_own_tasks", [True, False])
+def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data, monkeypatch, in_own_tasks):
+    monkeypatch.setattr(data, "is_copyable", in_own_tasks)
+    sampled = replace(PARAMS, n_estimators=12, subsample=0.7, colsample_bytree=0.7)
     together = dict(fit_many(data, [(PARAMS, data.weights([0])), (sampled, data.weights([1]))]))
     for part, params in enumerate([PARAMS, sampled]):
         assert np.array_equal(together[part].nodes, fit_rows(rows.where(F.col("id") % 2 == part), ["id"], params).nodes)
 
 
-def test_overlapped_trees_obey_the_rule_with_exact_derivatives_and_predict_as_well(data):
-    params = replace(PARAMS, n_estimators=45, learning_rate=0.1)
-    overlapped = fit_one(data, replace(params, overlap=True))
-    nodes, margins = overlapped.nodes, np.zeros(len(LABELS))
-    assert (nodes["gain"][nodes["feature"] >= 0] > params.gamma).all() and nodes["node"].max() < 2 ** (4 + 1)
-    for leaves in all_leaves(nodes, as_sparse(MATRIX)):
-        gradients, hessians = derivatives(margins, 1)
-        for leaf in np.unique(leaves):
-            gradient, hessian = gradients[leaves == leaf].sum(), hessians[leaves == leaf].sum()
-            assert hessian >= params.min_child_weight
-            assert nodes["value"][leaf] == pytest.approx(-0.1 * shrunk(gradient, params) / (hessian + 1), abs=1e-6)
-        margins += nodes["value"][leaves]
-
-    unseen = as_sparse(UNSEEN_MATRIX)
-    areas = [roc_area(UNSEEN_LABELS, model.probabilities(unseen)) for model in (overlapped, fit_one(data, params))]
-    assert areas[0] > 0.95 and areas[0] == pytest.approx(areas[1], abs=0.01)
+def test_small_and_large_shares_can_be_told_apart():
+    shares = [0, 0.001, 0.01, 0.06, 0.1, 0.8, 0.9, 0.99, 1]
+    assert len(set(np.searchsorted(EDGES, shares))) == len(shares) and len(EDGES) < 2**BIN_BITS
 
 
 def test_each_tree_draws_its_own_rows_and_features(data):
@@ -156,10 +156,37 @@ def test_forest_predicts_unseen_rows_and_holds_its_smaller_versions(spark, data)
 def test_forests_are_the_same_when_few_trees_grow_at_once(data, monkeypatch):
     fits = [(ForestParams(n_estimators=25, max_depth=3), data.weights([part])) for part in data.parts]
     at_once = dict(fit_many(data, fits))
-    monkeypatch.setattr(forest, "MAX_GROWING_NODES", 400)
+    monkeypatch.setattr(forest, "MAX_SENT_NODES", 100)
     assert all(np.array_equal(fitted.nodes, at_once[place].nodes) for place, fitted in fit_many(data, fits))
 
 
+def test_a_forest_scores_the_same_in_small_groups_of_trees(rows, data, monkeypatch):
+    fitted, sizes = fit_one(data, ForestParams(n_estimators=12, max_depth=4)), [(3, 2), (12, 4)]
+
+    def outcomes():
+        return predict(rows, fitted).sort("id").collect(), data.accuracies(fitted, sizes, [1])
+
+    at_once = outcomes()
+    monkeypatch.setattr(trees, "MAX_SENT_NODES", 100)
+    assert len(fitted.in_groups()) > 2 and outcomes() == at_once
+
+
+def test_leaves_may_hold_one_row_of_a_large_table_and_only_max_samples_bounds_a_tree(spark):
+    features = "map(0L, double(1000 + id * 7919 % 1000003), 1L, double(1000 + id * 104729 % 999983)) AS features"
+    many = spark.range(200_000).selectExpr("id", features).selectExpr("*", "int(features[1] > features[0]) AS label")
+    whole = ForestParams(n_estimators=1, feature_share=1.0)
+    with TrainingSet(many, ["id"]) as data:
+        fits = [(params, data.weights()) for params in (whole, replace(whole, max_samples=5000))]
+        unbounded, bounded = (fitted.nodes for _, fitted in fit_many(data, fits))
+    assert unbounded["sums"].imag.min() == 1
+    assert [nodes["sums"].imag[0] for nodes in (unbounded, bounded)] == pytest.approx([200_000, 5000], rel=0.05)
+
+
+def test_a_single_tree_takes_each_row_once_and_keeps_its_least_leaf(data):
+    nodes = fit_one(data, ForestParams(n_estimators=1, feature_share=1.0, min_leaf_rows=10, bootstrap=False)).nodes
+    assert (nodes["sums"].imag[0], nodes["sums"].imag.min()) == (len(LABELS), 10)
+
+
 def test_forest_predicts_as_well_as_mllibs_on_the_same_rows(spark, rows, data):
     unseen = feature_rows(spark, UNSEEN_MATRIX, UNSEEN_LABELS)
     train, test = [frame.withColumn("features", ml_vector("features", MATRIX.shape[1])) for frame in (rows, unseen)]
