@@ -18,7 +18,8 @@ from slipcast.models.forest import ForestParams
 from slipcast.models.scoring import THRESHOLD, predict
 from slipcast.models.trees import NODE, Ensemble
 from slipcast.operators.encoding import assemble
-from slipcast.sources.scratch import hadoop_path, materialize, small_frame
+from slipcast.operators.features import ATTRIBUTES, STATUS, WITH_STATUS
+from slipcast.sources.scratch import hadoop_path, small_frame
 
 STORED_FIELDS = ("tree", "node", "feature", "threshold", "gain", "value")
 
@@ -45,6 +46,11 @@ class DelayModel:
         used = self.vocabulary.join(self.used_features, "feature_index", "semi")
         return used.sparkSession.createDataFrame(used.toArrow(), used.schema)
 
+    @cached_property
+    def attributes(self) -> tuple[str, ...]:
+        """The columns of an issue that have to be tallied for this model."""
+        return ATTRIBUTES if self.vocabulary.where(F.col("attribute") == STATUS).isEmpty() else WITH_STATUS
+
     def score(self, tallies: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Encode feature rows with the model's vocabulary and predict them. Unseen categories count as absent.
 
@@ -53,31 +59,33 @@ class DelayModel:
         return predict(assemble(tallies, self.used_vocabulary), self.ensemble, threshold)
 
     def save(self, folder: str) -> None:
-        """Write the Parquet tables ``trees``, ``vocabulary`` and ``params``, replacing a model stored there before.
+        """Write the Parquet tables ``trees``, ``vocabulary`` and ``params`` to a new, numbered subfolder.
 
-        All three carry the same ``model_id``, by which ``load`` notices a save that was cut short.
+        A save counts once ``params``, which comes last, is complete, and then takes the place of the earlier ones.
+        They are not touched, so a save that is cut short leaves the model before it in use.
         """
         spark = self.vocabulary.sparkSession
         nodes = pa.table({field: np.ascontiguousarray(self.ensemble.nodes[field]) for field in STORED_FIELDS})
         params = [("forest" if self.ensemble.averaged else "boosting", json.dumps(asdict(self.params)))]
         tables = {
             "trees": spark.createDataFrame(nodes),
-            # A loaded model reads its vocabulary from the folder that it may now be saved to again.
-            "vocabulary": materialize(self.vocabulary),
+            "vocabulary": self.vocabulary,
             "params": small_frame(spark, params, "kind string, params string"),
         }
-        model_id = uuid.uuid4().hex
+        model_id, number = uuid.uuid4().hex, max(_saves(spark, folder), default=0) + 1
         for name, table in tables.items():
-            table.withColumn("model_id", F.lit(model_id)).write.mode("overwrite").parquet(f"{folder}/{name}")
+            table.withColumn("model_id", F.lit(model_id)).write.parquet(f"{folder}/save-{number}-{model_id}/{name}")
 
     @staticmethod
     def is_stored(spark: SparkSession, folder: str) -> bool:
-        file_system, marker = hadoop_path(spark, f"{folder}/params/_SUCCESS")
-        return file_system.exists(marker)
+        return bool(_saves(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
-        """Read a model from its folder alone."""
+        """Read the last model that was saved in full, from its folder alone."""
+        if not (saves := _saves(spark, folder)):
+            raise FileNotFoundError(f"No model is stored in {folder}.")
+        folder = saves[max(saves)]
         trees, vocabulary = spark.read.parquet(f"{folder}/trees"), spark.read.parquet(f"{folder}/vocabulary")
         kind, params, model_id = spark.read.parquet(f"{folder}/params").first()
         ids = trees.select("model_id").union(vocabulary.select("model_id"))
@@ -90,3 +98,12 @@ class DelayModel:
             nodes[field] = stored[field].to_numpy()
         params_type = ForestParams if kind == "forest" else BoostingParams
         return cls(params_type(**json.loads(params)), Ensemble(nodes, kind == "forest"), vocabulary.drop("model_id"))
+
+
+def _saves(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The subfolders that hold a complete save, by number."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = [name for entry in entries if (name := entry.getPath().getName()).startswith("save-")]
+    complete = [name for name in names if file_system.exists(hadoop_path(spark, f"{folder}/{name}/params/_SUCCESS")[1])]
+    return {int(name.split("-")[1]): f"{folder}/{name}" for name in sorted(complete)}

@@ -1,10 +1,14 @@
 """The delay risk of releases and its explanation.
 
 The jobs use the model stored in ``model_folder``. Without one they first fit the risk model on the training rows.
+Those that take ``versions``, as ids or a frame with ``cod_version``, score only these releases. An issue still belongs
+to the release of its first link, so a release's figures do not depend on which others are named.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +18,66 @@ from slipcast.models.recipes import RISK_MODEL, stored_risk_model
 from slipcast.models.scoring import THRESHOLD
 from slipcast.operators.feature_table import FeatureTable
 from slipcast.operators.features import ROW_KEYS, tally
+from slipcast.operators.joins import lookup
 from slipcast.operators.linking import project_facts
 from slipcast.operators.ranking import number_rows
-from slipcast.sources.scratch import scratch_folder
+from slipcast.sources.scratch import materialize, scratch_folder, small_frame
 from slipcast.sources.tracker import Tracker
 
+TOP_EPICS = 5
+
+Versions = DataFrame | Iterable[int]
+
 
 def predict_probability(
-    spark: SparkSession, folder: str, model_folder: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    threshold: float = THRESHOLD,
+    versions: Versions | None = None,
 ) -> DataFrame:
     """Every feature row's probability of being late and its predicted label, from a stored model alone."""
-    tracker = Tracker.from_folder(spark, folder)
-    model = DelayModel.load(spark, model_folder or stored_risk_model(spark, tracker, scratch_folder(spark, "model")))
-    return model.score(tally(project_facts(tracker)), threshold).drop("features")
+    model, tallies = _model_and_tallies(Tracker.from_folder(spark, folder), model_folder, versions)
+    return model.score(tallies, threshold).drop("features")
 
 
 def delay_risk(
-    spark: SparkSession, folder: str, model_folder: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    threshold: float = THRESHOLD,
+    versions: Versions | None = None,
 ) -> DataFrame:
     """The scoring run: every release's risk of delay in percent, from a stored model and its vocabulary alone."""
-    return risk.version_risks(predict_probability(spark, folder, model_folder, threshold))
+    return risk.version_risks(predict_probability(spark, folder, model_folder, threshold, versions))
+
+
+def score_chosen_releases(
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    threshold: float = THRESHOLD,
+    versions: Versions | None = None,
+) -> DataFrame:
+    """The risk, delay flag and weightiest epics of the named releases, by default of all unreleased ones.
+
+    Each named release gets one row. One without feature rows has no risk, no flag and no epics.
+    """
+    tracker = Tracker.from_folder(spark, folder)
+    chosen = _distinct_ids(spark, tracker.versions.where("released IS NOT TRUE") if versions is None else versions)
+    model, tallies = _model_and_tallies(tracker, model_folder, chosen)
+    tallies = materialize(tallies)
+    ranked = F.sort_array(F.collect_list(F.struct("impact_rank", "cod_epic", "impact")))
+    epics = risk.top_epics(model, tallies, TOP_EPICS).groupBy("cod_version").agg(ranked.alias("ranked"))
+    answers = risk.version_risks(model.score(tallies)).join(epics.hint("merge"), "cod_version", "left")
+    return chosen.join(answers.hint("merge"), "cod_version", "left").select(
+        "cod_version",
+        *[F.zeroifnull(count).alias(count) for count in ("n_rows", "n_issues")],
+        "delay_risk",
+        (F.col("delay_risk") / 100 > threshold).cast("int").alias("delayed"),
+        F.coalesce("ranked.cod_epic", F.array()).alias("top_epics"),
+        F.coalesce("ranked.impact", F.array()).alias("top_impacts"),
+    )
 
 
 def delay_flag(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -45,21 +89,46 @@ def delay_flag(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -
 
 def feature_importances(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """All features, epics included, ranked by their share of the gain of the model's splits."""
-    model = DelayModel.load(spark, model_folder) if model_folder else _model_and_tallies(spark, folder, None)[0]
+    model = _stored_model(Tracker.from_folder(spark, folder), model_folder)
     return number_rows(risk.importances(model), [F.desc("importance"), "feature_index"], "importance_rank")
 
 
-def top_impacting_epics(spark: SparkSession, folder: str, model_folder: str | None = None, k: int = 5) -> DataFrame:
+def top_impacting_epics(
+    spark: SparkSession,
+    folder: str,
+    model_folder: str | None = None,
+    k: int = TOP_EPICS,
+    versions: Versions | None = None,
+) -> DataFrame:
     """The ``k`` epics that weigh most on each release's prediction, in either direction."""
-    return risk.top_epics(*_model_and_tallies(spark, folder, model_folder), k)
+    return risk.top_epics(*_model_and_tallies(Tracker.from_folder(spark, folder), model_folder, versions), k)
 
 
-def epic_contributions(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def epic_contributions(
+    spark: SparkSession, folder: str, model_folder: str | None = None, versions: Versions | None = None
+) -> DataFrame:
     """For every release and each of its epics, the points by which the epic raises or lowers the delay risk."""
-    return risk.epic_effects(*_model_and_tallies(spark, folder, model_folder))
+    model, tallies = _model_and_tallies(Tracker.from_folder(spark, folder), model_folder, versions)
+    return risk.epic_effects(model, materialize(tallies))
+
+
+def _stored_model(tracker: Tracker, model_folder: str | None) -> DelayModel:
+    spark = tracker.spark
+    return DelayModel.load(spark, model_folder or stored_risk_model(spark, tracker, scratch_folder(spark, "model")))
+
+
+def _model_and_tallies(
+    tracker: Tracker, model_folder: str | None, versions: Versions | None
+) -> tuple[DelayModel, DataFrame]:
+    model = _stored_model(tracker, model_folder)
+    facts = project_facts(tracker, *model.attributes)
+    if versions is not None:
+        chosen = _distinct_ids(tracker.spark, versions)
+        facts = lookup(facts, chosen, "cod_version", "semi", spread_by="cod_issue", like=tracker.links)
+    return model, tally(facts, model.attributes)
 
 
-def _model_and_tallies(spark: SparkSession, folder: str, model_folder: str | None) -> tuple[DelayModel, DataFrame]:
-    table = FeatureTable.build(Tracker.from_folder(spark, folder))
-    model = DelayModel.load(spark, model_folder) if model_folder else RISK_MODEL.fit(table.train, table.vocabulary)
-    return model, table.tallies
+def _distinct_ids(spark: SparkSession, versions: Versions) -> DataFrame:
+    if isinstance(versions, DataFrame):
+        return versions.select("cod_version").distinct()
+    return small_frame(spark, zip(set(versions)), "cod_version bigint")

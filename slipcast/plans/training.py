@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipcast.functions.effort import SPENT
+from slipcast.functions.effort import SPENT, TOTALS, total
 from slipcast.models import recipes
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.fitting import fit_many
@@ -13,14 +13,16 @@ from slipcast.models.recipes import Recipe
 from slipcast.models.scoring import predict, staged_losses
 from slipcast.models.training_set import TrainingSet
 from slipcast.operators import oversampling
-from slipcast.operators.encoding import count_predictors
+from slipcast.operators.encoding import assemble, count_predictors
 from slipcast.operators.feature_table import FeatureTable
-from slipcast.operators.features import ROW_KEYS, tally
+from slipcast.operators.features import ROW_KEYS, STATUS, WITH_STATUS, row_labels, tally
 from slipcast.operators.joins import union_all
-from slipcast.operators.linking import project_facts
+from slipcast.operators.linking import FACT_INPUTS, project_facts
 from slipcast.operators.sampling import N_FOLDS, class_counts, positive_weights, stratified_folds
 from slipcast.session import run_side_by_side
-from slipcast.sources.scratch import scratch_folder
+from slipcast.sources.database import Database
+from slipcast.sources.export import write_export
+from slipcast.sources.scratch import materialize, scratch_folder
 from slipcast.sources.tracker import Tracker
 
 
@@ -84,7 +86,7 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
     # The five models share the real rows; each one's synthetic rows form a further part that only it uses.
     samples = union_all([rows.withColumn("copy_no", F.lit(0)), *run_side_by_side(spark, synthetic_rows, folds)])
-    with TrainingSet(samples, oversampling.SAMPLE_KEYS, F.col("fold"), n_models=N_FOLDS) as data:
+    with TrainingSet(materialize(samples), oversampling.SAMPLE_KEYS, F.col("fold"), n_models=N_FOLDS) as data:
         weights = [data.weights({*folds, N_FOLDS + fold} - {fold}) for fold in folds]
         models = dict(fit_many(data, [(recipes.GRADIENT_BOOSTING.params, weight) for weight in weights]))
     predictions = union_all(predict(rows.where(F.col("fold") == fold), models[fold]) for fold in folds)
@@ -100,14 +102,57 @@ def model_save_load(spark: SparkSession, folder: str, output: str | None = None)
     fitted.save(output)
     loaded = DelayModel.load(spark, output)
 
-    n_features = F.lit(count_predictors(loaded.vocabulary)).cast("bigint").alias("n_features")
     before = predict(table.split_rows, fitted.ensemble).select(
-        *ROW_KEYS, "subset", "label", n_features, F.col("probability").alias("probability_before")
+        *ROW_KEYS, "subset", "label", _n_features(loaded), F.col("probability").alias("probability_before")
     )
     after = loaded.score(tally(project_facts(tracker))).selectExpr(*ROW_KEYS, "probability AS probability_after")
     return before.join(after, list(ROW_KEYS))
 
 
+def train_from_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Train the risk model on the database at ``url`` or ``DATABASE_URL``; export features and model to ``folder``.
+
+    The result has every feature row's totals and label, and the forecast of the model as stored in ``folder``/model.
+    """
+    database = Database.from_url(url)
+    # Each table is fetched once, so that the database does no further work and never compares texts in its own way.
+    tracker = Tracker(spark, lambda _, table: materialize(database.read(spark, table).select(*FACT_INPUTS[table])))
+    table = FeatureTable.build(tracker)
+    write_export(table.tallies, folder)
+    recipes.RISK_MODEL.fit(table.train, table.vocabulary).save(f"{folder}/model")
+    stored = DelayModel.load(spark, f"{folder}/model")
+    forecasts = predict(table.split_rows, stored.ensemble).select(
+        *ROW_KEYS, "subset", _n_features(stored), "probability", "prediction"
+    )
+    return row_labels(table.tallies).drop("overrun").join(forecasts, list(ROW_KEYS))
+
+
+def train_with_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train the risk model with the status shares too, store it in ``output``, and show how much it relies on them."""
+    output = output or scratch_folder(spark, "model")
+    tracker = Tracker.from_folder(spark, folder)
+    table = FeatureTable.build(tracker, families=WITH_STATUS)
+    recipes.RISK_MODEL.fit(table.train, table.vocabulary).save(output)
+
+    stored = DelayModel.load(spark, output)
+    statuses = stored.vocabulary.where(F.col("attribute") == STATUS)
+    importance = stored.used_features.join(statuses, "feature_index", "semi").agg(total("importance")).first()[0]
+    shares = assemble(table.tallies, statuses, exclude=TOTALS).select(
+        *ROW_KEYS,
+        _n_features(stored),
+        F.size("features").cast("bigint").alias("n_statuses"),
+        F.aggregate(F.map_values("features"), F.lit(0.0), lambda so_far, share: so_far + share).alias("status_sum"),
+        F.lit(importance).alias("status_importance"),
+    )
+    forecasts = stored.score(table.tallies).select(*ROW_KEYS, "probability", "prediction")
+    keys = list(ROW_KEYS)
+    return table.split_rows.select(*keys, "subset", "label").join(shares, keys).join(forecasts, keys)
+
+
+def _n_features(model: DelayModel) -> Column:
+    return F.lit(count_predictors(model.vocabulary)).cast("bigint").alias("n_features")
+
+
 def _fit_and_predict(table: FeatureTable, recipe: Recipe) -> DataFrame:
     model = recipe.fit(table.train, table.vocabulary)
     return predict(table.split_rows, model.ensemble).select(*ROW_KEYS, "subset", "label", "probability", "prediction")

@@ -145,6 +145,8 @@ def stream_delay_risk(
     output = output or scratch_folder(spark, "delay-risk")
     tracker = Tracker.from_folder(spark, folder)
     model = DelayModel.load(spark, model_folder or stored_risk_model(spark, tracker, f"{output}/model"))
+    if unkept := set(model.attributes) - set(linking.ISSUE_COLUMNS):
+        raise ValueError(f"The model needs {', '.join(unkept)}, which this stream does not keep.")
 
     def risks(facts: DataFrame) -> DataFrame:
         return version_risks(model.score(tally(facts))).select("cod_version", "n_rows", "n_issues", "delay_risk")

@@ -3,15 +3,18 @@
 import math
 import shutil
 from collections import defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slipcast.models import recipes
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.risk import version_risks
 from slipcast.operators.feature_table import FeatureTable
-from slipcast.plans import features_sql, sampling, scoring, training
+from slipcast.plans import features_sql, linking_sql, sampling, scoring, training
 from slipcast.sources.tracker import Tracker
 from tests.support import assert_same_rows, roc_area, run_jobs, run_sql
 
@@ -65,6 +68,24 @@ def test_models_rank_held_out_releases(rows_of, split, job, least_area):
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
 
 
+def test_late_rows_are_weighted_by_the_training_rows_alone(rows_of, split):
+    train = [label for subset, label in split.values() if subset == "train"]
+    assert {row.positive_weight for row in rows_of(training.weighted_boosting)} == {train.count(0) / train.count(1)}
+
+
+def test_status_shares_are_stored_with_a_model_and_used_whenever_it_scores(spark, medium_folder, split, tmp_path):
+    rows = training.train_with_status(spark, medium_folder, str(tmp_path)).collect()
+    assert area_of(held_out(rows, split)) >= 0.85 and all(0 < row.status_importance < 1 for row in rows)
+    shares = f"SELECT cod_version, cod_project, count(*), sum(issue_share) FROM ({features_sql.STATUS_SHARE})"
+    with_status = [(*row[:2], row.n_statuses, row.status_sum) for row in rows if row.n_statuses]
+    assert_same_rows(with_status, run_sql(f"{shares} GROUP BY ALL", medium_folder)[1])
+    n_features = f"""SELECT count(DISTINCT status) + (SELECT count(*) FROM ({features_sql.PREDICTORS}))
+                     FROM ({linking_sql.ISSUE_FACTS}) JOIN tb_issue USING (cod_issue)"""
+    assert {(row.n_features,) for row in rows} == set(run_sql(n_features, medium_folder)[1])
+    rescored = scoring.predict_probability(spark, medium_folder, str(tmp_path)).collect()
+    assert_same_rows(*[[(*row[:2], row.probability) for row in found] for found in (rows, rescored)])
+
+
 def test_excluded_features_never_reach_a_model(spark, example_folder):
     rows = FeatureTable.build(Tracker.from_folder(spark, example_folder), exclude=["timespent"]).rows.collect()
     assert all(0 in row.features and 1 not in row.features for row in rows)
@@ -98,10 +119,32 @@ def test_a_saved_model_replaces_an_older_one_and_scores_the_same(spark, medium_f
     assert DelayModel.load(spark, output).params == recipes.GRADIENT_BOOSTING.params
 
 
+@pytest.mark.parametrize("last_written", ["trees", "vocabulary"])
+def test_a_stopped_save_leaves_the_old_model_in_use(spark, model_folder, tmp_path, monkeypatch, last_written):
+    folder, write = str(shutil.copytree(model_folder, tmp_path / "model")), DataFrameWriter.parquet
+    old = DelayModel.load(spark, folder)
+    new = replace(old, ensemble=old.ensemble.cut(1))
+
+    def write_and_stop(writer, path):
+        write(writer, path)
+        if path.endswith(last_written):
+            raise InterruptedError
+
+    for target in (folder, str(tmp_path / "first")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+            new.save(target)
+    assert not DelayModel.is_stored(spark, str(tmp_path / "first"))
+    assert len(DelayModel.load(spark, folder).ensemble.nodes) == len(old.ensemble.nodes)
+    new.save(folder)
+    assert len(DelayModel.load(spark, folder).ensemble.nodes) == len(new.ensemble.nodes)
+
+
 def test_a_model_mixed_from_two_saves_is_refused(spark, model_folder, tmp_path):
     DelayModel.load(spark, model_folder).save(str(tmp_path / "newer"))
-    for part, source in {"trees": tmp_path / "newer", "vocabulary": model_folder, "params": model_folder}.items():
-        shutil.copytree(f"{source}/{part}", tmp_path / "mixed" / part)
+    (older,), (newer,) = Path(model_folder).iterdir(), (tmp_path / "newer").iterdir()
+    for part, source in {"trees": newer, "vocabulary": older, "params": older}.items():
+        shutil.copytree(source / part, tmp_path / "mixed" / older.name / part)
     with pytest.raises(ValueError, match="different models"):
         DelayModel.load(spark, str(tmp_path / "mixed"))
 
@@ -119,6 +162,28 @@ def test_risk_is_the_plain_mean_of_a_releases_rows(spark, medium_folder, model_f
     assert_same_rows(scoring.delay_risk(spark, medium_folder, model_folder).collect(), expected)
 
 
+def test_chosen_releases_get_the_figures_of_the_full_run(spark, medium_folder, model_folder):
+    def of_named(job):
+        return sorted(job(spark, medium_folder, model_folder, versions=named).collect())
+
+    risks = sorted(scoring.delay_risk(spark, medium_folder, model_folder).collect())[::7]
+    named = [row.cod_version for row in risks] * 2 + [-1]
+    all_epics = sorted(scoring.top_impacting_epics(spark, medium_folder, model_folder).collect())
+    epics = [row for row in all_epics if row.cod_version in named]
+    assert_same_rows(of_named(scoring.delay_risk), risks)
+    assert_same_rows(of_named(scoring.top_impacting_epics), epics)
+
+    expected = [(-1, 0, 0, None, None, [], [])]
+    for risk in risks:
+        own = [row for row in epics if row.cod_version == risk.cod_version]
+        lists = [row.cod_epic for row in own], [row.impact for row in own]
+        expected.append((*risk[:3], risk.delay_risk, int(risk.delay_risk > 30), *lists))
+    assert_same_rows(scoring.score_chosen_releases(spark, medium_folder, model_folder, 0.3, named).collect(), expected)
+    unreleased = scoring.score_chosen_releases(spark, medium_folder, model_folder).select("cod_version").collect()
+    sql = "SELECT cod_version FROM tb_version WHERE released IS NOT TRUE"
+    assert_same_rows(unreleased, run_sql(sql, medium_folder)[1])
+
+
 def test_a_stored_model_scores_tables_with_categories_it_has_never_seen(spark, awkward_folder, model_folder):
     risks = scoring.delay_risk(spark, awkward_folder, model_folder).collect()
     assert sum(row.n_rows for row in risks) == len(run_sql(features_sql.OVERRUN_LABEL, awkward_folder)[1])
