@@ -13,6 +13,7 @@ from slipcast.plans import (
     changes,
     evaluation,
     features,
+    forecasting,
     linking,
     loading,
     quality,
@@ -37,12 +38,19 @@ JOB_MODULES = (
     training,
     tuning,
     scoring,
+    forecasting,
     reports,
     changes,
     streams,
 )
-# A job's further parameters become options if they have one of these annotations.
-OPTION_TYPES = {"str": str, "int": int, "float": float}
+# A job's further parameters become options if they have one of these annotations. Lists take commas.
+OPTION_TYPES = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "Sequence[str]": lambda listed: listed.split(","),
+    "Versions": lambda listed: [int(version) for version in listed.split(",")],
+}
 
 
 def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:

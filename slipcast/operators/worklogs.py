@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from slipcast.functions.durations import duration_seconds
 from slipcast.functions.effort import ESTIMATE, SPENT, total
 from slipcast.operators.features import ROW_KEYS
-from slipcast.operators.joins import lookup
+from slipcast.operators.joins import lookup, union_all
+from slipcast.operators.ranking import running_sums
 from slipcast.sources.scratch import materialize
 
 BOOKING_TOTALS = ("n_entries", "n_unread", "logged_seconds")
@@ -86,3 +87,17 @@ def burnup(facts: DataFrame, entries: DataFrame) -> DataFrame:
         .join(estimates, list(ROW_KEYS))
         .withColumn("first_over", is_over & (F.count_if(is_over).over(so_far) == 1))
     )
+
+
+def booked_by_cutoff(facts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each feature row's ``timespent`` according to the bookings made at or before the ``cutoff`` of its facts.
+
+    Worklogs count as in ``burnup``. Cutoffs are sorted in among a worklog's bookings and read off their running sum,
+    so a worklog with many bookings and many owners is never multiplied out.
+    """
+    bookings = booking_totals(entries, "cod_worklog", "created").select("cod_worklog", "created", "logged_seconds")
+    cutoffs = facts.dropna(subset="cod_worklog").groupBy(*ROW_KEYS, "cod_worklog", F.col("cutoff").alias("created"))
+    # Bookings have no row keys, and nulls sort first, so one made exactly at a cutoff comes before it.
+    events = union_all([bookings, cutoffs.count()]).fillna(0, subset="logged_seconds")
+    summed = running_sums(events, ["cod_worklog"], ["created", *ROW_KEYS], ["logged_seconds"]).dropna(subset="count")
+    return summed.groupBy(*ROW_KEYS).agg(F.sum(F.col("count") * F.col("running_logged_seconds")).alias(SPENT))
