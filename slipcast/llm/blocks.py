@@ -31,8 +31,8 @@ ROW_BITS = 16
 BLOCKS_PER_TASK = 1 << 20
 # One shard adds up the keys of so much text.
 SHARD_BYTES = 8 << 20
-# Rows that are large and already compressed: keep row groups small, and check their size after every row.
-BLOB_OPTIONS = {"compression": "none", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
+# For rows that are megabytes long: keep row groups small, and check their size after every row.
+BLOB_OPTIONS = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -86,21 +86,17 @@ class StoredBlocks:
                 for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
                     keys, values = tally(_unpack_block(packed))
                     shards, sizes = np.unique((keys // shard_width).astype(np.int64), return_counts=True)
-                    parts = [slice(*bounds) for bounds in pairwise(offsets_of(sizes))]
-                    gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
-                    yield as_questions([[number] * len(parts), shards, gaps, [_pack(values[part]) for part in parts]])
+                    messages = [_pack(numbers, sizes) for numbers in (keys, values.astype(np.int64))]
+                    yield as_questions([np.full(len(shards), number), shards, *messages])
 
         def answer(questions: pa.Table) -> pa.Table:
-            parts = [np.cumsum(_unpack(gaps)) for gaps in questions["keys"]]
-            bounds = offsets_of([len(part) for part in parts])
-            keys = np.concatenate(parts)
-            values = np.concatenate([_unpack(packed) for packed in questions["values"]])
+            keys, values = _unpack(questions["keys"]), _unpack(questions["values"]).copy()
             order = np.argsort(keys)
             starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
             totals = combine.reduceat(values[order], starts)
             # Most keys occur in one block only, so what the total changes about the block's value is mostly zero.
             values[order] ^= np.repeat(totals, np.diff(starts, append=len(keys)))
-            changes = [_pack(values[start:end]) for start, end in pairwise(bounds)]
+            changes = _pack(values, pc.binary_length(questions["values"]).to_numpy() // values.itemsize)
             summary = np.zeros((2, len(changes)), np.int64)
             summary[:, 0] = np.count_nonzero(totals), totals.sum()
             addresses = [questions[name].to_numpy() for name in ("block", "shard")]
@@ -173,17 +169,17 @@ def _unpack_block(packed: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers. Bytes of equal significance are put together, so leading zeros cost nothing."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+def _pack(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut 64-bit integers into blobs of so many each. Nothing is done per blob, as a large corpus has tiny ones."""
+    offsets = (offsets_of(sizes) * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_buffer()
-    planes = pa.decompress(data[4:], int.from_bytes(data[:4].to_pybytes(), "little"), "zstd")
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view("<i8").ravel()
+def _unpack(blobs: pa.ChunkedArray) -> np.ndarray:
+    """The integers of all the blobs, one after the other."""
+    together = pa.ListArray.from_arrays([0, len(blobs)], blobs.combine_chunks())
+    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), np.int64)
 
 
 def _to_totals(changes: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda values: values ^ np.concatenate([np.empty(0, np.int64), *map(_unpack, changes)])
+    return lambda values: values ^ _unpack(changes)
