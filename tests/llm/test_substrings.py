@@ -1,9 +1,12 @@
+import random
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from slipcast.llm.substrings import GEAR, MAX_CHUNK_WORDS, Chunks, find_repeats, gear_hashes, remove_repeats
-from tests.llm.corpora import documents, ids_of, odd_rows, text
+from tests.llm.corpora import by_id, documents, ids_of, odd_rows, prose, text
 
 N_PASSAGES = 60
 # Document n has a passage of 51 words, which document 100 + n repeats at another place.
@@ -49,6 +52,30 @@ def test_every_long_passage_stays_only_at_its_first_place(report):
     assert changed[None].text == ""
 
 
+def test_cuts_lie_between_what_plain_word_windows_allow_and_demand(spark):
+    generator = random.Random(0)
+    pool = prose(1500, "pool")
+    starts = [[generator.randrange(1400) for _ in range(3)] for _ in range(40)]
+    texts = [[word for start in own for word in pool[start : start + generator.randint(5, 100)]] for own in starts]
+    report = by_id(find_repeats(documents(spark, list(enumerate(map(" ".join, texts))))))
+
+    seen, n_long_repeats = set(), 0
+    for doc_id, words in enumerate(texts):
+        places = list(accumulate((len(word) + 1 for word in words), initial=0))
+        spans = report[doc_id].removed_spans
+        removed = {number for number, place in enumerate(places) if any(start <= place < end for start, end in spans)}
+        repeats = {28: [], 51: []}
+        for width, found in repeats.items():
+            for start in range(len(words) - width + 1):
+                window = tuple(words[start : start + width])
+                found += [set(range(start, start + width))] * (window in seen)
+                seen.add(window)
+        assert removed <= set().union(*repeats[28])
+        assert all(len(window & removed) >= 28 for window in repeats[51])
+        n_long_repeats += len(repeats[51])
+    assert n_long_repeats > 100
+
+
 def test_all_other_rows_are_left_alone(report):
     assert ids_of(report) == ids_of(ROWS)
     assert {(row.doc_id, row.text) for row in report if not row.removed_spans} <= set(ROWS)
