@@ -3,6 +3,7 @@
 A pass serves any number of models at once, so a whole parameter search reads the rows no more often than its
 longest fit. Rows stay in their partitions; only histograms are shuffled. This is the one place that uses RDDs: a
 fit runs hundreds of passes over cached NumPy blocks, and planning a query for each would cost more than the pass.
+For a search, rows within ``MAX_COPIED_ENTRIES`` can also be copied to the executors, to fit one model in each task.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from slipcast.operators.features import ROW_KEYS
 from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.neighbors import nearest_neighbors
 from slipcast.operators.sampling import Deck, class_counts, minority_label
+from slipcast.session import run_together
 from slipcast.sources.scratch import materialize
 
 N_NEIGHBORS = 4
@@ -44,14 +45,17 @@ def smote(rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS,
 
     minority = real.where(F.col("label") == label)
     n_each, n_extra = divmod(n_missing, n_minority)
-    has_extra = Deck(minority, ids, "bases", seed).deal(lambda _: [n_extra]) == 0
+    near = F.sort_array(F.collect_list("neighbor")).alias("near")
+    has_extra, choices = run_together(
+        rows.sparkSession,
+        lambda: Deck(minority, ids, "bases", seed).deal(lambda _: [n_extra]) == 0,
+        lambda: materialize(nearest_neighbors(minority, ids, k).groupBy(*ids).agg(near)),
+    )
     sample = [*ids, "copy_no"]
     draws = _copies(minority, n_each + has_extra.cast("bigint"), n_each + 1, ids).withColumns(
         {"pick": F.pmod(random_bits(sample, "neighbor", seed), k), "gap": random_fraction(sample, "gap", seed)}
     )
 
-    near = F.sort_array(F.collect_list("neighbor")).alias("near")
-    choices = materialize(nearest_neighbors(minority, ids, k).groupBy(*ids).agg(near))
     paired = lookup(draws, choices, ids, spread_by="copy_no").withColumn("neighbor", F.col("near")[F.col("pick")])
     targets = minority.select(F.struct(*ids).alias("neighbor"), F.col("features").alias("target"))
     between = F.map_zip_with(

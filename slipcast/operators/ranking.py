@@ -6,6 +6,7 @@ counted on their own; each slice then adds what its group has gathered in the sl
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -25,7 +26,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """Number all rows without gaps. ``order`` must leave no ties."""
     place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     sliced = materialize(_slices(rows, order).sortWithinPartitions(*order).withColumn("_place", place))
-    return number_slices(sliced, "_slice", "_place", name, start)
+    # There is one slice per shuffle partition, so their first numbers fit in a literal and need no join.
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_slice")]
+    return sliced.withColumn(name, first + F.col("_place")).drop("_slice", "_place")
 
 
 def number_slices(rows: DataFrame, slice_column: str, place_column: str, name: str, start: int = 1) -> DataFrame:

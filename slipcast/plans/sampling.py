@@ -12,6 +12,7 @@ from slipcast.operators.features import ROW_KEYS, overrun_labels
 from slipcast.operators.linking import issue_facts
 from slipcast.operators.neighbors import nearest_neighbors
 from slipcast.operators.ranking import number_rows
+from slipcast.session import run_together
 from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import Tracker
 
@@ -58,15 +59,16 @@ def minority_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
 def smote(spark: SparkSession, folder: str) -> DataFrame:
     """Balance the labels with synthetic rows, and list every row with its origin and a digest of its features."""
     table = FeatureTable.build(Tracker.from_folder(spark, folder))
-    families = table.vocabulary.groupBy("attribute").agg(F.min("feature_index"), F.max("feature_index")).collect()
-    index_ranges = {attribute: (first, last) for attribute, first, last in families}
+    families = table.vocabulary.groupBy("attribute").agg(F.min("feature_index"), F.max("feature_index"))
+    bounds, balanced = run_together(spark, families.collect, lambda: oversampling.smote(table.rows))
+    index_ranges = {attribute: (first, last) for attribute, first, last in bounds}
 
     def family_sum(attribute: str) -> Column:
         family = F.map_filter("features", lambda index, _: index.between(*index_ranges.get(attribute, (-1, -1))))
         return F.aggregate(F.map_values(family), F.lit(0.0), lambda so_far, value: so_far + value)
 
     digests = materialize(
-        oversampling.smote(table.rows).select(
+        balanced.select(
             "label",
             "copy_no",
             (F.col("copy_no") > 0).alias("is_synthetic"),

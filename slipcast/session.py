@@ -84,3 +84,8 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a few independent steps at once and return their results in order."""
+    return run_side_by_side(spark, lambda step: step(), steps)

@@ -9,6 +9,7 @@ from slipcast.operators.neighbors import nearest_neighbors, tile_searches
 from slipcast.operators.oversampling import smote
 from slipcast.plans import features_sql
 from slipcast.plans import sampling as jobs
+from slipcast.session import run_side_by_side
 from slipcast.sources.scratch import small_frame
 from tests.support import dense, feature_rows, run_sql
 
@@ -88,20 +89,22 @@ def test_a_crowd_of_equal_totals_finds_its_neighbors_through_shared_epics(spark,
     epics = crowd(2000, n_epics)
     distances = np.sqrt(4.0 - 2 * (epics[:, None, :, None] == epics[None, :, None, :]).sum(axis=(2, 3)))
     np.fill_diagonal(distances, np.inf)
-    exact, approximate = (search_rows(crowd_rows(spark, epics), approximate=choice) for choice in (False, True))
+    rows = crowd_rows(spark, epics)
+    exact, approximate = run_side_by_side(spark, lambda choice: search_rows(rows, approximate=choice), [False, True])
     assert check_and_recall(exact, distances) == 1 and check_and_recall(approximate, distances) >= 0.9
     assert [record[3] for record in sorted(exact)] == pytest.approx(np.sort(distances)[:, :4].ravel())
 
 
 @pytest.mark.parametrize("n_epics", [30, 2000])
 def test_work_in_a_crowd_grows_with_its_rows_and_not_with_their_pairs(spark, n_epics):
-    def comparisons(n_rows, approximate=False):
-        searches = tile_searches(crowd_rows(spark, crowd(n_rows, n_epics)), ["id"], 4, approximate)
+    def comparisons(case):
+        n_rows, is_approximate = case
+        searches = tile_searches(crowd_rows(spark, crowd(n_rows, n_epics)), ["id"], 4, is_approximate)
         return searches.groupBy().sum("n_compared").first()[0]
 
-    smaller, twice_doubled = comparisons(2560), comparisons(10_240)
-    assert twice_doubled < 2.5**2 * smaller
-    assert comparisons(10_240, approximate=True) < 0.6 * twice_doubled
+    cases = [(2560, False), (10_240, False), (10_240, True)]
+    smaller, twice_doubled, approximate = run_side_by_side(spark, comparisons, cases)
+    assert twice_doubled < 2.5**2 * smaller and approximate < 0.6 * twice_doubled
 
 
 @pytest.mark.parametrize("totals_differ", [True, False])
