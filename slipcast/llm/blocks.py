@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slipcast.llm.words import offsets_of
+from slipcast.llm.words import offsets_of, ranges
 from slipcast.operators.joins import union_all
 from slipcast.session import session_settings, ship_package
 from slipcast.sources.scratch import materialize
@@ -86,17 +86,17 @@ class StoredBlocks:
                 for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
                     keys, values = tally(_unpack_block(packed))
                     shards, sizes = np.unique((keys // shard_width).astype(np.int64), return_counts=True)
-                    messages = [_pack(numbers, sizes) for numbers in (keys, values.astype(np.int64))]
+                    messages = _blobs(keys, offsets_of(sizes) * keys.itemsize), _pack(values, sizes)
                     yield as_questions([np.full(len(shards), number), shards, *messages])
 
         def answer(questions: pa.Table) -> pa.Table:
-            keys, values = _unpack(questions["keys"]), _unpack(questions["values"]).copy()
+            keys, values = _joined(questions["keys"]).view(np.int64), _unpack(questions["values"])
             order = np.argsort(keys)
             starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
             totals = combine.reduceat(values[order], starts)
             # Most keys occur in one block only, so what the total changes about the block's value is mostly zero.
             values[order] ^= np.repeat(totals, np.diff(starts, append=len(keys)))
-            changes = _pack(values, pc.binary_length(questions["values"]).to_numpy() // values.itemsize)
+            changes = _pack(values, pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
             summary = np.zeros((2, len(changes)), np.int64)
             summary[:, 0] = np.count_nonzero(totals), totals.sum()
             addresses = [questions[name].to_numpy() for name in ("block", "shard")]
@@ -169,16 +169,33 @@ def _unpack_block(packed: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+def _blobs(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Cut an array into blobs at these byte offsets. Nothing is done per blob, as a large corpus has tiny ones."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _joined(blobs: pa.ChunkedArray) -> np.ndarray:
+    together = pa.ListArray.from_arrays([0, len(blobs)], blobs.combine_chunks())
+    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), np.uint8)
+
+
 def _pack(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Cut 64-bit integers into blobs of so many each. Nothing is done per blob, as a large corpus has tiny ones."""
-    offsets = (offsets_of(sizes) * numbers.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+    """Blobs of so many integers each, at seven bits a byte. The eighth bit says that the integer goes on."""
+    numbers = numbers.astype(np.uint64)
+    widths = np.searchsorted(128 ** np.arange(1, 10, dtype=np.uint64), numbers, side="right") + 1
+    shifts, offsets = 7 * ranges(np.zeros_like(widths), widths), offsets_of(widths)
+    data = (np.repeat(numbers, widths) >> shifts.view(np.uint64)).astype(np.uint8) | 128
+    data[offsets[1:] - 1] &= 127
+    return _blobs(data, offsets[offsets_of(sizes)])
 
 
 def _unpack(blobs: pa.ChunkedArray) -> np.ndarray:
     """The integers of all the blobs, one after the other."""
-    together = pa.ListArray.from_arrays([0, len(blobs)], blobs.combine_chunks())
-    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), np.int64)
+    data = _joined(blobs)
+    widths = np.diff(np.flatnonzero(data < 128), prepend=-1)
+    parts = (data & 127).astype(np.int64) << 7 * ranges(np.zeros_like(widths), widths)
+    return np.add.reduceat(parts, offsets_of(widths)[:-1])
 
 
 def _to_totals(changes: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:

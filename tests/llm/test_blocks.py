@@ -33,6 +33,15 @@ def test_window_minima(values, width):
     assert window_minima(np.array(values), width).tolist() == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
+def test_packed_integers_come_back_blob_by_blob(lists):
+    numbers = np.array([number for own in lists for number in own], np.int64)
+    blobs = pa.chunked_array([blocks._pack(numbers, np.array(list(map(len, lists)), np.int64))])
+    assert [blocks._unpack(blobs[place : place + 1]).tolist() for place in range(len(lists))] == lists
+    assert blocks._unpack(blobs).tolist() == numbers.tolist()
+
+
 def test_blocks_are_bounded_and_lose_no_row(spark):
     rows = spark.range(40, numPartitions=1).selectExpr("repeat('x', 300000) AS text")
     sizes = blocks.map_blocks(rows, lambda block: [[len(block)]], "n_rows int").collect()
