@@ -6,8 +6,9 @@ import heapq
 import json
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ MAX_FILE_BYTES = 64 << 20
 # A worker remembers the encodings of between one and two times so many recent pieces.
 CACHED_PIECES = 250_000
 MAX_CACHED_LENGTH = 64
+PRIVATE_CHARACTER = "\ue000"
 # The split that the format prescribes for a byte-level step with ``use_regex``.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The split of word-end vocabularies. It drops white space, so their texts can be encoded one distinct word at a time.
@@ -98,11 +100,14 @@ class Tokenizer:
         """The token ids of each text."""
         if self.pattern.pattern == WORD_PATTERN and not any(map(str.isspace, "".join(self.special_ids))):
             units = Words.split(texts)
+            pieces, bounds = self._pieces_of_words(units.vocabulary.to_numpy(zero_copy_only=False))
         else:
             units = Words(texts.fill_null(""), np.arange(len(texts)), np.arange(len(texts) + 1))
-        encoded = [b"".join(self._encodings(unit)) for unit in units.vocabulary.to_numpy(zero_copy_only=False)]
+            by_text = [self._pieces(text) for text in units.vocabulary.to_pylist()]
+            pieces, bounds = chain.from_iterable(by_text), offsets_of(list(map(len, by_text)))
+        encoded = [self._recent.get(piece) or self._remember(piece) for piece in pieces]
         ids = np.frombuffer(b"".join(encoded), np.intc)
-        lengths = np.fromiter(map(len, encoded), np.int64) // ids.itemsize
+        lengths = np.diff(offsets_of(np.fromiter(map(len, encoded), np.int64))[bounds]) // ids.itemsize
         in_order = ids[ranges(offsets_of(lengths)[units.ids], lengths[units.ids])]
         return pa.ListArray.from_arrays(offsets_of(lengths[units.ids])[units.offsets], in_order)
 
@@ -152,18 +157,31 @@ class Tokenizer:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-    def _encodings(self, text: str) -> Iterator[bytes]:
-        """The packed ids of each piece. Special tokens are cut out before the rest is normalized and split."""
+    def _pieces(self, text: str) -> list[str | int]:
+        """The pieces within which bytes merge, and the ids of special tokens, which are cut out before normalizing."""
+        pieces = []
         for place, part in enumerate(self._special_pattern.split(text)):
             if place % 2:
-                yield array("i", [self.special_ids[part]]).tobytes()
+                pieces.append(self.special_ids[part])
                 continue
             for normalize in self.normalizers:
                 part = normalize(part)
-            for piece in self.pattern.findall(part):
-                yield self._recent.get(piece) or self._remember(piece)
-
-    def _remember(self, piece: str) -> bytes:
+            pieces += self.pattern.findall(part)
+        return pieces
+
+    def _pieces_of_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' pieces and where each word's begin. They are split in one go, parted by a mark that none has."""
+        mark, letters = PRIVATE_CHARACTER, "".join(words)
+        while mark in letters:
+            mark += mark
+        pieces = np.array(self._pieces(f" {mark} ".join(["", *words, ""])), object)
+        marks = np.flatnonzero(pieces == mark)
+        return np.delete(pieces, marks), marks - np.arange(len(marks))
+
+    def _remember(self, piece: str | int) -> bytes:
+        """The packed ids of a piece that is not among the recent ones."""
+        if isinstance(piece, int):
+            return array("i", [piece]).tobytes()
         encoding = self._older.pop(piece, None) or array("i", self.merge(piece.encode())).tobytes()
         if len(self._recent) >= CACHED_PIECES:
             self._recent, self._older = {}, self._recent
@@ -188,11 +206,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         return _lower_case
     _expect(step, "Replace")
     pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-    return partial(_replace, regex.compile(pattern), step["content"])
-
-
-def _replace(pattern: regex.Pattern, replacement: str, text: str) -> str:
-    return pattern.sub(lambda _: replacement, text)
+    return partial(regex.sub, pattern, step["content"].replace("\\", "\\\\"))
 
 
 def _lower_case(text: str) -> str:

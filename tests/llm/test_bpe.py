@@ -18,7 +18,7 @@ from tests.support import assert_same_rows
 
 WORDS, BYTES = (Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
 FRAGMENTS = [
-    *"aeinst AZ'19.!<|>\t\n\r\x00\x0b\x1c\x85\xa0\xad\u2003\u200b\u3000\ufeff",
+    *"aeinst AZ'19.!<|>\t\n\r\x00\x0b\x1c\x85\xa0\xad\u2003\u200b\u3000\ufeff\ue000",
     *"ßẞİıΣσéÉ½٣漢한🚀\u0301\u0338\u1100\u1161",
     *("'ll", "'S", "the", "aaaa", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
