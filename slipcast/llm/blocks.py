@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -62,11 +63,14 @@ class StoredBlocks:
     own keys and sends them, packed, to the shards that own their hash ranges. The shards answer with totals in the
     same order, so no key travels back. A frequent key costs one entry per block, which leaves no shard hot. Since
     blocks and answers are stored, a retried task sees exactly the keys that were asked about.
+
+    Each block is stored in the form that ``prepare`` gives it, so that work which every pass needs is done once.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda block: block):
         self.schema = rows.schema
-        self.table = store(_over_blocks(rows, _pack_blocks, "block bigint, n_bytes bigint, rows binary"))
+        pack = partial(_pack_blocks, prepare)
+        self.table = store(_over_blocks(rows, pack, "block bigint, n_bytes bigint, rows binary"))
         n_bytes = self.table.agg(F.sum("n_bytes")).first()[0] or 0
         self.n_shards = max(2, math.ceil(n_bytes / SHARD_BYTES))
 
@@ -125,7 +129,7 @@ class StoredBlocks:
         return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
     def without(self, row_keys: DataFrame) -> DataFrame:
-        """The rows as they came in, except those named in the column ``row_key``."""
+        """The rows, if they were stored as they came in, except those named in the column ``row_key``."""
         as_batch = batch_builder(self.schema)
 
         def keep_others(stored: pa.Table, dropped: pa.Table) -> pa.Table:
@@ -156,12 +160,12 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _pack_blocks(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(prepare: Callable, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for number, block in enumerate(blocks, TaskContext.get().partitionId() * BLOCKS_PER_TASK):
-        packed = pa.BufferOutputStream()
-        with pa.ipc.new_stream(packed, block.schema, options=options) as writer:
-            writer.write_batch(block)
+        packed, prepared = pa.BufferOutputStream(), prepare(block)
+        with pa.ipc.new_stream(packed, prepared.schema, options=options) as writer:
+            writer.write_batch(prepared)
         yield pa.record_batch({"block": [number], "n_bytes": [block.nbytes], "rows": [packed.getvalue().to_pybytes()]})
 
 

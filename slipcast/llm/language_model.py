@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.llm.blocks import Columns, StoredBlocks
-from slipcast.llm.words import Words, digests, ngram_hashes, offsets_of
+from slipcast.llm.words import Words, digests, distinct_hashes, ngram_hashes, offsets_of
 
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,"
@@ -46,7 +46,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, order: int = 3,
     if order < 1 or smoothing <= 0:
         raise ValueError("order must be at least 1 and smoothing above 0.")
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    blocks = StoredBlocks(docs.select("doc_id", "text", is_held_out.alias("held_out")))
+    blocks = StoredBlocks(docs.select("doc_id", "text", is_held_out.alias("held_out")), _split_words)
     counts = [blocks.totals(partial(_tally, length=length), np.add) for length in range(1, order + 1)]
     n_distinct, n_training = counts[0].agg(F.zeroifnull(F.sum("n_keys")), F.zeroifnull(F.sum("total"))).first()
     return blocks.map(partial(_score_block, Smoothing(n_training, n_distinct, smoothing)), SCORES, counts)
@@ -72,20 +72,20 @@ class TokenStream:
     """A block's texts in one array. The end token also stands before each text, as the history of its first word."""
 
     def __init__(self, block: pa.RecordBatch):
-        words = Words.split(pc.ascii_lower(block["text"]))
+        words = Words.from_lists(block["words"])
         lengths = words.lengths + 2
         self.starts = offsets_of(lengths)[:-1]
         self.labels = np.full(lengths.sum(), len(words.vocabulary), np.int32)
         self.labels[np.arange(len(words.ids)) + 2 * words.rows + 1] = words.ids
         # No word holds a space, so this cannot be a word's hash.
-        self.hashes = np.append(words.vocabulary_hashes, digests([b" "]))[self.labels]
+        self.hashes = np.append(words.vocabulary.to_numpy(), digests([b" "]))[self.labels]
         self.places = (np.arange(len(self.labels)) - np.repeat(self.starts, lengths)).astype(np.int32)
         self.is_training = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), lengths) & (self.places > 0)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct n-grams' hashes and training counts; then where each occurrence ends and which n-gram it is."""
         ends = np.flatnonzero(self.places >= length - 1)
-        keys, which = np.unique(ngram_hashes(self.hashes, length)[ends - length + 1], return_inverse=True)
+        keys, which = distinct_hashes(ngram_hashes(self.hashes, length)[ends - length + 1])
         return keys, np.bincount(which[self.is_training[ends]], minlength=len(keys)), ends, which
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
@@ -134,6 +134,10 @@ class BackoffAutomaton:
         return weights.ravel()[:n_tokens]
 
 
+def _split_words(block: pa.RecordBatch) -> pa.RecordBatch:
+    return block.drop_columns("text").append_column("words", Words.split(pc.ascii_lower(block["text"])).hashed_lists())
+
+
 def _tally(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
     return TokenStream(block).ngrams(length)[:2]
 

@@ -30,6 +30,15 @@ class Words:
         encoded = lists.values.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())._without_empty()
 
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> Words:
+        """The words of a whole column that ``hashed_lists`` made. The vocabulary consists of their hashes."""
+        return cls(lists.values.dictionary, lists.values.indices.to_numpy(), lists.offsets.to_numpy())
+
+    def hashed_lists(self) -> pa.ListArray:
+        """The hashes of each text's words, as a column that stores every distinct hash once."""
+        return pa.ListArray.from_arrays(self.offsets, pa.DictionaryArray.from_arrays(self.ids, self.vocabulary_hashes))
+
     def folded(self) -> Words:
         """The words decomposed and without case or punctuation. Those of which nothing is left are dropped."""
         lowered = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(self.vocabulary, "NFKD")))
@@ -75,6 +84,28 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return combined
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and which of them each of the given ones is.
+
+    Sorting values is several times faster than sorting indexes, so each hash carries its index in place of its lowest
+    bits. The few hashes that differ only there are put in order afterwards.
+    """
+    index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~index_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, index_mask, out=tagged).view(np.int64)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = np.argsort(in_order, kind="stable")
+        order, in_order = order[mended], in_order[mended]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = in_order[1:] != in_order[:-1]
+    which = np.empty(len(hashes), np.int32)
+    which[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return in_order.compress(is_new), which
+
+
 def count_pairs(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a row and an id below 2**32, in order, and how often each occurs."""
     pairs, counts = np.unique(rows.astype(np.int64) << 32 | ids.astype(np.int64), return_counts=True)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from slipcast.llm import blocks
 from slipcast.llm.blocks import StoredBlocks
-from slipcast.llm.words import Words, window_minima
+from slipcast.llm.words import Words, distinct_hashes, window_minima
 from tests.llm.corpora import documents, text
 
 
@@ -27,6 +27,12 @@ def test_folding_drops_case_punctuation_and_bare_symbols():
     assert spelled(folded) == [["strasse", "strasse", "fin"], [], ["e\u0301te\u0301"] * 2]
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_tells_apart_those_that_differ_only_in_their_last_bits(values):
+    keys, which = distinct_hashes(np.array(values, np.uint64))
+    assert keys.tolist() == sorted(set(values)) and keys[which].tolist() == values
+
+
 @given(st.lists(st.integers(0, 9)), st.integers(1, 12))
 def test_window_minima(values, width):
     expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
