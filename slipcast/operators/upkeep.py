@@ -29,7 +29,8 @@ class IssueTable:
         self.states.initialize(lambda: snapshot_states(tracker.issues))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.states.apply(batch, newer_states(materialize(winning_changes(changes)), self.states.read()))
+        winners = materialize(winning_changes(changes))
+        self.states.apply(batch, newer_states(winners, self.states.read_around(winners)))
 
     def read(self) -> DataFrame:
         return live_issues(self.states.read())
@@ -52,8 +53,9 @@ class LinkedIssues:
         )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        known = self.states.read().select("cod_issue", "cod_version", recency().alias("known"))
-        newer = winning_changes(changes, self.COLUMNS).join(known, "cod_issue").where(recency() > F.col("known"))
+        winners = materialize(winning_changes(changes, self.COLUMNS))
+        known = self.states.read_around(winners).select("cod_issue", "cod_version", recency().alias("known"))
+        newer = winners.join(known, "cod_issue").where(recency() > F.col("known"))
         self.states.apply(batch, newer.drop("known").withColumn("changed_in", F.lit(batch).cast("bigint")))
 
     def unseen_by(self, table: KeyedTable) -> DataFrame:
@@ -66,7 +68,10 @@ class LinkedIssues:
 
 
 class VersionView:
-    """A table that ``derive`` computes from issue facts, release by release. A batch recomputes those it touches."""
+    """A table that ``derive`` computes from issue facts, release by release. A batch recomputes those it touches.
+
+    The first of ``keys`` is ``cod_version``.
+    """
 
     def __init__(
         self,
@@ -87,7 +92,7 @@ class VersionView:
         of_touched = partial(lookup, table=touched, on="cod_version", how="semi", like=self.links)
         states = of_touched(self.issues.states.read(), spread_by="cod_issue")
         fresh = materialize(self.derive(self.issues.facts(states)))
-        stale = of_touched(self.read(), spread_by=self.table.keys)
+        stale = of_touched(self.table.read_around(touched), spread_by=self.table.keys)
         self.table.apply(batch, fresh, deletes=stale.join(fresh, self.table.keys, "anti"))
 
     def read(self) -> DataFrame:
@@ -111,7 +116,7 @@ class LabelView:
     def apply(self, changes: DataFrame, batch: int) -> None:
         self.issues.apply(changes, batch)
         new = materialize(self.issues.unseen_by(self.table))
-        old = self.issues.states.read(before=self.table.next_batch()).join(new, "cod_issue", "semi")
+        old = self.issues.states.read_around(new, before=self.table.next_batch()).join(new, "cod_issue", "semi")
         taken_back = self._totals(old).select(*ROW_KEYS, *[(-F.col(name)).alias(name) for name in self.SUMS])
         rows = materialize(with_label(added_to(self.table, union_all([taken_back, self._totals(new)]), self.SUMS)))
         self.table.apply(batch, rows.where("n_issues > 0"), deletes=rows.where("n_issues = 0"))
@@ -127,5 +132,5 @@ def added_to(table: KeyedTable, additions: DataFrame, columns: Sequence[str]) ->
     """For each key in ``additions``, the sums of ``columns`` over those rows and the stored one."""
     if table.exists():
         additions = materialize(additions)
-        additions = union_all([additions, table.read().join(additions, table.keys, "semi")])
+        additions = union_all([additions, table.read_around(additions).join(additions, table.keys, "semi")])
     return additions.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in columns])

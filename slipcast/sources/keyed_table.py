@@ -2,14 +2,16 @@
 
 Every batch is written to a folder of its own, which counts only once Spark has marked it as complete. A batch
 stores just its changed rows, and readers lay those over the last full copy, so a small batch never rewrites a large
-table. There may be one writer at a time.
+table. A full copy is laid out by key range, so a batch also skips the files that hold none of its keys. There may be
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import operator
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from slipcast.sources.scratch import hadoop_path
 
 FULL, CHANGES = "full", "changes"
 FIRST_COPY = -1
+# The keys of a batch are described to the Parquet reader by about so many ranges at most.
+KEY_RANGES = 64
 
 
 class Commit(NamedTuple):
@@ -31,7 +35,7 @@ class Commit(NamedTuple):
 
 
 class KeyedTable:
-    """The table in ``folder``, with one row per value of ``keys``, which must not be null.
+    """The table in ``folder``, with one row per value of ``keys``. None may be null, and the first is an integer.
 
     An instance sees the batches that were committed when it was made, and its own.
     """
@@ -68,6 +72,22 @@ class KeyedTable:
         latest = top_rows(recent, self.keys, [F.desc("_batch")], 1, "_age") if len(changes) > 1 else recent
         return self._overlay(rows, latest)
 
+    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose first key occurs in ``wanted``, and some others, for a join to choose from.
+
+        Pass stored rows: they are reread.
+        """
+        rows, key = self.read(before), self.keys[0]
+        # With one file per commit there is little to skip, and finding the ranges would cost more than it saves.
+        if len(rows.inputFiles()) <= len(self._live_commits(before)):
+            return rows
+        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+        if lowest is None:
+            return rows.limit(0)
+        stretch = F.expr(f"{key} div {(highest - lowest) // KEY_RANGES + 1}")
+        bounds = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return rows.where(reduce(operator.or_, (F.col(key).between(low, high) for _, low, high in bounds)))
+
     def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Commit a batch, numbered from 0, unless it repeats the last one. No key may be both upserted and deleted."""
         last = self.next_batch() - 1
@@ -101,6 +121,8 @@ class KeyedTable:
         return kept.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        if kind == FULL:
+            rows = rows.sort(*self.keys)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         commit = self._commit(f"batch_{batch}_{kind}_{uuid.uuid4().hex}")
         writer.parquet(commit.path)

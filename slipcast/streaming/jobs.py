@@ -93,7 +93,7 @@ def stream_version_features(
         # A new issue changes all the shares of its feature row, but only the count of its own epic.
         scope = F.when(is_epic(), F.col("category")).otherwise("")
         tallies = materialize(tallies).withColumn("scope", scope)
-        stored = table.read().where(F.col("feature") != SPENT).withColumn("scope", scope)
+        stored = table.read_around(tallies).where(F.col("feature") != SPENT).withColumn("scope", scope)
         return feature_values(merge_tallies(tallies, stored.join(tallies, [*ROW_KEYS, "scope"], "semi")))
 
     issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS)
