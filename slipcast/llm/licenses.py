@@ -1,6 +1,8 @@
 """Find licence notices and texts by the Dice coefficient of word bigrams, in SQL expressions alone.
 
-The scan is one projection: the templates are literals of the plan, and nothing is joined or shuffled.
+The scan is one projection: the templates are literals of the plan, and nothing is joined or shuffled. One pass over a
+text's words finds the bigrams that it has in common with any template. No passage has others, so only a text with
+enough of them for some template is cut into passages.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from slipcast.llm.license_templates import TEMPLATES, Template
 MAX_TEMPLATE_CHARS = 8 << 20
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 SENTENCE_BREAK = r"[\n\r]|[.!?]\s"
-# Words of the templates that most English texts have too, and so are the last choice as cues.
-COMMON_WORDS = {"by", "following", "including", "is", "the", "this", "under", "without", "work"}
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -42,11 +42,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("A scan needs templates, each of at least two words.")
     table = F.from_json(F.lit(json.dumps(compiled)), "array<struct<license: string, bigrams: array<string>>>")
     known = _sql_list(bigram for template in compiled for bigram in template["bigrams"])
-    cues = _sql_list(word for template in compiled for word in _cue_words(template["bigrams"], min_dice))
+    vocabulary = _sql_list(word for template in compiled for bigram in template["bigrams"] for word in bigram.split())
 
     lowered = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     sentences = F.transform(F.split("text", SENTENCE_BREAK), lambda part: F.regexp_replace(part, NOT_A_WORD, " "))
-    has_cue = F.expr(f"exists(words, word -> word IN {cues})")
+    places = F.expr(
+        f"filter(sequence(0, size(words) - 1), at -> words[at] IN {vocabulary} AND get(words, at + 1) IN {vocabulary})"
+    )
+    in_common = F.array_distinct(F.transform(places, lambda at: F.array_join(F.slice("words", at + 1, 2), " ")))
+    has_enough = F.exists(table, lambda template: _has_enough(F.col("in_common"), template, min_dice))
     is_mostly_known = F.expr(f"transform(bigrams, own -> 2 * size(filter(own, one -> one IN {known})) >= size(own))")
     # Sentences that do not read like a template become the breaks between runs.
     in_runs = F.zip_with("sentences", is_mostly_known, lambda sentence, stays: F.when(stays, sentence).otherwise("\n"))
@@ -57,7 +61,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     return (
         docs.select("doc_id", lowered.alias("text"))
         .withColumn("words", F.split("text", NOT_A_WORD))
-        .select("doc_id", F.when(has_cue, sentences).alias("sentences"))
+        .select("doc_id", "text", in_common.alias("in_common"))
+        .select("doc_id", F.when(has_enough, sentences).alias("sentences"))
         .withColumn("bigrams", F.transform("sentences", _bigrams))
         .select("doc_id", F.coalesce(F.array_compact(closest), F.array()).alias("matches"))
         .select(
@@ -74,14 +79,13 @@ def _template_bigrams(text: str) -> list[str]:
     return sorted({f"{first} {second}" for first, second in pairwise(words)})
 
 
-def _cue_words(bigrams: list[str], min_dice: float) -> list[str]:
-    """Long words of a template, so many that a text with none of them cannot reach ``min_dice``."""
-    cues, left = [], [bigram.split() for bigram in bigrams]
-    while 2 * len(left) / (len(left) + len(bigrams)) >= min_dice:
-        words = [word for pair in left for word in pair]
-        cues.append(max(words, key=lambda word: (word not in COMMON_WORDS, len(word))))
-        left = [pair for pair in left if cues[-1] not in pair]
-    return cues
+def _has_enough(bigrams: Column, template: Column, min_dice: float) -> Column:
+    """Whether a passage made of just the template's share of these bigrams would reach ``min_dice``."""
+
+    def reaches(n_shared: Column) -> Column:
+        return 2 * n_shared / (n_shared + F.size(template.bigrams)) >= min_dice
+
+    return reaches(F.size(bigrams)) & reaches(F.size(F.array_intersect(template.bigrams, bigrams)))
 
 
 def _sql_list(values: Iterable[str]) -> str:
