@@ -29,6 +29,8 @@ PRIVATE_CHARACTER = "\ue000"
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The split of word-end vocabularies. It drops white space, so their texts can be encoded one distinct word at a time.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The normalizer step that turns white space into one blank, which that split makes needless.
+SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # In a byte-level vocabulary, a visible Latin-1 byte stands for itself and the others for the characters from U+0100 on.
 HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 BYTE_SYMBOLS = [chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256)]
@@ -84,8 +86,16 @@ class Tokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.ranks = {ids[left] * self.n_ids + ids[right]: rank for rank, (left, right) in enumerate(merges)}
         self.merged_ids = [ids[left + right] for left, right in merges]
-        self.normalizers = [_normalizer(step) for step in _steps(description["normalizer"], "normalizers")]
+        normalizing = _steps(description["normalizer"], "normalizers")
         self.pattern = regex.compile(_split_pattern(_steps(description["pre_tokenizer"], "pretokenizers")))
+        # Words can be encoded apart unless a replacement or a special token might span two of them.
+        within_words = [step for step in normalizing if step != SPACE_FOLDING]
+        self.by_word = (
+            self.pattern.pattern == WORD_PATTERN
+            and all(step["type"] != "Replace" for step in within_words)
+            and not any(map(str.isspace, "".join(self.special_ids)))
+        )
+        self.normalizers = [_normalizer(step) for step in (within_words if self.by_word else normalizing)]
 
         # Without a decoder, the format writes the vocabulary strings as they are, with spaces between them.
         strings = [tokens.get(number) for number in range(self.n_ids)]
@@ -98,9 +108,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        if self.pattern.pattern == WORD_PATTERN and not any(map(str.isspace, "".join(self.special_ids))):
+        if self.by_word:
             units = Words.split(texts)
-            pieces, bounds = self._pieces_of_words(units.vocabulary.to_numpy(zero_copy_only=False))
+            pieces, bounds = self._pieces_of_words(units.vocabulary)
         else:
             units = Words(texts.fill_null(""), np.arange(len(texts)), np.arange(len(texts) + 1))
             by_text = [self._pieces(text) for text in units.vocabulary.to_pylist()]
@@ -169,7 +179,18 @@ class Tokenizer:
             pieces += self.pattern.findall(part)
         return pieces
 
-    def _pieces_of_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pieces_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' pieces and where each word's begin. A word of the letters a to z is one piece as it stands."""
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        is_plain &= not any(map(str.isalpha, self.special_ids))
+        words, n_pieces = words.to_numpy(zero_copy_only=False), np.ones(len(words), np.int64)
+        other_pieces, other_bounds = self._split_together(words[~is_plain])
+        n_pieces[~is_plain] = np.diff(other_bounds)
+        pieces = np.repeat(words, n_pieces)
+        pieces[np.repeat(~is_plain, n_pieces)] = other_pieces
+        return pieces, offsets_of(n_pieces)
+
+    def _split_together(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words' pieces and where each word's begin. They are split in one go, parted by a mark that none has."""
         mark, letters = PRIVATE_CHARACTER, "".join(words)
         while mark in letters:

@@ -75,6 +75,20 @@ def test_unsupported_options_are_refused(tmp_path):
         bpe.Tokenizer(tmp_path / "random.json")
 
 
+@pytest.mark.parametrize("change", ["replacement across words", "special token of plain letters"])
+def test_shortcuts_give_way_to_tokenizers_that_they_do_not_suit(tmp_path, change):
+    description = json.loads(WORDS.read_text(encoding="utf-8"))
+    if change == "replacement across words":
+        step = {"type": "Replace", "pattern": {"String": "w y"}, "content": ""}
+        description["normalizer"]["normalizers"].append(step)
+    else:
+        last = description["added_tokens"][-1]
+        description["added_tokens"].append(last | {"id": last["id"] + 1, "content": "ewyor"})
+    path, value = tmp_path / "changed.json", "New \n York or newyork"
+    path.write_text(json.dumps(description))
+    assert both(path)[0].encode(pa.array([value])).to_pylist() == [by_library(path, value)[0]]
+
+
 def test_the_job_gives_digests_of_the_ids_and_of_the_decoded_text(spark, small_folder):
     expected = []
     for row in pq.read_table(f"{small_folder}/documents.parquet").to_pylist():
