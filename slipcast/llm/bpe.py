@@ -7,7 +7,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 
 from slipcast.llm.blocks import Columns, map_blocks
@@ -66,7 +67,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 class Tokenizer:
     """A byte-level BPE tokenizer. Options of the file format that it does not implement raise ``ValueError``.
 
-    It uses Python's Unicode tables. A tool with other versions of them may treat a recently added character otherwise.
+    Unicode versions disagree about recently added characters. Text that has any is therefore normalized and split
+    with the tables of the ``tokenizers`` library, which defines the format, and other text with Python's faster ones.
     """
 
     def __init__(self, path: str | Path):
@@ -95,7 +97,9 @@ class Tokenizer:
             and all(step["type"] != "Replace" for step in within_words)
             and not any(map(str.isspace, "".join(self.special_ids)))
         )
-        self.normalizers = [_normalizer(step) for step in (within_words if self.by_word else normalizing)]
+        normalizing = within_words if self.by_word else normalizing
+        self.normalizers = [_normalizer(step) for step in normalizing]
+        self.library_steps = _library_steps(normalizing, self.pattern.pattern)
 
         # Without a decoder, the format writes the vocabulary strings as they are, with spaces between them.
         strings = [tokens.get(number) for number in range(self.n_ids)]
@@ -113,7 +117,7 @@ class Tokenizer:
             pieces, bounds = self._pieces_of_words(units.vocabulary)
         else:
             units = Words(texts.fill_null(""), np.arange(len(texts)), np.arange(len(texts) + 1))
-            by_text = [self._pieces(text) for text in units.vocabulary.to_pylist()]
+            by_text = list(map(self._pieces, units.vocabulary.to_pylist(), _has_new_characters(units.vocabulary)))
             pieces, bounds = chain.from_iterable(by_text), offsets_of(list(map(len, by_text)))
         encoded = [self._recent.get(piece) or self._remember(piece) for piece in pieces]
         ids = np.frombuffer(b"".join(encoded), np.intc)
@@ -167,37 +171,42 @@ class Tokenizer:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-    def _pieces(self, text: str) -> list[str | int]:
+    def _pieces(self, text: str, is_new: bool) -> list[str | int]:
         """The pieces within which bytes merge, and the ids of special tokens, which are cut out before normalizing."""
         pieces = []
         for place, part in enumerate(self._special_pattern.split(text)):
             if place % 2:
                 pieces.append(self.special_ids[part])
-                continue
-            for normalize in self.normalizers:
-                part = normalize(part)
-            pieces += self.pattern.findall(part)
+            elif is_new:
+                normalized = self.library_steps.normalizer.normalize_str(part)
+                pieces += [piece for piece, _ in self.library_steps.pre_tokenizer.pre_tokenize_str(normalized)]
+            else:
+                for normalize in self.normalizers:
+                    part = normalize(part)
+                pieces += self.pattern.findall(part)
         return pieces
 
     def _pieces_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' pieces and where each word's begin. A word of the letters a to z is one piece as it stands."""
         is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
         is_plain &= not any(map(str.isalpha, self.special_ids))
+        is_new = _has_new_characters(words)
+        is_other = ~is_plain & ~is_new
         words, n_pieces = words.to_numpy(zero_copy_only=False), np.ones(len(words), np.int64)
-        other_pieces, other_bounds = self._split_together(words[~is_plain])
-        n_pieces[~is_plain] = np.diff(other_bounds)
+        new_pieces, n_pieces[is_new] = self._split_together(words[is_new], is_new=True)
+        other_pieces, n_pieces[is_other] = self._split_together(words[is_other], is_new=False)
         pieces = np.repeat(words, n_pieces)
-        pieces[np.repeat(~is_plain, n_pieces)] = other_pieces
+        pieces[np.repeat(is_new, n_pieces)], pieces[np.repeat(is_other, n_pieces)] = new_pieces, other_pieces
         return pieces, offsets_of(n_pieces)
 
-    def _split_together(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' pieces and where each word's begin. They are split in one go, parted by a mark that none has."""
+    def _split_together(self, words: np.ndarray, is_new: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words' pieces and how many each word has. They are split in one go, parted by a mark that none has."""
         mark, letters = PRIVATE_CHARACTER, "".join(words)
         while mark in letters:
             mark += mark
-        pieces = np.array(self._pieces(f" {mark} ".join(["", *words, ""])), object)
+        pieces = np.array(self._pieces(f" {mark} ".join(["", *words, ""]), is_new), object)
         marks = np.flatnonzero(pieces == mark)
-        return np.delete(pieces, marks), marks - np.arange(len(marks))
+        return np.delete(pieces, marks), np.diff(marks) - 1
 
     def _remember(self, piece: str | int) -> bytes:
         """The packed ids of a piece that is not among the recent ones."""
@@ -230,6 +239,28 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     return partial(regex.sub, pattern, step["content"].replace("\\", "\\\\"))
 
 
+def _library_steps(normalizing: list[dict], pattern: str) -> tokenizers.Tokenizer:
+    """A tokenizer of the library that has no vocabulary, only these normalizing steps and this split."""
+    description = {
+        "normalizer": {"type": "Sequence", "normalizers": normalizing},
+        "pre_tokenizer": {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+        "model": {"type": "BPE", "vocab": {}, "merges": []},
+    }
+    return tokenizers.Tokenizer.from_str(json.dumps(description))
+
+
+@cache
+def _new_character() -> str:
+    """A pattern for any character but those that the basic plane had in Unicode 3.2."""
+    is_old = [unicodedata.ucd_3_2_0.category(chr(point)) not in ("Cn", "Cs") for point in range(0x10000)]
+    runs = np.flatnonzero(np.diff(is_old, prepend=False, append=False)).reshape(-1, 2)
+    return "[^" + "".join(rf"\x{{{start:x}}}-\x{{{end - 1:x}}}" for start, end in runs) + "]"
+
+
+def _has_new_characters(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _new_character()).to_numpy(zero_copy_only=False)
+
+
 def _lower_case(text: str) -> str:
     """The format lowers letter by letter, whereas Python would give a sigma at a word's end its final form."""
     return text.replace("Σ", "σ").lower()

@@ -1,12 +1,14 @@
 import hashlib
 import json
 import os
+import sys
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +22,7 @@ WORDS, BYTES = (Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_4
 FRAGMENTS = [
     *"aeinst AZ'19.!<|>\t\n\r\x00\x0b\x1c\x85\xa0\xad\u2003\u200b\u3000\ufeff\ue000",
     *"ßẞİıΣσéÉ½٣漢한🚀\u0301\u0338\u1100\u1161",
+    *"\u1c89\u1df9\ua7cb\U00010d50\U000113c2\U000323b0",
     *("'ll", "'S", "the", "aaaa", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -44,6 +47,19 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(path, texts):
     assert list(zip(ids.to_pylist(), ours.decode(ids))) == [by_library(path, value) for value in texts]
 
 
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_characters_are_classed_lowered_and_reordered_as_by_the_library(path):
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    # Ideographs and syllables come in long uniform runs, of which every 50th is enough.
+    runs = r"\p{Han}\p{Hangul}\p{Tangut}"
+    characters = regex.findall(rf"[^\p{{Cn}}\p{{Co}}\p{{Cs}}{runs}]", every) + regex.findall(f"[{runs}]", every)[::50]
+    texts = [f"a{character}1 q\u0301{character}\u0323" for character in characters]
+    ours, library = both(path)
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    encoded = zip(texts, ours.encode(pa.array(texts)).to_pylist(), expected)
+    assert [ascii(value) for value, ids, encoding in encoded if ids != encoding.ids] == []
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PIECES", 3)
     value = "one, two. three one! four five two? six one"
