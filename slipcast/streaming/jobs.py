@@ -22,7 +22,7 @@ from slipcast.operators.worklogs import BOOKING_TOTALS, project_days
 from slipcast.sources.keyed_table import KeyedTable
 from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY
 from slipcast.sources.scratch import materialize, scratch_folder
-from slipcast.sources.tracker import Tracker, table_path
+from slipcast.sources.tracker import Tracker
 from slipcast.streaming.runner import follow, read_stream
 
 STATE_COLUMNS = ("status", ESTIMATE, SPENT, "cod_epic", "cod_sprint")
@@ -55,24 +55,38 @@ def stream_issue_facts(
 ) -> DataFrame:
     """The issue facts, while issues and their links arrive on separate streams in any order.
 
-    A stream-to-stream join would have to remember every link. Aggregating the union of the streams remembers one
-    record per issue: the issue itself, its lowest link so far, and whether any link has reached a project.
+    A stream-to-stream join would have to remember every link. The table ``arrivals`` remembers one record per issue:
+    the issue itself, its lowest link so far, and whether any link has reached a project. Skew is measured on each
+    batch, so a release that suddenly gets many links is spread over tasks at once.
     """
     output = output or scratch_folder(spark, "issue-facts")
     tracker = Tracker.from_folder(spark, folder)
     sprints = linking.sprint_projects(tracker.sprints, tracker.projects)
-    issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS)
-    links_so_far = spark.read.schema(LINK.schema).parquet(table_path(folder, LINK))
-    links = linking.known_links(read_stream(spark, folder, LINK), tracker.versions, tracker.projects, links_so_far)
-    own_columns = [F.max(name).alias(name) for name in issues.columns[1:]]
-    arrivals = union_all([issues, links]).groupBy("cod_issue").agg(*own_columns, *linking.first_link())
-
-    def facts(rows: DataFrame) -> DataFrame:
-        return linking.with_project(rows.where("owned"), sprints).select(*linking.FACT_COLUMNS)
-
-    table = KeyedTable(spark, f"{output}/facts", ["cod_issue"])
-    follow(arrivals, lambda rows, batch: table.apply(batch, facts(materialize(rows))), output, interval)
-    table.initialize(lambda: facts(spark.createDataFrame([], arrivals.schema)))
+    issues = read_stream(spark, folder, ISSUE).select(*linking.ISSUE_COLUMNS, F.lit(False).alias("is_link"))
+    stream = union_all([issues, read_stream(spark, folder, LINK).withColumn("is_link", F.lit(True))])
+    arrivals, table = (KeyedTable(spark, f"{output}/{name}", ["cod_issue"]) for name in ("arrivals", "facts"))
+
+    def merged(*parts: DataFrame) -> DataFrame:
+        own_columns = [F.max(name).alias(name) for name in linking.ISSUE_COLUMNS[1:]]
+        return union_all(parts).groupBy("cod_issue").agg(*own_columns, *linking.first_link())
+
+    def per_issue(rows: DataFrame) -> DataFrame:
+        links = linking.known_links(rows.where("is_link").select(*LINK.columns), tracker.versions, tracker.projects)
+        return merged(rows.where("NOT is_link"), links)
+
+    def facts(records: DataFrame) -> DataFrame:
+        return linking.with_project(records.where("owned"), sprints).select(*linking.FACT_COLUMNS)
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        records = materialize(per_issue(materialize(rows)))
+        if arrivals.exists():
+            # Merging a row twice changes nothing, so a repeated batch may see what its first attempt stored.
+            records = materialize(merged(records, arrivals.read_around(records).join(records, "cod_issue", "semi")))
+        arrivals.apply(batch, records)
+        table.apply(batch, facts(records))
+
+    follow(stream, apply, output, interval)
+    table.initialize(lambda: facts(per_issue(spark.createDataFrame([], stream.schema))))
     return table.read()
 
 

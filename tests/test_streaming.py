@@ -2,12 +2,15 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from slipcast.operators import joins
 from slipcast.plans import changes, changes_sql, features_sql, linking_sql
 from slipcast.sources.keyed_table import KeyedTable
 from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY, SchemaError
@@ -97,6 +100,24 @@ def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tm
     assert_matches_sql(running.result(), jobs_sql.ISSUE_STATES, folder)
 
 
+def test_a_release_that_turns_hot_is_measured_in_its_own_batch(spark, tmp_path, no_broadcasts, monkeypatch):
+    tables, measure, measured = awkward_tables(), joins.hot_key_shares, []
+    links = [link for link in tables[LINK] if None not in (link["cod_version"], link["cod_issue"])]
+    ((version, _),) = Counter(link["cod_version"] for link in links).most_common(1)
+    earlier = [link for link in links if link["cod_version"] != version]
+    folder, output = write_tables(tmp_path / "tables", tables | {LINK: earlier}), str(tmp_path / "output")
+    jobs.stream_issue_facts(spark, folder, output)
+
+    def record(keys):
+        measured.append(measure(keys))
+        return measured[-1]
+
+    monkeypatch.setattr(joins, "hot_key_shares", record)
+    add_file(folder, LINK, [link for link in links if link["cod_version"] == version])
+    assert_matches_sql(jobs.stream_issue_facts(spark, folder, output), linking_sql.ISSUE_FACTS, folder)
+    assert {spark.range(version, version + 1).select(F.xxhash64("id")).first()[0]: 1.0} in measured
+
+
 def test_streamed_risks_equal_one_pass_over_the_final_issues(spark, tmp_path):
     result, folder = run_in_instalments(spark, jobs.stream_delay_risk, [ISSUE_UPDATE], tmp_path)
     rows = result.collect()
