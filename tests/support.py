@@ -38,9 +38,8 @@ def write_tables(folder, rows_by_table):
 def run_sql(sql, folder):
     """The column names and rows that DuckDB gives for a query over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(table_path(folder, table))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
