@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.llm.blocks import Columns, map_blocks
-from slipcast.llm.edit_search import WINDOW_WORDS, EditIndex, symbols_of
+from slipcast.llm.edit_search import ITEM_WORDS, EditIndex, symbols_of
 from slipcast.llm.words import Words
 from slipcast.operators.ranking import running_sums
 from slipcast.sources.scratch import materialize
@@ -24,7 +24,7 @@ from slipcast.sources.scratch import materialize
 # The text of one slice of the benchmark, give or take an item. Its index is about twenty times as large.
 SLICE_BYTES = 4 << 20
 ITEM_BYTES = 16
-MIN_ITEM_WORDS = WINDOW_WORDS[0]
+MIN_ITEM_WORDS = ITEM_WORDS[0]
 MAX_PART_WORDS = 72
 MATCHES = "array<struct<item_id: bigint, edits: int, end_word: bigint>>"
 

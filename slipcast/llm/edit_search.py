@@ -5,6 +5,9 @@ under it, and a coin that depends on the step and that symbol says whether it mo
 fall out of step at an edit and soon back into it, so few edits become a small Hamming distance. A few sampled
 coordinates of the walk make a key, and the whole is repeated with other coins until misses are rare enough (Zhang and
 Zhang, "EmbedJoin", 2017). Symbols are 32-bit hashes of words, and 0 pads a sequence.
+
+Walks seldom get back into step after a gap of many words. So an item is indexed by short windows that cover it from its
+first word to its last: however the edits lie, one of the windows has only a few of them.
 """
 
 from __future__ import annotations
@@ -19,13 +22,15 @@ import numpy as np
 from slipcast.functions.draws import SEED
 from slipcast.llm.words import MULTIPLIER, Words, count_pairs, ngram_hashes, ranges
 
-# An item is embedded up to the largest of these lengths that it fills, so that few sizes of window serve all items.
-WINDOW_WORDS = sorted({round(5 * 1.25**step) for step in range(12)})
+# An item goes with the largest of these lengths that it fills, so that few tables serve all items.
+ITEM_WORDS = sorted({round(5 * 1.25**step) for step in range(12)})
 SAMPLED_COORDINATES = 3
 # A walk needs two steps a word on average. Coordinates are sampled where it has rarely run out of words.
 STEPS_PER_WORD = 1.5
 MAX_REPETITIONS = 2048
 CALIBRATION_PAIRS = 500
+# How many words a deletion, an insertion and a replacement remove and add.
+EDIT_KINDS = ((1, 0), (0, 1), (1, 1))
 GRAM_WORDS = (3, 2)
 WALKS_AT_ONCE = 1 << 15
 
@@ -62,36 +67,57 @@ class Walks:
 
 @cache
 def calibrated_walks(n_words: int, n_edits: int, recall: float) -> Walks:
-    """As few repetitions as find a share ``recall`` of random sequences after ``n_edits`` random edits."""
+    """As few repetitions as find a share ``recall`` of random windows after each pattern of ``n_edits`` edits."""
     generator = np.random.default_rng(SEED)
     sequences = generator.integers(1, 2**32, (CALIBRATION_PAIRS, n_words + n_edits), np.uint32)
-    edited = sequences.tolist()
-    for sequence in edited:
-        for place, kind, symbol in generator.integers([0, 0, 1], [n_words, 3, 2**32], (n_edits, 3)).tolist():
-            n_removed, added = ((1, []), (0, [symbol]), (1, [symbol]))[kind]
-            sequence[place : place + n_removed] = added
-    copies = np.array([sequence[:n_words] for sequence in edited], np.uint32)
+    edited = [list(_edited_windows(sequence, n_words, n_edits, generator)) for sequence in sequences.tolist()]
+    by_pattern = np.array(edited, np.uint32).swapaxes(0, 1)
     n_repetitions = 64
     while n_repetitions <= MAX_REPETITIONS:
         walks = Walks.draw(n_words, n_repetitions)
-        found = np.logical_or.accumulate(walks.keys(sequences[:, :n_words]) == walks.keys(copies), axis=1)
-        if (needed := np.searchsorted(found.mean(axis=0), recall) + 1) <= n_repetitions:
+        keys = walks.keys(sequences[:, :n_words])
+        shares = [np.logical_or.accumulate(keys == walks.keys(copies), axis=1).mean(axis=0) for copies in by_pattern]
+        if (needed := np.searchsorted(np.min(shares, axis=0), recall) + 1) <= n_repetitions:
             return Walks(walks.coins[:, :needed], walks.is_sampled[:, :needed])
         n_repetitions *= 2
     raise ValueError(f"{MAX_REPETITIONS} repetitions do not reach a recall of {recall}; allow fewer edits.")
 
 
-class WindowIndex:
-    """The LSH tables of the items that share one size of window."""
+def _edited_windows(sequence: list[int], n_words: int, n_edits: int, generator: np.random.Generator) -> Iterator[list]:
+    """The first ``n_words`` symbols after scattered edits, then after one run of edits of each kind."""
+    new, places = generator.integers([[1], [0]], [[2**32], [n_words]], (2, n_edits + 1)).tolist()
+    scattered, start = list(sequence), places.pop()
+    for place, kind, symbol in zip(places, generator.integers(len(EDIT_KINDS), size=n_edits), new):
+        n_removed, n_added = EDIT_KINDS[kind]
+        scattered[place : place + n_removed] = [symbol] * n_added
+    yield scattered[:n_words]
+    for n_removed, n_added in EDIT_KINDS:
+        yield (sequence[:start] + new[: n_added * n_edits] + sequence[start + n_removed * n_edits :])[:n_words]
+
 
-    def __init__(self, n_words: int, items: dict[int, np.ndarray], max_edits: np.ndarray, recall: float):
-        numbers = np.array(list(items), np.int32)
-        lengths, edits = np.array([len(item) for item in items.values()]), max_edits[numbers]
+def _window_offsets(item_words: int, n_words: int) -> list[int]:
+    """Where an item's windows start: side by side from its first word on, and likewise back from its last."""
+    last = item_words - n_words
+    return sorted({*range(0, last + 1, n_words), *range(last, -1, -n_words)})
+
+
+class WindowIndex:
+    """The LSH tables of items of similar length, each covered by windows of ``n_words``."""
+
+    def __init__(self, items: dict[int, np.ndarray], max_edits: np.ndarray, recall: float):
+        lengths, edits = np.array([len(item) for item in items.values()]), max_edits[list(items)]
+        # Of the windows that lie side by side, one has no more than an equal share of the edits. Take the longest
+        # windows that bring this share down to one edit, or as near to that as any do.
+        sizes = range(SAMPLED_COORDINATES, lengths.min() + 1)
+        shares = {size: int((edits // (lengths // size)).max()) for size in sizes}
+        n_words = min(shares, key=lambda size: (max(1, shares[size]), -size))
         self.n_words, self.longest_match = n_words, int((lengths + edits).max())
-        self.walks = calibrated_walks(n_words, int(np.ceil(edits * n_words / lengths).max()), recall)
-        keys = self.walks.keys(np.array([item[:n_words] for item in items.values()]))
+        self.walks = calibrated_walks(n_words, shares[n_words], recall)
+        windows = [(number, offset) for number, item in items.items() for offset in _window_offsets(len(item), n_words)]
+        self.owners, self.offsets = np.array(windows, np.int32).T
+        keys = self.walks.keys(np.array([items[number][offset : offset + n_words] for number, offset in windows]))
         order = np.argsort(keys, axis=None)
-        self.keys, self.owners = keys.ravel()[order], numbers[order // keys.shape[1]]
+        self.keys, self.windows = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
         # An edit spoils at most q of an item's q-grams, so a match keeps at least this many.
         self.min_grams = [int((lengths - q + 1 - q * edits).min()) for q in GRAM_WORDS]
         self.has_gram = np.zeros(1 << int(64 * lengths.sum()).bit_length(), bool)
@@ -100,7 +126,7 @@ class WindowIndex:
                 self.has_gram[grams[: 1 - q] & len(self.has_gram) - 1] = True
 
     def candidates(self, symbols: np.ndarray, grams: list[np.ndarray], text_ends: np.ndarray) -> Iterator[tuple]:
-        """The items and window starts that have a key in common, as pairs of arrays."""
+        """For windows with a key in common: the item, the start in the texts and the offset in the item, as arrays."""
         starts = self._possible_starts(grams)
         n_at_once = max(1, WALKS_AT_ONCE // self.walks.coins.shape[1])
         for first in range(0, len(starts), n_at_once):
@@ -110,43 +136,48 @@ class WindowIndex:
             firsts = self.keys.searchsorted(keys)
             found = np.nonzero(self.keys.take(firsts, mode="clip") == keys)
             sizes = self.keys.searchsorted(keys[found], side="right") - firsts[found]
-            yield count_pairs(self.owners[ranges(firsts[found], sizes)], np.repeat(some[found[0]], sizes))[:2]
+            windows, at, _ = count_pairs(self.windows[ranges(firsts[found], sizes)], np.repeat(some[found[0]], sizes))
+            yield self.owners[windows], at, self.offsets[windows]
 
     def _possible_starts(self, grams: list[np.ndarray]) -> np.ndarray:
-        """Skip the windows that provably match no item, since too few q-grams from there on occur in any."""
+        """Skip the windows that provably lie in no match, since too few q-grams around them occur in any item."""
         is_possible = np.ones(len(grams[0]), bool)
         for hashes, needed in zip(grams, self.min_grams):
             is_known = np.pad(self.has_gram.take(hashes & len(self.has_gram) - 1), (1, self.longest_match - 1))
             before = np.cumsum(is_known, dtype=np.int32)
             is_possible &= before[self.longest_match :] - before[: -self.longest_match] >= needed
-        return np.flatnonzero(is_possible)
+        # A window can start anywhere in a match.
+        before = np.cumsum(np.pad(is_possible, (self.longest_match, 0)), dtype=np.int32)
+        return np.flatnonzero(before[self.longest_match :] > before[: -self.longest_match])
 
 
 class EditIndex:
-    """Items of at least ``WINDOW_WORDS[0]`` symbols, each of which matches up to ``edit_rate`` edits per symbol."""
+    """Items of at least ``ITEM_WORDS[0]`` symbols, each of which matches up to ``edit_rate`` edits per symbol."""
 
     def __init__(self, items: Sequence[np.ndarray], edit_rate: float, recall: float):
         self.items = items
         self.max_edits = np.array([int(len(item) * edit_rate + 1e-9) for item in items])
-        by_window = defaultdict(dict)
+        by_length = defaultdict(dict)
         for number, item in enumerate(items):
-            by_window[max(size for size in WINDOW_WORDS if size <= len(item))][number] = item
-        self.tables = [WindowIndex(size, members, self.max_edits, recall) for size, members in by_window.items()]
+            by_length[max(size for size in ITEM_WORDS if size <= len(item))][number] = item
+        self.tables = [WindowIndex(members, self.max_edits, recall) for members in by_length.values()]
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Verified matches: the text's row, the item's number, their edit distance and where the match ends."""
         symbols = symbols_of(words)
         grams, text_ends = _grams(symbols), words.offsets[1:][words.rows]
         for table in self.tables:
-            for items, starts in table.candidates(symbols, grams, text_ends):
-                # Windows close to each other are verified as one stretch.
+            for items, places, offsets in table.candidates(symbols, grams, text_ends):
+                # Windows that put the start of their item close to each other are verified as one stretch.
+                items, starts, _ = count_pairs(items, np.maximum(places - offsets, words.offsets[words.rows[places]]))
                 rows, reach = words.rows[starts], table.longest_match
                 is_apart = (np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(starts) > reach)
                 for near in np.split(np.arange(len(items)), np.flatnonzero(is_apart) + 1) if len(items) else []:
                     item, row = int(items[near[0]]), int(rows[near[0]])
                     text_start, text_end = words.offsets[row : row + 2].tolist()
-                    start = max(text_start, int(starts[near[0]]) - table.n_words)
-                    stretch = symbols[start : min(text_end, starts[near[-1]] + reach + table.n_words)]
+                    slack = table.n_words + int(self.max_edits[item])
+                    start = max(text_start, int(starts[near[0]]) - slack)
+                    stretch = symbols[start : min(text_end, starts[near[-1]] + reach + slack)]
                     distance, end = closest_substring(self.items[item].tolist(), stretch.tolist())
                     if distance <= self.max_edits[item]:
                         yield row, item, distance, start - text_start + end

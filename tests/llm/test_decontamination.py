@@ -70,6 +70,22 @@ def test_edited_quotes_are_found_at_the_target_recall_with_exact_distances(spark
     assert actual <= expected and len(actual) >= Tolerance().recall * len(expected) >= 190
 
 
+@pytest.mark.parametrize(("removes", "adds"), [(True, False), (False, True), (True, True)])
+def test_quotes_with_all_their_edits_in_one_clause_are_found(spark, removes, adds):
+    # The items and their altered quotes are made up for the test.
+    items, texts = [prose(length, length) for length in (10, 17, 25, 40, 47, 57, 72)], []
+    for number, item in enumerate(items):
+        n_edits = len(item) // 5
+        for place in range(len(item) - n_edits * removes + 1):
+            quote = item[:place] + ["aside"] * n_edits * adds + item[place + n_edits * removes :]
+            texts.append((number, prose(place % 3 * 15, "before") + quote + prose(place % 2 * 15, "after")))
+    docs = documents(spark, [(key, " ".join(words)) for key, (_, words) in enumerate(texts)])
+    found = by_id(find_contamination(docs, benchmark(spark, enumerate(map(" ".join, items)))))
+    for key, (number, words) in enumerate(texts):
+        distances = table_distances(items[number], words)
+        assert found[key].matches == [(number, min(distances), distances.index(min(distances)))]
+
+
 @pytest.mark.parametrize("slice_bytes", [300, decontamination.SLICE_BYTES])
 def test_odd_items_and_documents_in_one_slice_or_many(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(decontamination, "SLICE_BYTES", slice_bytes)
