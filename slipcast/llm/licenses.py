@@ -2,13 +2,13 @@
 
 The scan is one projection: the templates are literals of the plan, and nothing is joined or shuffled. One pass over a
 text's words finds the bigrams that it has in common with any template. No passage has others, so only a text with
-enough of them for some template is cut into passages.
+enough of them for some template is cut into passages and windows.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 import regex
@@ -19,7 +19,9 @@ from slipcast.llm.license_templates import TEMPLATES, Template
 
 MAX_TEMPLATE_CHARS = 8 << 20
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
-SENTENCE_BREAK = r"[\n\r]|[.!?]\s"
+WORD_AND_GAP = r"[\p{L}\p{N}]*[^\p{L}\p{N}]*"
+FULL_STOP = r"[.!?]\s"
+SENTENCE_BREAK = rf"[\n\r]|{FULL_STOP}"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -30,6 +32,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     ignored. Each such passage takes its closest template if that reaches ``min_dice``. ``license`` is that of the
     passage which shares the most bigrams with its template. Ties go to the closer match, then to the first name.
 
+    Other words in a notice's sentence do not hide it: each template is also compared with the windows of its own
+    length that start at one of its bigrams. A window may span lines, but a full stop only if its template has several
+    sentences. It counts as a passage unless an overlapping window matches some of the same bigrams more closely.
+
     Without a match, as for a null or empty text, ``license`` and ``dice`` are null and ``licenses`` is empty. A null
     ``doc_id`` and repeated rows pass through, and other columns are ignored.
     """
@@ -37,10 +43,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("min_dice must be above 0 and at most 1.")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError("The templates are too large to travel with every task.")
-    compiled = [{"license": template.license, "bigrams": _template_bigrams(template.text)} for template in templates]
+    compiled = [_compile(template) for template in templates]
     if not compiled or not all(template["bigrams"] for template in compiled):
         raise ValueError("A scan needs templates, each of at least two words.")
-    table = F.from_json(F.lit(json.dumps(compiled)), "array<struct<license: string, bigrams: array<string>>>")
+    fields = "license: string, bigrams: array<string>, n_words: int, is_sentence: boolean"
+    table = F.from_json(F.lit(json.dumps(compiled)), f"array<struct<{fields}>>")
     known = _sql_list(bigram for template in compiled for bigram in template["bigrams"])
     vocabulary = _sql_list(word for template in compiled for bigram in template["bigrams"] for word in bigram.split())
 
@@ -49,22 +56,30 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     places = F.expr(
         f"filter(sequence(0, size(words) - 1), at -> words[at] IN {vocabulary} AND get(words, at + 1) IN {vocabulary})"
     )
-    in_common = F.array_distinct(F.transform(places, lambda at: F.array_join(F.slice("words", at + 1, 2), " ")))
+    in_common = F.array_distinct(F.transform("places", _bigram_at))
     has_enough = F.exists(table, lambda template: _has_enough(F.col("in_common"), template, min_dice))
     is_mostly_known = F.expr(f"transform(bigrams, own -> 2 * size(filter(own, one -> one IN {known})) >= size(own))")
     # Sentences that do not read like a template become the breaks between runs.
     in_runs = F.zip_with("sentences", is_mostly_known, lambda sentence, stays: F.when(stays, sentence).otherwise("\n"))
     passages = F.concat("sentences", F.split(F.array_join(in_runs, " "), "\n"), F.array(F.array_join("sentences", " ")))
     closest = F.transform(F.transform(F.array_distinct(passages), _bigrams), lambda own: _closest(own, table, min_dice))
+    possible = F.filter(table, lambda template: _has_enough(F.col("in_common"), template, min_dice))
+    windows = _let(possible, lambda some: _window_matches(some, min_dice))
     ranked = F.transform("matches", lambda match: F.struct(-match.shared, -match.dice, match.alias("match")))
     best = F.array_min(ranked).match
     return (
         docs.select("doc_id", lowered.alias("text"))
         .withColumn("words", F.split("text", NOT_A_WORD))
-        .select("doc_id", "text", in_common.alias("in_common"))
-        .select("doc_id", F.when(has_enough, sentences).alias("sentences"))
+        .withColumn("places", places)
+        .withColumn("in_common", in_common)
+        .withColumn("has_enough", has_enough)
+        .select(
+            "doc_id",
+            F.when(F.col("has_enough"), sentences).alias("sentences"),
+            F.when(F.col("has_enough"), windows).alias("windows"),
+        )
         .withColumn("bigrams", F.transform("sentences", _bigrams))
-        .select("doc_id", F.coalesce(F.array_compact(closest), F.array()).alias("matches"))
+        .select("doc_id", F.coalesce(F.concat(F.array_compact(closest), "windows"), F.array()).alias("matches"))
         .select(
             "doc_id",
             best.license.alias("license"),
@@ -74,9 +89,23 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     )
 
 
-def _template_bigrams(text: str) -> list[str]:
-    words = regex.sub(NOT_A_WORD, " ", text.lower().replace("licenc", "licens")).split()
-    return sorted({f"{first} {second}" for first, second in pairwise(words)})
+def _compile(template: Template) -> dict:
+    words = regex.sub(NOT_A_WORD, " ", template.text.lower().replace("licenc", "licens")).split()
+    return {
+        "license": template.license,
+        "bigrams": sorted({f"{first} {second}" for first, second in pairwise(words)}),
+        "n_words": len(words),
+        "is_sentence": not regex.search(FULL_STOP, template.text.strip()),
+    }
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` reads it."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def _bigram_at(place: Column) -> Column:
+    return F.array_join(F.slice("words", place + 1, 2), " ")
 
 
 def _has_enough(bigrams: Column, template: Column, min_dice: float) -> Column:
@@ -118,3 +147,52 @@ def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
         return F.when(value >= min_dice, F.struct(-value, match.alias("match")))
 
     return F.array_min(F.transform(F.transform(F.filter(templates, could_match), scored), ranked)).match
+
+
+def _window_matches(templates: Column, min_dice: float) -> Column:
+    """The matches of the windows of ``text`` that start at ``places``, less those that a closer one explains."""
+
+    def closest(spans: Column) -> Column:
+        found = F.transform("places", lambda at, number: _closest_window(spans, at, number, templates, min_dice))
+        return F.filter(found, lambda window: window.isNotNull())
+
+    def unbeaten(windows: Column) -> Column:
+        reach = F.array_max(templates.n_words)
+
+        def stays(own: Column, number: Column) -> Column:
+            near = F.slice(windows, F.greatest(number + 1 - reach, F.lit(1)), 2 * reach + 1)
+            return ~F.exists(near, lambda other: _beats(other, own))
+
+        return F.filter(windows, stays).match
+
+    return _let(_let(F.regexp_extract_all("text", F.lit(WORD_AND_GAP), 0), closest), unbeaten)
+
+
+def _closest_window(spans: Column, at: Column, number: Column, templates: Column, min_dice: float) -> Column:
+    """The best window from word ``at``, entry ``number`` of ``places``, or null. A span is a word and its gap."""
+
+    def could_match(template: Column) -> Column:
+        n_needed = F.greatest(F.ceil(min_dice * F.size(template.bigrams) - 1e-9).cast("int"), F.lit(1))
+        is_dense = F.get("places", number + n_needed - 1) < at + template.n_words - 1
+        return F.when(is_dense, F.array_contains(template.bigrams, _bigram_at(at)))
+
+    def scored(template: Column) -> Column:
+        window = F.array_join(F.slice(spans, at + 1, template.n_words), "")
+        window = F.when(template.is_sentence, F.split(window, FULL_STOP)[0]).otherwise(window)
+        return _let(_bigrams(F.regexp_replace(window, NOT_A_WORD, " ")), lambda bigrams: ranked(bigrams, template))
+
+    def ranked(bigrams: Column, template: Column) -> Column:
+        shared, n_wanted = F.array_intersect(bigrams, template.bigrams), F.size(template.bigrams)
+        # A window that ends early counts at full size, or the mere beginning of a notice would pass for all of it.
+        dice = 2 * F.size(shared) / (F.greatest(F.size(bigrams), n_wanted) + n_wanted)
+        match = F.struct(template.license.alias("license"), dice.alias("dice"), F.size(shared).alias("shared"))
+        rank = F.struct(-dice, -F.size(shared), template.license)
+        fields = {"rank": rank, "start": at, "end": at + template.n_words, "bigrams": shared, "match": match}
+        return F.when(dice >= min_dice, F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+    return F.array_min(F.transform(F.filter(templates, could_match), scored))
+
+
+def _beats(other: Column, own: Column) -> Column:
+    overlaps = (other.start < own.end) & (own.start < other.end)
+    return overlaps & (other.rank < own.rank) & F.arrays_overlap(other.bigrams, own.bigrams)

@@ -18,6 +18,28 @@ def dice(ours, theirs):
     return 2 * len(ours & theirs) / (len(ours) + len(theirs))
 
 
+def best_match(words, sources, min_dice):
+    """The licence and Dice of one sentence, by comparing it and each of its windows with every template."""
+    whole, windows = [], {}
+    for source, template in zip(sources, TEMPLATES):
+        wanted = set(pairwise(source))
+        whole.append((-dice(words, source), template.license, len(wanted & set(pairwise(words)))))
+        for start in (start for start, bigram in enumerate(pairwise(words)) if bigram in wanted):
+            own = set(pairwise(words[start : start + len(source)]))
+            shared = own & wanted
+            rank = -2 * len(shared) / (max(len(own), len(wanted)) + len(wanted)), -len(shared), template.license
+            windows.setdefault(start, []).append((rank, start, start + len(source), shared))
+    closest = list(map(min, windows.values()))
+    loss, name, n_shared = min(whole)
+    ranks = [(loss, -n_shared, name)] + [
+        rank
+        for rank, start, end, shared in closest
+        if not any(rival < rank and low < end and start < high and shared & own for rival, low, high, own in closest)
+    ]
+    matches = sorted((lack, loss, name) for loss, lack, name in ranks if -loss >= min_dice)
+    return (matches[0][2], pytest.approx(-matches[0][1])) if matches else (None, None)
+
+
 def test_every_template_is_its_own_best_match(spark):
     found = by_id(scan_licenses(documents(spark, list(enumerate(template.text for template in TEMPLATES)))))
     assert [found[place][1:3] for place in range(len(TEMPLATES))] == [(template.license, 1.0) for template in TEMPLATES]
@@ -29,8 +51,7 @@ def test_pruning_loses_no_match_that_comparing_with_every_template_finds(spark,
     texts = [edited(words, len(words) // share, seed) for seed, words in enumerate(sources) for share in (4, 8, 16)]
     found = by_id(scan_licenses(documents(spark, list(enumerate(map(" ".join, texts)))), min_dice=min_dice))
     for place, words in enumerate(texts):
-        loss, name = min((-dice(words, source), template.license) for source, template in zip(sources, TEMPLATES))
-        assert found[place][1:3] == ((name, pytest.approx(-loss)) if -loss >= min_dice else (None, None))
+        assert found[place][1:3] == best_match(words, sources, min_dice)
     assert 0 < sum(row.license is None for row in found.values()) < len(texts)
 
 
@@ -52,6 +73,22 @@ def test_notices_and_headers_are_found_inside_other_text(spark):
     }
 
 
+def test_other_words_in_its_sentence_do_not_hide_a_notice(spark):
+    # The notices and their holders are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved": ["All-Rights-Reserved"],
+        "# Our small tool is released under\n# the ISC License for now and for ever": ["ISC"],
+        "Code is licensed under the MIT License, licensed under CC BY 4.0 is the rest": ["CC-BY-4.0", "MIT"],
+        "The guests gave up all rights. Reserved seats were sold at the door.": [],
+        "Some of our older tools are licensed under the GNU General Public License": [],
+    }
+    cases |= {f"{text(150, 1)} {one.text.strip().rstrip('.')} {text(150, 2)}": [one.license] for one in TEMPLATES}
+    found = by_id(scan_licenses(documents(spark, list(enumerate(cases)))))
+    for place, names in enumerate(cases.values()):
+        assert (found[place].licenses, found[place].dice) == (names, 1.0 if names else None)
+
+
 def test_equal_templates_tie_by_name(spark):
     templates = [Template("second", "free for all"), Template("first", "Free, for all.")]
     assert scan_licenses(documents(spark, [(1, "free for all")]), templates).collect() == [(1, "first", 1.0, ["first"])]
