@@ -31,11 +31,10 @@ MIN_LIFT = 3.0
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The fit sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, by ``max_terms`` terms."""
+    """The fit sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, by all telling terms."""
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_terms: int = 1_000
     n_steps: int = 600
     learning_rate: float = 0.1
     sparsity: float = 2e-4
@@ -72,7 +71,7 @@ class ToxicityModel:
         unlabelled = draw_ids(all_ids, training.max_unlabelled, "unlabelled").withColumn("label", F.lit(0))
         drawn = draw_ids(known.where("label = 1"), training.max_toxic, "toxic").union(unlabelled)
         sample = materialize(fetch_sample(docs.select("doc_id", "text"), drawn))
-        terms = _telling_terms(sample, prior, training.max_terms)
+        terms = _telling_terms(sample, prior)
         described = map_blocks(
             sample,
             lambda block: [block["doc_id"], block["label"], *_describe(block["text"], terms).to_columns()],
@@ -136,7 +135,8 @@ def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
 
 def _describe(texts: pa.Array, terms: pa.Array) -> SparseRows:
     words, every = Words.split(texts).folded(), np.arange(len(texts))
-    term_ids = np.array([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _term_forms(words.vocabulary)])
+    forms = _term_forms(words.vocabulary)
+    term_ids = np.stack(np.split(pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy(), len(forms)))
     hits = np.flatnonzero((term_ids >= 0).any(axis=0)[words.ids])
     found = term_ids[:, words.ids[hits]]
     rows, features, counts = count_pairs(np.broadcast_to(words.rows[hits], found.shape)[found >= 0], found[found >= 0])
@@ -161,13 +161,11 @@ def _count_terms(block: pa.RecordBatch) -> Columns:
     return [pa.concat_arrays(terms), *np.concatenate(counts).T]
 
 
-def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> pa.Array:
-    """The terms whose excess in the confirmed documents is the least likely to be chance."""
+def _telling_terms(sample: DataFrame, prior: float) -> pa.Array:
+    """All the terms in clear excess in the confirmed documents, in order. The sample's size bounds their number."""
     sizes = dict(sample.groupBy("label").count().collect())
     counts = map_blocks(sample, _count_terms, "term string, unlabelled bigint, confirmed bigint").dropna()
     confirmed, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * sizes[1] / (sizes[0] + 1)
-    lift = confirmed / expected
-    surprise = confirmed * F.log(lift) - confirmed + expected
-    ranked = counts.groupBy("term").agg(lift.alias("lift"), surprise.alias("surprise"))
-    telling = ranked.where(F.col("lift") > min(MIN_LIFT, prior**-0.5)).orderBy(F.desc("surprise"), "term")
-    return pa.array([row.term for row in telling.limit(max_terms).collect()], pa.string())
+    lifts = counts.groupBy("term").agg((confirmed / expected).alias("lift"))
+    telling = lifts.where(F.col("lift") > min(MIN_LIFT, prior**-0.5)).select("term")
+    return telling.toArrow()["term"].combine_chunks().cast(pa.string()).sort()

@@ -96,6 +96,18 @@ def test_toxicity_is_learned_from_a_few_confirmed_documents_and_no_clean_one(spa
     assert_scores_odd_rows(model, spark, no_documents)
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    # The insults are random letters, made up for the test. Each toxic document has only one of them.
+    generator = random.Random(0)
+    insults = ["".join(generator.choices("cdfghjqwxy", k=9)) for _ in range(400)]
+    rows = [(n, " ".join(prose(20, n) + [insults[n // 5 % 400]] * 3 * (n % 5 == 0))) for n in range(12_000)]
+    labels = labels_of(spark, [(number, 1) for number in range(0, 7_000, 5)], "toxic")
+    model = ToxicityModel.fit(documents(spark, rows), labels, prior=0.2)
+    clean = [text(20, f"unseen {insult}") for insult in insults]
+    toxic = [f"{own} {insult} {insult} {insult}" for own, insult in zip(clean, insults)]
+    assert ids_of(model.keep_clean(documents(spark, list(enumerate(clean + toxic)))).collect()) == list(range(400))
+
+
 def test_without_labels_scores_are_neutral(spark, no_documents):
     docs = documents(spark, [(1, "some text")])
     assert QualityModel.fit(no_documents, labels_of(spark, [], "quality")).score(docs).collect() == [(1, 0.5)]
