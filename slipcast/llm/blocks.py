@@ -44,6 +44,19 @@ def map_blocks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sc
     return _over_blocks(rows, lambda blocks: (as_batch(compute(block)) for block in blocks), schema)
 
 
+def map_numbered_blocks(
+    rows: DataFrame, compute: Callable[[int, pa.RecordBatch], Columns], schema: StructType | str
+) -> DataFrame:
+    """Like ``map_blocks``, with a number that no other block has. Store the result before relying on the numbers."""
+    as_batch = batch_builder(schema)
+
+    def process(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(blocks, TaskContext.get().partitionId() * BLOCKS_PER_TASK):
+            yield as_batch(compute(number, block))
+
+    return _over_blocks(rows, process, schema)
+
+
 def batch_builder(schema: StructType | str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that gives columns the names and types of a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -69,11 +82,33 @@ class StoredBlocks:
 
     def __init__(self, rows: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda block: block):
         self.schema = rows.schema
-        pack = partial(_pack_blocks, prepare)
-        self.table = store(_over_blocks(rows, pack, "block bigint, n_bytes bigint, rows binary"))
+        pack = partial(_pack_block, prepare)
+        self.table = store(map_numbered_blocks(rows, pack, "block bigint, n_bytes bigint, rows binary"))
         n_bytes = self.table.agg(F.sum("n_bytes")).first()[0] or 0
         self.n_shards = max(2, math.ceil(n_bytes / SHARD_BYTES))
 
+    def each(self, compute: Callable[[int, pa.RecordBatch], Columns], schema: StructType | str) -> DataFrame:
+        """Replace each block with ``compute(number, block)``. Nothing is shuffled."""
+        as_batch = batch_builder(schema)
+
+        def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
+                    yield as_batch(compute(number, _unpack_block(packed)))
+
+        return self.table.select("block", "rows").mapInArrow(process, schema)
+
+    def meet(
+        self, messages: DataFrame, compute: Callable[[int, pa.RecordBatch, pa.Table], Columns], schema: StructType | str
+    ) -> DataFrame:
+        """Replace each block with ``compute(number, block, received)``, given the messages that name it as ``block``."""
+        as_batch = batch_builder(schema)
+
+        def receive(stored: pa.Table, received: pa.Table) -> pa.Table:
+            return pa.table(as_batch(compute(stored["block"][0].as_py(), _unpack_block(stored["rows"][0]), received)))
+
+        return self.table.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(receive, schema)
+
     def totals(self, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> DataFrame:
         """Combine the values of each key over all blocks, for use in ``map``.
 
@@ -83,15 +118,13 @@ class StoredBlocks:
         shard_width = np.uint64(2**64 // self.n_shards + 1)
         question_schema = "block bigint, shard bigint, keys binary, values binary"
         answer_schema = "block bigint, shard bigint, changes binary, n_keys bigint, total bigint"
-        as_questions, as_answers = batch_builder(question_schema), batch_builder(answer_schema)
+        as_answers = batch_builder(answer_schema)
 
-        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
-                    keys, values = tally(_unpack_block(packed))
-                    shards, sizes = np.unique((keys // shard_width).astype(np.int64), return_counts=True)
-                    messages = _blobs(keys, offsets_of(sizes) * keys.itemsize), _pack(values, sizes)
-                    yield as_questions([np.full(len(shards), number), shards, *messages])
+        def ask(number: int, block: pa.RecordBatch) -> Columns:
+            keys, values = tally(block)
+            shards, sizes = np.unique((keys // shard_width).astype(np.int64), return_counts=True)
+            messages = _blobs(keys, offsets_of(sizes) * keys.itemsize), _pack(values, sizes)
+            return [np.full(len(shards), number), shards, *messages]
 
         def answer(questions: pa.Table) -> pa.Table:
             keys, values = _joined(questions["keys"]).view(np.int64), _unpack(questions["values"])
@@ -106,8 +139,7 @@ class StoredBlocks:
             addresses = [questions[name].to_numpy() for name in ("block", "shard")]
             return pa.table(as_answers([*addresses, changes, *summary]))
 
-        questions = self.table.select("block", "rows").mapInArrow(ask, question_schema)
-        return store(questions.groupBy("shard").applyInArrow(answer, answer_schema))
+        return store(self.each(ask, question_schema).groupBy("shard").applyInArrow(answer, answer_schema))
 
     def map(self, compute: Callable[..., Columns], schema: StructType | str, totals: Sequence[DataFrame]) -> DataFrame:
         """Replace each block with ``compute(block, row_keys, *to_totals)``.
@@ -115,30 +147,25 @@ class StoredBlocks:
         ``row_keys`` tell all rows apart, even equal ones. For each of ``totals`` there is a function that turns the
         values that its ``tally`` gave for this block into the totals over all blocks.
         """
-        as_batch = batch_builder(schema)
         n_totals = len(totals)
 
-        def finish(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block = _unpack_block(stored["rows"][0])
-            row_keys = (stored["block"][0].as_py() << ROW_BITS) + np.arange(len(block))
+        def finish(number: int, block: pa.RecordBatch, answers: pa.Table) -> Columns:
             answers = answers.sort_by("shard")
             to_totals = [_to_totals(answers.filter(pc.field("kind") == kind)["changes"]) for kind in range(n_totals)]
-            return pa.table(as_batch(compute(block, row_keys, *to_totals)))
+            return compute(block, (number << ROW_BITS) + np.arange(len(block)), *to_totals)
 
         answers = union_all(frame.drop("n_keys").withColumn("kind", F.lit(kind)) for kind, frame in enumerate(totals))
-        return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        return self.meet(answers, finish, schema)
 
     def without(self, row_keys: DataFrame) -> DataFrame:
         """The rows, if they were stored as they came in, except those named in the column ``row_key``."""
-        as_batch = batch_builder(self.schema)
 
-        def keep_others(stored: pa.Table, dropped: pa.Table) -> pa.Table:
-            block = _unpack_block(stored["rows"][0])
-            return pa.table(as_batch(block.take(np.delete(np.arange(len(block)), dropped["row"].to_numpy())).columns))
+        def keep_others(_: int, block: pa.RecordBatch, dropped: pa.Table) -> Columns:
+            return block.take(np.delete(np.arange(len(block)), dropped["row"].to_numpy())).columns
 
         key = F.col("row_key")
         places = row_keys.select(F.shiftright(key, ROW_BITS).alias("block"), (key % (1 << ROW_BITS)).alias("row"))
-        return self.table.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(keep_others, self.schema)
+        return self.meet(places, keep_others, self.schema)
 
 
 def _over_blocks(rows: DataFrame, process: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
@@ -160,13 +187,12 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _pack_blocks(prepare: Callable, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_block(prepare: Callable, number: int, block: pa.RecordBatch) -> Columns:
+    packed, prepared = pa.BufferOutputStream(), prepare(block)
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for number, block in enumerate(blocks, TaskContext.get().partitionId() * BLOCKS_PER_TASK):
-        packed, prepared = pa.BufferOutputStream(), prepare(block)
-        with pa.ipc.new_stream(packed, prepared.schema, options=options) as writer:
-            writer.write_batch(prepared)
-        yield pa.record_batch({"block": [number], "n_bytes": [block.nbytes], "rows": [packed.getvalue().to_pybytes()]})
+    with pa.ipc.new_stream(packed, prepared.schema, options=options) as writer:
+        writer.write_batch(prepared)
+    return [[number], [block.nbytes], [packed.getvalue().to_pybytes()]]
 
 
 def _unpack_block(packed: pa.BinaryScalar) -> pa.RecordBatch:

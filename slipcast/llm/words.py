@@ -70,6 +70,13 @@ class Words:
         return self.vocabulary_hashes[self.ids]
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts, followed by where the last ends. Null is empty."""
+    _, offsets, data = pa.concat_arrays([texts.fill_null("").cast(pa.large_binary())]).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def digests(values: Iterable[bytes]) -> np.ndarray:
     """A 64-bit digest of each value."""
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64)
