@@ -1,4 +1,4 @@
-"""The corpus jobs. Each reads whole tables from a folder: ``documents``, and ``labels`` or ``benchmark`` if needed."""
+"""The corpus jobs. Each reads whole tables from a folder, such as ``documents``, ``labels`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.llm import bpe
+from slipcast.llm.conversation_repair import ConversationRepair
 from slipcast.llm.decontamination import find_contamination
 from slipcast.llm.fingerprints import fingerprint_texts
 from slipcast.llm.inputs import read_table, word_tokenizer
 from slipcast.llm.jaccard import JaccardJoin, Similarity
 from slipcast.llm.language_model import score_texts
+from slipcast.llm.lexical_search import rank_documents
 from slipcast.llm.licenses import scan_licenses
 from slipcast.llm.preferences import format_preferences
 from slipcast.llm.quality import QualityModel
 from slipcast.llm.substrings import find_repeats
+from slipcast.llm.suffix_dedup import WINDOW_BYTES, cut_repeated_windows
 from slipcast.llm.toxicity import ToxicityModel
 
 
@@ -80,6 +83,27 @@ def preference_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return format_preferences(read_table(spark, folder, "chosen"), read_table(spark, folder, "rejected"))
 
 
+def ranked_documents(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, and list the best ``k`` of each."""
+    return rank_documents(_texts(spark, folder), read_table(spark, folder, "benchmark"), k)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every conversation alternating roles by the cheapest edits, with its faults and an audit of the edits."""
+    return ConversationRepair(read_table(spark, folder, "conversations")).pages()
+
+
+def repeated_windows(spark: SparkSession, folder: str, width: int = WINDOW_BYTES) -> DataFrame:
+    """Say how much of every document lies in ``width`` bytes that occur again, and give a digest of the rest."""
+    return cut_repeated_windows(_texts(spark, folder), width).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
