@@ -43,7 +43,7 @@ JOB_MODULES = (
     changes,
     streams,
 )
-# A job's further parameters become options if they have one of these annotations. Lists take commas.
+# A job's further parameters become options if they are flags or have one of these annotations. Lists take commas.
 OPTION_TYPES = {
     "str": str,
     "int": int,
@@ -75,8 +75,10 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         command.add_argument("--master", help="a Spark master URL, such as local[8]")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if convert := OPTION_TYPES.get(parameter.annotation.removesuffix(" | None")):
-                flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            if parameter.annotation == "bool":
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)
+            elif convert := OPTION_TYPES.get(parameter.annotation.removesuffix(" | None")):
                 command.add_argument(flag, type=convert, required=is_required, default=argparse.SUPPRESS)
     return parser
 

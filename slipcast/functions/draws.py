@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +23,22 @@ def random_bits(ids: Sequence[str], purpose: str, seed: int = SEED) -> Column:
 def random_fraction(ids: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     """A uniform number in [0, 1) per row."""
     return F.shiftrightunsigned(random_bits(ids, purpose, seed), 11) / float(1 << 53)
+
+
+def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """A random-looking 64-bit integer for each key and salt, the same on every machine."""
+    odd = np.int64(0x2545F4914F6CDD1D)
+    bits = (keys.astype(np.int64, copy=False) ^ salt) * odd
+    bits ^= bits >> 32
+    bits *= odd
+    return bits
+
+
+def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: float) -> np.ndarray:
+    """Whether each key falls in a random ``share``, below 1, of all keys. Every salt picks another share."""
+    return scramble(keys, salt) < quantile_of_draws(share)
+
+
+def quantile_of_draws(share: float) -> int:
+    """The value that the given share of scrambled keys lie below."""
+    return int(share * 2**64) - 2**63

@@ -74,7 +74,7 @@ class SparseColumns(NamedTuple):
     def _cells(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts = self.features.searchsorted(features)
         sizes = self.features.searchsorted(features, side="right") - firsts
-        entries = _spans(firsts, sizes)
+        entries = spans(firsts, sizes)
         return (np.arange(len(features)) * self.n_rows).repeat(sizes) + self.rows[entries], self.values[entries]
 
 
@@ -82,10 +82,10 @@ def entries_of(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     """The positions of the given rows' entries, row after row, and how many each row has."""
     firsts = offsets[rows]
     sizes = offsets[rows + 1] - firsts
-    return _spans(firsts, sizes), sizes
+    return spans(firsts, sizes), sizes
 
 
-def _spans(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spans(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges of the given starts and lengths, joined."""
     positions = (firsts + sizes - sizes.cumsum()).repeat(sizes)
     positions += np.arange(len(positions))

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from slipcast.functions.draws import SEED
+from slipcast.functions.draws import SEED, is_drawn, scramble
 from slipcast.models.histograms import Sample
 from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
@@ -21,11 +21,9 @@ from slipcast.models.trees import (
     SplitRule,
     descend,
     grow,
-    is_drawn,
     join,
     logistic,
     new_roots,
-    scramble,
 )
 from slipcast.sources.scratch import release
 

@@ -11,7 +11,7 @@ from itertools import accumulate, count, islice
 
 import numpy as np
 
-from slipcast.functions.draws import SEED
+from slipcast.functions.draws import SEED, quantile_of_draws, scramble
 from slipcast.models.histograms import Sample
 from slipcast.models.training_set import Block, Grove, TrainingSet
 from slipcast.models.trees import (
@@ -26,8 +26,6 @@ from slipcast.models.trees import (
     grow,
     join,
     new_roots,
-    quantile_of_draws,
-    scramble,
     tree_numbers,
 )
 from slipcast.operators.sampling import balanced_weights

@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from slipcast.functions.draws import is_drawn, scramble
 from slipcast.functions.sparse import SparseColumns, SparseRows, entries_of, run_starts, sum_by_key
-from slipcast.models.trees import OPEN, SplitRule, is_drawn, scramble
+from slipcast.models.trees import OPEN, SplitRule
 
 # Upper bin edges. Shares get one per doubling up to 1/32 and even steps from there, with 1 in a bin of its own. Counts,
 # which lie below 64, get three per doubling, and durations 32.

@@ -116,25 +116,6 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """A random-looking 64-bit integer for each key and salt, the same on every machine."""
-    odd = np.int64(0x2545F4914F6CDD1D)
-    bits = (keys.astype(np.int64, copy=False) ^ salt) * odd
-    bits ^= bits >> 32
-    bits *= odd
-    return bits
-
-
-def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: float) -> np.ndarray:
-    """Whether each key falls in a random ``share``, below 1, of all keys. Every salt picks another share."""
-    return scramble(keys, salt) < quantile_of_draws(share)
-
-
-def quantile_of_draws(share: float) -> int:
-    """The value that the given share of scrambled keys lie below."""
-    return int(share * 2**64) - 2**63
-
-
 def new_roots(trees: range) -> np.ndarray:
     """Trees that consist of one open leaf."""
     roots = np.zeros(len(trees), NODE)

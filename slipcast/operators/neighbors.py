@@ -1,297 +1,62 @@
-"""Nearest neighbors by Euclidean distance between sparse feature rows, without comparing all pairs.
-
-1. Rows are sorted along a Z-order curve through their two totals, which dominate the distance, and cut into tiles
-   of a fixed size. A crowd of equal rows simply fills many tiles.
-2. Each row finds its neighbors in its own tile. The farthest of them is its search radius.
-3. Tiles have bounding boxes, nested level by level into larger ones. A row descends through them by equi-joins and
-   visits only the tiles that could hold a strictly closer row. Most rows, and all with enough copies, visit none.
-
-A box bounds the leading features, its *axes*, one by one. Of the *rest*, mostly epics, it keeps the range of indexes
-and the least squared norm: rows with no such feature in common are at least their two norms apart.
-
-In a *crowd* of rows with nearly equal totals the epics decide, and their ranges overlap too often to rule out a box.
-So a row of a crowd is also entered once per epic, in a *space* of the crowd's rows with that epic, which is tiled and
-searched in the same way. Each pair is left to the space of its rarest common epic, or to the main space if it has
-none. Every space may therefore count the rarer epics of two rows as different, and even a frequent epic is pruned.
-"""
+"""Nearest neighbors by Euclidean distance between sparse feature rows, without comparing all pairs."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipcast.functions.sparse import SparseRows, sum_by_key
-from slipcast.operators.joins import lookup, union_all
-from slipcast.operators.ranking import number_rows, top_rows
+from slipcast.operators.joins import lookup
+from slipcast.operators.neighbor_hashing import hashed_searches, nearest_found
+from slipcast.operators.neighbor_index import TILE_ROWS, exact_searches
 from slipcast.session import ship_package
 from slipcast.sources.scratch import materialize
 
-TILE_ROWS = 256
-BOX_FAN_OUT = 32
-N_AXES = 32
-# A box takes about 600 bytes.
-MAX_BROADCAST_BOXES = 20_000
-# Two further axes hold an entry's count of the epic of its space, and the number of that space.
-SPACE_AXIS = N_AXES + 1
-# Totals are nearly equal if they differ only in so many last bits.
-CROWD_BITS = 5
-NO_CROWD = -1
-# The approximate search lays the rows out several times, each along a curve that is shifted by a third at all scales.
-APPROXIMATE_TILE_ROWS = 48
-APPROXIMATE_LAYOUTS = 3
-APPROXIMATE_EPICS = 6
-CURVE_SHIFT = 0x5555555
-ROUNDING = 1e-14
-COLUMNS_PER_PRODUCT = 1024
-
-# Shifts and masks that move bit i of a 32-bit number to bit 2i.
-BIT_SPREAD = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
 def nearest_neighbors(
-    rows: DataFrame, ids: Sequence[str], k: int, *, approximate: bool = False, tile_rows: int | None = None
+    rows: DataFrame,
+    ids: Sequence[str],
+    k: int,
+    *,
+    weights: DataFrame | None = None,
+    recall: float = 1,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``ids``, neighbor_rank, ``neighbor`` (a struct of ids) and distance.
 
-    With ``approximate``, a row visits no other tile. It searches only its own small tiles in a few layouts, and only
-    under its rarest epics, which bounds its work whatever the data. Distances are exact either way.
+    ``weights`` multiply the features first; they have a ``feature_index`` and a ``weight``, which is 1 where they have
+    none. With a ``recall`` below 1 the search is by hashing, and only that share of the places is sure to go to a true
+    neighbor. Distances are exact either way. Pass stored rows with distinct ids: they are reread.
     """
-    found = tile_searches(rows, ids, k, approximate, tile_rows).select("id", F.inline("found"))
-    nearest = top_rows(found.repartition("id").distinct(), ["id"], ["distance", "neighbor"], k, "neighbor_rank")
-    return nearest.select("id.*", "neighbor_rank", "neighbor", "distance")
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1.")
+    points = as_points(rows, ids, weights)
+    searches = exact_searches(points, k, tile_rows) if recall == 1 else hashed_searches(points, k, recall).searches
+    return nearest_found(searches, k).select("id.*", "neighbor_rank", "neighbor", "distance")
 
 
-def tile_searches(
-    rows: DataFrame, ids: Sequence[str], k: int, approximate: bool = False, tile_rows: int | None = None
-) -> DataFrame:
-    """One record per row and tile that it searches: its ``id``, ``n_compared`` and the nearest that it ``found``."""
+def as_points(rows: DataFrame, ids: Sequence[str], weights: DataFrame | None = None) -> DataFrame:
+    """The rows as the searches take them: ``id``, its hash as ``key``, and the weighted ``features`` without zeros."""
     ship_package(rows.sparkSession)
-    # A tile in which two layouts meet may hold every row twice, and must still hold k others.
-    usual_rows, least_rows = (APPROXIMATE_TILE_ROWS, 2 * k + 2) if approximate else (TILE_ROWS, k + 1)
-    tile_rows = max(tile_rows or usual_rows, least_rows)
-    entries, n_entries = _entries(rows.select(F.struct(*ids).alias("id"), "features"), tile_rows, approximate)
-    n_layouts = APPROXIMATE_LAYOUTS if approximate else 1
-    n_tiles = max(n_layouts * n_entries // tile_rows, 1)
-    tiles = _search(_tiles(_laid_out(entries, n_layouts), tile_rows, n_tiles), "members", k)
-    has_visits = n_tiles > 1 and not approximate
-    tiles = materialize(tiles) if has_visits else tiles
-    residents = tiles.select(F.col("tile").alias("home"), "n_compared", F.inline(F.arrays_zip("members", "found")))
-    at_home = residents.select("members.id", "n_compared", "found")
-    if not has_visits:
-        return at_home
-
-    radius = F.when(F.size("found") == k, F.array_max("found.distance") * (1 - ROUNDING)).otherwise(math.inf)
-    seekers = residents.select("home", "members.*", (radius**2).alias("squared_radius"))
-    # A party comes from at most BOX_FAN_OUT tiles, which bounds it however popular its destination is.
-    parties = materialize(
-        _visits(seekers, tiles.drop("members", "n_compared", "found"), n_tiles)
-        .groupBy("tile", F.expr(f"home div {BOX_FAN_OUT}").alias("party"))
-        .agg(F.collect_list(F.struct("id", "features")).alias("visitors"))
-    )
-    hosts = tiles.select("tile", F.expr("transform(members, one -> struct(one.id, one.features))").alias("members"))
-    met = _search(lookup(parties, hosts, "tile", spread_by="party"), "visitors", k)
-    away = met.select("n_compared", F.inline(F.arrays_zip("visitors", "found")))
-    return at_home.unionByName(away.select("visitors.id", "n_compared", "found"))
-
-
-def _entries(points: DataFrame, tile_rows: int, approximate: bool) -> tuple[DataFrame, int]:
-    """The points as entries of the main space and, if they are in a crowd, of their epics' spaces; and how many."""
-    rest = F.map_filter("features", lambda index, _: index >= N_AXES)
-    cell = F.shiftrightunsigned(F.xxhash64(*[F.shiftright(_coordinate(axis), CROWD_BITS) for axis in (0, 1)]), 1)
-    cells = points.groupBy(cell.alias("cell")).count()
-    n_points, n_fullest = cells.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    in_main_space = {"epic_key": F.lit(None).cast("bigint"), "epic_count": F.lit(0.0), "rarer_norm": F.lit(0.0)}
-    in_main_space |= _rest_bounds(F.map_keys(rest), F.map_values(rest))
-    if n_fullest <= tile_rows:
-        return points.withColumns({"crowd": F.lit(NO_CROWD), **in_main_space}), n_points
-
-    crowds = materialize(cells.where(F.col("count") > tile_rows).select("cell", F.col("cell").alias("crowd")))
-    points = materialize(lookup(points.withColumn("cell", cell), crowds, "cell", "left", spread_by="id").drop("cell"))
-    by_epic = materialize(_epic_entries(points.dropna(subset="crowd"), APPROXIMATE_EPICS if approximate else None))
-    entries = union_all([points.withColumns(in_main_space), by_epic]).fillna(NO_CROWD, subset="crowd")
-    return entries, n_points + by_epic.count()
-
-
-def _epic_entries(points: DataFrame, max_epics: int | None) -> DataFrame:
-    """An entry per point and epic that it shares within its crowd. The entry's rest is its more frequent epics."""
-    cells = points.select("id", "crowd", F.explode("features").alias("epic", "value")).where(F.col("epic") >= N_AXES)
-    uses = cells.groupBy("crowd", "epic").agg(F.count("*").alias("n_uses"))
-    rank = F.shiftleft("n_uses", 32) + F.col("epic")
-    epic = F.struct(rank.alias("rank"), F.xxhash64("crowd", "epic").alias("key"), "value", "n_uses")
-    counted = lookup(cells, uses, ["crowd", "epic"], spread_by="id")
-    rarest_first = counted.groupBy("id").agg(F.sort_array(F.collect_list(epic)).alias("epics"))
-
-    place, n_private = F.col("place"), F.size(F.filter("epics", lambda one: one.n_uses == 1))
-    rarer, later = F.slice("epics", 1, place), F.slice("epics", place + 2, F.size("epics"))
-    entries = points.join(rarest_first.hint("merge"), "id").select("*", F.posexplode("epics").alias("place", "own"))
-    entries = entries.where(place < n_private + max_epics) if max_epics else entries
-    return entries.where("own.n_uses > 1").select(
-        "id",
-        "features",
-        F.col("own.key").alias("epic_key"),
-        F.col("own.value").alias("epic_count"),
-        _squared_norm(rarer["value"]).alias("rarer_norm"),
-        *[bound.alias(name) for name, bound in _rest_bounds(later["rank"], later["value"]).items()],
-    )
-
-
-def _rest_bounds(indexes: Column, values: Column) -> dict[str, Column]:
-    return {"first_rest": F.array_min(indexes), "last_rest": F.array_max(indexes), "rest_norm": _squared_norm(values)}
-
-
-def _laid_out(entries: DataFrame, n_layouts: int) -> DataFrame:
-    """Each entry once per ``layout``, with its ``space``, its ``axes`` and its place on a Z-order ``curve``.
-
-    The curve affects speed and recall, never a distance.
-    """
-    layout = F.col("layout")
-    epic_space = n_layouts + F.shiftrightunsigned(F.xxhash64("epic_key", layout), 12)
-    space = F.when(F.isnull("epic_key"), layout).otherwise(epic_space).cast("double")
-    leading = F.transform(F.sequence(F.lit(0), F.lit(N_AXES - 1)), lambda axis: F.zeroifnull(F.col("features")[axis]))
-    entries = entries.withColumn("layout", F.explode(F.lit(list(range(n_layouts))))).withColumn("space", space)
-    entries = entries.withColumns({name: _coordinate(axis, layout * CURVE_SHIFT) for axis, name in enumerate("xy")})
-    for shift, mask in BIT_SPREAD:
-        spread = {name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in "xy"}
-        entries = entries.withColumns(spread)
-    axes = F.concat(leading, F.array("epic_count", "space"))
-    return entries.withColumns({"curve": F.expr("shiftleft(x, 1) | y"), "axes": axes}).drop("x", "y")
-
-
-def _coordinate(axis: int, shift: Column | int = 0) -> Column:
-    """A total as a 31-bit number. The small offset keeps round durations off the borders between cells."""
-    moved = F.zeroifnull(F.col("features")[axis]) + (2**30 + 2) + shift
-    return F.least(F.greatest(moved, F.lit(0)), F.lit(2**31 - 1)).cast("bigint")
-
-
-def _tiles(entries: DataFrame, tile_rows: int, n_tiles: int) -> DataFrame:
-    """One row per ``tile`` with its ``members`` and its box. The last tile also takes the remainder."""
-    # Among equal totals, odd layouts bring together the rows with few epics, and even ones those of like shares.
-    lightness = F.when(F.col("layout") % 2 == 1, F.col("rarer_norm") + F.col("rest_norm"))
-    order = ["space", "curve", lightness, "axes", "rarer_norm", "first_rest", "rest_norm"]
-    placed = number_rows(entries, [*order, F.hash(F.map_entries("features")), "id"], "place", start=0)
-    member = F.struct("id", "features", "place", "axes", "first_rest", "last_rest", "rest_norm", "rarer_norm", "crowd")
-    members = F.array_sort(F.collect_list(member), lambda a, b: (a["place"] - b["place"]).cast("int"))
-    tile = F.least(F.expr(f"place div {tile_rows}"), F.lit(n_tiles - 1))
-    corners = {"low": "axes", "high": "axes", "first_crowd": "crowd", "last_crowd": "crowd"}
-    boxed = placed.withColumns({corner: F.col(name) for corner, name in corners.items()})
-    return boxed.groupBy(tile.alias("tile")).agg(members.alias("members"), *_enclosing_box())
-
-
-def _enclosing_box() -> list[Column]:
-    """Aggregates that give the smallest box around a group of boxes, of which there are a few hundred at most."""
-
-    def corner(name: str, extreme: Callable[..., Column]) -> Column:
-        corners = F.collect_list(name)
-        return F.aggregate(corners, corners[0], lambda a, b: F.zip_with(a, b, lambda x, y: extreme(x, y))).alias(name)
-
-    return [
-        corner("low", F.least),
-        corner("high", F.greatest),
-        *[F.min(name).alias(name) for name in ("first_rest", "first_crowd", "rest_norm", "rarer_norm")],
-        *[F.max(name).alias(name) for name in ("last_rest", "last_crowd")],
-    ]
-
-
-def _squared_norm(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda norm, value: norm + value * value)
-
-
-def _visits(seekers: DataFrame, boxes: DataFrame, n_boxes: int) -> DataFrame:
-    """Each seeker once per foreign ``tile`` within its radius."""
-    parent = F.expr(f"tile div {BOX_FAN_OUT}")
-    levels = [(boxes, n_boxes)]
-    while n_boxes > BOX_FAN_OUT:
-        boxes = materialize(boxes.groupBy(parent.alias("tile")).agg(*_enclosing_box()))
-        n_boxes = math.ceil(n_boxes / BOX_FAN_OUT)
-        levels.append((boxes, n_boxes))
-
-    visits = seekers.withColumn("tile", F.expr(f"home div {BOX_FAN_OUT ** len(levels)}"))
-    for boxes, n_boxes in reversed(levels):
-        visits = visits.withColumnRenamed("tile", "parent")
-        inside = boxes.select(parent.alias("parent"), "tile", F.struct("*").alias("box"))
-        if n_boxes <= MAX_BROADCAST_BOXES:
-            visits = visits.join(F.broadcast(inside), "parent")
-        else:
-            visits = lookup(visits, inside, "parent", spread_by="id")
-        visits = visits.where(_within_radius()).drop("parent", "box")
-    return visits.where("tile != home")
-
-
-def _within_radius() -> Column:
-    """Whether ``box`` could hold an entry of the seeker's space that is left to it and strictly within its radius."""
-    box, limit, crowd = F.col("box"), F.col("squared_radius"), F.col("crowd")
-
-    def gap(axis: Column | int) -> Column:
-        value = F.col("axes")[axis]
-        return F.greatest(box["low"][axis] - value, value - box["high"][axis], F.lit(0.0))
-
-    is_own_crowd = (crowd != NO_CROWD) & (box["first_crowd"] == crowd) & (box["last_crowd"] == crowd)
-    may_share = (F.col("first_rest") <= box["last_rest"]) & (box["first_rest"] <= F.col("last_rest")) & ~is_own_crowd
-    rest = F.when(may_share, 0.0).otherwise(F.col("rest_norm") + box["rest_norm"])
-    on_all_axes = _squared_norm(F.transform(F.sequence(F.lit(0), F.lit(SPACE_AXIS - 1)), gap))
-    # The space and the totals alone rule out nearly every box, at a fraction of the cost.
-    is_near = (gap(SPACE_AXIS) == 0) & (gap(0) * gap(0) + gap(1) * gap(1) < limit)
-    return F.when(is_near, on_all_axes + rest + F.col("rarer_norm") + box["rarer_norm"] < limit)
-
-
-def _search(tiles: DataFrame, seekers: str, k: int) -> DataFrame:
-    """Add ``found``: for each row in the array ``seekers``, its ``k`` nearest among the tile's ``members``."""
-
-    @F.arrow_udf("array<array<struct<member: int, distance: double>>>")
-    def closest(rows: pa.Array, row_keys: pa.Array, members: pa.Array, member_keys: pa.Array) -> pa.Array:
-        found = [_closest(*[part.values for part in tile], k) for tile in zip(rows, row_keys, members, member_keys)]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
-
-    def features_and_keys(entries: str) -> list[Column]:
-        return [F.col(entries)["features"], F.transform(entries, lambda entry: F.xxhash64(entry["id"]))]
-
-    def named(match: Column) -> Column:
-        return F.struct(F.col("members")[match["member"]]["id"].alias("neighbor"), match["distance"].alias("distance"))
-
-    searched = tiles.withColumn("found", closest(*features_and_keys(seekers), *features_and_keys("members")))
-    return searched.withColumns(
-        {"found": F.transform("found", lambda matches: F.transform(matches, named)), "n_compared": F.size("members")}
-    )
-
-
-def _closest(rows: pa.Array, row_keys: pa.Array, hosts: pa.Array, host_keys: pa.Array, k: int) -> pa.Array:
-    """Rank a tile's members for each seeker with matrix products, then measure the chosen ones exactly."""
-    seekers, members = SparseRows.from_arrow(rows), SparseRows.from_arrow(hosts)
-    ours, theirs, totals = seekers.by_feature(), members.by_feature(), np.arange(2)
-    # The totals are subtracted directly: in a product their size would drown the other features.
-    rank = np.square(ours.dense(totals)[:, :, None] - theirs.dense(totals)[:, None]).sum(axis=0)
-    rank += np.bincount(theirs.rows, theirs.values**2 * (theirs.features >= len(totals)), theirs.n_rows)
-    shared = np.setdiff1d(np.intersect1d(ours.features, theirs.features), totals)
-    for start in range(0, len(shared), COLUMNS_PER_PRODUCT):
-        features = shared[start : start + COLUMNS_PER_PRODUCT]
-        rank -= 2 * ours.dense(features).T @ theirs.dense(features)
-    # A row is not its own neighbor, and one that is in the tile under several epics counts once.
-    keys = host_keys.to_numpy()
-    rank[row_keys.to_numpy()[:, None] == keys] = np.inf
-    rank[:, np.delete(np.arange(len(keys)), np.unique(keys, return_index=True)[1])] = np.inf
-
-    best = np.argpartition(rank, min(k, members.n_rows) - 1, axis=1)[:, :k]
-    is_other = np.isfinite(np.take_along_axis(rank, best, axis=1))
-    distances = _distances(seekers.take(is_other.nonzero()[0]), members.take(best[is_other]))
-    matches = pa.StructArray.from_arrays([best[is_other].astype(np.int32), distances], ["member", "distance"])
-    return pa.ListArray.from_arrays(np.append(0, is_other.sum(axis=1).cumsum()), matches)
-
-
-def _distances(left: SparseRows, right: SparseRows) -> np.ndarray:
-    """The distance between each left row and the right row at the same place."""
-    features = np.concatenate([left.features, right.features])
-    width = features.max(initial=0) + 1
-    keys = np.concatenate([left.entry_rows(), right.entry_rows()]) * width + features
-    keys, differences = sum_by_key(keys, np.concatenate([left.values, -right.values]))
-    return np.sqrt(np.bincount(keys // width, differences**2, left.n_rows))
+    points = rows.select(F.struct(*ids).alias("id"), F.xxhash64(*ids).alias("key"), "features")
+    if weights is not None:
+        index = F.col("feature_index")
+        cells = points.select("id", "key", F.explode_outer("features").alias("feature_index", "value"))
+        weighted = F.when(index.isNotNull(), F.struct(index, F.col("value") * F.coalesce("weight", F.lit(1.0))))
+        points = materialize(
+            lookup(cells, weights, "feature_index", "left", spread_by="key")
+            .groupBy("id", "key")
+            .agg(F.map_from_entries(F.sort_array(F.collect_list(weighted))).alias("features"))
+        )
+    return points.withColumn("features", F.map_filter("features", lambda _, value: value != 0))
+
+
+def standard_weights(rows: DataFrame) -> DataFrame:
+    """The weights that give every feature of ``rows`` a standard deviation of 1. A constant feature gets none."""
+    n_rows, value = rows.count(), F.col("value")
+    share = F.count(value) / n_rows
+    variance = share * (F.var_pop(value) + (1 - share) * F.avg(value) ** 2)
+    varies = (F.min(value) < F.max(value)) | (share < 1)
+    cells = rows.select(F.explode("features").alias("feature_index", "value")).where(value != 0)
+    return materialize(cells.groupBy("feature_index").agg(F.when(varies, variance**-0.5).alias("weight")).dropna())

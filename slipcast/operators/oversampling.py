@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slipcast.functions.draws import SEED, random_bits, random_fraction
 from slipcast.operators.features import ROW_KEYS
 from slipcast.operators.joins import lookup, union_all
-from slipcast.operators.neighbors import nearest_neighbors
+from slipcast.operators.neighbors import nearest_neighbors, standard_weights
 from slipcast.operators.sampling import Deck, class_counts, minority_label
 from slipcast.session import run_together
 from slipcast.sources.scratch import materialize
@@ -25,12 +25,15 @@ def minority_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label") == minority_label(class_counts(rows)))
 
 
-def smote(rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS, seed: int = SEED) -> DataFrame:
+def smote(
+    rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS, seed: int = SEED, standardise: bool = False
+) -> DataFrame:
     """The given rows, and as many synthetic ones as make the labels equally frequent.
 
     The result has ``ids``, label, features, copy_no, neighbor and gap. A real row has copy_no 0. A synthetic row has
     the ids of its base, a copy_no from 1, and lies ``gap`` of the way to ``neighbor``, one of the base's ``k`` nearest.
-    Synthetic rows are spread evenly over the bases. Pass stored rows: they are reread.
+    Synthetic rows are spread evenly over the bases. With ``standardise``, nearness is measured in each feature's
+    standard deviations over all ``rows``; the features keep their units. Pass stored rows: they are reread.
     """
     real = rows.select(*ids, "label", "features", F.lit(0).cast("bigint").alias("copy_no"))
     counts = class_counts(rows)
@@ -46,10 +49,11 @@ def smote(rows: DataFrame, ids: Sequence[str] = ROW_KEYS, k: int = N_NEIGHBORS,
     minority = real.where(F.col("label") == label)
     n_each, n_extra = divmod(n_missing, n_minority)
     near = F.sort_array(F.collect_list("neighbor")).alias("near")
+    weights = standard_weights(rows) if standardise else None
     has_extra, choices = run_together(
         rows.sparkSession,
         lambda: Deck(minority, ids, "bases", seed).deal(lambda _: [n_extra]) == 0,
-        lambda: materialize(nearest_neighbors(minority, ids, k).groupBy(*ids).agg(near)),
+        lambda: materialize(nearest_neighbors(minority, ids, k, weights=weights).groupBy(*ids).agg(near)),
     )
     sample = [*ids, "copy_no"]
     draws = _copies(minority, n_each + has_extra.cast("bigint"), n_each + 1, ids).withColumns(

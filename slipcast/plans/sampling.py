@@ -10,7 +10,7 @@ from slipcast.operators import oversampling, sampling
 from slipcast.operators.feature_table import FeatureTable
 from slipcast.operators.features import ROW_KEYS, overrun_labels
 from slipcast.operators.linking import issue_facts
-from slipcast.operators.neighbors import nearest_neighbors
+from slipcast.operators.neighbors import nearest_neighbors, standard_weights
 from slipcast.operators.ranking import number_rows
 from slipcast.session import run_together
 from slipcast.sources.scratch import materialize
@@ -46,21 +46,28 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.stratified_folds(_labelled_keys(spark, folder))
 
 
-def minority_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """The four most similar rows of every row with the rarer label, among the rows with that label."""
-    return _minority_neighbors(spark, folder, approximate=False)
+def minority_neighbors(spark: SparkSession, folder: str, standardise: bool = False) -> DataFrame:
+    """The four most similar rows of every row with the rarer label, among the rows with that label.
 
+    The two totals dominate the distance, unless ``standardise`` divides each feature by its scale in ``feature_scaling``.
+    """
+    return _minority_neighbors(spark, folder, standardise, recall=1)
 
-def minority_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``minority_neighbors`` with a shorter search: now and then a slightly farther row takes a place."""
-    return _minority_neighbors(spark, folder, approximate=True)
 
+def minority_neighbors_approx(
+    spark: SparkSession, folder: str, standardise: bool = False, recall: float = 0.9
+) -> DataFrame:
+    """Like ``minority_neighbors`` by hashing: at least a share ``recall`` of the places go to a true neighbor."""
+    return _minority_neighbors(spark, folder, standardise, recall)
 
-def smote(spark: SparkSession, folder: str) -> DataFrame:
+
+def smote(spark: SparkSession, folder: str, standardise: bool = False) -> DataFrame:
     """Balance the labels with synthetic rows, and list every row with its origin and a digest of its features."""
     table = FeatureTable.build(Tracker.from_folder(spark, folder))
     families = table.vocabulary.groupBy("attribute").agg(F.min("feature_index"), F.max("feature_index"))
-    bounds, balanced = run_together(spark, families.collect, lambda: oversampling.smote(table.rows))
+    bounds, balanced = run_together(
+        spark, families.collect, lambda: oversampling.smote(table.rows, standardise=standardise)
+    )
     index_ranges = {attribute: (first, last) for attribute, first, last in bounds}
 
     def family_sum(attribute: str) -> Column:
@@ -90,9 +97,10 @@ def _labelled_keys(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(overrun_labels(issue_facts(Tracker.from_folder(spark, folder))).select(*ROW_KEYS, "label"))
 
 
-def _minority_neighbors(spark: SparkSession, folder: str, approximate: bool) -> DataFrame:
-    minority = oversampling.minority_rows(FeatureTable.build(Tracker.from_folder(spark, folder)).rows)
-    nearest = nearest_neighbors(minority, ROW_KEYS, oversampling.N_NEIGHBORS, approximate=approximate)
+def _minority_neighbors(spark: SparkSession, folder: str, standardise: bool, recall: float) -> DataFrame:
+    rows = FeatureTable.build(Tracker.from_folder(spark, folder)).rows
+    minority, weights = oversampling.minority_rows(rows), standard_weights(rows) if standardise else None
+    nearest = nearest_neighbors(minority, ROW_KEYS, oversampling.N_NEIGHBORS, weights=weights, recall=recall)
     return nearest.select(*ROW_KEYS, "neighbor_rank", *_neighbor_keys(), "distance")
 
 

@@ -3,9 +3,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-
-from slipcast.operators import neighbors
-from slipcast.operators.neighbors import nearest_neighbors, tile_searches
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from slipcast.functions.kd_tree import NO_CHILD, KdTree
+from slipcast.operators import neighbor_hashing, neighbor_index
+from slipcast.operators.neighbor_hashing import hashed_searches, nearest_found
+from slipcast.operators.neighbor_index import exact_searches
+from slipcast.operators.neighbor_tiles import N_AXES
+from slipcast.operators.neighbors import as_points, nearest_neighbors, standard_weights
 from slipcast.operators.oversampling import smote
 from slipcast.plans import features_sql
 from slipcast.plans import sampling as jobs
@@ -35,7 +41,7 @@ def crowd(n_rows, n_epics):
     generator = np.random.default_rng(0)
     epics = np.array([generator.choice(n_epics, 2, replace=False) + 1 for _ in range(n_rows)])
     epics[::3, 0] = 0
-    return epics + neighbors.N_AXES
+    return epics + N_AXES
 
 
 def crowd_rows(spark, epics):
@@ -43,8 +49,18 @@ def crowd_rows(spark, epics):
     return small_frame(spark, records, "id bigint, features map<bigint, double>")
 
 
+def crowd_with_shares(n_rows, n_epics=0, n_crowds=1):
+    """Totals that are equal or a second apart, the shares of five random issues and, if there are any, two epics."""
+    generator = np.random.default_rng(0)
+    matrix = np.zeros((n_rows, N_AXES + n_epics))
+    matrix[:, :2] = 3597 + generator.integers(n_crowds, size=(n_rows, 1))
+    matrix[:, 2:22] = generator.multinomial(5, [0.1] * 10, (n_rows, 2)).reshape(n_rows, 20) / 5
+    matrix[:, N_AXES:] = generator.random((n_rows, n_epics)).argsort(axis=1) < 2
+    return matrix
+
+
 def all_distances(matrix):
-    distances = np.sqrt(np.square(matrix[:, None] - matrix).sum(axis=2))
+    distances = np.array([np.sqrt(np.square(row - matrix).sum(axis=1)) for row in matrix])
     np.fill_diagonal(distances, np.inf)
     return distances
 
@@ -70,6 +86,22 @@ def search_rows(rows, **options):
     return [(row.id, row.neighbor_rank, row.neighbor.id, row.distance) for row in nearest.collect()]
 
 
+def records(searches):
+    return [(r.id.id, r.neighbor_rank, r.neighbor.id, r.distance) for r in nearest_found(searches, 4).collect()]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 0.2, 0.2 + 2e-17, 1, 2.0**40])] * 3), min_size=1), st.integers(1, 4))
+def test_a_tree_boxes_its_points_and_leads_each_to_its_own_leaf(points, leaf_size):
+    points = np.array(points, float)
+    tree = KdTree.build(points, lambda variances: variances.argmax(axis=1), leaf_size)
+    for node, (low, high) in enumerate(zip(tree.lows, tree.highs)):
+        held = points[tree.members(np.array([node]))]
+        assert (held.min(axis=0) == low).all() and (held.max(axis=0) == high).all()
+        if tree.splits.lefts[node] == NO_CHILD:
+            assert (tree.splits.leaves_of(held) == node).all() and (len(held) <= leaf_size or (low == high).all())
+
+
 @pytest.mark.parametrize("tile_rows", [5, 40, 1000])
 def test_exact_search_equals_comparing_all_pairs(spark, no_broadcasts, tile_rows):
     matrix = release_like_rows(400)
@@ -78,8 +110,9 @@ def test_exact_search_equals_comparing_all_pairs(spark, no_broadcasts, tile_rows
     assert [record[3] for record in sorted(found)] == pytest.approx(np.sort(distances)[:, :4].ravel(), rel=1e-12)
 
 
-def test_exact_search_is_the_same_with_too_many_boxes_to_broadcast(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_BROADCAST_BOXES", 0)
+def test_exact_search_is_the_same_with_sampled_splits_small_parties_and_loners(spark, no_broadcasts, monkeypatch):
+    for name, value in {"SAMPLE_ROWS": 60, "PARTY_ROWS": 40, "CROWD_ROWS": 30, "MAX_CROWD_FEATURES": 5}.items():
+        monkeypatch.setattr(neighbor_index, name, value)
     matrix = release_like_rows(200)
     assert check_and_recall(search(spark, matrix, tile_rows=6), all_distances(matrix)) == 1
 
@@ -90,43 +123,108 @@ def test_a_crowd_of_equal_totals_finds_its_neighbors_through_shared_epics(spark,
     distances = np.sqrt(4.0 - 2 * (epics[:, None, :, None] == epics[None, :, None, :]).sum(axis=(2, 3)))
     np.fill_diagonal(distances, np.inf)
     rows = crowd_rows(spark, epics)
-    exact, approximate = run_side_by_side(spark, lambda choice: search_rows(rows, approximate=choice), [False, True])
+    exact, approximate = run_side_by_side(spark, lambda recall: search_rows(rows, recall=recall), [1, 0.9])
     assert check_and_recall(exact, distances) == 1 and check_and_recall(approximate, distances) >= 0.9
     assert [record[3] for record in sorted(exact)] == pytest.approx(np.sort(distances)[:, :4].ravel())
 
 
-@pytest.mark.parametrize("n_epics", [30, 2000])
-def test_work_in_a_crowd_grows_with_its_rows_and_not_with_their_pairs(spark, n_epics):
-    def comparisons(case):
-        n_rows, is_approximate = case
-        searches = tile_searches(crowd_rows(spark, crowd(n_rows, n_epics)), ["id"], 4, is_approximate)
-        return searches.groupBy().sum("n_compared").first()[0]
+@pytest.mark.parametrize("shape", [{}, {"n_epics": 30, "n_crowds": 3}], ids=["shares", "epics too"])
+def test_a_crowd_with_varied_shares_equals_comparing_all_pairs(spark, shape):
+    matrix = crowd_with_shares(2560, **shape)
+    found, distances = search(spark, matrix), all_distances(matrix)
+    assert check_and_recall(found, distances) == 1
+    assert [record[3] for record in sorted(found)] == pytest.approx(np.sort(distances)[:, :4].ravel())
+
+
+CROWDS = {
+    "few epics": lambda spark, n_rows: crowd_rows(spark, crowd(n_rows, 30)),
+    "many epics": lambda spark, n_rows: crowd_rows(spark, crowd(n_rows, 2000)),
+    "shares": lambda spark, n_rows: feature_rows(spark, crowd_with_shares(n_rows)),
+    "shares and epics, seconds apart": lambda spark, n_rows: feature_rows(spark, crowd_with_shares(n_rows, 300, 3)),
+}
+
+
+@pytest.mark.parametrize("kind", CROWDS)
+def test_work_in_a_crowd_grows_with_its_rows_and_not_with_their_pairs(spark, kind):
+    def work(n_rows):
+        searches = exact_searches(as_points(CROWDS[kind](spark, n_rows), ["id"]), 4)
+        return np.cumsum(searches.groupBy().sum("n_compared", "n_boxes").first())
+
+    smaller, twice_doubled = run_side_by_side(spark, work, [2560, 10_240])
+    assert (twice_doubled < 2.5**2 * smaller).all() and twice_doubled[0] < 10_240**2 / 20
 
-    cases = [(2560, False), (10_240, False), (10_240, True)]
-    smaller, twice_doubled, approximate = run_side_by_side(spark, comparisons, cases)
-    assert twice_doubled < 2.5**2 * smaller and approximate < 0.6 * twice_doubled
+
+def test_hashing_adds_tables_until_the_recall_is_reached(spark):
+    def outcome(matrix):
+        hashed = hashed_searches(as_points(feature_rows(spark, matrix), ["id"]), 4, recall=0.9)
+        recall = check_and_recall(records(hashed.searches), all_distances(matrix))
+        assert recall >= 0.9 and hashed.recall == pytest.approx(recall, abs=0.03)
+        return hashed.n_tables
+
+    spread_out = np.random.default_rng(0).lognormal(10, 1, (2560, 2))
+    easy, hard = run_side_by_side(spark, outcome, [spread_out, crowd_with_shares(2560)])
+    assert easy < hard < neighbor_hashing.MAX_TABLES
+
+
+def test_the_exact_search_takes_over_when_hashing_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_hashing, "BUCKET_ROWS", 5)
+    monkeypatch.setattr(neighbor_hashing, "MAX_TABLES", 2)
+    matrix = crowd_with_shares(200)
+    assert check_and_recall(search(spark, matrix, recall=0.9), all_distances(matrix)) == 1
+
+
+def test_standardised_search_equals_comparing_all_scaled_rows(spark):
+    matrix = release_like_rows(900)
+    matrix[:, :2], matrix[:, 7] = matrix[:, :2].clip(max=90_000), 0.5
+    rows = feature_rows(spark, matrix)
+    distances = all_distances(matrix / np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0), 1))
+    found = search_rows(rows, weights=standard_weights(rows), tile_rows=200)
+    assert check_and_recall(found, distances) == 1
+    assert [record[3] for record in sorted(found)] == pytest.approx(np.sort(distances)[:, :4].ravel())
+
+
+def test_a_weight_of_zero_hides_a_feature_and_others_keep_their_units(spark):
+    matrix = release_like_rows(60)
+    weights = small_frame(spark, [(0, 0.0), (1, 1e-4)], "feature_index bigint, weight double")
+    distances = all_distances(matrix * [0, 1e-4, *[1] * (WIDTH - 2)])
+    assert check_and_recall(search(spark, matrix, weights=weights), distances) == 1
 
 
 @pytest.mark.parametrize("totals_differ", [True, False])
 def test_approximate_search_finds_nearly_all(spark, totals_differ):
     matrix = release_like_rows(900)
     matrix[:, :2] *= totals_differ
-    assert check_and_recall(search(spark, matrix, approximate=True), all_distances(matrix)) >= 0.9
+    assert check_and_recall(search(spark, matrix, recall=0.9), all_distances(matrix)) >= 0.9
 
 
-@pytest.mark.parametrize(("n_rows", "approximate"), [(1, False), (2, False), (4, False), (4, True)])
-def test_few_rows_get_all_the_others(spark, n_rows, approximate):
+@pytest.mark.parametrize(("n_rows", "recall"), [(1, 1), (2, 1), (4, 1), (1, 0.9), (4, 0.9)])
+def test_few_rows_get_all_the_others(spark, n_rows, recall):
     matrix = np.arange(n_rows)[:, None] ** 2.0
-    assert check_and_recall(search(spark, matrix, approximate=approximate), all_distances(matrix)) == 1
-
-
-@pytest.mark.parametrize(("job", "recall"), [(jobs.minority_neighbors, 1), (jobs.minority_neighbors_approx, 0.9)])
-def test_neighbors_of_the_late_releases(spark, medium_folder, job, recall):
-    columns, cells = run_sql(f"FROM ({features_sql.FEATURE_MATRIX}) WHERE label = 1", medium_folder)
-    matrix = pd.DataFrame(cells, columns=columns).pivot(index=columns[:2], columns=columns[2], values=columns[3])
+    assert check_and_recall(search(spark, matrix, recall=recall), all_distances(matrix)) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.minority_neighbors, jobs.minority_neighbors_approx])
+def test_empty_tables_have_no_neighbors(spark, empty_folder, job):
+    assert job(spark, empty_folder, standardise=True).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("job", "standardise", "recall"),
+    [
+        (jobs.minority_neighbors, False, 1),
+        (jobs.minority_neighbors, True, 1),
+        (jobs.minority_neighbors_approx, False, 0.9),
+    ],
+)
+def test_neighbors_of_the_late_releases(spark, medium_folder, job, standardise, recall):
+    columns, cells = run_sql(features_sql.FEATURE_MATRIX, medium_folder)
+    cells = pd.DataFrame(cells, columns=columns)
+    matrix = cells.pivot(index=["label", *columns[:2]], columns=columns[2], values=columns[3]).fillna(0)
+    matrix = (matrix / matrix.std(ddof=0) if standardise else matrix).loc[1]
     place = {key: number for number, key in enumerate(matrix.index)}
-    found = [(place[row[:2]], row[2], place[row[3:5]], row[5]) for row in job(spark, medium_folder).collect()]
-    assert check_and_recall(found, all_distances(matrix.fillna(0).to_numpy())) >= recall
+    rows = job(spark, medium_folder, standardise).collect()
+    found = [(place[row[:2]], row[2], place[row[3:5]], row[5]) for row in rows]
+    assert check_and_recall(found, all_distances(matrix.to_numpy())) >= recall
 
 
 @pytest.mark.parametrize(("n_rare", "n_common", "rare_label"), [(60, 250, 1), (90, 100, 0), (6, 7000, 1)])
@@ -146,6 +244,16 @@ def test_synthetic_rows_balance_the_labels_and_lie_between_neighbors(spark, n_ra
     assert all((dense(row.features, WIDTH) == matrix[row.id]).all() for row in rows if not row.copy_no)
 
 
+def test_standardised_oversampling_picks_scaled_neighbors_and_keeps_the_units(spark):
+    matrix = np.random.default_rng(0).random((90, 3)) * [1e6, 1, 1]
+    rows = smote(feature_rows(spark, matrix, np.arange(90) < 30), ["id"], standardise=True).where("copy_no > 0")
+    distances = all_distances(matrix[:30] / matrix.std(axis=0))
+    for row in rows.collect():
+        base, neighbor = matrix[row.id], matrix[row.neighbor.id]
+        assert row.neighbor.id in np.argsort(distances[row.id])[:4]
+        assert np.allclose(dense(row.features, 3), base + row.gap * (neighbor - base))
+
+
 def test_synthetic_rows_do_not_depend_on_partitioning(spark):
     rows = feature_rows(spark, release_like_rows(150), np.arange(150) % 3 == 0)
     first, second = [smote(frame, ["id"]).sort("id", "copy_no").collect() for frame in (rows, rows.repartition(3))]
