@@ -34,11 +34,11 @@ def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return bits
 
 
-def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: float) -> np.ndarray:
-    """Whether each key falls in a random ``share``, below 1, of all keys. Every salt picks another share."""
+def is_drawn(keys: np.ndarray, salt: np.ndarray | int, share: np.ndarray | float) -> np.ndarray:
+    """Whether each key falls in a random ``share`` of all keys. Every salt picks another share."""
     return scramble(keys, salt) < quantile_of_draws(share)
 
 
-def quantile_of_draws(share: float) -> int:
+def quantile_of_draws(share: np.ndarray | float) -> np.ndarray:
     """The value that the given share of scrambled keys lie below."""
-    return int(share * 2**64) - 2**63
+    return np.minimum((share - 0.5) * 2.0**64, np.nextafter(2.0**63, 0)).astype(np.int64)

@@ -51,6 +51,11 @@ class SparseColumns(NamedTuple):
     rows: np.ndarray
     values: np.ndarray
 
+    def of_rows(self, is_kept: np.ndarray) -> SparseColumns:
+        """Only the marked rows, numbered anew."""
+        entries, numbers = np.flatnonzero(is_kept[self.rows]), is_kept.cumsum() - 1
+        return SparseColumns(is_kept.sum(), self.features[entries], numbers[self.rows[entries]], self.values[entries])
+
     def dense(self, features: np.ndarray) -> np.ndarray:
         """A matrix with all the rows' values for each of the given features."""
         cells, values = self._cells(features)

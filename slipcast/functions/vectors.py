@@ -1,4 +1,4 @@
-"""A bridge to MLlib, for estimators other than the tree ensembles of this package."""
+"""Sparse feature maps as MLlib vectors, and back."""
 
 from __future__ import annotations
 
@@ -19,3 +19,10 @@ def ml_vector(features: Column | str, n_features: int) -> Column:
     fields = {"type": F.lit(SPARSE), "size": F.lit(n_features), "indices": entries["key"], "values": entries["value"]}
     vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
     return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def sparse_map(vector: Column | str) -> Column:
+    """A sparse or dense MLlib vector as a map from feature index to value, without zeros."""
+    fields = F.unwrap_udt(vector)
+    indexes = F.coalesce(fields["indices"], F.transform(fields["values"], lambda _, place: place))
+    return F.map_filter(F.map_from_arrays(indexes.cast("array<bigint>"), fields["values"]), lambda _, value: value != 0)

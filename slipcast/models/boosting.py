@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
 from slipcast.functions.draws import SEED, is_drawn, scramble
+from slipcast.functions.sparse import entries_of
+from slipcast.models.bins import BinnedRows
 from slipcast.models.histograms import Sample
-from slipcast.models.training_set import Block, Grove, TrainingSet
+from slipcast.models.passes import Grove, SharedPasses
+from slipcast.models.training_set import Block, TrainingSet
 from slipcast.models.trees import (
     MAX_DEPTH,
     OPEN,
@@ -24,12 +27,13 @@ from slipcast.models.trees import (
     join,
     logistic,
     new_roots,
+    tree_numbers,
 )
-from slipcast.sources.scratch import release
 
 # Caching the blocks anew costs about as much as replaying this many trees on them.
 REPLAYS_PER_REFRESH = 24
-REFRESHES_PER_CHECKPOINT = 5
+# So many boosters at most share their array operations, which bounds the arrays of a task.
+TEAM_SIZE = 16
 # Derivatives are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-24
 
@@ -80,135 +84,122 @@ def fit_boosters(
 ) -> Iterator[tuple[int, Ensemble]]:
     """Fit a booster for each pair of settings and ``data.weights``, yielding its place and trees as it finishes.
 
-    A booster needs a pass per level of every tree, in series. Where a search has few enough rows, the boosters are
-    spread over the tasks instead of the rows. All sums are exact, so both ways give the same trees.
+    A booster needs a pass per level of every tree, in series. All of them share the passes.
     """
-    # Numbering the boosters by cost spreads the costly ones evenly over lanes and reducers.
-    places = sorted(range(len(fits)), key=lambda place: math.prod(fits[place][0].size))
-    boosters = [_Booster(number, *fits[place]) for number, place in enumerate(places)]
-    for booster in (_fit_in_own_tasks if data.is_copyable else _fit_in_shared_passes)(data, boosters):
-        yield places[booster.number], Ensemble(join(booster.finished), averaged=False)
-
-
-def _fit_in_own_tasks(data: TrainingSet, boosters: list[_Booster]) -> Iterator[_Booster]:
-    context, copy, feature_bits = data.blocks.context, data.copy, data.feature_bits
-
-    def fit(booster: _Booster) -> _Booster:
-        blocks = copy.value
-        while not booster.is_complete:
-            grove = booster.grove()
-            booster.advance(*grove.choose([grove.histogram(block, feature_bits) for block in blocks]))
-            if booster.n_pending:
-                trees = {booster.number: booster.hand_over_pending()}
-                blocks = [_with_trees(block, trees) for block in blocks]
-        return booster
-
-    for first in range(0, len(boosters), context.defaultParallelism):
-        wave = boosters[first : first + context.defaultParallelism]
-        yield from context.parallelize(wave, len(wave)).map(fit).collect()
-
-
-def _fit_in_shared_passes(data: TrainingSet, boosters: list[_Booster]) -> Iterator[_Booster]:
+    teams = [_Team(number, {place: fits[place] for place in own}) for number, own in enumerate(_line_ups(data, fits))]
     n_replays = 0
-    with closing(_MarginCache(data.blocks)) as cache:
-        while boosters:
-            outcomes = data.find_splits([booster.grove() for booster in boosters], cache.blocks)
-            cache.release_superseded()
-            for booster, outcome in zip(boosters, outcomes):
-                booster.advance(*outcome)
-            yield from (booster for booster in boosters if booster.is_complete)
-            boosters = [booster for booster in boosters if not booster.is_complete]
-            n_replays += max((booster.n_pending for booster in boosters), default=0)
+    with closing(SharedPasses(data, [team.weights[0] for team in teams])) as passes:
+        while teams:
+            for team, outcome in zip(teams, passes.find_splits([team.grove() for team in teams])):
+                yield from team.advance(*outcome)
+            teams = [team for team in teams if len(team.growing)]
+            n_replays += max((team.pending.sizes.max() for team in teams), default=0)
             if n_replays >= REPLAYS_PER_REFRESH:
-                cache.add({booster.number: booster.hand_over_pending() for booster in boosters})
+                passes.add_trees({team.number: team.hand_over_pending() for team in teams})
                 n_replays = 0
 
 
-def _with_trees(block: Block, trees: Mapping[int, Ensemble]) -> Block:
-    """The block with the margins of just these boosters, each after the given trees."""
-    before, columns = block.margins, block.binned.columns
-    margins = {number: added.add_outputs(before.get(number, 0.0), columns) for number, added in trees.items()}
-    return block._replace(margins=margins)
-
-
-class _MarginCache:
-    """The training blocks with each booster's margins, so that a pass has to replay only the last few trees."""
-
-    def __init__(self, blocks: RDD):
-        self.blocks = blocks
-        self._copies: list[RDD] = []
-
-    def add(self, trees: Mapping[int, Ensemble]) -> None:
-        """Have the next pass cache the blocks anew, with these trees added to their boosters' margins."""
-
-        def refresh(block: Block) -> Block:
-            return _with_trees(block, {number: added for number, added in trees.items() if number in block.lane})
-
-        self.blocks = self.blocks.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
-        self._copies.append(self.blocks)
-        if len(self._copies) > REFRESHES_PER_CHECKPOINT:
-            self.blocks.checkpoint()
-
-    def release_superseded(self) -> None:
-        """After a pass, older copies are needed only as lineage, and not even that once the newest is checkpointed."""
-        if len(self._copies) > REFRESHES_PER_CHECKPOINT:
-            while len(self._copies) > 1:
-                release(self._copies.pop(0))
-        for copy in self._copies[:-1]:
-            if copy.is_cached:
-                copy.unpersist()
-
-    def close(self) -> None:
-        for copy in self._copies:
-            release(copy)
-
-
-class _Booster:
-    """One fit in progress. Its last ``n_pending`` finished trees are not yet part of the blocks' margins."""
-
-    def __init__(self, number: int, params: BoostingParams, weights: np.ndarray):
-        self.number, self.params, self.weights = number, params, weights
-        self.finished: list[np.ndarray] = []
-        self.n_pending = 0
-        self.growing = new_roots(range(1))
-
-    @property
-    def is_complete(self) -> bool:
-        return len(self.finished) == self.params.n_estimators
-
-    @property
-    def pending(self) -> Ensemble:
-        return Ensemble(join([self.growing[:0], *self.finished[len(self.finished) - self.n_pending :]]), averaged=False)
-
-    def hand_over_pending(self) -> Ensemble:
-        pending, self.n_pending = self.pending, 0
+def _line_ups(data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]) -> Iterator[list[int]]:
+    """Deal the fits on the same rows, in the order of their cost, into enough teams to fill the lanes."""
+    by_rows = defaultdict(list)
+    for place in sorted(range(len(fits)), key=lambda place: math.prod(fits[place][0].size)):
+        by_rows[fits[place][1].any(axis=1).tobytes()].append(place)
+    for places in by_rows.values():
+        n_teams = max(math.ceil(len(places) / TEAM_SIZE), min(len(places), data.n_lanes // len(by_rows)))
+        yield from (places[first::n_teams] for first in range(n_teams))
+
+
+class _Pending(NamedTuple):
+    """A team's finished trees that are not yet part of the blocks' margins, member by member, and how many each has."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+
+    def add_outputs(self, margins: np.ndarray | float, columns: BinnedRows) -> np.ndarray:
+        """The log-odds of every member for every row."""
+        shape = len(self.sizes), columns.n_rows
+        return self.log_odds(margins, columns, *np.indices(shape).reshape(2, -1)).reshape(shape)
+
+    def log_odds(
+        self, margins: np.ndarray | float, columns: BinnedRows, members: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """Those of the given pairs. Trees are added one by one, so that rounding does not depend on the caching."""
+        sums = np.broadcast_to(margins, (len(self.sizes), columns.n_rows))[members, rows]
+        trees, sizes = entries_of(np.append(0, self.sizes.cumsum()), members)
+        leaves = descend(self.nodes, columns, trees, rows.repeat(sizes))
+        np.add.at(sums, np.arange(len(rows)).repeat(sizes), self.nodes["value"][leaves])
+        return sums
+
+
+class _Team:
+    """Boosters on the same rows that grow their current trees in one table, where ``tree`` is the member's number."""
+
+    def __init__(self, number: int, fits: Mapping[int, tuple[BoostingParams, np.ndarray]]):
+        params, weights = zip(*fits.values())
+        self.number, self.weights, self._places = number, np.stack(weights), list(fits)
+        self._rule = SplitRule(*map(np.array, zip(*(own.rule for own in params))))
+        self._subsamples = np.array([own.subsample for own in params], float)
+        self._n_wanted, self._n_grown = np.array([own.n_estimators for own in params]), np.zeros(len(params), int)
+        self._finished: list[np.ndarray] = []
+        self.growing = new_roots(range(len(params)))
+        self.pending = _Pending(self.growing[:0], np.zeros(len(params), int))
+
+    def hand_over_pending(self) -> _Pending:
+        pending, self.pending = self.pending, _Pending(self.growing[:0], np.zeros_like(self.pending.sizes))
         return pending
 
     def grove(self) -> Grove:
-        sample = partial(_log_loss_sample, self.number, self.params, self.weights, self.pending)
-        return Grove(self.number, self.growing, self.params.rule, sample)
-
-    def advance(self, root_sums: np.ndarray, splits: np.ndarray) -> None:
-        """Take the outcome of a pass. The next tree starts when this one has no open leaf left."""
-        self.growing = grow(self.growing, root_sums, splits, self.params.rule)
-        if OPEN not in self.growing["feature"]:
-            self.finished.append(self.growing)
-            self.n_pending += 1
-            self.growing = new_roots(range(len(self.finished), len(self.finished) + 1))
-
-
-def _log_loss_sample(
-    number: int, params: BoostingParams, weights: np.ndarray, pending: Ensemble, tree: np.ndarray, block: Block
-) -> Sample:
-    """The growing tree's rows, with their weighted gradient and hessian given all the trees before it."""
-    scales = weights[block.parts, block.labels] / RESOLUTION
-    is_counted = scales > 0
-    if params.subsample < 1:
-        is_counted &= is_drawn(block.draws, scramble(tree["tree"][:1], params.seed), params.subsample)
-    rows, columns = np.flatnonzero(is_counted), block.binned.columns
-    margins = pending.add_outputs(np.broadcast_to(block.margins.get(number, 0.0), len(scales))[rows], columns, rows)
-    probabilities, scales = logistic(margins), scales[rows]
-    pulls = np.empty(len(rows), complex)
-    pulls.real = np.rint(scales * (probabilities - block.labels[rows])) * RESOLUTION
-    pulls.imag = np.rint(scales * probabilities * (1 - probabilities)) * RESOLUTION
-    return Sample(rows, descend(tree, columns, np.zeros_like(rows), rows), pulls)
+        # Draws must follow a tree's number within its booster, whatever the booster's place in the team.
+        seeds = self._rule.seed ^ self._n_grown
+        sample = _LogLoss(self.number, self._subsamples, scramble(seeds, 0), self.weights, self.pending)
+        rule = self._rule._replace(seed=seeds ^ np.arange(len(seeds)))
+        return Grove(self.number, self.growing, rule, sample, subtracts=True)
+
+    def advance(self, root_sums: np.ndarray, splits: np.ndarray) -> list[tuple[int, Ensemble]]:
+        """Take the outcome of a pass, start the next tree where one is finished, and return the complete boosters."""
+        self.growing = nodes = grow(self.growing, root_sums, splits, self._rule)
+        is_finished = ~np.isin(nodes["tree"], nodes["tree"][nodes["feature"] == OPEN])
+        if not is_finished.any():
+            return []
+        self._finished.append(nodes[is_finished])
+        members = tree_numbers(self._finished[-1])
+        added = np.bincount(members, minlength=len(self._n_grown))
+        self._n_grown += added
+        self.pending = _Pending(_by_member(self.pending.nodes, self._finished[-1]), self.pending.sizes + added)
+        goes_on = self._n_grown[members] < self._n_wanted[members]
+        self.growing = _by_member(nodes[~is_finished], new_roots(members[goes_on]))
+        return [(self._places[member], self._booster(member)) for member in members[~goes_on]]
+
+    def _booster(self, member: int) -> Ensemble:
+        nodes = join(self._finished)
+        nodes = nodes[nodes["tree"] == member]
+        nodes["tree"] = np.cumsum(nodes["node"] == 1) - 1
+        return Ensemble(nodes, averaged=False)
+
+
+def _by_member(*tables: np.ndarray) -> np.ndarray:
+    nodes = join(tables)
+    return nodes.take(nodes["tree"].argsort(stable=True))
+
+
+class _LogLoss(NamedTuple):
+    """Gives the rows of a team's growing trees, with their weighted gradient and hessian after all earlier trees."""
+
+    team: int
+    subsamples: np.ndarray
+    salts: np.ndarray
+    weights: np.ndarray
+    pending: _Pending
+
+    def __call__(self, nodes: np.ndarray, is_counted: np.ndarray, block: Block) -> Sample:
+        growing = tree_numbers(nodes)
+        trees, rows = is_drawn(block.draws, self.salts[growing, None], self.subsamples[growing, None]).nonzero()
+        leaves = descend(nodes, block.columns, trees, rows)
+        counted = is_counted[leaves].nonzero()[0]
+        members, rows = growing[trees[counted]], rows[counted]
+        probabilities = logistic(self.pending.log_odds(block.margins.get(self.team, 0.0), block.columns, members, rows))
+        scales = (self.weights / RESOLUTION)[members, block.parts[rows], block.labels[rows]]
+        pulls = np.empty(len(rows), complex)
+        pulls.real = np.rint(scales * (probabilities - block.labels[rows])) * RESOLUTION
+        pulls.imag = np.rint(scales * probabilities * (1 - probabilities)) * RESOLUTION
+        return Sample(rows, leaves[counted], pulls)

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import Params
-from slipcast.models.forest import ForestParams
 from slipcast.models.scoring import THRESHOLD, predict
-from slipcast.models.trees import NODE, Ensemble
+from slipcast.models.stages import FeatureEncoderModel, TreesModel
+from slipcast.models.trees import Ensemble
 from slipcast.operators.encoding import assemble
 from slipcast.operators.features import ATTRIBUTES, STATUS, WITH_STATUS
 from slipcast.sources.scratch import hadoop_path, small_frame
 
-STORED_FIELDS = ("tree", "node", "feature", "threshold", "gain", "value")
+COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -58,46 +56,43 @@ class DelayModel:
         """
         return predict(assemble(tallies, self.used_vocabulary), self.ensemble, threshold)
 
+    def to_pipeline(self) -> PipelineModel:
+        """The model as two MLlib stages, which take issue facts to scored feature rows."""
+        encoder = FeatureEncoderModel(self.vocabulary, families=list(self.attributes))
+        return PipelineModel([encoder, TreesModel(self.params, self.ensemble)])
+
+    @classmethod
+    def from_pipeline(cls, pipeline: PipelineModel) -> DelayModel:
+        encoder, trees = pipeline.stages
+        return cls(trees.settings, trees.ensemble, encoder.vocabulary)
+
     def save(self, folder: str) -> None:
-        """Write the Parquet tables ``trees``, ``vocabulary`` and ``params`` to a new, numbered subfolder.
+        """Write the model as a ``PipelineModel`` to a new, numbered subfolder.
 
-        A save counts once ``params``, which comes last, is complete, and then takes the place of the earlier ones.
-        They are not touched, so a save that is cut short leaves the model before it in use.
+        A save counts once it is marked complete, and then takes the place of the earlier ones. They are not touched,
+        so a save that is cut short leaves the model before it in use.
         """
         spark = self.vocabulary.sparkSession
-        nodes = pa.table({field: np.ascontiguousarray(self.ensemble.nodes[field]) for field in STORED_FIELDS})
-        params = [("forest" if self.ensemble.averaged else "boosting", json.dumps(asdict(self.params)))]
-        tables = {
-            "trees": spark.createDataFrame(nodes),
-            "vocabulary": self.vocabulary,
-            "params": small_frame(spark, params, "kind string, params string"),
-        }
-        model_id, number = uuid.uuid4().hex, max(_saves(spark, folder), default=0) + 1
-        for name, table in tables.items():
-            table.withColumn("model_id", F.lit(model_id)).write.parquet(f"{folder}/save-{number}-{model_id}/{name}")
+        path = f"{folder}/save-{max(_saves(spark, folder), default=0) + 1}-{uuid.uuid4().hex}"
+        self.to_pipeline().write().session(spark).save(path)
+        file_system, marker = hadoop_path(spark, f"{path}/{COMPLETE}")
+        file_system.createNewFile(marker)
 
     @staticmethod
     def is_stored(spark: SparkSession, folder: str) -> bool:
         return bool(_saves(spark, folder))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> DelayModel:
-        """Read the last model that was saved in full, from its folder alone."""
+    @staticmethod
+    def pipeline_path(spark: SparkSession, folder: str) -> str:
+        """Where ``PipelineModel.load`` finds the last model that was saved in full."""
         if not (saves := _saves(spark, folder)):
             raise FileNotFoundError(f"No model is stored in {folder}.")
-        folder = saves[max(saves)]
-        trees, vocabulary = spark.read.parquet(f"{folder}/trees"), spark.read.parquet(f"{folder}/vocabulary")
-        kind, params, model_id = spark.read.parquet(f"{folder}/params").first()
-        ids = trees.select("model_id").union(vocabulary.select("model_id"))
-        if not ids.where(F.col("model_id") != model_id).isEmpty():
-            raise ValueError(f"{folder} holds parts of different models; save the model again.")
+        return saves[max(saves)]
 
-        stored = trees.select(*STORED_FIELDS).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        nodes = np.zeros(len(stored), NODE)
-        for field in STORED_FIELDS:
-            nodes[field] = stored[field].to_numpy()
-        params_type = ForestParams if kind == "forest" else BoostingParams
-        return cls(params_type(**json.loads(params)), Ensemble(nodes, kind == "forest"), vocabulary.drop("model_id"))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DelayModel:
+        """Read the last model that was saved in full, from its folder alone."""
+        return cls.from_pipeline(PipelineModel.read().session(spark).load(cls.pipeline_path(spark, folder)))
 
 
 def _saves(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -105,5 +100,5 @@ def _saves(spark: SparkSession, folder: str) -> dict[int, str]:
     file_system, location = hadoop_path(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     names = [name for entry in entries if (name := entry.getPath().getName()).startswith("save-")]
-    complete = [name for name in names if file_system.exists(hadoop_path(spark, f"{folder}/{name}/params/_SUCCESS")[1])]
+    complete = [name for name in names if file_system.exists(hadoop_path(spark, f"{folder}/{name}/{COMPLETE}")[1])]
     return {int(name.split("-")[1]): f"{folder}/{name}" for name in sorted(complete)}

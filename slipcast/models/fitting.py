@@ -1,4 +1,4 @@
-"""Fit either kind of ensemble, alone or many at once."""
+"""Fit any kind of ensemble, alone or many at once."""
 
 from __future__ import annotations
 
@@ -8,18 +8,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from slipcast.models.boosting import BoostingParams, fit_boosters
+from slipcast.models.exact_boosting import ExactBoostingParams, fit_exact_boosters
 from slipcast.models.forest import ForestParams, fit_forests
 from slipcast.models.training_set import TrainingSet
 from slipcast.models.trees import Ensemble
 
-Params = BoostingParams | ForestParams
+Params = BoostingParams | ExactBoostingParams | ForestParams
 ClassWeights = Callable[[Mapping[int, int]], Mapping[int, float]]
 
 
 def fit_many(data: TrainingSet, fits: Sequence[tuple[Params, np.ndarray]]) -> Iterator[tuple[int, Ensemble]]:
-    """Fit models of one kind in shared passes, yielding each one's place in ``fits`` and its trees when it is done."""
-    are_forests = any(isinstance(params, ForestParams) for params, _ in fits)
-    return (fit_forests if are_forests else fit_boosters)(data, fits)
+    """Fit models of one kind together, yielding each one's place in ``fits`` and its trees when it is done."""
+    learners = {BoostingParams: fit_boosters, ExactBoostingParams: fit_exact_boosters, ForestParams: fit_forests}
+    return learners[type(fits[0][0])](data, fits) if fits else iter(())
 
 
 def fit_one(data: TrainingSet, params: Params, class_weights: ClassWeights | None = None) -> Ensemble:
@@ -32,5 +33,5 @@ def fit_rows(
     rows: DataFrame, ids: Sequence[str], params: Params, class_weights: ClassWeights | None = None
 ) -> Ensemble:
     """Fit one model on rows with ``features`` and ``label``."""
-    with TrainingSet(rows, ids, n_models=params.n_estimators if isinstance(params, ForestParams) else 1) as data:
+    with TrainingSet(rows, ids) as data:
         return fit_one(data, params, class_weights)

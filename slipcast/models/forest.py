@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, count, islice
@@ -13,7 +14,8 @@ import numpy as np
 
 from slipcast.functions.draws import SEED, quantile_of_draws, scramble
 from slipcast.models.histograms import Sample
-from slipcast.models.training_set import Block, Grove, TrainingSet
+from slipcast.models.passes import Grove, SharedPasses
+from slipcast.models.training_set import Block, TrainingSet
 from slipcast.models.trees import (
     LEAF,
     MAX_DEPTH,
@@ -89,12 +91,13 @@ def fit_forests(data: TrainingSet, fits: Sequence[tuple[ForestParams, np.ndarray
         params, weights = replace(params, class_weight="none"), np.rint(weights / RESOLUTION) * RESOLUTION
         distinct.setdefault((params, weights.tobytes()), (params, weights, []))[2].append(place)
 
-    grove_numbers = count()
-    forests = [(_plant(data, params, weights, grove_numbers), places) for params, weights, places in distinct.values()]
-    grown = _grow_out(data, [grove for groves, _ in forests for grove in groves])
-    for groves, places in forests:
-        forest = Ensemble(join(list(islice(grown, len(groves)))), averaged=True)
-        yield from ((place, forest) for place in places)
+    numbers = count()
+    planted = [(_plant(data, params, own, numbers), own, places) for params, own, places in distinct.values()]
+    with closing(SharedPasses(data, [weights for groves, weights, _ in planted for _ in groves])) as passes:
+        grown = _grow_out(passes, [grove for groves, _, _ in planted for grove in groves])
+        for groves, _, places in planted:
+            forest = Ensemble(join(list(islice(grown, len(groves)))), averaged=True)
+            yield from ((place, forest) for place in places)
 
 
 def _plant(data: TrainingSet, params: ForestParams, weights: np.ndarray, numbers: Iterator[int]) -> list[Grove]:
@@ -118,26 +121,28 @@ def _repeat_limits(params: ForestParams, n_rows: int) -> np.ndarray:
     return np.array([quantile_of_draws(share) for share in shares if share < 1])
 
 
-def _grow_out(data: TrainingSet, groves: list[Grove]) -> Iterator[np.ndarray]:
+def _grow_out(passes: SharedPasses, groves: list[Grove]) -> Iterator[np.ndarray]:
     """Grow groves until they have no open leaf, and yield their nodes in the same order.
 
     A pass takes the first unfinished groves, as many as have ``MAX_SENT_NODES`` nodes so far. The others wait.
     """
-    waiting = {grove.number: grove for grove in groves}
+    waiting = {grove.model: grove for grove in groves}
     for number in list(waiting):
         while OPEN in waiting[number].nodes["feature"]:
             growing = [grove for grove in waiting.values() if OPEN in grove.nodes["feature"]]
             sizes = list(accumulate(len(grove.nodes) for grove in growing))
             growing = growing[: max(1, bisect_right(sizes, MAX_SENT_NODES))]
-            for grove, found in zip(growing, data.find_splits(growing)):
+            for grove, found in zip(growing, passes.find_splits(growing)):
                 nodes = grow(grove.nodes, *found, grove.rule)
                 # No split improves a leaf with one label.
                 nodes["feature"][(nodes["value"] == 0) | (nodes["value"] == 1)] = LEAF
-                waiting[grove.number] = grove._replace(nodes=nodes)
+                waiting[grove.model] = grove._replace(nodes=nodes)
         yield waiting.pop(number).nodes
 
 
-def _bootstrap_sample(weights: np.ndarray, seed: int, limits: np.ndarray, nodes: np.ndarray, block: Block) -> Sample:
+def _bootstrap_sample(
+    weights: np.ndarray, seed: int, limits: np.ndarray, nodes: np.ndarray, is_counted: np.ndarray, block: Block
+) -> Sample:
     """Each tree's bootstrap sample, pulling with the derivatives of squared error at 0.
 
     With these the rule's gain is the fall in Gini impurity, halved, and a leaf's value is its share of late rows.
@@ -145,5 +150,7 @@ def _bootstrap_sample(weights: np.ndarray, seed: int, limits: np.ndarray, nodes:
     pulls = weights[block.parts, block.labels] * (1j - block.labels)
     draws = scramble(block.draws, scramble(tree_numbers(nodes), seed)[:, None])
     trees, rows = ((draws >= limits[0]) & (pulls != 0)).nonzero()
+    leaves = descend(nodes, block.columns, trees, rows)
+    trees, rows, leaves = (own.compress(is_counted[leaves]) for own in (trees, rows, leaves))
     repeats = (draws[trees, rows] >= limits[:, None]).sum(axis=0, dtype=np.uint8)
-    return Sample(rows, descend(nodes, block.binned.columns, trees, rows), repeats * pulls[rows])
+    return Sample(rows, leaves, repeats * pulls[rows])

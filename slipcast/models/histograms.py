@@ -1,8 +1,6 @@
 """Sparse gradient histograms: what tasks compute from their rows, and how summed ones yield the best splits.
 
-Only non-zero features are counted, so the cost follows the stored values and not the number of epics. Bins are a
-fixed series rather than quantiles of the data: they need no table per feature, and no held-out row can
-influence them.
+Only non-zero features are counted, so the cost follows the stored values and not the number of epics.
 """
 
 from __future__ import annotations
@@ -12,43 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slipcast.functions.draws import is_drawn, scramble
-from slipcast.functions.sparse import SparseColumns, SparseRows, entries_of, run_starts, sum_by_key
-from slipcast.models.trees import OPEN, SplitRule
-
-# Upper bin edges. Shares get one per doubling up to 1/32 and even steps from there, with 1 in a bin of its own. Counts,
-# which lie below 64, get three per doubling, and durations 32.
-_SHARE_EDGES = np.concatenate([2.0 ** np.arange(-14, -5), np.arange(1, 32) / 32, [1 - 2.0**-14]])
-_LARGER_EDGES = 2 ** np.concatenate([np.arange(6 * 3) / 3, np.arange(6 * 32, 64 * 32) / 32])
-_POSITIVE_EDGES = np.concatenate([_SHARE_EDGES, _LARGER_EDGES])
-EDGES = np.concatenate([-_POSITIVE_EDGES[::-1], [-np.finfo(float).tiny, 0.0], _POSITIVE_EDGES])
-ZERO_BIN = int(np.searchsorted(EDGES, 0.0))
-BIN_BITS = 12
+from slipcast.functions.draws import quantile_of_draws, scramble
+from slipcast.functions.sparse import entries_of, run_starts, sum_by_key
+from slipcast.models.bins import BIN_BITS, ZERO_BIN, BinnedRows, Bins
+from slipcast.models.trees import MIN_GAIN, OPEN, SPLIT, SplitRule, is_new_root
+
 # Adding into a dense table beats sorting until the table has about this many cells per entry.
 DENSE_TABLE_RATIO = 2
 
-SPLIT = np.dtype(
-    [
-        ("position", np.int64),
-        ("feature", np.int64),
-        ("threshold", np.float64),
-        ("gain", np.float64),
-        ("left", np.complex128),
-    ]
-)
-
-
-class BinnedRows(NamedTuple):
-    """Rows in two layouts: ``columns`` to route them through trees, and row by row to count them.
-
-    There, each entry's cell is its place among the distinct ``codes``, which pack a feature and a bin.
-    """
-
-    columns: SparseColumns
-    offsets: np.ndarray
-    cells: np.ndarray
-    codes: np.ndarray
-
 
 class Sample(NamedTuple):
     """The rows that count for some tree: each with its leaf in that tree and its derivatives, or ``pulls``."""
@@ -61,7 +30,7 @@ class Sample(NamedTuple):
 class Histogram(NamedTuple):
     """Summed pulls by ascending ``keys`` that pack a node's position, a feature and a bin.
 
-    ``root_sums`` is empty after a tree's first pass, since every other node gets its sum from its parent's split.
+    ``root_sums`` are those of the new roots. Every other node gets its sum from its parent's split.
     """
 
     root_sums: np.ndarray
@@ -69,35 +38,41 @@ class Histogram(NamedTuple):
     sums: np.ndarray
     feature_bits: int
 
+    @classmethod
+    def merge(cls, histograms: Sequence[Histogram]) -> Histogram:
+        root_sums, keys, sums, feature_bits = zip(*histograms)
+        return cls(sum(root_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums)), feature_bits[0])
 
-def bin_rows(rows: SparseRows) -> BinnedRows:
-    codes, cells = np.unique(rows.features << BIN_BITS | np.searchsorted(EDGES, rows.values), return_inverse=True)
-    return BinnedRows(rows.by_feature(), rows.offsets, cells, codes)
+    @property
+    def features(self) -> np.ndarray:
+        return (self.keys >> BIN_BITS) % 2**self.feature_bits
 
+    def part(self, places: np.ndarray) -> Histogram:
+        return Histogram(self.root_sums, self.keys[places], self.sums.take(places), self.feature_bits)
 
-def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: SplitRule, feature_bits: int) -> Histogram:
-    """Sum the sample's pulls per open leaf, feature that it may split on, and bin."""
-    root_sums = np.zeros(len(nodes) if nodes["node"].max() == 1 else 0, complex)
-    if len(root_sums):
-        np.add.at(root_sums, sample.leaves, sample.pulls)
 
-    is_open = nodes["feature"] == OPEN
-    positions = is_open.nonzero()[0]
-    draws = scramble(scramble(nodes["tree"][positions], rule.seed), nodes["node"][positions] * rule.per_node)
+def histogram(
+    binned: BinnedRows, sample: Sample, nodes: np.ndarray, is_counted: np.ndarray, rule: SplitRule, feature_bits: int
+) -> Histogram:
+    """Sum the pulls of a sample, whose rows are all in counted leaves, per leaf, feature that it may use, and bin."""
+    node_sums, positions = np.zeros(len(nodes), complex), is_counted.nonzero()[0]
+    np.add.at(node_sums, sample.leaves, sample.pulls)
     cell_bits = len(binned.codes).bit_length()
     cell_mask = 2**cell_bits - 1
 
     def sampled(places: np.ndarray) -> np.ndarray | slice:
-        if rule.feature_share >= 1:
+        if np.all(rule.feature_share >= 1):
             return slice(None)
-        features = (binned.codes >> BIN_BITS)[places & cell_mask]
-        return is_drawn(draws[places >> cell_bits], features, rule.feature_share).nonzero()[0]
-
-    counted = is_open[sample.leaves].nonzero()[0]
-    entries, sizes = entries_of(binned.offsets, sample.rows[counted])
-    places = ((is_open.cumsum() - 1) << cell_bits)[sample.leaves[counted]].repeat(sizes) | binned.cells[entries]
-    sums = sample.pulls[counted].repeat(sizes)
-    if len(positions) << cell_bits < DENSE_TABLE_RATIO * rule.feature_share * len(places):
+        counted, ranks = nodes[positions], places >> cell_bits
+        own = rule.of(counted)
+        salts = scramble(scramble(counted["tree"], own.seed), counted["node"] * own.per_node)
+        draws = scramble(salts[ranks], (binned.codes >> BIN_BITS)[places & cell_mask])
+        return np.flatnonzero(draws < quantile_of_draws(own.feature_share)[ranks])
+
+    entries, sizes = entries_of(binned.offsets, sample.rows)
+    places = ((is_counted.cumsum() - 1) << cell_bits)[sample.leaves].repeat(sizes) | binned.cells[entries]
+    sums = sample.pulls.repeat(sizes)
+    if len(positions) << cell_bits < DENSE_TABLE_RATIO * np.max(rule.feature_share) * len(places):
         table = np.zeros(len(positions) << cell_bits, complex)
         np.add.at(table, places, sums)
         places = (table != 0).nonzero()[0]
@@ -107,51 +82,91 @@ def histogram(binned: BinnedRows, sample: Sample, nodes: np.ndarray, rule: Split
         kept = sampled(places)
         places, sums = sum_by_key(places[kept], sums[kept])
     keys = positions[places >> cell_bits] << (feature_bits + BIN_BITS) | binned.codes[places & cell_mask]
-    return Histogram(root_sums, keys, sums, feature_bits)
+    return Histogram(node_sums[is_new_root(nodes)], keys, sums, feature_bits)
+
+
+def lighter_siblings(nodes: np.ndarray) -> np.ndarray:
+    """Which leaves have to be counted if their parents' histograms are known: new roots, and one of each open pair."""
+    is_counted, weights = nodes["feature"] == OPEN, nodes["sums"].imag
+    lefts = np.flatnonzero(nodes["node"] % 2 == 0)
+    has_open, left_is_lighter = is_counted[lefts] | is_counted[lefts + 1], weights[lefts] <= weights[lefts + 1]
+    is_counted[lefts], is_counted[lefts + 1] = has_open & left_is_lighter, has_open & ~left_is_lighter
+    return is_counted
 
 
-def shard(whole: Histogram, n_shards: int) -> list[Histogram]:
-    """Divide a histogram by feature."""
-    if n_shards == 1:
-        return [whole]
-    shards = (whole.keys >> BIN_BITS) % 2**whole.feature_bits % n_shards
-    order = np.argsort(shards, stable=True)
-    groups = np.split(order, np.searchsorted(shards[order], np.arange(1, n_shards)))
-    return [whole._replace(keys=whole.keys[group], sums=whole.sums[group]) for group in groups]
+class Parents(NamedTuple):
+    """What is kept of a pass: its summed histogram, and the table of nodes that its positions refer to."""
 
+    summed: Histogram
+    nodes: np.ndarray
 
-def merge(histograms: Sequence[Histogram]) -> Histogram:
-    root_sums, keys, sums, feature_bits = zip(*histograms)
-    if len(histograms) == 1:
-        return histograms[0]
-    return Histogram(sum(root_sums), *sum_by_key(np.concatenate(keys), np.concatenate(sums)), feature_bits[0])
+    def complete(self, counted: Histogram, nodes: np.ndarray) -> Histogram:
+        """The histogram of all open leaves, given that of the ``lighter_siblings``: the others are what is left."""
+        shift = counted.feature_bits + BIN_BITS
+        lighter = np.flatnonzero(lighter_siblings(nodes) & (nodes["node"] > 1))
+        parents = _addresses(self.nodes, 0).searchsorted(_addresses(nodes, 1)[lighter])
+        # How far a key moves from a parent to its lighter child, and from there to the sibling.
+        has_children, (down, across) = np.zeros(len(self.nodes), bool), np.zeros((2, len(self.nodes)), np.int64)
+        has_children[parents], down[parents] = True, lighter - parents << shift
+        across[parents] = np.where(nodes["node"][lighter] % 2, -1, 1) << shift
 
+        inherited = self.summed.part(has_children[self.summed.keys >> shift].nonzero()[0])
+        owners = inherited.keys >> shift
+        light_keys = np.append(inherited.keys + down[owners], np.iinfo(np.int64).max)
+        places = light_keys.searchsorted(counted.keys)
+        is_inherited = light_keys[places] == counted.keys
+        inherited.sums[places[is_inherited]] -= counted.sums[is_inherited]
+        is_wanted = is_inherited | (nodes["node"] == 1)[counted.keys >> shift]
 
-def best_splits(summed: Histogram, nodes: np.ndarray, rule: SplitRule) -> np.ndarray:
+        keys = np.concatenate([counted.keys[is_wanted], light_keys[:-1] + across[owners]])
+        sums = np.concatenate([counted.sums[is_wanted], inherited.sums])
+        wanted = np.flatnonzero((nodes["feature"] == OPEN)[keys >> shift] & (sums != 0))
+        return counted._replace(keys=keys, sums=sums).part(wanted[keys[wanted].argsort(stable=True)])
+
+
+def _addresses(nodes: np.ndarray, levels_up: int) -> np.ndarray:
+    return nodes["tree"].astype(np.int64) << 32 | nodes["node"] >> levels_up
+
+
+def splittable(summed: Histogram, rule: SplitRule) -> Histogram:
+    """Drop empty cells, and the features whose rows are too light to be split off a node, or off any node below it."""
+    starts = run_starts(summed.keys >> BIN_BITS)
+    least = rule.min_child_weight[summed.keys[starts] >> summed.feature_bits + BIN_BITS]
+    is_heavy = np.add.reduceat(summed.sums.imag, starts) >= least
+    return summed.part(np.flatnonzero(is_heavy.repeat(_run_sizes(starts, len(summed.keys))) & (summed.sums != 0)))
+
+
+def best_splits(summed: Histogram, nodes: np.ndarray, rule: SplitRule, bins: Bins) -> np.ndarray:
     """The best allowed split of each node in a summed histogram. Thresholds lie midway between occupied bins."""
     root_sums, keys, sums, feature_bits = summed
-    starts = run_starts(keys >> BIN_BITS)
+    node_sums, starts = nodes["sums"].copy(), run_starts(keys >> BIN_BITS)
+    node_sums[is_new_root(nodes)] = root_sums
     columns = keys[starts] >> BIN_BITS
-    wholes = (root_sums if len(root_sums) else nodes["sums"])[columns >> feature_bits]
-    zero_keys, zero_sums = columns << BIN_BITS | ZERO_BIN, wholes - np.add.reduceat(sums, starts)
+    wholes = node_sums[columns >> feature_bits]
+    zero_sums = wholes - np.add.reduceat(sums, starts)
     has_zeros = zero_sums != 0
-    sizes = np.diff(starts, append=len(keys)) + has_zeros
-    places = np.searchsorted(keys, zero_keys[has_zeros])
-    keys, sums = np.insert(keys, places, zero_keys[has_zeros]), np.insert(sums, places, zero_sums[has_zeros])
+    ends = np.cumsum(_run_sizes(starts, len(keys)) + has_zeros)
+    keys = np.concatenate([keys, columns[has_zeros] << BIN_BITS | ZERO_BIN])
+    order = keys.argsort(stable=True)
+    keys, sums = keys[order], np.concatenate([sums, zero_sums[has_zeros]]).take(order)
 
     # Taking each column's total off the next one's first bin restarts the running sum there.
-    sums[np.cumsum(sizes)[:-1]] -= wholes[:-1]
-    lefts, wholes = sums.cumsum(), wholes.repeat(sizes)
-    candidates = rule.has_heavy_children(lefts, wholes).nonzero()[0]
-    gains = rule.gains(lefts[candidates], wholes[candidates])
-    winners = _first_maxima(keys[candidates] >> (feature_bits + BIN_BITS), gains)
-    winners = winners[gains[winners] > 0]
+    sums[ends[:-1]] -= wholes[:-1]
+    lefts, positions = sums.cumsum(), keys >> feature_bits + BIN_BITS
+    least, most = rule.min_child_weight[positions], (node_sums.imag - rule.min_child_weight)[positions]
+    candidates = np.flatnonzero((lefts.imag >= least) & (lefts.imag <= most))
+    lefts, positions = lefts.take(candidates), positions[candidates]
+    rights = node_sums.take(positions) - lefts
+    gains = rule.scores(lefts, positions) + rule.scores(rights, positions) - rule.scores(node_sums)[positions]
+    winners = _first_maxima(positions, gains)
+    winners = winners[gains[winners] > np.maximum(rule.gamma, MIN_GAIN)[positions[winners]]]
     best = candidates[winners]
 
     splits = np.zeros(len(best), SPLIT)
     splits["position"], splits["feature"] = np.divmod(keys[best] >> BIN_BITS, 2**feature_bits)
-    splits["threshold"] = EDGES[(keys[best] % 2**BIN_BITS + keys[best + 1] % 2**BIN_BITS - 1) // 2]
-    splits["gain"], splits["left"] = gains[winners], lefts[best]
+    midway = keys[best] + (keys[best + 1] - keys[best] - 1) // 2
+    splits["threshold"] = bins.upper_edges(midway % 2 ** (feature_bits + BIN_BITS))
+    splits["gain"], splits["left"] = gains[winners], lefts[winners]
     return splits
 
 
@@ -162,8 +177,11 @@ def better_splits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return splits[_first_maxima(splits["position"], splits["gain"])]
 
 
+def _run_sizes(starts: np.ndarray, n_all: int) -> np.ndarray:
+    return np.concatenate([starts[1:], [n_all]])[: len(starts)] - starts
+
+
 def _first_maxima(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     starts = run_starts(groups)
-    highest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(groups)))
-    maxima = np.flatnonzero(values == highest)
+    maxima = np.flatnonzero(values == np.maximum.reduceat(values, starts).repeat(_run_sizes(starts, len(groups))))
     return maxima[run_starts(groups[maxima])]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.delay_model import DelayModel
+from slipcast.models.exact_boosting import ExactBoostingParams
 from slipcast.models.fitting import ClassWeights, Params, fit_rows
 from slipcast.models.forest import ForestParams
 from slipcast.operators.feature_table import FeatureTable
@@ -33,6 +34,7 @@ class Recipe:
 RANDOM_FOREST = Recipe(ForestParams(n_estimators=100, max_depth=20, class_weight="balanced"))
 PLAIN_BOOSTING = Recipe(BoostingParams(n_estimators=100, learning_rate=0.1, max_depth=3))
 GRADIENT_BOOSTING = Recipe(PLAIN_BOOSTING.params, oversample=True)
+EXACT_BOOSTING = Recipe(ExactBoostingParams(n_estimators=50, learning_rate=0.1, max_depth=3))
 WEIGHTED_BOOSTING = Recipe(
     BoostingParams(n_estimators=50, learning_rate=0.3, max_depth=6, subsample=0.8, colsample_bytree=0.8),
     class_weights=positive_weights,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipcast.functions.sparse import SparseRows
-from slipcast.models.trees import Ensemble
+from slipcast.models.trees import Ensemble, all_leaves, in_steps
+from slipcast.operators.joins import union_all
 from slipcast.session import ship_package
 from slipcast.sources.scratch import materialize
 
@@ -80,6 +82,21 @@ def staged_losses(rows: DataFrame, booster: Ensemble, subsets: Sequence[str]) ->
     )
 
 
+def leaf_counts(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """The ``n_rows`` that end in each leaf that any row reaches, by its ``tree`` and ``node``."""
+
+    def count(group: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = SparseRows.from_arrow(batch["features"]).by_feature()
+            for nodes in in_steps(group.value.nodes):
+                leaves, n_rows = np.unique(all_leaves(nodes, columns), return_counts=True)
+                yield pa.record_batch({"tree": nodes["tree"][leaves], "node": nodes["node"][leaves], "n_rows": n_rows})
+
+    groups, schema = (_share(rows.sparkSession, own) for own in ensemble.in_groups()), "tree int, node int, n_rows long"
+    counts = union_all(rows.select("features").mapInArrow(partial(count, group), schema) for group in groups)
+    return counts.groupBy("tree", "node").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def _share(spark: SparkSession, ensemble: Ensemble) -> Broadcast:
     if len(ensemble.in_groups()) > 1:
         raise ValueError(f"{len(ensemble.nodes)} nodes are too many to broadcast at once.")

@@ -1,9 +1,8 @@
-"""Training rows spread over the cluster, and the distributed pass that grows trees on them by one level.
+"""Training rows spread over the cluster in cached blocks, and sums over those blocks.
 
-A pass serves any number of models at once, so a whole parameter search reads the rows no more often than its
-longest fit. Rows stay in their partitions; only histograms are shuffled. This is the one place that uses RDDs: a
-fit runs hundreds of passes over cached NumPy blocks, and planning a query for each would cost more than the pass.
-For a search, rows within ``MAX_COPIED_ENTRIES`` can also be copied to the executors, to fit one model in each task.
+Rows stay in their partitions at every size; only sums are shuffled or reach the driver. The learners are the one place
+that uses RDDs: a fit runs hundreds of passes over NumPy blocks, and planning a query for each would cost more than the
+pass.
 """
 
 from __future__ import annotations
@@ -11,91 +10,75 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import cache, cached_property, partial
-from typing import NamedTuple
+from functools import cache, partial
+from threading import Lock
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.functions.draws import random_bits
-from slipcast.functions.sparse import SparseRows
-from slipcast.models.histograms import (
-    BinnedRows,
-    Histogram,
-    Sample,
-    best_splits,
-    better_splits,
-    bin_rows,
-    histogram,
-    merge,
-    shard,
-)
+from slipcast.functions.sparse import SparseColumns, SparseRows
+from slipcast.models.bins import MAX_BINS, N_BINS, BinnedRows, Bins, Sketch
 from slipcast.models.scoring import THRESHOLD
-from slipcast.models.trees import Ensemble, SplitRule, tree_numbers
+from slipcast.models.trees import Ensemble
 from slipcast.session import ship_package
 from slipcast.sources.scratch import checkpoint_root, release
 
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
-# Histograms are summed in shards when there are many features, and in two steps when there are many partitions.
+# Sums are taken in shards when there are many features, and in two steps when there are many partitions.
 FEATURES_PER_SHARD = 2**16
 MAX_SHARDS = 1024
 MAX_FAN_IN = 100
 PIECES_PER_MERGE = 8
-# When a pass cannot yield more histogram cells than this, adding them up directly is cheaper than a shuffle.
+# When a pass cannot yield more cells than this, adding them up directly is cheaper than a shuffle.
 MAX_DIRECT_CELLS = 4_000_000
-# Up to this many rows and stored values together, about 30 MB, a search may send a copy of its rows to the executors.
-MAX_COPIED_ENTRIES = 1_000_000
 
-_freeze_once = cache(gc.freeze)
+Parts = tuple[int, ...]
 
 
 class Block(NamedTuple):
-    """One Arrow batch of training rows. ``margins`` holds each booster's log-odds so far, by the booster's number.
+    """One Arrow batch of training rows, for the ``models`` named. ``margins`` holds boosters' log-odds so far."""
 
-    The block counts for the groves whose numbers are in ``lane``.
-    """
-
-    binned: BinnedRows
+    columns: SparseColumns | BinnedRows
     draws: np.ndarray
     parts: np.ndarray
     labels: np.ndarray
     margins: dict[int, np.ndarray]
-    lane: range = range(sys.maxsize)
+    models: frozenset[int] = frozenset([0])
 
+    def of_parts(self, parts: Parts) -> Block:
+        is_kept = np.isin(self.parts, parts)
+        return Block(self.columns.of_rows(is_kept), self.draws[is_kept], self.parts[is_kept], self.labels[is_kept], {})
 
-class Grove(NamedTuple):
-    """Trees that grow by one rule. ``sample(nodes, block)`` says which rows pull on which of their leaves."""
 
-    number: int
-    nodes: np.ndarray
-    rule: SplitRule
-    sample: Callable[[np.ndarray, Block], Sample]
+class Piece(Protocol):
+    """What one block adds to a sum: cells that each belong to one of its ``features``."""
 
-    def histogram(self, block: Block, feature_bits: int) -> Histogram:
-        return histogram(block.binned, self.sample(self.nodes, block), self.nodes, self.rule, feature_bits)
+    features: np.ndarray
 
-    def choose(self, histograms: Sequence[Histogram]) -> tuple[np.ndarray, np.ndarray]:
-        """The sums of new roots and the best splits, given the histograms of all blocks."""
-        summed = merge(histograms)
-        return summed.root_sums, best_splits(summed, self.nodes, self.rule)
+    @classmethod
+    def merge(cls, pieces: Sequence[Piece]) -> Piece: ...
+
+    def part(self, places: np.ndarray) -> Piece: ...
 
 
 class TrainingSet:
     """Labelled rows, cached in blocks. Use it in a ``with`` statement, which frees the cache.
 
-    ``part`` numbers the rows' folds from 0, so that models with different training rows can share the passes.
-    ``n_models`` says roughly how many models will be fitted at once. Pass stored rows: they are read twice.
+    ``part`` numbers the rows' folds from 0, so that models with different training rows can share the passes. A feature
+    gets a bin for every ``n_bins``-th of a model's rows. Pass stored rows: they are read twice.
     """
 
-    def __init__(self, rows: DataFrame, ids: Sequence[str], part: Column | None = None, n_models: int = 1):
+    def __init__(self, rows: DataFrame, ids: Sequence[str], part: Column | None = None, n_bins: int = N_BINS):
+        if not 2 <= n_bins <= MAX_BINS:
+            raise ValueError(f"n_bins must be from 2 to {MAX_BINS}.")
         spark = rows.sparkSession
         checkpoint_root(spark)
         ship_package(spark)
@@ -106,29 +89,27 @@ class TrainingSet:
             .agg(F.count("*"), F.sum(F.size("features")), F.max(F.array_max(F.map_keys("features"))))
             .collect()
         )
-        if len({group.label for group in groups}) < 2:
-            raise ValueError("Training needs both late and on-time rows.")
+        if {group.label for group in groups} != {0, 1}:
+            raise ValueError("Training needs both late and on-time rows, labelled 1 and 0.")
         parts, labels, n_rows, n_entries, last_features = zip(*groups)
         self.parts = range(max(parts) + 1)
         self.counts = np.zeros((len(self.parts), 2), np.int64)
         self.counts[parts, labels] = n_rows
-        self._n_entries = sum(n_entries)
-        self._n_features = max(feature or 0 for feature in last_features) + 1
-        self.feature_bits = self._n_features.bit_length()
-        self.is_copyable = n_models > 1 and self._n_entries + sum(n_rows) <= MAX_COPIED_ENTRIES
-        self._context = spark.sparkContext
-
-        # With fewer partitions than cores, each is served in several lanes that divide the models between them.
-        n_cores, n_all = self._context.defaultParallelism, sum(n_rows)
-        n_partitions = max(2, min(n_cores, n_all // MIN_PARTITION_ROWS), math.ceil(n_all / MAX_PARTITION_ROWS))
-        n_lanes = max(1, min(n_models, n_cores // n_partitions))
-
-        def unpack(index: int, records: Iterable[Row]) -> Iterator[Block]:
-            lane = range(index // n_partitions, sys.maxsize, n_lanes)
-            return (pickle.loads(record.block)._replace(lane=lane) for record in records)
-
-        packed = rows.repartition(n_partitions, "draw").mapInArrow(_pack_blocks, "block binary").rdd
-        self.blocks = self._context.union([packed] * n_lanes).mapPartitionsWithIndex(unpack)
+        n_features = max(feature or 0 for feature in last_features) + 1
+        self.feature_bits = n_features.bit_length()
+        self.n_shards = min(math.ceil(n_features / FEATURES_PER_SHARD), MAX_SHARDS)
+        self.n_cores = spark.sparkContext.defaultParallelism
+        self._n_entries, self._n_bins = sum(n_entries), n_bins
+        self._bins: dict[Parts, Bins] = {}
+        self._fitting_bins = Lock()
+
+        n_all = sum(n_rows)
+        n_needed = max(2, math.ceil(n_all / MAX_PARTITION_ROWS))
+        self.n_partitions = max(n_needed, min(self.n_cores, n_all // MIN_PARTITION_ROWS))
+        # With fewer partitions than cores, so many tasks can work on each at once, for different models.
+        self.n_lanes = max(1, self.n_cores // self.n_partitions)
+        packed = rows.repartition(self.n_partitions, "draw").mapInArrow(_pack_blocks, "block binary")
+        self.blocks = packed.rdd.map(lambda record: pickle.loads(record.block))
         self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self.blocks.count()
 
@@ -138,11 +119,6 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         release(self.blocks)
 
-    @cached_property
-    def copy(self) -> Broadcast:
-        """All the blocks, for tasks that fit a whole model each. Only for rows that are ``is_copyable``."""
-        return self._context.broadcast(self.blocks.filter(lambda block: 0 in block.lane).collect())
-
     def weights(
         self,
         parts: Iterable[int] | None = None,
@@ -154,68 +130,75 @@ class TrainingSet:
         by_label = class_weights(counts) if class_weights else {}
         return np.outer(is_chosen, [by_label.get(label, 1.0) for label in (0, 1)])
 
-    def find_splits(self, groves: Sequence[Grove], blocks: RDD | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """One pass: for each grove, the sums of its roots if they are new, and the best splits of its open leaves."""
-        feature_bits = self.feature_bits
-        n_shards = min(math.ceil(self._n_features / FEATURES_PER_SHARD), MAX_SHARDS)
+    def bins(self, part_sets: Sequence[Parts]) -> list[Bins]:
+        """The bins of the rows in each set of parts. No other row moves an edge."""
+        with self._fitting_bins:
+            if missing := sorted(set(part_sets) - set(self._bins)):
+                self._bins.update(zip(missing, self._fit_bins(missing)))
+        return [self._bins[parts] for parts in part_sets]
 
-        def count(block: Block) -> Iterator[tuple[int, list[Histogram]]]:
-            for place, grove in enumerate(groves):
-                if grove.number in block.lane:
-                    for shard_no, piece in enumerate(shard(grove.histogram(block, feature_bits), n_shards)):
-                        yield place * n_shards + shard_no, [piece]
+    def _fit_bins(self, part_sets: Sequence[Parts]) -> list[Bins]:
+        sizes, n_bins, n_shards = [self.counts[list(parts)].sum() for parts in part_sets], self._n_bins, self.n_shards
 
-        def choose(keyed: tuple[int, list[Histogram]]) -> tuple:
+        def sketch(block: Block) -> Iterator[tuple[int, Sketch]]:
+            return enumerate(Sketch.of(block.of_parts(parts).columns) for parts in part_sets)
+
+        def edges(keyed: tuple[int, list[Sketch]]) -> tuple[int, dict]:
             place = keyed[0] // n_shards
-            return place, groves[place].choose(keyed[1])
-
-        pieces = (blocks or self.blocks).mapPartitions(_settled).flatMap(count)
-        n_trees = sum(len(tree_numbers(grove.nodes)) for grove in groves)
-        if n_shards == 1 and n_trees * self._n_entries <= MAX_DIRECT_CELLS:
-            gathered = defaultdict(list)
-            for place, piece in pieces.collect():
-                gathered[place] += piece
-            chosen = dict(map(choose, gathered.items()))
-        else:
-            found = self._add_up(pieces, len(groves) * n_shards).map(choose)
-            if n_shards > 1:
-                found = found.reduceByKey(_better, len(groves))
-            chosen = found.collectAsMap()
-            # Left to the garbage collector, the shuffle files of hundreds of passes would pile up.
-            found.cleanShuffleDependencies()
-        return [chosen[place] for place in range(len(groves))]
-
-    def _add_up(self, pieces: RDD, n_keys: int) -> RDD:
-        """Gather each key's histograms, first within groups of partitions if one task would get too many."""
-        n_cores = self._context.defaultParallelism
+            return place, Sketch.merge(keyed[1]).edges(sizes[place], n_bins)
+
+        fitted = [Bins({}) for _ in part_sets]
+        for place, found in self.add_up(self.pieces(self.blocks, sketch), len(part_sets)).map(edges).collect():
+            fitted[place].fitted.update(found)
+        return fitted
+
+    def pieces(self, blocks: RDD, count: Callable[[Block], Iterable[tuple[int, Piece]]]) -> RDD:
+        """Cut the numbered pieces of every block by feature. Each is listed under ``number * n_shards + shard``."""
+        n_shards = self.n_shards
+
+        def count_all(partition: Iterable[Block]) -> Iterator[tuple[int, list[Piece]]]:
+            _settle_worker()
+            for block in partition:
+                for number, whole in count(block):
+                    for shard, piece in enumerate(_shards(whole, n_shards)):
+                        yield number * n_shards + shard, [piece]
+
+        return blocks.mapPartitions(count_all)
+
+    def can_add_directly(self, n_sums: int) -> bool:
+        """Whether the pieces of so many sums over all stored values are sure to be small enough for the driver."""
+        return self.n_shards == 1 and n_sums * self._n_entries <= MAX_DIRECT_CELLS
+
+    def add_up(self, pieces: RDD, n_sums: int) -> RDD:
+        """Gather each key's pieces, first within groups of partitions if one task would get too many."""
+        n_keys = n_sums * self.n_shards
         if pieces.getNumPartitions() > MAX_FAN_IN:
             n_groups = math.isqrt(pieces.getNumPartitions())
 
             def grouped(index: int, keyed: Iterable[tuple]) -> Iterator[tuple]:
                 return ((key * n_groups + index % n_groups, piece) for key, piece in keyed)
 
-            partial_sums = pieces.mapPartitionsWithIndex(grouped).reduceByKey(_gather, min(n_keys * n_groups, n_cores))
-            pieces = partial_sums.map(lambda keyed: (keyed[0] // n_groups, keyed[1]))
-        return pieces.reduceByKey(_gather, min(n_keys, n_cores))
+            sums = pieces.mapPartitionsWithIndex(grouped).reduceByKey(_gather, min(n_keys * n_groups, self.n_cores))
+            pieces = sums.map(lambda keyed: (keyed[0] // n_groups, keyed[1]))
+        return pieces.reduceByKey(_gather, min(n_keys, self.n_cores))
 
     def accuracies(self, ensemble: Ensemble, sizes: Sequence[tuple[int, int]], parts: Sequence[int]) -> list[Fraction]:
         """The share of the rows in ``parts`` that the ensemble gets right when cut to each (trees, depth)."""
         links = [ensemble.cut(*size).link for size in sizes]
 
         def start(block: Block) -> tuple:
-            return block, np.flatnonzero(np.isin(block.parts, parts)), [0.0] * len(sizes)
+            return block.of_parts(parts), [0.0] * len(sizes)
 
         def add(group: Ensemble, scored: tuple) -> tuple:
-            block, rows, sums = scored
-            models = (group.cut(*size) for size in sizes)
-            return block, rows, [model.add_outputs(own, block.binned.columns, rows) for model, own in zip(models, sums)]
+            block, sums = scored
+            return block, [group.cut(*size).add_outputs(own, block.columns) for size, own in zip(sizes, sums)]
 
         def count_hits(scored: tuple) -> np.ndarray:
-            block, rows, sums = scored
-            return np.sum([(link(own) > THRESHOLD) == block.labels[rows] for link, own in zip(links, sums)], axis=1)
+            block, sums = scored
+            return np.sum([(link(own) > THRESHOLD) == block.labels for link, own in zip(links, sums)], axis=1)
 
         *earlier_groups, last_group = ensemble.in_groups()
-        steps = [self.blocks.filter(lambda block: 0 in block.lane).map(start)]
+        steps = [self.blocks.map(start)]
         for group in earlier_groups:
             steps.append(steps[-1].map(partial(add, group)).persist(StorageLevel.MEMORY_AND_DISK))
             steps[-1].count()
@@ -225,24 +208,28 @@ class TrainingSet:
         return [Fraction(n_right, int(self.counts[list(parts)].sum())) for n_right in hits.tolist()]
 
 
-def _settled(blocks: Iterable[Block]) -> Iterable[Block]:
+@cache
+def _settle_worker() -> None:
     """Spark collects garbage after every Python task. Exempting the loaded modules, once, saves a third of a pass."""
-    _freeze_once()
-    return blocks
+    gc.freeze()
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        binned = bin_rows(SparseRows.from_arrow(batch["features"]))
-        block = Block(binned, *[batch[name].to_numpy() for name in ("draw", "part", "label")], margins={})
+        columns = SparseRows.from_arrow(batch["features"]).by_feature()
+        block = Block(columns, *[batch[name].to_numpy() for name in ("draw", "part", "label")], margins={})
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _gather(pieces: list[Histogram], more: list[Histogram]) -> list[Histogram]:
-    """Collect a key's histograms, adding them up only now and then, since every addition sorts."""
-    pieces = pieces + more
-    return [merge(pieces)] if len(pieces) > PIECES_PER_MERGE else pieces
+def _shards(whole: Piece, n_shards: int) -> list[Piece]:
+    if n_shards == 1:
+        return [whole]
+    shards = whole.features % n_shards
+    order = np.argsort(shards, stable=True)
+    return list(map(whole.part, np.split(order, np.searchsorted(shards[order], np.arange(1, n_shards)))))
 
 
-def _better(first: tuple, second: tuple) -> tuple:
-    return first[0], better_splits(first[1], second[1])
+def _gather(pieces: list[Piece], more: list[Piece]) -> list[Piece]:
+    """Collect a key's pieces, adding them up only now and then, since every addition sorts."""
+    pieces = pieces + more
+    return [pieces[0].merge(pieces)] if len(pieces) > PIECES_PER_MERGE else pieces

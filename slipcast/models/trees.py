@@ -26,6 +26,16 @@ NODE = np.dtype(
         ("sums", np.complex128),
     ]
 )
+# A chosen split: the position of its leaf in the table, and the sums of the rows that go left.
+SPLIT = np.dtype(
+    [
+        ("position", np.int64),
+        ("feature", np.int64),
+        ("threshold", np.float64),
+        ("gain", np.float64),
+        ("left", np.complex128),
+    ]
+)
 # In place of a feature: a final leaf, and a leaf that may still be split.
 LEAF, OPEN = -1, -2
 MAX_DEPTH = 30
@@ -39,7 +49,8 @@ STEPS_BETWEEN_WEEDING = 3
 class SplitRule(NamedTuple):
     """When a node splits and what a leaf says, after Chen and Guestrin (2016).
 
-    Each tree, or with ``per_node`` each node, may split on a random ``feature_share`` of the features.
+    Each tree, or with ``per_node`` each node, may split on a random ``feature_share`` of the features. If the trees of
+    a table follow different rules, each setting is an array with a value for every ``tree``.
     """
 
     max_depth: int
@@ -52,25 +63,23 @@ class SplitRule(NamedTuple):
     gamma: float = 0.0
     learning_rate: float = 1.0
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self.learning_rate * np.sign(sums.real) * self._shrunk_gradient(sums) / self._damped_hessian(sums)
-
-    def gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """The gain of splitting ``left`` off ``whole``; 0 where the rule does not allow it."""
-        gains = self._score(left) + self._score(whole - left) - self._score(whole)
-        return gains * (self.has_heavy_children(left, whole) & (gains > max(self.gamma, MIN_GAIN)))
-
-    def has_heavy_children(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.minimum(left.imag, whole.imag - left.imag) >= self.min_child_weight
+    def of(self, nodes: np.ndarray) -> SplitRule:
+        """The rule with each setting as an array that has a value for every node. The methods below need this form."""
+        trees = nodes["tree"]
+        return SplitRule(*(own[trees] if isinstance(own, np.ndarray) else np.full(len(trees), own) for own in self))
 
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk_gradient(sums)) / self._damped_hessian(sums)
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        gradients, hessians = self._penalized(sums, slice(None))
+        return -self.learning_rate * np.sign(sums.real) * gradients / hessians
 
-    def _shrunk_gradient(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums.real) - self.reg_alpha, 0)
+    def scores(self, sums: np.ndarray, positions: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """What rows with these sums would score as a leaf at each position. A split's gain is a difference of them."""
+        gradients, hessians = self._penalized(sums, positions)
+        return np.square(gradients) / hessians
 
-    def _damped_hessian(self, sums: np.ndarray) -> np.ndarray:
-        return sums.imag + max(self.reg_lambda, 1e-30)
+    def _penalized(self, sums: np.ndarray, positions: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        damping = np.maximum(self.reg_lambda, 1e-30)[positions]
+        return np.maximum(np.abs(sums.real) - self.reg_alpha[positions], 0), sums.imag + damping
 
 
 class Ensemble(NamedTuple):
@@ -116,7 +125,7 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def new_roots(trees: range) -> np.ndarray:
+def new_roots(trees: Sequence[int]) -> np.ndarray:
     """Trees that consist of one open leaf."""
     roots = np.zeros(len(trees), NODE)
     roots["tree"], roots["node"], roots["feature"] = trees, 1, OPEN
@@ -127,6 +136,11 @@ def tree_numbers(nodes: np.ndarray) -> np.ndarray:
     return nodes["tree"][nodes["node"] == 1]
 
 
+def is_new_root(nodes: np.ndarray) -> np.ndarray:
+    """Which nodes are roots that no pass has seen yet. They alone do not know their sums."""
+    return (nodes["node"] == 1) & (nodes["feature"] == OPEN)
+
+
 def in_steps(nodes: np.ndarray) -> Iterator[np.ndarray]:
     """The trees a few at a time, which bounds the arrays that a task builds."""
     return iter(np.split(nodes, np.flatnonzero(nodes["node"] == 1)[TREES_PER_STEP::TREES_PER_STEP]))
@@ -139,14 +153,17 @@ def left_children(nodes: np.ndarray) -> np.ndarray:
 
 def descend(nodes: np.ndarray, columns: SparseColumns, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The position of the leaf that each given tree, counted from 0, has for the given row."""
-    is_split = nodes["feature"] >= 0
-    used, slots = np.unique(np.maximum(nodes["feature"], LEAF), return_inverse=True)
+    is_split, leaves = nodes["feature"] >= 0, np.flatnonzero(nodes["node"] == 1)[trees]
+    if not is_split.any():
+        return leaves
+    used = np.sort(nodes["feature"][is_split])
+    used = used[run_starts(used)]
+    slots = used.searchsorted(nodes["feature"])
     # A leaf leads to itself, so that rows which have arrived need to be weeded out only now and then.
     lefts = np.where(is_split, left_children(nodes), np.arange(len(nodes)))
     thresholds = np.where(is_split, nodes["threshold"], np.inf)
     values, slot_starts = columns.reader(used), slots * columns.n_rows
 
-    leaves = np.flatnonzero(nodes["node"] == 1)[trees]
     moving = is_split[leaves].nonzero()[0]
     while len(moving):
         here, their_rows = leaves[moving], rows[moving]
@@ -171,9 +188,9 @@ def join(tables: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def grow(nodes: np.ndarray, root_sums: np.ndarray, splits: np.ndarray, rule: SplitRule) -> np.ndarray:
-    """Make the given splits and close the other open leaves. Trees that are only roots so far learn their sums."""
+    """Make the given splits and close the other open leaves. New roots learn their sums."""
     nodes = nodes.copy()
-    nodes["sums"][: len(root_sums)] = root_sums
+    nodes["sums"][is_new_root(nodes)] = root_sums
     nodes["feature"][nodes["feature"] == OPEN] = LEAF
     parents = splits["position"]
     for field in ("feature", "threshold", "gain"):
@@ -183,8 +200,9 @@ def grow(nodes: np.ndarray, root_sums: np.ndarray, splits: np.ndarray, rule: Spl
     children["tree"] = nodes["tree"][parents, None]
     children["node"] = 2 * nodes["node"][parents, None] + (0, 1)
     children["sums"] = np.column_stack([splits["left"], nodes["sums"][parents] - splits["left"]])
-    may_split = (children["node"] < 2**rule.max_depth) & (children["sums"].imag >= 2 * rule.min_child_weight)
-    children["feature"] = np.where(may_split, OPEN, LEAF)
+    children["feature"] = OPEN
     nodes = join([nodes, children.ravel()])
-    nodes["value"] = rule.leaf_values(nodes["sums"])
+    rule = rule.of(nodes)
+    is_final = (nodes["node"] >> rule.max_depth > 0) | (nodes["sums"].imag < 2 * rule.min_child_weight)
+    nodes["feature"][is_final], nodes["value"] = LEAF, rule.leaf_values(nodes["sums"])
     return nodes.take(np.argsort(nodes["tree"], stable=True))

@@ -22,7 +22,7 @@ from slipcast.operators.features import (
     gather_rows,
     is_whole_row,
 )
-from slipcast.operators.joins import lookup
+from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import number_rows
 from slipcast.session import run_side_by_side
 from slipcast.sources.scratch import materialize, small_frame
@@ -49,10 +49,10 @@ def _column_name() -> Column:
     return F.when(is_plain, safe).otherwise(F.concat_ws("_", safe, "feature_index"))
 
 
-def predictors(vocabulary: DataFrame) -> DataFrame:
-    """The ``feature`` name and ``feature_index`` of the two totals and of every category."""
+def predictors(vocabulary: DataFrame, *columns: str) -> DataFrame:
+    """The ``feature`` name and ``feature_index`` of the two totals and of every category, with its ``columns``."""
     totals = small_frame(vocabulary.sparkSession, enumerate(TOTALS), "feature_index bigint, feature string")
-    return vocabulary.select(feature_name().alias("feature"), "feature_index").unionByName(totals)
+    return union_all([vocabulary.select(feature_name().alias("feature"), "feature_index", *columns), totals])
 
 
 def count_predictors(vocabulary: DataFrame) -> int:

@@ -126,12 +126,13 @@ def gather_rows(tallies: DataFrame, key: Column) -> DataFrame:
         .groupBy(*ROW_KEYS)
         .agg(
             *[F.max(F.when(is_whole_row(), F.col(name))).alias(name) for name in ("n_issues", *TOTALS)],
-            _sorted_map(key, count, ~is_whole_row() & ~is_epic()).alias("shares"),
-            _sorted_map(key, count, is_epic()).alias("epic_counts"),
+            sorted_map(key, count, ~is_whole_row() & ~is_epic()).alias("shares"),
+            sorted_map(key, count, is_epic()).alias("epic_counts"),
         )
         .withColumn("shares", F.transform_values("shares", lambda _, n_alike: n_alike / count))
     )
 
 
-def _sorted_map(key: Column, value: Column, where: Column) -> Column:
+def sorted_map(key: Column, value: Column, where: Column) -> Column:
+    """An aggregate: the map, in key order, of the rows that meet a condition."""
     return F.map_from_entries(F.sort_array(F.collect_list(F.when(where, F.struct(key, value)))))

@@ -13,7 +13,7 @@ from slipcast.operators.feature_table import FeatureTable
 from slipcast.operators.features import ATTRIBUTES, FEATURE_COLUMNS, ROW_KEYS
 from slipcast.operators.joins import lookup
 from slipcast.operators.linking import issue_facts, project_facts
-from slipcast.sources.export import read_export, write_export
+from slipcast.sources.export import read_export, write_export, write_sheets
 from slipcast.sources.scratch import materialize, scratch_folder
 from slipcast.sources.tracker import Tracker
 
@@ -121,24 +121,29 @@ def encode_open_versions(spark: SparkSession, folder: str, output: str | None =
     return cells.select(*ROW_KEYS, "feature", "feature_index", "feature_value")
 
 
-def export_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the feature table to ``output`` in key order, then summarise each record as a reader finds it."""
+def export_features(spark: SparkSession, folder: str, output: str | None = None, sheets: bool = False) -> DataFrame:
+    """Export the feature table to ``output`` in key order, then summarise each feature row as a reader finds it.
+
+    With ``sheets`` it is also written as CSV files that a spreadsheet can open.
+    """
     output = output or scratch_folder(spark, "export")
-    write_export(features.tally(project_facts(Tracker.from_folder(spark, folder))), output)
+    table = FeatureTable.build(Tracker.from_folder(spark, folder))
+    write_export(table, output)
+    if sheets:
+        write_sheets(table, output)
 
     def family_sum(column: str, attribute: str, zero: Column) -> Column:
         family = F.map_filter(column, lambda name, _: name.startswith(f"{attribute}_"))
-        return F.aggregate(F.map_values(family), zero, lambda so_far, value: so_far + value)
+        return F.sum(F.aggregate(F.map_values(family), zero, lambda so_far, value: so_far + value))
 
-    return read_export(spark, output).select(
-        "row_no",
-        *ROW_KEYS,
-        *TOTALS,
+    summaries = read_export(spark, output).groupBy(*ROW_KEYS).agg(
+        *[F.max(name).alias(name) for name in ("row_no", *TOTALS)],
         family_sum("shares", "priority", F.lit(0.0)).alias("priority_sum"),
         family_sum("shares", "issuetype", F.lit(0.0)).alias("issuetype_sum"),
-        F.size("epic_counts").cast("bigint").alias("n_epics"),
+        F.sum(F.size("epic_counts")).alias("n_epics"),
         family_sum("epic_counts", "cod_epic", F.lit(0).cast("bigint")).alias("epic_issues"),
     )
+    return summaries.select("row_no", *summaries.drop("row_no").columns)
 
 
 def feature_scaling(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     unknown = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
     forecasts = [rows.where(~part.isin(learnable)).withColumns(unknown)]
     if learnable:
-        with TrainingSet(rows.where(part < learnable[-1]), ROW_KEYS, part, len(learnable)) as data:
+        with TrainingSet(rows.where(part < learnable[-1]), ROW_KEYS, part) as data:
             models = fit_many(data, [(PLAIN_BOOSTING.params, data.weights(range(number))) for number in learnable])
             forecasts += [predict(rows.where(part == learnable[place]), ensemble) for place, ensemble in models]
     return union_all(forecasts).select(*ROW_KEYS, "release_year", "label", "n_history", "n_history_late", *FORECAST)

@@ -49,7 +49,7 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 def minority_neighbors(spark: SparkSession, folder: str, standardise: bool = False) -> DataFrame:
     """The four most similar rows of every row with the rarer label, among the rows with that label.
 
-    The two totals dominate the distance, unless ``standardise`` divides each feature by its scale in ``feature_scaling``.
+    The two totals dominate the distance, unless ``standardise`` divides the features by their ``feature_scaling``.
     """
     return _minority_neighbors(spark, folder, standardise, recall=1)
 

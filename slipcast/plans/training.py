@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +13,13 @@ from slipcast.functions.effort import SPENT, TOTALS, total
 from slipcast.models import recipes
 from slipcast.models.delay_model import DelayModel
 from slipcast.models.fitting import fit_many
+from slipcast.models.promotion import promote_if_better, with_forecast
 from slipcast.models.recipes import Recipe
+from slipcast.models.rules import tree_rules
 from slipcast.models.scoring import predict, staged_losses
 from slipcast.models.training_set import TrainingSet
 from slipcast.operators import oversampling
+from slipcast.operators.changes import merged_issues
 from slipcast.operators.encoding import assemble, count_predictors
 from slipcast.operators.feature_table import FeatureTable
 from slipcast.operators.features import ROW_KEYS, STATUS, WITH_STATUS, row_labels, tally
@@ -22,6 +29,7 @@ from slipcast.operators.sampling import N_FOLDS, class_counts, positive_weights,
 from slipcast.session import run_side_by_side
 from slipcast.sources.database import Database
 from slipcast.sources.export import write_export
+from slipcast.sources.schemas import ISSUE
 from slipcast.sources.scratch import materialize, scratch_folder
 from slipcast.sources.tracker import Tracker
 
@@ -75,6 +83,20 @@ def boosting_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def boosted_tree_rules(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Every node of a model as a rule, with the number of feature rows that pass through it.
+
+    Without ``model_folder``, a booster that may split between any two values is fitted on all feature rows first.
+    """
+    tracker = Tracker.from_folder(spark, folder)
+    if model_folder:
+        model = DelayModel.load(spark, model_folder)
+        tallies = tally(project_facts(tracker, *model.attributes), model.attributes)
+        return tree_rules(model, assemble(tallies, model.used_vocabulary))
+    table = FeatureTable.build(tracker)
+    return tree_rules(recipes.EXACT_BOOSTING.fit(table.rows, table.vocabulary), table.rows)
+
+
 def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every feature row with a model that saw neither it nor any synthetic row made from it."""
     rows = stratified_folds(FeatureTable.build(Tracker.from_folder(spark, folder)).rows)
@@ -86,7 +108,7 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
     # The five models share the real rows; each one's synthetic rows form a further part that only it uses.
     samples = union_all([rows.withColumn("copy_no", F.lit(0)), *run_side_by_side(spark, synthetic_rows, folds)])
-    with TrainingSet(materialize(samples), oversampling.SAMPLE_KEYS, F.col("fold"), n_models=N_FOLDS) as data:
+    with TrainingSet(materialize(samples), oversampling.SAMPLE_KEYS, F.col("fold")) as data:
         weights = [data.weights({*folds, N_FOLDS + fold} - {fold}) for fold in folds]
         models = dict(fit_many(data, [(recipes.GRADIENT_BOOSTING.params, weight) for weight in weights]))
     predictions = union_all(predict(rows.where(F.col("fold") == fold), models[fold]) for fold in folds)
@@ -94,19 +116,45 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Save a fitted model to ``output``, load it, and set the probabilities from before and after side by side."""
+    """Save a fitted model to ``output``, load it as an MLlib pipeline, and set both probabilities side by side."""
     output = output or scratch_folder(spark, "model")
     tracker = Tracker.from_folder(spark, folder)
     table = FeatureTable.build(tracker)
     fitted = recipes.GRADIENT_BOOSTING.fit(table.train, table.vocabulary)
     fitted.save(output)
-    loaded = DelayModel.load(spark, output)
+    pipeline = PipelineModel.load(DelayModel.pipeline_path(spark, output))
+    loaded = DelayModel.from_pipeline(pipeline)
 
     before = predict(table.split_rows, fitted.ensemble).select(
         *ROW_KEYS, "subset", "label", _n_features(loaded), F.col("probability").alias("probability_before")
     )
-    after = loaded.score(tally(project_facts(tracker))).selectExpr(*ROW_KEYS, "probability AS probability_after")
-    return before.join(after, list(ROW_KEYS))
+    late = vector_to_array(F.col("probability"))[1].alias("probability_after")
+    return before.join(pipeline.transform(project_facts(tracker)).select(*ROW_KEYS, late), list(ROW_KEYS))
+
+
+def retrain_and_promote(
+    spark: SparkSession, folder: str, model_folder: str | None = None, min_lead: int = 1
+) -> DataFrame:
+    """Retrain the stored risk model on the changed issues, and replace it only if the new one does better.
+
+    The model in ``model_folder`` is taken to be fitted on the snapshot's training rows; if there is none, that is done
+    first. Both models are judged on the snapshot's test rows as they are after the changes. The result has every
+    feature row's probability under the old model, the new one, and the one that is stored in the end.
+    """
+    tracker, model_folder = Tracker.from_folder(spark, folder), model_folder or scratch_folder(spark, "model")
+    issues = materialize(merged_issues(tracker.issues, tracker.updates).select(*FACT_INPUTS[ISSUE]))
+    snapshot, current = run_side_by_side(spark, FeatureTable.build, [tracker, tracker.with_issues(issues)])
+    if not DelayModel.is_stored(spark, model_folder):
+        recipes.RISK_MODEL.fit(snapshot.train, snapshot.vocabulary).save(model_folder)
+
+    known = current.rows.join(snapshot.split_rows.select(*ROW_KEYS, "subset").hint("merge"), list(ROW_KEYS), "left")
+    rows = known.select(*ROW_KEYS, F.isnull("subset").alias("is_new"), "subset", "label", "features")
+    rows = materialize(rows.fillna("train", "subset"))
+    recipe = replace(recipes.RISK_MODEL, params=DelayModel.load(spark, model_folder).params)
+    new = recipe.fit(rows.where("subset = 'train'"), current.vocabulary)
+    contest = promote_if_better(new, model_folder, rows.drop("features"), current.tallies, min_lead)
+    decided = contest.scored.withColumn("promoted", F.lit(contest.promoted))
+    return with_forecast(decided, DelayModel.load(spark, model_folder), current.tallies, "stored")
 
 
 def train_from_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -118,7 +166,7 @@ def train_from_database(spark: SparkSession, folder: str, url: str | None = None
     # Each table is fetched once, so that the database does no further work and never compares texts in its own way.
     tracker = Tracker(spark, lambda _, table: materialize(database.read(spark, table).select(*FACT_INPUTS[table])))
     table = FeatureTable.build(tracker)
-    write_export(table.tallies, folder)
+    write_export(table, folder)
     recipes.RISK_MODEL.fit(table.train, table.vocabulary).save(f"{folder}/model")
     stored = DelayModel.load(spark, f"{folder}/model")
     forecasts = predict(table.split_rows, stored.ensemble).select(

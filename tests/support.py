@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from slipcast.plans.features_sql import FEATURE_MATRIX
 from slipcast.sources.schemas import ISSUE_UPDATE, SNAPSHOT_TABLES
 from slipcast.sources.scratch import small_frame
 from slipcast.sources.tracker import table_path
@@ -44,6 +45,15 @@ def run_sql(sql, folder):
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def feature_matrix(folder):
+    """A folder's feature rows by SQL: a dense matrix, the labels and the pairs of keys."""
+    versions, projects, indexes, values, widths, labels = zip(*run_sql(FEATURE_MATRIX, folder)[1])
+    keys, rows = np.unique(np.column_stack([versions, projects, labels]), axis=0, return_inverse=True)
+    matrix = np.zeros((len(keys), widths[0]))
+    matrix[rows, indexes] = values
+    return matrix, keys[:, 2], keys[:, :2]
+
+
 def run_jobs(spark, jobs, folder):
     """Run jobs a few at a time. Each one's future holds its DataFrame and rows, or its error."""
 

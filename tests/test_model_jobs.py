@@ -4,7 +4,6 @@ import math
 import shutil
 from collections import defaultdict
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -142,9 +141,9 @@ def test_a_stopped_save_leaves_the_old_model_in_use(spark, model_folder, tmp_pat
 
 def test_a_model_mixed_from_two_saves_is_refused(spark, model_folder, tmp_path):
     DelayModel.load(spark, model_folder).save(str(tmp_path / "newer"))
-    (older,), (newer,) = Path(model_folder).iterdir(), (tmp_path / "newer").iterdir()
-    for part, source in {"trees": newer, "vocabulary": older, "params": older}.items():
-        shutil.copytree(source / part, tmp_path / "mixed" / older.name / part)
+    shutil.copytree(model_folder, tmp_path / "mixed", ignore=shutil.ignore_patterns("trees"))
+    (stage,), (newer_trees,) = tmp_path.glob("mixed/*/stages/1_*"), tmp_path.glob("newer/*/stages/*/trees")
+    shutil.copytree(newer_trees, stage / "trees")
     with pytest.raises(ValueError, match="different models"):
         DelayModel.load(spark, str(tmp_path / "mixed"))
 

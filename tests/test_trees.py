@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from slipcast.functions import sparse
 from slipcast.functions.sparse import SparseRows
 from slipcast.functions.vectors import ml_vector
-from slipcast.models import boosting, forest, training_set, trees
+from slipcast.models import boosting, forest, passes, training_set, trees
+from slipcast.models.bins import BIN_BITS, EDGES
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_many, fit_one, fit_rows
 from slipcast.models.forest import ForestParams
-from slipcast.models.histograms import BIN_BITS, EDGES
+from slipcast.models.passes import Grove, SharedPasses
 from slipcast.models.scoring import predict
 from slipcast.models.training_set import TrainingSet
 from slipcast.models.tuning import BOOSTING_GRID, BOOSTING_TRIALS
@@ -68,7 +69,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def data(rows):
-    with TrainingSet(rows, ["id"], F.col("id") % 2, n_models=3) as cached:
+    with TrainingSet(rows, ["id"], F.col("id") % 2) as cached:
         yield cached
 
 
@@ -103,8 +104,9 @@ def test_booster_is_the_same_with_other_partitions_and_sharded_histograms(rows,
     assert np.array_equal(sharded.nodes, booster.cut(4).nodes)
 
 
-def test_booster_survives_losing_its_cached_blocks_and_leaves_no_checkpoints(spark, rows, booster, monkeypatch):
-    find_splits = TrainingSet.find_splits
+@pytest.mark.parametrize("max_direct_cells", [training_set.MAX_DIRECT_CELLS, 0], ids=["direct", "shuffled"])
+def test_booster_survives_lost_caches_and_leaves_no_checkpoints(spark, rows, booster, monkeypatch, max_direct_cells):
+    find_splits = SharedPasses.find_splits
 
     def after_losing_the_cache(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -113,22 +115,66 @@ def test_booster_survives_losing_its_cached_blocks_and_leaves_no_checkpoints(spa
 
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(checkpoints.iterdir())
-    monkeypatch.setattr(TrainingSet, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(SharedPasses, "find_splits", after_losing_the_cache)
     monkeypatch.setattr(boosting, "REPLAYS_PER_REFRESH", 1)
-    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(passes, "VERSIONS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(training_set, "MAX_DIRECT_CELLS", max_direct_cells)
     assert np.array_equal(fit_rows(rows, ["id"], PARAMS, positive_weights).nodes, booster.nodes)
     assert set(checkpoints.iterdir()) <= before
 
 
-@pytest.mark.parametrize("in_own_tasks", [True, False])
-def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data, monkeypatch, in_own_tasks):
-    monkeypatch.setattr(data, "is_copyable", in_own_tasks)
+def test_subtracting_histograms_changes_no_tree_and_spares_most_cells(data, booster, monkeypatch):
+    grove, choose, n_cells = boosting._Team.grove, Grove.choose, {True: 0, False: 0}
+
+    def counting(self, pieces, *others):
+        n_cells[self.subtracts] += sum(len(piece.keys) for piece in pieces) * (len(self.nodes) > 1)
+        return choose(self, pieces, *others)
+
+    monkeypatch.setattr(Grove, "choose", counting)
+    fit_one(data, PARAMS, positive_weights)
+    monkeypatch.setattr(boosting._Team, "grove", lambda self: grove(self)._replace(subtracts=False))
+    assert np.array_equal(fit_one(data, PARAMS, positive_weights).nodes, booster.nodes)
+    assert n_cells[True] < n_cells[False] / 2
+
+
+# In the second case the histograms are shuffled until the shorter fit ends, and then added up directly.
+@pytest.mark.parametrize("max_direct_cells", [training_set.MAX_DIRECT_CELLS, np.count_nonzero(MATRIX)])
+def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data, monkeypatch, max_direct_cells):
+    monkeypatch.setattr(training_set, "MAX_DIRECT_CELLS", max_direct_cells)
     sampled = replace(PARAMS, n_estimators=12, subsample=0.7, colsample_bytree=0.7)
     together = dict(fit_many(data, [(PARAMS, data.weights([0])), (sampled, data.weights([1]))]))
     for part, params in enumerate([PARAMS, sampled]):
         assert np.array_equal(together[part].nodes, fit_rows(rows.where(F.col("id") % 2 == part), ["id"], params).nodes)
 
 
+def test_bins_hold_equal_counts_whatever_the_partitioning_and_the_held_out_rows(spark, monkeypatch):
+    generator = np.random.default_rng(0)
+    matrix = np.column_stack([generator.normal(5e4, 3e4, 4000), generator.lognormal(0, 3, 4000), np.arange(4000) < 9])
+
+    def fitted_edges():
+        with TrainingSet(feature_rows(spark, matrix, np.arange(4000) % 3 == 0), ["id"], F.col("id") % 2, 20) as data:
+            return [{feature: own.tolist() for feature, own in bins.fitted.items()} for bins in data.bins([(0,), (1,)])]
+
+    trained, held_out = fitted_edges()
+    assert set(trained) == {0, 1}
+    for feature, edges in trained.items():
+        quantiles = [edge for edge in edges if abs(edge) > 1e-300]
+        assert np.bincount(np.searchsorted(quantiles, matrix[::2, feature])) == pytest.approx([100] * 20, abs=3)
+
+    matrix[1::2] *= 7
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 700)
+    monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 1)
+    trained_again, held_out_again = fitted_edges()
+    assert trained_again == trained and held_out_again != held_out
+
+
+def test_a_booster_tells_an_overrun_of_a_minute_in_a_week_from_a_tie(spark):
+    spent = 144_000.0 + 60 * np.repeat([-2, -1, 0, 1, 2], 20)
+    matrix, labels = np.column_stack([np.full(100, 144_000.0), spent]), spent > 144_000
+    fitted = fit_rows(feature_rows(spark, matrix, labels), ["id"], BoostingParams(n_estimators=1, max_depth=1))
+    assert np.array_equal(fitted.probabilities(as_sparse(matrix)) > 0.5, labels)
+
+
 def test_small_and_large_shares_can_be_told_apart():
     shares = [0, 0.001, 0.01, 0.06, 0.1, 0.8, 0.9, 0.99, 1]
     assert len(set(np.searchsorted(EDGES, shares))) == len(shares) and len(EDGES) < 2**BIN_BITS
