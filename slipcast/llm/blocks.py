@@ -101,7 +101,7 @@ class StoredBlocks:
     def meet(
         self, messages: DataFrame, compute: Callable[[int, pa.RecordBatch, pa.Table], Columns], schema: StructType | str
     ) -> DataFrame:
-        """Replace each block with ``compute(number, block, received)``, given the messages that name it as ``block``."""
+        """Replace each block with ``compute(number, block, received)``, given the messages with its ``block``."""
         as_batch = batch_builder(schema)
 
         def receive(stored: pa.Table, received: pa.Table) -> pa.Table:

@@ -225,9 +225,8 @@ def _repaired(pages: DataFrame, costs: EditCosts) -> DataFrame:
         role, text = F.coalesce(step["role"], source["role"]), F.coalesce(source["text"], F.lit(""))
         return F.struct(source["turn"].alias("turn"), role.alias("role"), text.alias("text"))
 
-    return pages.withColumn("plan", plan("symbols", "start", "end")).select(
-        "conv.conv_id", "page", *COUNTS[:-1], "plan.cost", "plan.audit", F.transform("plan.turns", edited).alias("turns")
-    )
+    planned, turns = pages.withColumn("plan", plan("symbols", "start", "end")), F.transform("plan.turns", edited)
+    return planned.select("conv.conv_id", "page", *COUNTS[:-1], "plan.cost", "plan.audit", turns.alias("turns"))
 
 
 def _per_record(function: Callable, result_type: str) -> Callable[..., Column]:

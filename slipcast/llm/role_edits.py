@@ -48,7 +48,7 @@ class EditCosts:
 
 
 class Plan(NamedTuple):
-    """``audit`` spells the edits. Each repaired turn has its place in the input and its new role, or None for either."""
+    """``audit`` spells the edits. A repaired turn has its place in the input and its new role, or None for either."""
 
     cost: int
     audit: str
