@@ -66,10 +66,13 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
     return _predictions(model.score(docs), held_out, threshold)
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    """Score every document's toxicity with a model that has seen nothing of a fifth of them."""
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.5, prior: float | None = None) -> DataFrame:
+    """Score every document's toxicity with a model that has seen nothing of a fifth of them.
+
+    ``prior`` is the share of toxic documents, for when it is known better than the labels or the texts can tell.
+    """
     docs, held_out = _texts(spark, folder), _in_fold(0, of=5)
-    model = ToxicityModel.fit(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
+    model = ToxicityModel.fit(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out), prior)
     return _predictions(model.score(docs), held_out, threshold)
 
 

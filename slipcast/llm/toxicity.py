@@ -6,11 +6,12 @@ estimate below zero, which no loss can be, so it counts as zero from there on (K
 Learning with Non-Negative Risk Estimator", 2017).
 
 The classifier is linear in the logarithms of a text's length and of its counts of terms, which are words and their
-beginnings. Terms can only raise a score, and length can only lower it.
+beginnings, hashed into a fixed number of buckets. Terms can only raise a score, and length can only lower it.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +22,18 @@ from pyspark.sql import functions as F
 
 from slipcast.llm.blocks import Columns, map_blocks
 from slipcast.llm.learning import SPARSE_COLUMNS, Adam, SparseRows, draw_ids, fetch_sample, known_labels, sigmoid
-from slipcast.llm.words import Words, count_pairs
+from slipcast.llm.words import Words, count_pairs, digests
 from slipcast.sources.scratch import materialize
 
 STEM_LETTERS = (3, 4, 5, 6, 7)
 # A term must be so many times as common in toxic as in unlabelled texts, unless the prior allows no more than that.
 MIN_LIFT = 3.0
+# This bounds a model, at 12 bytes a bucket, however many words the sample has. Only buckets in use are stored.
+N_BUCKETS = 1 << 23
+# A share of toxic documents above this is believed only if the caller states it.
+MAX_PLAUSIBLE_PRIOR = 0.5
+# A term in fewer confirmed documents is no evidence for the prior.
+MIN_WITNESSES = 3
 
 
 @dataclass(frozen=True)
@@ -42,9 +49,9 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has one entry per term, then one for the length and one for the bias."""
+    """``weights`` has one entry for each of the ascending ``buckets``, then one for the length and one for the bias."""
 
-    terms: pa.Array
+    buckets: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -58,46 +65,50 @@ class ToxicityModel:
         """Learn from the ``docs`` that ``labels`` mark with ``toxic`` = 1, against all ``docs`` as unlabelled text.
 
         ``prior`` is the share of toxic documents among ``docs``. It defaults to their share among the labels, which
-        is right if documents were picked for labelling at random; that is the only use of the label 0. So pass it
-        when ``labels`` lists only toxic documents. Labels that are null or belong to no document are ignored. Without
-        a toxic example every text scores 0.
+        is right if documents were picked for labelling at random; that is the only use of the label 0. If most or all
+        labels are 1, they were not, and the prior is estimated from the texts. Should that fail, an error asks for it.
+        Labels that are null or belong to no document are ignored. Without a toxic example, as in an empty table, every
+        text scores 0.
         """
+        if prior is not None and not 0 < prior < 1:
+            raise ValueError("The prior must lie strictly between 0 and 1.")
         known = known_labels(docs, labels, "toxic")
         labelled_share = known.agg(F.avg("label")).first()[0]
         if not labelled_share:
-            return cls(pa.array([], pa.string()), np.array([0, -np.inf]))
-        prior = labelled_share if prior is None else prior
+            return cls(np.empty(0, np.int32), np.array([0, -np.inf]))
         all_ids = docs.select("doc_id").dropna().distinct()
         unlabelled = draw_ids(all_ids, training.max_unlabelled, "unlabelled").withColumn("label", F.lit(0))
         drawn = draw_ids(known.where("label = 1"), training.max_toxic, "toxic").union(unlabelled)
         sample = materialize(fetch_sample(docs.select("doc_id", "text"), drawn))
-        terms = _telling_terms(sample, prior)
-        described = map_blocks(
-            sample,
-            lambda block: [block["doc_id"], block["label"], *_describe(block["text"], terms).to_columns()],
-            f"doc_id bigint, label int, {SPARSE_COLUMNS}",
-        )
-        table = described.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
-        return cls(terms, fit_weights(SparseRows.from_table(table), table["label"].to_numpy() == 1, prior, training))
+        if prior is None:
+            prior = labelled_share if labelled_share <= MAX_PLAUSIBLE_PRIOR else _estimate_prior(sample)
+        telling = _lifts(sample).where(F.col("lift") > min(MIN_LIFT, prior**-0.5))
+        buckets = np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
+        weights = fit_weights(*_sample_rows(sample, buckets), prior, training)
+        in_use = np.append(weights[:-2] > 0, [True, True])
+        return cls(buckets[in_use[:-2]], weights[in_use])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(_describe(texts, self.terms).dot(self.weights))
+        return sigmoid(_describe(texts, self.buckets).dot(self.weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id`` and ``score``, from 0 to 1, for its whole text.
+        """One row per input row: ``doc_id`` and ``score``, from 0 to 1, for its whole text, however long.
 
-        A null text scores as an empty one. A null ``doc_id`` and repeated rows pass through; other columns are ignored.
+        A null text scores as an empty one. A null ``doc_id`` and repeated rows pass through, other columns are ignored,
+        and an empty table gives an empty result.
         """
+        shared = docs.sparkSession.sparkContext.broadcast(self)
         return map_blocks(
             docs.select("doc_id", "text"),
-            lambda block: [block["doc_id"], self.probabilities(block["text"])],
+            lambda block: [block["doc_id"], shared.value.probabilities(block["text"])],
             "doc_id bigint, score double",
         )
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns as they are."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
         return map_blocks(
-            docs, lambda block: block.filter(self.probabilities(block["text"]) < threshold).columns, docs.schema
+            docs, lambda block: block.filter(shared.value.probabilities(block["text"]) < threshold).columns, docs.schema
         )
 
 
@@ -122,50 +133,81 @@ def fit_weights(rows: SparseRows, is_confirmed: np.ndarray, prior: float, traini
     return weights
 
 
-def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
-    """Each word, marked as whole by a final space, and its beginnings. A word too short for one has null there."""
+def share_like_confirmed(scores: np.ndarray, is_confirmed: np.ndarray) -> float:
+    """The share of toxic documents among the unlabelled, read at the score that tells the two sides apart best.
+
+    Above a score that no clean document reaches, the unlabelled documents' share is the prior times the confirmed
+    ones' (Blanchard, Lee and Scott, 2010). If some do reach it the estimate is too high, which harms a fit less.
+    """
+    sides = [np.sort(scores[is_confirmed]), np.sort(scores[~is_confirmed])]
+    confirmed, unlabelled = (1 - own.searchsorted(sides[0]) / len(own) for own in sides)
+    best = np.argmax(confirmed - unlabelled)
+    return float(max(unlabelled[best], 1 / len(sides[1])) / confirmed[best])
+
+
+def _estimate_prior(sample: DataFrame) -> float:
+    """Score the sample by just the terms whose excess is no chance, so that nothing is memorized, and compare."""
+    lifts, lift = materialize(_lifts(sample).where(F.col("confirmed") >= MIN_WITNESSES)), F.col("lift")
+    evidence = F.when(lift > 1, F.col("confirmed") * (F.ln(lift) - 1 + 1 / lift))
+    sure = lifts.where(evidence > math.log(lifts.count() + 1)).toArrow().sort_by("bucket")
+    rows, is_confirmed = _sample_rows(sample, sure["bucket"].to_numpy())
+    prior = share_like_confirmed(rows.dot(np.append(np.log(sure["lift"].to_numpy()), [0, 0])), is_confirmed)
+    if prior > MAX_PLAUSIBLE_PRIOR:
+        raise ValueError("The toxic examples do not show what share of the documents is toxic; pass it as the prior.")
+    return prior
+
+
+def _sample_rows(sample: DataFrame, buckets: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The features of the sample's documents, and which of these are confirmed."""
+    shared = sample.sparkSession.sparkContext.broadcast(buckets)
+    described = map_blocks(
+        sample,
+        lambda block: [block["doc_id"], block["label"], *_describe(block["text"], shared.value).to_columns()],
+        f"doc_id bigint, label int, {SPARSE_COLUMNS}",
+    )
+    table = described.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    return SparseRows.from_table(table), table["label"].to_numpy() == 1
+
+
+def _term_buckets(vocabulary: pa.Array) -> np.ndarray:
+    """The bucket of each word, marked as whole by a final space, and of its beginnings; -1 where it is too short."""
     vocabulary = vocabulary.cast(pa.string())
-    n_letters = pc.utf8_length(vocabulary)
-    stems = [
-        pc.if_else(pc.greater_equal(n_letters, length), pc.utf8_slice_codeunits(vocabulary, 0, length), None)
-        for length in STEM_LETTERS
-    ]
-    return [pc.binary_join_element_wise(vocabulary, "", " "), *stems]
+    stems = (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LETTERS)
+    terms = pa.concat_arrays([pc.binary_join_element_wise(vocabulary, "", " "), *stems]).dictionary_encode()
+    hashes = digests(terms.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    buckets = (hashes % np.uint64(N_BUCKETS)).astype(np.int32)[terms.indices.to_numpy()]
+    is_long_enough = pc.utf8_length(vocabulary).to_numpy() >= np.array([0, *STEM_LETTERS])[:, None]
+    return np.where(is_long_enough, buckets.reshape(is_long_enough.shape), -1)
 
 
-def _describe(texts: pa.Array, terms: pa.Array) -> SparseRows:
+def _describe(texts: pa.Array, buckets: np.ndarray) -> SparseRows:
     words, every = Words.split(texts).folded(), np.arange(len(texts))
-    forms = _term_forms(words.vocabulary)
-    term_ids = np.stack(np.split(pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy(), len(forms)))
+    own = _term_buckets(words.vocabulary)
+    term_ids = pc.index_in(own.ravel(), pa.array(buckets)).fill_null(-1).to_numpy().reshape(own.shape)
     hits = np.flatnonzero((term_ids >= 0).any(axis=0)[words.ids])
     found = term_ids[:, words.ids[hits]]
     rows, features, counts = count_pairs(np.broadcast_to(words.rows[hits], found.shape)[found >= 0], found[found >= 0])
     cells = [
         (rows, features, np.log2(1 + counts)),
-        (every, np.full(len(texts), len(terms)), np.log1p(words.lengths / 500)),
-        (every, np.full(len(texts), len(terms) + 1), np.ones(len(texts))),
+        (every, np.full(len(texts), len(buckets)), np.log1p(words.lengths / 500)),
+        (every, np.full(len(texts), len(buckets) + 1), np.ones(len(texts))),
     ]
     return SparseRows.from_cells(len(texts), *map(np.concatenate, zip(*cells)))
 
 
 def _count_terms(block: pa.RecordBatch) -> Columns:
-    """In how many of a block's confirmed and unlabelled documents each term stands."""
+    """In how many of a block's unlabelled and confirmed documents each bucket has a term."""
     words, labels = Words.split(block["text"]).folded(), block["label"].to_numpy()
     word_rows, word_ids, _ = count_pairs(words.rows, words.ids)
-    terms, counts = [], []
-    for form in _term_forms(words.vocabulary):
-        encoded = form.dictionary_encode(null_encoding="encode")
-        rows, ids, _ = count_pairs(word_rows, encoded.indices.to_numpy()[word_ids])
-        terms.append(encoded.dictionary)
-        counts.append(np.bincount(2 * ids + labels[rows], minlength=2 * len(encoded.dictionary)).reshape(-1, 2))
-    return [pa.concat_arrays(terms), *np.concatenate(counts).T]
+    own = _term_buckets(words.vocabulary)[:, word_ids]
+    rows, buckets, _ = count_pairs(np.broadcast_to(word_rows, own.shape)[own >= 0], own[own >= 0])
+    buckets, is_confirmed, counts = count_pairs(buckets, labels[rows])
+    return [buckets.astype(np.int32), counts * (1 - is_confirmed), counts * is_confirmed]
 
 
-def _telling_terms(sample: DataFrame, prior: float) -> pa.Array:
-    """All the terms in clear excess in the confirmed documents, in order. The sample's size bounds their number."""
+def _lifts(sample: DataFrame) -> DataFrame:
+    """Each ``bucket``'s ``confirmed`` documents, and their ``lift`` over what the unlabelled ones lead to expect."""
     sizes = dict(sample.groupBy("label").count().collect())
-    counts = map_blocks(sample, _count_terms, "term string, unlabelled bigint, confirmed bigint").dropna()
+    counts = map_blocks(sample, _count_terms, "bucket int, unlabelled bigint, confirmed bigint")
     confirmed, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * sizes[1] / (sizes[0] + 1)
-    lifts = counts.groupBy("term").agg((confirmed / expected).alias("lift"))
-    telling = lifts.where(F.col("lift") > min(MIN_LIFT, prior**-0.5)).select("term")
-    return telling.toArrow()["term"].combine_chunks().cast(pa.string()).sort()
+    return counts.groupBy("bucket").agg(confirmed.alias("confirmed"), (confirmed / expected).alias("lift"))

@@ -1,14 +1,18 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from slipcast.llm import jobs
 from slipcast.llm.learning import SparseRows, draw_ids, known_labels, sigmoid
 from slipcast.llm.quality import FactorizationMachine, QualityModel, QualityTraining
-from slipcast.llm.toxicity import ToxicityModel, risk_slopes
+from slipcast.llm.toxicity import N_BUCKETS, STEM_LETTERS, ToxicityModel, risk_slopes, share_like_confirmed
 from slipcast.sources.scratch import small_frame
 from tests.llm.corpora import by_id, documents, ids_of, odd_rows, prose, text
 from tests.support import roc_area
@@ -108,6 +112,47 @@ def test_every_one_of_many_insults_is_learned(spark):
     assert ids_of(model.keep_clean(documents(spark, list(enumerate(clean + toxic)))).collect()) == list(range(400))
 
 
+def test_scores_equal_counting_each_texts_hashed_words_and_stems():
+    def bucket_counts(value):
+        stems = [word[:length] for word in value.split() for length in STEM_LETTERS if len(word) >= length]
+        terms = [*(f"{word} " for word in value.split()), *stems]
+        return Counter(xxh3_64_intdigest(term.encode()) % N_BUCKETS for term in terms)
+
+    texts = [text(n_words, n_words).replace("é", "e").replace("ü", "u") for n_words in (0, 1, 30, 900)]
+    buckets = sorted(bucket_counts(texts[-1]))[::2]
+    weights = np.append(np.random.default_rng(0).random(len(buckets)) / 300, [-0.5, -1])
+    margins = [
+        weights @ [*(math.log2(1 + counts[bucket]) for bucket in buckets), math.log1p(len(value.split()) / 500), 1]
+        for value, counts in zip(texts, map(bucket_counts, texts))
+    ]
+    model = ToxicityModel(np.array(buckets, np.int32), weights)
+    assert model.probabilities(pa.array(texts)) == pytest.approx(sigmoid(np.array(margins)))
+
+
+@pytest.mark.parametrize("share", [0.02, 0.3])
+def test_the_share_of_a_mixture_is_read_from_its_scores_and_errs_high_if_they_overlap(share):
+    is_confirmed = np.arange(21_000) < 1000
+    is_toxic, noise = np.arange(21_000) < 1000 + share * 20_000, np.random.default_rng(0).normal(size=21_000)
+    assert share_like_confirmed(noise + 8 * is_toxic, is_confirmed) == pytest.approx(share, rel=0.05)
+    assert share < share_like_confirmed(noise + 4 * is_toxic, is_confirmed) < share + 0.04
+
+
+def test_toxic_labels_alone_keep_about_the_same_documents_as_all_labels(spark, medium_folder):
+    docs, labels = (spark.read.parquet(f"{medium_folder}/{name}.parquet") for name in ("documents", "labels"))
+    models = [ToxicityModel.fit(docs, own) for own in (labels, labels.where("toxic = 1"))]
+    with_all, with_toxic = (set(ids_of(model.keep_clean(docs).collect())) for model in models)
+    assert len(with_all ^ with_toxic) < 0.02 * len(with_all)
+
+
+def test_a_prior_that_is_impossible_or_cannot_be_estimated_is_an_error(spark):
+    docs, labels = documents(spark, [(n, text(30, n)) for n in range(50)]), labels_of(spark, [(1, 1), (2, 1)], "toxic")
+    for prior in (0, 1, -0.1, math.nan):
+        with pytest.raises(ValueError, match="between 0 and 1"):
+            ToxicityModel.fit(docs, labels, prior)
+    with pytest.raises(ValueError, match="pass it as the prior"):
+        ToxicityModel.fit(docs, labels)
+
+
 def test_without_labels_scores_are_neutral(spark, no_documents):
     docs = documents(spark, [(1, "some text")])
     assert QualityModel.fit(no_documents, labels_of(spark, [], "quality")).score(docs).collect() == [(1, 0.5)]
