@@ -1,110 +1,146 @@
 """Find the documents that quote a benchmark item, word for word or lightly edited.
 
 The benchmark is indexed and broadcast, and the documents are searched where they lie, so nothing is shuffled. A
-benchmark too large for one index is cut into slices, each of which takes a pass over the documents.
+benchmark too large for one index is cut into slices, each of which takes a pass over the documents. Between passes
+only the matches are stored, under a digest of their text.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.llm.blocks import Columns, map_blocks
-from slipcast.llm.edit_search import ITEM_WORDS, EditIndex, symbols_of
-from slipcast.llm.words import Words
+from slipcast.llm.edit_search import EditIndex, symbols_of
+from slipcast.llm.words import Words, offsets_of
+from slipcast.operators.joins import lookup, union_all
 from slipcast.operators.ranking import running_sums
 from slipcast.sources.scratch import materialize
 
 # The text of one slice of the benchmark, give or take an item. Its index is about twenty times as large.
 SLICE_BYTES = 4 << 20
 ITEM_BYTES = 16
-MIN_ITEM_WORDS = ITEM_WORDS[0]
-MAX_PART_WORDS = 72
-MATCHES = "array<struct<item_id: bigint, edits: int, end_word: bigint>>"
+MATCHES = "array<struct<item_id: bigint, part: struct<start: bigint, end: bigint>, edits: int, end_word: bigint>>"
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """A passage matches an item if at most ``edit_rate`` of the item's words are inserted, deleted or replaced.
 
-    Exact quotes are always found. Of those with all the allowed edits, at least a share ``recall`` is.
+    Exact quotes are always found. Of those with all the allowed edits, at least a share ``recall`` is. An item of over
+    ``part_words`` words is also cut into equal parts within that length, so that a partial quote can be reported.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.98
+    part_words: int = 72
 
     def __post_init__(self):
-        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1):
-            raise ValueError("edit_rate must be from 0 to below 0.5, and recall between 0 and 1.")
+        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.part_words > 0):
+            raise ValueError("edit_rate must be from 0 to below 0.5, recall between 0 and 1, and part_words positive.")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per input row: whether it is ``contaminated``, by which ``item_ids``, and the ``matches`` behind that.
 
-    A match gives its exact distance in word ``edits`` and after how many of the document's words it ends. Case and
-    punctuation are ignored. An item of over ``MAX_PART_WORDS`` words is cut into equal parts, any of which is a match.
-    An item of under ``MIN_ITEM_WORDS`` words would turn up by chance and matches nothing, nor does a null text.
+    A match is with a whole item, of any length. It gives the least distance in word ``edits`` and after how many of the
+    document's words the first such quote ends. ``partial_matches`` do the same for the parts of long items that the
+    document does not quote whole, with each ``part``'s span in its item's words. Case and punctuation are ignored, and
+    in scripts without spaces every character is a word. An item of one common word matches nearly everything, so
+    weed out such items beforehand.
 
-    Null ids and repeated documents pass through, repeated items count once, and other columns are ignored.
+    Texts are searched whole, however long. A null or empty text matches nothing. Null ids and repeated documents pass
+    through, repeated items count once, and other columns are ignored. Without documents the result is empty, and
+    without items all documents are clean.
     """
-    return _with_matches(docs.select("doc_id", "text"), benchmark, tolerance).select(
-        "others.doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.array_sort(F.array_distinct("matches.item_id")).alias("item_ids"),
-        F.array_sort(F.array_distinct("matches")).alias("matches"),
+    rows = _with_matches(docs.select("doc_id", "text"), benchmark, tolerance)
+    rows = rows.select("others.doc_id", F.array_sort(F.array_distinct("matches")).alias("found"))
+
+    def without_part(match: Column) -> Column:
+        return F.struct(*[match[name].alias(name) for name in ("item_id", "edits", "end_word")])
+
+    def is_partial(match: Column) -> Column:
+        return ~F.exists("whole", lambda other: other["item_id"].eqNullSafe(match["item_id"]))
+
+    return rows.withColumn("whole", F.filter("found", _is_whole)).select(
+        "doc_id",
+        (F.size("whole") > 0).alias("contaminated"),
+        F.array_distinct("whole.item_id").alias("item_ids"),
+        F.transform("whole", without_part).alias("matches"),
+        F.filter("found", is_partial).alias("partial_matches"),
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns as they are."""
-    clean = _with_matches(docs, benchmark, tolerance).where(F.size("matches") == 0)
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), keep_partial: bool = False
+) -> DataFrame:
+    """The rows, with all their columns, that have no match and, unless ``keep_partial``, no partial one either."""
+    has_leak = F.exists("matches", _is_whole) if keep_partial else F.size("matches") > 0
+    clean = _with_matches(docs, benchmark, tolerance).where(~has_leak)
     return clean.select(*[name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
 
 
+def _is_whole(match: Column) -> Column:
+    return match["part"].isNull()
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each row as its ``text``, a struct of the ``others`` among its columns, and its ``matches``."""
-    others = F.struct("*").dropFields("text")
-    rows = docs.select("text", others.alias("others"), F.array().cast(MATCHES).alias("matches"))
-    for number, items in enumerate(_slices(benchmark)):
-        rows = _search(materialize(rows) if number else rows, items, tolerance)
-    return rows
+    rows, nothing = docs.select("text", F.struct("*").dropFields("text").alias("others")), F.array().cast(MATCHES)
+    *earlier, last = _slices(benchmark)
+    if not earlier:
+        return _search(rows.withColumn("matches", nothing), last, tolerance)
+
+    texts, digest = rows.select("text", nothing.alias("matches")), F.sha2("text", 256).alias("digest")
+    hits = (materialize(_search(texts, items, tolerance).select(digest, F.explode("matches"))) for items in earlier)
+    # As text the matches have a size that Spark knows, so they are broadcast if they are few.
+    known = materialize(union_all(hits).groupBy("digest").agg(F.to_json(F.collect_set("col")).alias("known")))
+    rows = lookup(rows.select("*", digest, "others.doc_id"), known, "digest", "left", spread_by="doc_id")
+    so_far = F.coalesce(F.from_json("known", MATCHES), nothing)
+    return _search(rows.select("text", "others", so_far.alias("matches")), last, tolerance)
 
 
-def _slices(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _slices(benchmark: DataFrame) -> list[DataFrame]:
     items = benchmark.select("item_id", "text").dropna(subset="text")
     sized = items.withColumn("size", F.octet_length("text").cast("bigint") + ITEM_BYTES)
-    n_slices = math.ceil((sized.agg(F.sum("size")).first()[0] or 0) / SLICE_BYTES)
-    if n_slices == 1:
-        yield items.toArrow()
-    elif n_slices > 1:
-        summed = running_sums(sized.distinct().withColumn("all", F.lit(0)), ["all"], items.columns, ["size"])
-        numbered = materialize(summed.withColumn("slice", F.ceil(F.col("running_size") / SLICE_BYTES)))
-        for (number,) in sorted(numbered.select("slice").distinct().collect()):
-            yield numbered.where(F.col("slice") == number).select(*items.columns).toArrow()
-
-
-def _search(rows: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
-    """Add the matches with one slice of the benchmark to the column ``matches``."""
-    words = Words.split(items["text"].combine_chunks()).folded()
-    item_ids, parts = [], []
-    for item_id, symbols in zip(items["item_id"].to_pylist(), np.split(symbols_of(words), words.offsets[1:-1])):
-        if len(symbols) >= MIN_ITEM_WORDS:
-            own = np.array_split(symbols, math.ceil(len(symbols) / MAX_PART_WORDS))
-            item_ids += [item_id] * len(own)
-            parts += own
-    index = EditIndex(parts, tolerance.edit_rate, tolerance.recall)
-    shared = rows.sparkSession.sparkContext.broadcast((index, item_ids))
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= SLICE_BYTES:
+        return [items]
+    summed = running_sums(sized.distinct().withColumn("all", F.lit(0)), ["all"], items.columns, ["size"])
+    numbered = materialize(summed.withColumn("slice", F.ceil(F.col("running_size") / SLICE_BYTES)))
+    numbers = sorted(numbered.select("slice").distinct().collect())
+    return [numbered.where(F.col("slice") == number).select(*items.columns) for (number,) in numbers]
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.split(texts).folded().with_unspaced_split()
+
+
+def _search(rows: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Add the matches with one slice of the benchmark to ``matches``, which is the last column."""
+    table, names, patterns = items.toArrow(), [], []
+    words = _words(table["text"].combine_chunks())
+    for item_id, symbols in zip(table["item_id"].to_pylist(), np.split(symbols_of(words), words.offsets[1:-1])):
+        if len(symbols):
+            names.append({"item_id": item_id})
+            patterns.append(symbols)
+        if len(symbols) > tolerance.part_words:
+            parts = np.array_split(symbols, math.ceil(len(symbols) / tolerance.part_words))
+            spans = pairwise(offsets_of(list(map(len, parts))).tolist())
+            names += [{"item_id": item_id, "part": {"start": start, "end": end}} for start, end in spans]
+            patterns += parts
+    index = EditIndex(patterns, tolerance.edit_rate, tolerance.recall)
+    shared = rows.sparkSession.sparkContext.broadcast((index, names))
 
     def search(block: pa.RecordBatch) -> Columns:
-        (part_index, ids_of_parts), matches = shared.value, block["matches"].to_pylist()
-        for row, part, edits, end_word in part_index.search(Words.split(block["text"]).folded()):
-            matches[row].append({"item_id": ids_of_parts[part], "edits": edits, "end_word": end_word})
-        return [block["text"], block["others"], matches]
+        (own_index, own_names), matches = shared.value, block["matches"].to_pylist()
+        for (row, pattern), (edits, end_word) in own_index.search(_words(block["text"])).items():
+            matches[row].append({**own_names[pattern], "edits": edits, "end_word": end_word})
+        return [*block.columns[:-1], matches]
 
-    return map_blocks(rows, search, rows.schema)
+    return map_blocks(rows, search, rows.schema.toNullable())

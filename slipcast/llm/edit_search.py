@@ -1,4 +1,4 @@
-"""Find passages within a few word edits of short items, by CGK embedding and bit-sampling LSH.
+"""Find passages within a few word edits of given items, by CGK embedding and bit-sampling LSH.
 
 The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. At each step it writes the symbol
 under it, and a coin that depends on the step and that symbol says whether it moves on. Walks over similar sequences
@@ -12,6 +12,7 @@ first word to its last: however the edits lie, one of the windows has only a few
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,10 +21,11 @@ from functools import cache
 import numpy as np
 
 from slipcast.functions.draws import SEED
-from slipcast.llm.words import MULTIPLIER, Words, count_pairs, ngram_hashes, ranges
+from slipcast.functions.sparse import entries_of, run_starts
+from slipcast.llm.words import MULTIPLIER, Words, count_pairs, ngram_hashes, offsets_of, ranges
 
-# An item goes with the largest of these lengths that it fills, so that few tables serve all items.
-ITEM_WORDS = sorted({round(5 * 1.25**step) for step in range(12)})
+# Items share a table if their lengths are within about this ratio, so that few tables serve all items.
+LENGTH_RATIO = 1.25
 SAMPLED_COORDINATES = 3
 # A walk needs two steps a word on average. Coordinates are sampled where it has rarely run out of words.
 STEPS_PER_WORD = 1.5
@@ -33,6 +35,7 @@ CALIBRATION_PAIRS = 500
 EDIT_KINDS = ((1, 0), (0, 1), (1, 1))
 GRAM_WORDS = (3, 2)
 WALKS_AT_ONCE = 1 << 15
+LOOKUPS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Walks:
     @classmethod
     def draw(cls, n_words: int, n_repetitions: int) -> Walks:
         generator = np.random.default_rng([SEED, n_words])
-        shape = round(STEPS_PER_WORD * n_words), n_repetitions
+        shape = max(round(STEPS_PER_WORD * n_words), SAMPLED_COORDINATES), n_repetitions
         is_sampled = np.zeros(shape, bool)
         # Neighboring coordinates often hold the same word, so each sample comes from its own stretch of the walk.
         for stretch in np.array_split(np.arange(shape[0]), SAMPLED_COORDINATES):
@@ -108,7 +111,7 @@ class WindowIndex:
         lengths, edits = np.array([len(item) for item in items.values()]), max_edits[list(items)]
         # Of the windows that lie side by side, one has no more than an equal share of the edits. Take the longest
         # windows that bring this share down to one edit, or as near to that as any do.
-        sizes = range(SAMPLED_COORDINATES, lengths.min() + 1)
+        sizes = range(min(SAMPLED_COORDINATES, lengths.min()), lengths.min() + 1)
         shares = {size: int((edits // (lengths // size)).max()) for size in sizes}
         n_words = min(shares, key=lambda size: (max(1, shares[size]), -size))
         self.n_words, self.longest_match = n_words, int((lengths + edits).max())
@@ -152,35 +155,52 @@ class WindowIndex:
 
 
 class EditIndex:
-    """Items of at least ``ITEM_WORDS[0]`` symbols, each of which matches up to ``edit_rate`` edits per symbol."""
+    """Items of one symbol or more, each of which matches up to ``edit_rate`` edits per symbol."""
 
     def __init__(self, items: Sequence[np.ndarray], edit_rate: float, recall: float):
-        self.items = items
-        self.max_edits = np.array([int(len(item) * edit_rate + 1e-9) for item in items])
+        self.lengths = np.array([len(item) for item in items], np.int64)
+        self.symbols, self.offsets = np.concatenate([np.empty(0, np.uint32), *items]), offsets_of(self.lengths)
+        self.max_edits = (self.lengths * edit_rate + 1e-9).astype(np.int64)
         by_length = defaultdict(dict)
         for number, item in enumerate(items):
-            by_length[max(size for size in ITEM_WORDS if size <= len(item))][number] = item
+            by_length[int(math.log(len(item), LENGTH_RATIO))][number] = item
         self.tables = [WindowIndex(members, self.max_edits, recall) for members in by_length.values()]
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Verified matches: the text's row, the item's number, their edit distance and where the match ends."""
-        symbols = symbols_of(words)
+    def search(self, words: Words) -> dict[tuple[int, int], tuple[int, int]]:
+        """For each text's row and item that match: their least edit distance, and where that match first ends."""
+        symbols, closest = symbols_of(words), {}
+        occurrences = np.sort(symbols.astype(np.int64) << 31 | np.arange(len(symbols)))
+        for stretches in self._stretches(words, symbols):
+            for item, start, end in stretches[self._has_enough_words(*stretches.T, occurrences)].tolist():
+                row, pattern = int(words.rows[start]), self.symbols[self.offsets[item] : self.offsets[item + 1]]
+                distance, length = closest_substring(pattern.tolist(), symbols[start:end].tolist())
+                match = distance, start + length - int(words.offsets[row])
+                if distance <= self.max_edits[item]:
+                    closest[row, item] = min(match, closest.get((row, item), match))
+        return closest
+
+    def _stretches(self, words: Words, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of an item, a start and an end. Windows that put their item's start close together make one stretch."""
         grams, text_ends = _grams(symbols), words.offsets[1:][words.rows]
         for table in self.tables:
             for items, places, offsets in table.candidates(symbols, grams, text_ends):
-                # Windows that put the start of their item close to each other are verified as one stretch.
                 items, starts, _ = count_pairs(items, np.maximum(places - offsets, words.offsets[words.rows[places]]))
-                rows, reach = words.rows[starts], table.longest_match
-                is_apart = (np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(starts) > reach)
-                for near in np.split(np.arange(len(items)), np.flatnonzero(is_apart) + 1) if len(items) else []:
-                    item, row = int(items[near[0]]), int(rows[near[0]])
-                    text_start, text_end = words.offsets[row : row + 2].tolist()
-                    slack = table.n_words + int(self.max_edits[item])
-                    start = max(text_start, int(starts[near[0]]) - slack)
-                    stretch = symbols[start : min(text_end, starts[near[-1]] + reach + slack)]
-                    distance, end = closest_substring(self.items[item].tolist(), stretch.tolist())
-                    if distance <= self.max_edits[item]:
-                        yield row, item, distance, start - text_start + end
+                rows, reach, is_first = words.rows[starts], table.longest_match, np.ones(len(items), bool)
+                is_first[1:] = (np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(starts) > reach)
+                items, rows, lasts = items[is_first], rows[is_first], starts[np.roll(is_first, -1)]
+                slack = table.n_words + self.max_edits[items]
+                starts = np.maximum(starts[is_first] - slack, words.offsets[rows])
+                stretches = np.column_stack([items, starts, np.minimum(lasts + reach + slack, words.offsets[rows + 1])])
+                yield from np.split(stretches, run_starts(self.lengths[items].cumsum() // LOOKUPS_AT_ONCE))[1:]
+
+    def _has_enough_words(
+        self, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, occurrences: np.ndarray
+    ) -> np.ndarray:
+        """Each word of an item that its stretch lacks takes an edit, so a common preamble alone is not enough."""
+        entries, lengths = entries_of(self.offsets, items)
+        wanted = self.symbols[entries].astype(np.int64) << 31
+        first, last = (occurrences.searchsorted(wanted | places.repeat(lengths)) for places in (starts, ends))
+        return np.add.reduceat(first == last, offsets_of(lengths)[:-1], dtype=np.int64) <= self.max_edits[items]
 
 
 def symbols_of(words: Words) -> np.ndarray:

@@ -13,6 +13,8 @@ from xxhash import xxh3_64_intdigest
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A character, with its marks, of the scripts that put no space between words.
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\pM*"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,15 @@ class Words:
         encoded = bare.dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy()[self.ids], self.offsets)._without_empty()
 
+    def with_unspaced_split(self) -> Words:
+        """The words, with each character of a script without spaces as a word of its own."""
+        parts = Words.split(pc.replace_substring_regex(self.vocabulary, UNSPACED_CHARACTER, r" \0 "))
+        if parts.lengths.max(initial=0) <= 1:
+            return self
+        n_parts = parts.lengths[self.ids]
+        ids = parts.ids[ranges(parts.offsets[self.ids], n_parts)]
+        return Words(parts.vocabulary, ids, offsets_of(n_parts)[self.offsets])
+
     def _without_empty(self) -> Words:
         empty = np.flatnonzero(self.ids == self.vocabulary.index("").as_py())
         return Words(self.vocabulary, np.delete(self.ids, empty), self.offsets - np.searchsorted(empty, self.offsets))

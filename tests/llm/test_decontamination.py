@@ -1,20 +1,22 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slipcast.llm import decontamination
+from slipcast.llm import decontamination, edit_search
 from slipcast.llm.decontamination import Tolerance, find_contamination, remove_contaminated
-from slipcast.llm.edit_search import Walks, closest_substring
-from slipcast.sources.scratch import small_frame
+from slipcast.llm.edit_search import EditIndex, Walks, closest_substring, symbols_of
+from slipcast.llm.words import Words
+from slipcast.sources.scratch import materialize, small_frame
 from tests.llm.corpora import by_id, documents, edited, ids_of, odd_rows, prose, text
 
 ITEMS = [
     (1, text(30, "one")),
     (1, text(30, "one")),
     (2, text(300, "long item")),
-    (3, "ba ke"),
+    (3, "two words"),
     (4, None),
     (5, ""),
     (None, text(12, "nameless")),
@@ -26,7 +28,7 @@ DOCUMENTS = [
     (3, text(12, "nameless")),
     (4, " ".join(prose(30, "one")[:15])),
     (5, " ".join(prose(30, "one")[15:])),
-    (6, "ba ke"),
+    (6, "Two words!"),
     *odd_rows(),
 ]
 
@@ -86,20 +88,60 @@ def test_quotes_with_all_their_edits_in_one_clause_are_found(spark, removes, add
         assert found[key].matches == [(number, min(distances), distances.index(min(distances)))]
 
 
+def test_very_short_very_long_and_unspaced_items_agree_with_the_table_of_distances(spark):
+    def ideographs(n_characters, seed):
+        return list(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x5000, n_characters)))
+
+    items = [prose(length, f"{length}/{copy}") for length in (1, 2, 3, 4, 5, 6, 73, 300) for copy in range(3)]
+    texts = [
+        prose(10, number) + edited(item, len(item) // (5 if number % 3 else 2), number) + prose(10, -number)
+        for number, item in enumerate(items)
+    ]
+    spelled = [[" ".join(words) for words in side] for side in (items, texts)]
+    for number in range(12):
+        items.append(ideographs(3 + 4 * number, number))
+        quote = [character for place, character in enumerate(items[-1], 1) if place % (6 if number % 3 else 2)]
+        texts.append(ideographs(9, 100 + number) + quote + ideographs(9, 200 + number))
+        spelled[0].append("".join(items[-1]) + "？")
+        spelled[1].append("".join(texts[-1]))
+    found = find_contamination(documents(spark, list(enumerate(spelled[1]))), benchmark(spark, enumerate(spelled[0])))
+
+    tables = {(row, n): table_distances(item, own) for row, own in enumerate(texts) for n, item in enumerate(items)}
+    expected = {(*pair, min(own), own.index(min(own))) for pair, own in tables.items() if 5 * min(own) <= own[0]}
+    assert {(row.doc_id, *match) for row in found.collect() for match in row.matches} == expected
+    assert {len(items[number]) for _, number, _, _ in expected} > {1, 2, 3, 4, 5, 7, 47, 73, 300}
+
+
+def test_items_that_share_only_a_preamble_with_a_text_are_not_verified(monkeypatch):
+    symbols = np.random.default_rng(0).integers(1, 2**32, (500, 7), np.uint32)
+    words = Words.split(pa.array([text(60, "preamble")]))
+    index = EditIndex([np.append(symbols_of(words)[:18], own) for own in symbols], 0.2, 0.98)
+    monkeypatch.delattr(edit_search, "closest_substring")
+    assert index.search(words) == {}
+
+
 @pytest.mark.parametrize("slice_bytes", [300, decontamination.SLICE_BYTES])
 def test_odd_items_and_documents_in_one_slice_or_many(spark, monkeypatch, slice_bytes):
+    stored = []
     monkeypatch.setattr(decontamination, "SLICE_BYTES", slice_bytes)
-    found = find_contamination(documents(spark, DOCUMENTS, n_partitions=1), benchmark(spark, ITEMS)).collect()
-    assert ids_of(found) == ids_of(DOCUMENTS)
-    assert {row.doc_id: row.item_ids for row in found if row.contaminated} == {1: [1, 6], 2: [2], 3: [None]}
-    assert next(row.matches for row in found if row.doc_id == 1) == [(1, 0, 20_030), (6, 0, 20_030)]
-
-
-def test_removal_keeps_the_other_rows_with_all_their_columns(spark):
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    rows = find_contamination(documents(spark, DOCUMENTS, n_partitions=1), benchmark(spark, ITEMS)).collect()
+    assert ids_of(rows) == ids_of(DOCUMENTS)
+    assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == {1: [1, 6], 3: [None], 6: [3]}
+    assert next(row.matches for row in rows if row.doc_id == 1) == [(1, 0, 20_030), (6, 0, 20_030)]
+    partial = {row.doc_id: row.partial_matches for row in rows if row.partial_matches}
+    assert partial == {2: [(2, (120, 180), 0, 80), (2, (180, 240), 0, 140)]}
+    assert all("text" not in columns or "item_id" in columns for columns in stored)
+
+
+@pytest.mark.parametrize(("keep_partial", "dropped"), [(False, (1, 2, 3, 6)), (True, (1, 3, 6))])
+def test_removal_keeps_the_other_rows_with_all_their_columns(spark, monkeypatch, keep_partial, dropped):
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", 2000 if keep_partial else decontamination.SLICE_BYTES)
     docs = documents(spark, DOCUMENTS)
-    kept = remove_contaminated(docs, benchmark(spark, ITEMS))
+    kept = remove_contaminated(docs, benchmark(spark, ITEMS), keep_partial=keep_partial)
     rows = kept.collect()
-    assert kept.columns == docs.columns and ids_of(rows) == ids_of(DOCUMENTS[3:]) and set(rows) <= set(docs.collect())
+    assert ids_of(rows) == ids_of(row for row in DOCUMENTS if row[0] not in dropped)
+    assert kept.columns == docs.columns and set(rows) <= set(docs.collect())
 
 
 def test_empty_tables(spark, no_documents):
