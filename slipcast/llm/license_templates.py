@@ -2,13 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording. A passage can match it only if it has all its ``marks``: phrases such as the name and the version."""
+
     license: str
     text: str
-
+    marks: tuple[str, ...] = ()
+
+
+# The GNU licences: the word before "Public License", the version and its date.
+GNU_LICENSES = {
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+GFDL_DATES = {"1.1": "March 2000", "1.2": "November 2002", "1.3": "3 November 2008"}
+# A Creative Commons licence is one of these sets of conditions in one of these versions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{no_derivatives}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{no_derivatives}",
+}
+CC_VERSIONS = {"3.0": ("Unported", "NoDerivs"), "4.0": ("International", "NoDerivatives")}
+CC_FULL_NAMES = {
+    f"CC-{code}-{version}": (f"Creative Commons {conditions.format(no_derivatives=spelling)} {version}", reach)
+    for code, conditions in CC_CONDITIONS.items()
+    for version, (reach, spelling) in CC_VERSIONS.items()
+}
 
 # One-sentence notices are made of a verb and a licence's customary name.
 NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -18,18 +49,12 @@ LICENSE_NAMES = {
     "Apache-2.0": "the Apache License, Version 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
-    "MPL-2.0": "the Mozilla Public License, Version 2.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "CC0-1.0": "CC0 1.0",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    **{f"Artistic-{version}": f"the Artistic License {version}" for version in ("1.0", "2.0")},
+    **{f"MPL-{version}": f"the Mozilla Public License, Version {version}" for version in ("1.1", "2.0")},
+    **{key: f"the GNU {kind} Public License, version {version}" for key, (kind, version, _) in GNU_LICENSES.items()},
+    **{f"GFDL-{version}": f"the GNU Free Documentation License, Version {version}" for version in GFDL_DATES},
+    **{f"CC-{code}-{version}": f"CC {code} {version}" for code in CC_CONDITIONS for version in CC_VERSIONS},
 }
 
 # The published texts and standard file headers, without their copyright lines.
@@ -103,18 +128,54 @@ MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+OLD_MPL_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+file except in compliance with the License.
+"""
+GFDL_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version {version} or any later version published by the Free Software Foundation
+"""
+ARTISTIC_PREAMBLE = """
+The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright
+Holder maintains some semblance of artistic control over the development of the package
+"""
+
 
-TEMPLATES = (
-    *(Template(key, f"{opening} {name}.") for key, name in LICENSE_NAMES.items() for opening in NOTICE_OPENINGS),
-    Template("All-Rights-Reserved", "All rights reserved."),
-    Template("MIT", MIT_TEXT),
-    Template("ISC", ISC_TEXT),
-    Template("Apache-2.0", APACHE_HEADER),
-    Template("BSD-2-Clause", BSD_TEXT.format(third_clause="")),
-    Template("BSD-3-Clause", BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE)),
-    Template("MPL-2.0", MPL_HEADER),
-    Template("GPL-2.0", GNU_HEADER.format(kind="General", version=2)),
-    Template("GPL-3.0", GNU_HEADER.format(kind="General", version=3)),
-    Template("LGPL-3.0", GNU_HEADER.format(kind="Lesser General", version=3)),
-    Template("AGPL-3.0", GNU_HEADER.format(kind="Affero General", version=3)),
-)
+def _notices() -> Iterator[Template]:
+    yield Template("All-Rights-Reserved", "All rights reserved.")
+    for key, name in LICENSE_NAMES.items():
+        yield from (Template(key, f"{opening} {name}.", (name.removeprefix("the "),)) for opening in NOTICE_OPENINGS)
+        yield Template(key, f"SPDX-License-Identifier: {key}", (f"Identifier: {key}",))
+    for key, (name, reach) in CC_FULL_NAMES.items():
+        yield Template(key, f"This work is licensed under a {name} {reach} License.", (name,))
+        yield Template(key, f"{name} {reach} License", (name,))
+
+
+def _titles() -> Iterator[Template]:
+    """A long licence is known by its title, and by the header that it recommends in its appendix."""
+    titles = {
+        "Apache-2.0": "Apache License Version 2.0, January 2004",
+        "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+        **{key: f"GNU {kind} Public License Version {own}, {date}" for key, (kind, own, date) in GNU_LICENSES.items()},
+        **{f"GFDL-{own}": f"GNU Free Documentation License Version {own}, {date}" for own, date in GFDL_DATES.items()},
+    }
+    return (Template(key, title, (title.split(",")[0],)) for key, title in titles.items())
+
+
+def _texts_and_headers() -> Iterator[Template]:
+    yield Template("MIT", MIT_TEXT)
+    yield Template("ISC", ISC_TEXT)
+    yield Template("Artistic-1.0", ARTISTIC_PREAMBLE)
+    yield Template("BSD-2-Clause", BSD_TEXT.format(third_clause=""))
+    yield Template("BSD-3-Clause", BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE))
+    yield Template("Apache-2.0", APACHE_HEADER, ("Apache License", "Version 2.0"))
+    yield Template("MPL-1.1", OLD_MPL_HEADER, ("Mozilla Public", "Version 1.1"))
+    yield Template("MPL-2.0", MPL_HEADER, ("Mozilla Public", "v. 2.0"))
+    for key, (kind, version, _) in GNU_LICENSES.items():
+        yield Template(key, GNU_HEADER.format(kind=kind, version=version), (f"GNU {kind}", f"version {version}"))
+    for version in GFDL_DATES:
+        yield Template(f"GFDL-{version}", GFDL_HEADER.format(version=version), (f"Version {version}",))
+
+
+TEMPLATES = (*_notices(), *_titles(), *_texts_and_headers())

@@ -22,6 +22,8 @@ NOT_A_WORD = r"[^\p{L}\p{N}]+"
 WORD_AND_GAP = r"[\p{L}\p{N}]*[^\p{L}\p{N}]*"
 FULL_STOP = r"[.!?]\s"
 SENTENCE_BREAK = rf"[\n\r]|{FULL_STOP}"
+# A version becomes one word: 2.0 is the same as 2, and 2.1 has nothing in common with it.
+VERSION_SPELLINGS = ((r"\.(?<=[0-9]\.)0(?!\.?[0-9])", ""), (r"\.(?<=[0-9]\.)(?=[0-9])", "point"))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -36,8 +38,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     length that start at one of its bigrams. A window may span lines, but a full stop only if its template has several
     sentences. It counts as a passage unless an overlapping window matches some of the same bigrams more closely.
 
+    A passage or window that lacks one of a template's marks does not match it however close it is otherwise, so an
+    unknown licence or version is not taken for a known one.
+
     Without a match, as for a null or empty text, ``license`` and ``dice`` are null and ``licenses`` is empty. A null
-    ``doc_id`` and repeated rows pass through, and other columns are ignored.
+    ``doc_id`` and repeated rows pass through, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
@@ -46,12 +51,14 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     compiled = [_compile(template) for template in templates]
     if not compiled or not all(template["bigrams"] for template in compiled):
         raise ValueError("A scan needs templates, each of at least two words.")
-    fields = "license: string, bigrams: array<string>, n_words: int, is_sentence: boolean"
+    fields = "license: string, bigrams: array<string>, marks: array<string>, n_words: int, is_sentence: boolean"
     table = F.from_json(F.lit(json.dumps(compiled)), f"array<struct<{fields}>>")
     known = _sql_list(bigram for template in compiled for bigram in template["bigrams"])
     vocabulary = _sql_list(word for template in compiled for bigram in template["bigrams"] for word in bigram.split())
 
     lowered = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    for pattern, replacement in VERSION_SPELLINGS:
+        lowered = F.regexp_replace(lowered, pattern, replacement)
     sentences = F.transform(F.split("text", SENTENCE_BREAK), lambda part: F.regexp_replace(part, NOT_A_WORD, " "))
     places = F.expr(
         f"filter(sequence(0, size(words) - 1), at -> words[at] IN {vocabulary} AND get(words, at + 1) IN {vocabulary})"
@@ -89,11 +96,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     )
 
 
+def _words(text: str) -> list[str]:
+    """A template's words, normalised as the scan does with the texts."""
+    for pattern, replacement in (*VERSION_SPELLINGS, ("licenc", "licens"), (NOT_A_WORD, " ")):
+        text = regex.sub(pattern, replacement, text.lower())
+    return text.split()
+
+
 def _compile(template: Template) -> dict:
-    words = regex.sub(NOT_A_WORD, " ", template.text.lower().replace("licenc", "licens")).split()
+    words = _words(template.text)
     return {
         "license": template.license,
-        "bigrams": sorted({f"{first} {second}" for first, second in pairwise(words)}),
+        "bigrams": sorted(set(map(" ".join, pairwise(words)))),
+        "marks": sorted({" ".join(pair) for mark in template.marks for pair in pairwise(_words(mark))}),
         "n_words": len(words),
         "is_sentence": not regex.search(FULL_STOP, template.text.strip()),
     }
@@ -108,13 +123,18 @@ def _bigram_at(place: Column) -> Column:
     return F.array_join(F.slice("words", place + 1, 2), " ")
 
 
+def _has_marks(bigrams: Column, template: Column) -> Column:
+    return F.forall(template.marks, lambda mark: F.array_contains(bigrams, mark))
+
+
 def _has_enough(bigrams: Column, template: Column, min_dice: float) -> Column:
     """Whether a passage made of just the template's share of these bigrams would reach ``min_dice``."""
 
     def reaches(n_shared: Column) -> Column:
         return 2 * n_shared / (n_shared + F.size(template.bigrams)) >= min_dice
 
-    return reaches(F.size(bigrams)) & reaches(F.size(F.array_intersect(template.bigrams, bigrams)))
+    n_shared = F.size(F.array_intersect(template.bigrams, bigrams))
+    return reaches(F.size(bigrams)) & _has_marks(bigrams, template) & reaches(n_shared)
 
 
 def _sql_list(values: Iterable[str]) -> str:
@@ -135,7 +155,8 @@ def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
         return 2 * n_shared / (F.size(bigrams) + F.size(template.bigrams))
 
     def could_match(template: Column) -> Column:
-        return dice(F.least(F.size(bigrams), F.size(template.bigrams)), template) >= min_dice
+        most = dice(F.least(F.size(bigrams), F.size(template.bigrams)), template)
+        return (most >= min_dice) & _has_marks(bigrams, template)
 
     def scored(template: Column) -> Column:
         n_shared = F.size(F.array_intersect(bigrams, template.bigrams))
@@ -188,7 +209,8 @@ def _closest_window(spans: Column, at: Column, number: Column, templates: Column
         match = F.struct(template.license.alias("license"), dice.alias("dice"), F.size(shared).alias("shared"))
         rank = F.struct(-dice, -F.size(shared), template.license)
         fields = {"rank": rank, "start": at, "end": at + template.n_words, "bigrams": shared, "match": match}
-        return F.when(dice >= min_dice, F.struct(*[value.alias(name) for name, value in fields.items()]))
+        is_match = (dice >= min_dice) & _has_marks(bigrams, template)
+        return F.when(is_match, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
     return F.array_min(F.transform(F.filter(templates, could_match), scored))
 

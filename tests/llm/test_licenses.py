@@ -1,16 +1,32 @@
 import re
 import textwrap
+from functools import cache
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from slipcast.llm.license_templates import APACHE_HEADER, MIT_TEXT, TEMPLATES, Template
+from slipcast.llm.license_templates import APACHE_HEADER, GNU_HEADER, MIT_TEXT, TEMPLATES, Template
 from slipcast.llm.licenses import scan_licenses
 from tests.llm.corpora import by_id, documents, edited, ids_of, odd_rows, text
 
+# The licence files that Debian and its derivatives install, and their SPDX identifiers.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+IDENTIFIERS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
+
 
 def words_of(value):
-    return re.findall(r"[^\W_]+", value.lower())
+    return [word.removesuffix(".0") for word in re.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", value.lower())]
+
+
+@cache
+def marks_of(template):
+    return {bigram for mark in template.marks for bigram in pairwise(words_of(mark))}
 
 
 def dice(ours, theirs):
@@ -20,15 +36,18 @@ def dice(ours, theirs):
 
 def best_match(words, sources, min_dice):
     """The licence and Dice of one sentence, by comparing it and each of its windows with every template."""
-    whole, windows = [], {}
+    whole, windows = [(0, "", 0)], {}
     for source, template in zip(sources, TEMPLATES):
+        if not marks_of(template) <= set(pairwise(words)):
+            continue
         wanted = set(pairwise(source))
         whole.append((-dice(words, source), template.license, len(wanted & set(pairwise(words)))))
         for start in (start for start, bigram in enumerate(pairwise(words)) if bigram in wanted):
             own = set(pairwise(words[start : start + len(source)]))
             shared = own & wanted
             rank = -2 * len(shared) / (max(len(own), len(wanted)) + len(wanted)), -len(shared), template.license
-            windows.setdefault(start, []).append((rank, start, start + len(source), shared))
+            if marks_of(template) <= own:
+                windows.setdefault(start, []).append((rank, start, start + len(source), shared))
     closest = list(map(min, windows.values()))
     loss, name, n_shared = min(whole)
     ranks = [(loss, -n_shared, name)] + [
@@ -89,6 +108,34 @@ def test_other_words_in_its_sentence_do_not_hide_a_notice(spark):
         assert (found[place].licenses, found[place].dice) == (names, 1.0 if names else None)
 
 
+@pytest.mark.skipif(not all((SYSTEM_LICENSES / name).exists() for name in IDENTIFIERS), reason="no licence files here")
+def test_whole_licence_files_get_their_own_name_and_no_other(spark):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in IDENTIFIERS]
+    rows = scan_licenses(documents(spark, list(enumerate(texts)), n_partitions=7)).collect()
+    found = [(row.license, set(row.licenses) - {"All-Rights-Reserved"}) for row in sorted(rows)]
+    assert found == [(identifier, {identifier}) for identifier in IDENTIFIERS.values()]
+
+
+def test_tags_and_spelled_out_notices_are_named_but_unknown_versions_are_not(spark):
+    # The versions and the licence that match nothing are made up.
+    cases = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Photos: Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": ["CC-BY-NC-ND-3.0"],
+        "Licensed under the GNU General Public License, version 3.0": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2.5.": [],
+        "This work is licensed under a Creative Commons Attribution 7.0 International License.": [],
+        "This work is licensed under the Zork License.": [],
+        "SPDX-License-Identifier: Apache-3.0": [],
+        GNU_HEADER.format(kind="General", version=4): [],
+        GNU_HEADER.format(kind="Affero General", version=2): [],
+    }
+    found = by_id(scan_licenses(documents(spark, list(enumerate(cases)))))
+    assert [found[place].licenses for place in range(len(cases))] == list(cases.values())
+
+
 def test_equal_templates_tie_by_name(spark):
     templates = [Template("second", "free for all"), Template("first", "Free, for all.")]
     assert scan_licenses(documents(spark, [(1, "free for all")]), templates).collect() == [(1, "first", 1.0, ["first"])]
