@@ -19,9 +19,12 @@ from slipcast.llm.toxicity import ToxicityModel
 from slipcast.sources.scratch import scratch_folder, scratch_scope
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that ``labels`` confirms as toxic and drop those like them; none if there are none."""
-    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).keep_clean(docs)
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, prior: float | None = None) -> DataFrame:
+    """Learn from the documents that ``labels`` confirms as toxic and drop those like them; none if there are none.
+
+    No clean example is needed. ``prior``, the share of toxic documents, is found as in ``ToxicityModel.fit``.
+    """
+    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"), prior).keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of ``benchmark``."""
+    """Drop the documents that quote an item of ``benchmark``, or a part of a long one."""
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
