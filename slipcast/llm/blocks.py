@@ -9,17 +9,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slipcast.functions.draws import scramble
+from slipcast.functions.sparse import run_starts
 from slipcast.llm.words import offsets_of, ranges
 from slipcast.operators.joins import union_all
 from slipcast.session import session_settings, ship_package
@@ -32,6 +35,11 @@ ROW_BITS = 16
 BLOCKS_PER_TASK = 1 << 20
 # One shard adds up the keys of so much text.
 SHARD_BYTES = 8 << 20
+SHARDS_PER_TASK = 16
+# A block or a shard writes to at most so many shards, which keeps a message at a kilobyte or more.
+MAX_FAN_OUT = 4096
+QUESTIONS = "block bigint, shard bigint, keys binary, values binary"
+ANSWERS = "block bigint, shard bigint, changes binary, n_keys bigint, total bigint"
 # For rows that are megabytes long: keep row groups small, and check their size after every row.
 BLOB_OPTIONS = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -74,7 +82,7 @@ class StoredBlocks:
 
     Joining every n-gram of a corpus to its count would shuffle several times the corpus. Here each block adds up its
     own keys and sends them, packed, to the shards that own their hash ranges. The shards answer with totals in the
-    same order, so no key travels back. A frequent key costs one entry per block, which leaves no shard hot. Since
+    same order, so no key travels back. On a large corpus the messages go through relays; see ``_Network``. Since
     blocks and answers are stored, a retried task sees exactly the keys that were asked about.
 
     Each block is stored in the form that ``prepare`` gives it, so that work which every pass needs is done once.
@@ -107,7 +115,7 @@ class StoredBlocks:
         def receive(stored: pa.Table, received: pa.Table) -> pa.Table:
             return pa.table(as_batch(compute(stored["block"][0].as_py(), _unpack_block(stored["rows"][0]), received)))
 
-        return self.table.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(receive, schema)
+        return self._group(self.table, "block").cogroup(self._group(messages, "block")).applyInArrow(receive, schema)
 
     def totals(self, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> DataFrame:
         """Combine the values of each key over all blocks, for use in ``map``.
@@ -115,31 +123,26 @@ class StoredBlocks:
         ``tally`` gives a block's sorted distinct 64-bit hashes and an integer for each. Summed over the result,
         ``n_keys`` is the number of keys whose total is not zero, and ``total`` is the sum of all counts.
         """
-        shard_width = np.uint64(2**64 // self.n_shards + 1)
-        question_schema = "block bigint, shard bigint, keys binary, values binary"
-        answer_schema = "block bigint, shard bigint, changes binary, n_keys bigint, total bigint"
-        as_answers = batch_builder(answer_schema)
-
-        def ask(number: int, block: pa.RecordBatch) -> Columns:
-            keys, values = tally(block)
-            shards, sizes = np.unique((keys // shard_width).astype(np.int64), return_counts=True)
-            messages = _blobs(keys, offsets_of(sizes) * keys.itemsize), _pack(values, sizes)
-            return [np.full(len(shards), number), shards, *messages]
-
-        def answer(questions: pa.Table) -> pa.Table:
-            keys, values = _joined(questions["keys"]).view(np.int64), _unpack(questions["values"])
-            order = np.argsort(keys)
-            starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-            totals = combine.reduceat(values[order], starts)
-            # Most keys occur in one block only, so what the total changes about the block's value is mostly zero.
-            values[order] ^= np.repeat(totals, np.diff(starts, append=len(keys)))
-            changes = _pack(values, pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
-            summary = np.zeros((2, len(changes)), np.int64)
-            summary[:, 0] = np.count_nonzero(totals), totals.sum()
-            addresses = [questions[name].to_numpy() for name in ("block", "shard")]
-            return pa.table(as_answers([*addresses, changes, *summary]))
-
-        return store(self.each(ask, question_schema).groupBy("shard").applyInArrow(answer, answer_schema))
+        n_levels = next(n for n in count(1) if MAX_FAN_OUT**n >= self.n_shards)
+        network = _Network(math.ceil(self.n_shards ** (1 / n_levels) - 1e-9), n_levels, combine)
+        return self._answers(self.each(lambda number, block: network.ask(number, 1, *tally(block)), QUESTIONS), network)
+
+    def _answers(self, questions: DataFrame, network: _Network, level: int = 1) -> DataFrame:
+        """What the shards of one level answer, after asking those of the next if there is one."""
+        as_questions, as_answers = batch_builder(QUESTIONS), batch_builder(ANSWERS)
+        if level == network.n_levels:
+            owners = self._group(questions, "shard")
+            return store(owners.applyInArrow(lambda asked: pa.table(as_answers(network.answer(asked))), ANSWERS))
+        relays = self._group(store(questions), "shard")
+        onward = relays.applyInArrow(lambda asked: pa.table(as_questions(network.relay(asked, level))), QUESTIONS)
+        both = relays.cogroup(self._group(self._answers(onward, network, level + 1), "block"))
+        return store(both.applyInArrow(lambda asked, told: pa.table(as_answers(network.answer(asked, told))), ANSWERS))
+
+    def _group(self, rows: DataFrame, key: str) -> GroupedData:
+        """Group in more partitions than the session has, if the corpus calls for that."""
+        n_tasks = math.ceil(self.n_shards / SHARDS_PER_TASK)
+        is_large = n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (rows.repartition(n_tasks, key) if is_large else rows).groupBy(key)
 
     def map(self, compute: Callable[..., Columns], schema: StructType | str, totals: Sequence[DataFrame]) -> DataFrame:
         """Replace each block with ``compute(block, row_keys, *to_totals)``.
@@ -168,6 +171,54 @@ class StoredBlocks:
         return self.meet(places, keep_others, self.schema)
 
 
+class _Network(NamedTuple):
+    """A butterfly of shards, whose numbers have ``n_levels`` digits in base ``fan_out``.
+
+    If every block wrote to every shard, the messages would grow with the square of the corpus, and a frequent key
+    would reach its owner once per block. So each level sets only one more digit of the address to that of the owner.
+    The shards on the way combine what they get, and every one hears from and writes to about ``fan_out`` others.
+    """
+
+    fan_out: int
+    n_levels: int
+    combine: np.ufunc
+
+    def ask(self, sender: int, level: int, keys: np.ndarray, values: np.ndarray) -> Columns:
+        """The messages that take sorted, distinct keys from a block or a shard to the shards of ``level``."""
+        owners = (keys // np.uint64(2**64 // self.fan_out**self.n_levels + 1)).astype(np.int64)
+        address = scramble(np.array([sender]), 0)[0] >> 16 if level == 1 else sender
+        unset = self.fan_out ** (self.n_levels - level)
+        shards, sizes = np.unique(owners // unset, return_counts=True)
+        messages = _blobs(keys, offsets_of(sizes) * keys.itemsize), _pack(values, sizes)
+        return [np.full(len(shards), sender), shards * unset + address % unset, *messages]
+
+    def relay(self, questions: pa.Table, level: int) -> Columns:
+        keys, totals, *_ = self._combined(questions)
+        return self.ask(questions["shard"][0].as_py(), level + 1, keys, totals)
+
+    def answer(self, questions: pa.Table, from_owners: pa.Table | None = None) -> Columns:
+        """A message for each question. The first also carries the summary of the keys that were added up."""
+        keys, totals, values, order, sizes = self._combined(questions)
+        summary = np.zeros((2, len(questions)), np.int64)
+        if from_owners is None:
+            summary[:, 0] = np.count_nonzero(totals), totals.sum()
+        else:
+            summary[:, 0] = [from_owners[name].to_numpy().sum() for name in ("n_keys", "total")]
+            totals ^= _unpack(from_owners.sort_by("shard")["changes"])
+        # Most keys occur in one block only, so what the total changes about the block's value is mostly zero.
+        values[order] ^= np.repeat(totals, sizes)
+        changes = _pack(values, pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
+        return [questions["block"].to_numpy(), questions["shard"].to_numpy(), changes, *summary]
+
+    def _combined(self, questions: pa.Table) -> tuple[np.ndarray, ...]:
+        """The distinct keys and their totals; and the values asked with, their order by key and how many each has."""
+        keys, values = _joined(questions["keys"]).view(np.uint64), _unpack(questions["values"])
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        totals = self.combine.reduceat(values[order], starts)
+        return keys[order[starts]], totals, values, order, np.diff(starts, append=len(keys))
+
+
 def _over_blocks(rows: DataFrame, process: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
     ship_package(rows.sparkSession)
     # mapInArrow takes a dot in a column's name for a field access, so the columns travel under plain names.

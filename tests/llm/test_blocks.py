@@ -2,12 +2,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slipcast.llm import blocks
 from slipcast.llm.blocks import StoredBlocks
 from slipcast.llm.words import Words, distinct_hashes, window_minima
+from slipcast.session import session_settings
 from tests.llm.corpora import documents, text
 
 
@@ -55,7 +57,9 @@ def test_blocks_are_bounded_and_lose_no_row(spark):
     assert max(size for size, in sizes) <= blocks.BLOCK_BYTES / 300_000 + 1
 
 
-def test_totals_cover_all_blocks_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("max_fan_out", [blocks.MAX_FAN_OUT, 3])
+def test_totals_cover_all_blocks_and_shards(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", max_fan_out)
     monkeypatch.setattr(blocks, "SHARD_BYTES", 1000)
     rows = [(number, "hot " * 30 + text(60, number)) for number in range(40)]
     stored = StoredBlocks(documents(spark, rows, n_partitions=5).select("text"))
@@ -67,6 +71,25 @@ def test_totals_cover_all_blocks_and_shards(spark, monkeypatch):
         words, (keys, counts) = Words.split(block["text"]), tally(block)
         return [words.vocabulary, to_totals(counts)[keys.searchsorted(words.vocabulary_hashes)]]
 
-    counted = stored.map(report, "word string, n bigint", [stored.totals(tally, np.add)]).collect()
+    totals = stored.totals(tally, np.add)
+    expected = Counter(word for _, value in rows for word in value.split())
     assert stored.n_shards > 10
-    assert set(map(tuple, counted)) == set(Counter(word for _, value in rows for word in value.split()).items())
+    assert set(map(tuple, stored.map(report, "word string, n bigint", [totals]).collect())) == set(expected.items())
+    assert totals.groupBy().sum("n_keys", "total").first() == (len(expected), expected.total())
+
+
+def test_messages_grow_with_the_blocks_and_no_shard_hears_from_all_of_them(spark, monkeypatch):
+    answers, loads = StoredBlocks._answers, []
+
+    def counting(self, questions, *others):
+        loads.append([n_messages for _, n_messages in questions.groupBy("shard").count().collect()])
+        return answers(self, questions, *others)
+
+    monkeypatch.setattr(StoredBlocks, "_answers", counting)
+    monkeypatch.setattr(blocks, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 8)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        stored = StoredBlocks(documents(spark, [(n, f"hot {text(100, n)}") for n in range(400)]).select("text"))
+    stored.totals(lambda block: np.unique(Words.split(block["text"]).hashes, return_counts=True), np.add)
+    assert stored.table.count() == 400 and len(loads) == 3
+    assert all(sum(level) <= 8 * 400 and max(level) <= 3 * 8 for level in loads)
