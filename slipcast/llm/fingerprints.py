@@ -124,7 +124,8 @@ def fingerprint_texts(docs: DataFrame, compare_with: Sequence[str] = (), scheme:
 
     Each text column named in ``compare_with``, such as a later revision, is replaced with ``<name>_fingerprint`` and
     ``near_<name>``, its likeness to ``text``. All rows and the other columns pass through, nulls and repeats
-    included, except columns with the name of a result.
+    included, except columns with the name of a result. A fingerprint grows with its text, however long that is, and an
+    empty table gives an empty result.
     """
     texts = ["text", *compare_with]
     results = {"fingerprint": "string"} | {f"{name}_fingerprint": "string" for name in compare_with}

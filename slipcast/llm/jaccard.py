@@ -58,7 +58,8 @@ class JaccardJoin:
 
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle. A
     null or blank text has none and links to nothing. Each row is a document of its own, so repeated rows are copies
-    of each other. A null ``doc_id`` sorts last. Other columns are ignored, and kept by ``one_per_group``.
+    of each other. A null ``doc_id`` sorts last. Other columns are ignored, and kept by ``one_per_group``. A text of any
+    length is shingled whole, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):

@@ -41,7 +41,8 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, order: int = 3,
     probability after the next shorter history and m = ``smoothing`` * c(h) ** ``NOVELTY_POWER``.
 
     Every input row, repeated or with a null ``doc_id``, is counted and scored. A null or empty text is just the end
-    token, and a null ``held_out`` is false. Without training rows every score is 0. Other columns are ignored.
+    token, and a null ``held_out`` is false. Without training rows every score is 0. A text of any length is scored
+    whole. Other columns are ignored, and an empty table gives an empty result.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order must be at least 1 and smoothing above 0.")

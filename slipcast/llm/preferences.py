@@ -61,7 +61,8 @@ def format_preferences(
     turns, and each of the three texts is the concatenation of its pages, so that no task holds a whole conversation.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows count once. A null role is
-    "unknown", a null text is empty, and a row without a ``conv_id`` belongs to no pair. Other columns are ignored.
+    "unknown", a null text is empty, and a row without a ``conv_id`` belongs to no pair. Other columns are ignored,
+    texts of any length are rendered whole, and two empty tables give an empty result.
     """
     turns = union_all(_turns(rows, side) for rows, side in zip((chosen, rejected), SIDES))
     sizes = turns.groupBy("conv_id", "side").count()

@@ -98,7 +98,7 @@ class QualityModel:
         """One row per input row: ``doc_id`` and ``score``, the probability that its whole text is good.
 
         A null text scores as an empty one. A null ``doc_id`` and repeated rows pass through, and columns that are
-        not metadata are ignored.
+        not metadata are ignored. An empty table gives an empty result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.machine)
         return map_blocks(

@@ -42,7 +42,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     occurred before word for word, for at least ``min_words`` words.
 
     A null text stays null and has no chunks. A null ``doc_id`` sorts last. Rows with the same ``doc_id`` are the same
-    document and take nothing from each other. Other columns are ignored.
+    document and take nothing from each other. A text of any length is chunked whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
 
     def report(block: pa.RecordBatch, chunks: Chunks, is_repeat: np.ndarray) -> Columns:

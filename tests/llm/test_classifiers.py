@@ -1,15 +1,16 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from slipcast.llm import jobs
+from slipcast.llm import jobs, quality
 from slipcast.llm.learning import SparseRows, draw_ids, known_labels, sigmoid
 from slipcast.llm.quality import FactorizationMachine, QualityModel, QualityTraining
 from slipcast.llm.toxicity import N_BUCKETS, STEM_LETTERS, ToxicityModel, risk_slopes, share_like_confirmed
@@ -59,6 +60,27 @@ def test_the_linear_time_margin_and_its_gradient_equal_the_sum_over_pairs():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_quality_inputs_equal_counting_word_by_word():
+    def inputs(value, tag):
+        words, row = (value or "").split(), np.zeros(quality.N_FEATURES)
+        counts = Counter(xxh3_64_intdigest(word.encode()) % quality.WORD_BUCKETS for word in words)
+        kinds = [sum(bool(regex.search(kind, word)) for word in words) for kind in quality.WORD_KINDS]
+        echoes, clashes = sum(a == b for a, b in pairwise(words)), math.sqrt(sum(n * (n - 1) for n in counts.values()))
+        n_words, n_lines = max(len(words), 1), (value or "").count("\n") + 1
+        shares = 3 * np.array([*kinds, echoes, len(words) - len(counts), clashes]) / n_words
+        sizes = np.log1p([len(words), len(words) / n_lines, sum(map(len, words)) / n_words]) / 5
+        row[: quality.N_STATISTICS], row[quality.N_STATISTICS + quality.WORD_BUCKETS + tag] = [*shares, *sizes], 1
+        for bucket, count in counts.items():
+            row[quality.N_STATISTICS + bucket] = math.sqrt(count / n_words)
+        return row
+
+    texts = [None, "now", "now BUY BUY 24/7 $$$\nIt’s free!", text(500, 0)]
+    rows = quality.describe(pa.record_batch({"text": texts, "metadata": [[tag] for tag in range(len(texts))]}))
+    matrix = np.zeros((len(texts), quality.N_FEATURES))
+    matrix[rows.rows, rows.features] = rows.values
+    assert np.allclose(matrix, [inputs(value, tag) for tag, value in enumerate(texts)], atol=1e-6)
+
+
 def test_quality_can_hang_on_an_interaction_of_structure_and_metadata(spark, no_documents):
     """Capitals are good in one kind of document and bad in the other, which no linear model can express."""
     rows = [(number, text(30, number).upper() if number % 2 else text(30, number)) for number in range(800)]

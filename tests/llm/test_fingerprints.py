@@ -31,6 +31,22 @@ def test_likeness_follows_the_shared_part_wherever_it_stands(n_shared):
     assert ours.likeness(theirs) == theirs.likeness(ours) == pytest.approx(n_shared / 1000, abs=0.06)
 
 
+@given(st.text("abc"), st.text("abc"), st.text("abc"))
+def test_likeness_equals_pairing_the_anchors_one_by_one(shared, first, second):
+    def numbered(own):
+        hashes = own.hashes.tolist()
+        return {(value, hashes[:number].count(value)): number for number, value in enumerate(hashes)}
+
+    ours, theirs = (Syncmers(5, 2).fingerprint(value) for value in (first + shared, shared + second))
+    pairs = {(number, numbered(theirs)[key]) for key, number in numbered(ours).items() if key in numbered(theirs)}
+    n_supported = sum(
+        ours.positions[here] == theirs.positions[there] or any((here + by, there + by) in pairs for by in (-1, 1))
+        for here, there in pairs
+    )
+    n_anchors = len(ours.hashes) + len(theirs.hashes)
+    assert ours.likeness(theirs) == (2 * n_supported / n_anchors if n_anchors else 1)
+
+
 def test_a_lone_equal_anchor_at_another_place_is_no_match():
     positions = np.array([0, 9, 20])
     ours, theirs = (Fingerprint(positions, np.array(hashes, np.uint32)) for hashes in ([1, 2, 3], [3, 4, 1]))
