@@ -32,8 +32,8 @@ from slipcast.models.trees import (
 
 # Caching the blocks anew costs about as much as replaying this many trees on them.
 REPLAYS_PER_REFRESH = 24
-# So many boosters at most share their array operations, which bounds the arrays of a task.
-TEAM_SIZE = 16
+# Boosters share their array operations in teams. A team's members times a block's rows are at most this.
+TEAM_ROWS = 160_000
 # Derivatives are rounded to multiples of this, which makes their sums exact and a fit independent of partitioning.
 RESOLUTION = 2.0**-24
 
@@ -86,9 +86,10 @@ def fit_boosters(
 
     A booster needs a pass per level of every tree, in series. All of them share the passes.
     """
-    teams = [_Team(number, {place: fits[place] for place in own}) for number, own in enumerate(_line_ups(data, fits))]
-    n_replays = 0
-    with closing(SharedPasses(data, [team.weights[0] for team in teams])) as passes:
+    n_lanes, n_replays = data.n_lanes(len(fits)), 0
+    line_ups = _line_ups(fits, TEAM_ROWS // data.block_rows, n_lanes)
+    teams = [_Team(number, {place: fits[place] for place in places}) for number, places in enumerate(line_ups)]
+    with closing(SharedPasses(data, [team.weights[0] for team in teams], n_lanes)) as passes:
         while teams:
             for team, outcome in zip(teams, passes.find_splits([team.grove() for team in teams])):
                 yield from team.advance(*outcome)
@@ -99,13 +100,13 @@ def fit_boosters(
                 n_replays = 0
 
 
-def _line_ups(data: TrainingSet, fits: Sequence[tuple[BoostingParams, np.ndarray]]) -> Iterator[list[int]]:
+def _line_ups(fits: Sequence[tuple[BoostingParams, np.ndarray]], team_size: int, n_lanes: int) -> Iterator[list[int]]:
     """Deal the fits on the same rows, in the order of their cost, into enough teams to fill the lanes."""
     by_rows = defaultdict(list)
     for place in sorted(range(len(fits)), key=lambda place: math.prod(fits[place][0].size)):
         by_rows[fits[place][1].any(axis=1).tobytes()].append(place)
     for places in by_rows.values():
-        n_teams = max(math.ceil(len(places) / TEAM_SIZE), min(len(places), data.n_lanes // len(by_rows)))
+        n_teams = max(math.ceil(len(places) / team_size), min(len(places), n_lanes // len(by_rows)))
         yield from (places[first::n_teams] for first in range(n_teams))
 
 

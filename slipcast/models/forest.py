@@ -93,7 +93,8 @@ def fit_forests(data: TrainingSet, fits: Sequence[tuple[ForestParams, np.ndarray
 
     numbers = count()
     planted = [(_plant(data, params, own, numbers), own, places) for params, own, places in distinct.values()]
-    with closing(SharedPasses(data, [weights for groves, weights, _ in planted for _ in groves])) as passes:
+    n_lanes = data.n_lanes(sum(params.n_estimators for params, _ in distinct))
+    with closing(SharedPasses(data, [weights for groves, weights, _ in planted for _ in groves], n_lanes)) as passes:
         grown = _grow_out(passes, [grove for groves, _, _ in planted for grove in groves])
         for groves, _, places in planted:
             forest = Ensemble(join(list(islice(grown, len(groves)))), averaged=True)

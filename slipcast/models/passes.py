@@ -33,7 +33,6 @@ from slipcast.models.trees import OPEN, Ensemble, SplitRule, tree_numbers
 from slipcast.sources.scratch import release
 
 VERSIONS_PER_CHECKPOINT = 8
-CHOOSING_THREADS = 4
 
 # The sums of a grove's roots, if they are new, and the best splits of its open leaves.
 Outcome = tuple[np.ndarray, np.ndarray]
@@ -109,14 +108,14 @@ def with_trees(trees: Mapping[int, Ensemble], block: Block) -> Block:
 class SharedPasses:
     """The rows of a training set, binned for models with the given ``weights``. Close it to free its caches.
 
-    Each partition is cached once per lane of the training set, and the lanes divide the models between them.
+    Each partition is cached once per lane, and the lanes divide the models between them.
     """
 
-    def __init__(self, data: TrainingSet, weights: Sequence[np.ndarray]):
+    def __init__(self, data: TrainingSet, weights: Sequence[np.ndarray], n_lanes: int):
         part_sets = [tuple(np.flatnonzero(own.any(axis=1)).tolist()) for own in weights]
         self._data, self._n_models, self._context = data, len(weights), data.blocks.context
         self._bins = bins = self._context.broadcast(data.bins(part_sets))
-        self._n_lanes = min(len(weights), data.n_lanes)
+        self._n_lanes = min(len(weights), n_lanes)
         lanes, n_partitions = [defaultdict(list) for _ in range(self._n_lanes)], data.n_partitions
         for model, parts in enumerate(part_sets):
             lanes[model % self._n_lanes][parts].append(model)
@@ -131,7 +130,7 @@ class SharedPasses:
         in_lanes = self._context.union([data.blocks] * self._n_lanes)
         self._blocks = self._block_versions.add(in_lanes.mapPartitionsWithIndex(bin_rows))
         self._kept_here: dict[int, Parents | None] = {}
-        self._threads = ThreadPoolExecutor(CHOOSING_THREADS)
+        self._threads = ThreadPoolExecutor(self._n_lanes)
         self._kept_in_shards: RDD | None = None
 
     def close(self) -> None:

@@ -32,6 +32,9 @@ from slipcast.sources.scratch import checkpoint_root, release
 
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
+BLOCK_ROWS = 10_000
+# Starting a task costs about as much as counting so many stored values.
+MIN_TASK_ENTRIES = 500_000
 # Sums are taken in shards when there are many features, and in two steps when there are many partitions.
 FEATURES_PER_SHARD = 2**16
 MAX_SHARDS = 1024
@@ -44,7 +47,7 @@ Parts = tuple[int, ...]
 
 
 class Block(NamedTuple):
-    """One Arrow batch of training rows, for the ``models`` named. ``margins`` holds boosters' log-odds so far."""
+    """Up to ``BLOCK_ROWS`` training rows, for the ``models`` named. ``margins`` are boosters' log-odds so far."""
 
     columns: SparseColumns | BinnedRows
     draws: np.ndarray
@@ -106,8 +109,7 @@ class TrainingSet:
         n_all = sum(n_rows)
         n_needed = max(2, math.ceil(n_all / MAX_PARTITION_ROWS))
         self.n_partitions = max(n_needed, min(self.n_cores, n_all // MIN_PARTITION_ROWS))
-        # With fewer partitions than cores, so many tasks can work on each at once, for different models.
-        self.n_lanes = max(1, self.n_cores // self.n_partitions)
+        self.block_rows = min(BLOCK_ROWS, math.ceil(n_all / self.n_partitions))
         packed = rows.repartition(self.n_partitions, "draw").mapInArrow(_pack_blocks, "block binary")
         self.blocks = packed.rdd.map(lambda record: pickle.loads(record.block))
         self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
@@ -130,6 +132,10 @@ class TrainingSet:
         by_label = class_weights(counts) if class_weights else {}
         return np.outer(is_chosen, [by_label.get(label, 1.0) for label in (0, 1)])
 
+    def n_lanes(self, n_trees: int) -> int:
+        """How many tasks should share so many trees on each partition: as many as have a core and enough to do."""
+        return max(1, min(self.n_cores, n_trees * self._n_entries // MIN_TASK_ENTRIES) // self.n_partitions)
+
     def bins(self, part_sets: Sequence[Parts]) -> list[Bins]:
         """The bins of the rows in each set of parts. No other row moves an edge."""
         with self._fitting_bins:
@@ -215,7 +221,7 @@ def _settle_worker() -> None:
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (own.slice(first, BLOCK_ROWS) for own in batches for first in range(0, len(own), BLOCK_ROWS)):
         columns = SparseRows.from_arrow(batch["features"]).by_feature()
         block = Block(columns, *[batch[name].to_numpy() for name in ("draw", "part", "label")], margins={})
         yield pa.record_batch({"block": [pickle.dumps(block)]})

@@ -141,12 +141,20 @@ def test_subtracting_histograms_changes_no_tree_and_spares_most_cells(data, boos
 @pytest.mark.parametrize("max_direct_cells", [training_set.MAX_DIRECT_CELLS, np.count_nonzero(MATRIX)])
 def test_models_fitted_together_equal_those_fitted_alone_on_their_own_rows(rows, data, monkeypatch, max_direct_cells):
     monkeypatch.setattr(training_set, "MAX_DIRECT_CELLS", max_direct_cells)
+    monkeypatch.setattr(training_set, "MIN_TASK_ENTRIES", 1)
     sampled = replace(PARAMS, n_estimators=12, subsample=0.7, colsample_bytree=0.7)
     together = dict(fit_many(data, [(PARAMS, data.weights([0])), (sampled, data.weights([1]))]))
     for part, params in enumerate([PARAMS, sampled]):
         assert np.array_equal(together[part].nodes, fit_rows(rows.where(F.col("id") % 2 == part), ["id"], params).nodes)
 
 
+def test_a_booster_is_the_same_whoever_shares_its_team(data):
+    sampled = replace(PARAMS, n_estimators=5, subsample=0.7, colsample_bytree=0.7)
+    team = [replace(PARAMS, n_estimators=3), sampled, replace(sampled, max_depth=2, min_child_weight=5, seed=1)]
+    for place, fitted in dict(fit_many(data, [(params, data.weights()) for params in team])).items():
+        assert np.array_equal(fitted.nodes, fit_one(data, team[place]).nodes)
+
+
 def test_bins_hold_equal_counts_whatever_the_partitioning_and_the_held_out_rows(spark, monkeypatch):
     generator = np.random.default_rng(0)
     matrix = np.column_stack([generator.normal(5e4, 3e4, 4000), generator.lognormal(0, 3, 4000), np.arange(4000) < 9])
