@@ -1,8 +1,7 @@
 """Training rows spread over the cluster in cached blocks, and sums over those blocks.
 
-Rows stay in their partitions at every size; only sums are shuffled or reach the driver. The learners are the one place
-that uses RDDs: a fit runs hundreds of passes over NumPy blocks, and planning a query for each would cost more than the
-pass.
+Rows stay in their partitions at every size; only sums are shuffled or collected. The learners are the one place that
+uses RDDs: a fit runs hundreds of passes over NumPy blocks, and planning a query for each would cost more than the pass.
 """
 
 from __future__ import annotations
@@ -172,7 +171,7 @@ class TrainingSet:
         return blocks.mapPartitions(count_all)
 
     def can_add_directly(self, n_sums: int) -> bool:
-        """Whether the pieces of so many sums over all stored values are sure to be small enough for the driver."""
+        """Whether the pieces of so many sums over all stored values are sure to be small enough to collect."""
         return self.n_shards == 1 and n_sums * self._n_entries <= MAX_DIRECT_CELLS
 
     def add_up(self, pieces: RDD, n_sums: int) -> RDD:
