@@ -3,7 +3,8 @@
 1. Every shingle is counted over all documents. A document with too many shingles of its own can have no partner.
 2. Documents with equal sets become one set, so copies cost nothing from here on.
 3. The sets are indexed by the prefix signatures of ``signatures``. Sets with a common signature form a bucket.
-4. The candidates in the buckets are verified on their whole sets, in ``verification``.
+4. Buckets that are crowded with unlinked sets are divided by longer combinations of tokens, in ``crowds``.
+5. The candidates are verified on their whole sets, in ``verification``.
 """
 
 from __future__ import annotations

@@ -6,8 +6,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -16,18 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipcast.llm.blocks import Columns, batch_builder, map_blocks, store
+from slipcast.llm.blocks import Columns, batch_builder, map_blocks
+from slipcast.llm.components import LINKS, components, stars
+from slipcast.llm.crowds import candidate_cells
 from slipcast.llm.words import offsets_of
-from slipcast.operators.graphs import connected_groups
 from slipcast.operators.joins import lookup
 from slipcast.sources.scratch import materialize
 
 # A tile holds sets of about this weight in all. A set weighs its size plus SET_WEIGHT, which bounds their number.
 TILE_WEIGHT = 250_000
 SET_WEIGHT = 500
-LINKS_PER_TASK = 1_000_000
-LINKS = "node bigint, other bigint"
-# The part of a pivot's sets that pools all its small groups.
+# The part of a cell that pools all its small groups.
 POOL = -1
 
 
@@ -35,17 +33,17 @@ def linked_groups(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     """The connected components of the links, as ``node`` and ``group_id``. A group's lowest node has no row.
 
     Each set is first compared with its pivots, which connects nearly all of a group of near copies in linear work.
-    In the buckets that then still hold several groups, every set is compared with the sets of the other groups.
+    The buckets that then still hold several groups are narrowed down to cells, in which the groups are compared.
     """
-    groups = _components(_pivot_links(buckets, sets, threshold))
+    groups = components(_pivot_links(buckets, sets, threshold))
     grouped = materialize(buckets.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node")))
     states = grouped.groupBy("signature").agg((F.min("group_id") < F.max("group_id")).alias("is_mixed"))
     mixed = materialize(states.where("is_mixed").select("signature"))
     if mixed.isEmpty():
         return groups
     unsettled = lookup(grouped, mixed, "signature", "semi", spread_by="node")
-    bridges = _compare_in_tiles(unsettled, sets, threshold, lambda left, right, _: _stars(left, right), LINKS)
-    return _components(bridges.union(groups))
+    bridges = _compare_in_tiles(unsettled, sets, threshold, lambda left, right, _: stars(left, right), LINKS)
+    return components(bridges.union(groups))
 
 
 def all_links(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -81,32 +79,32 @@ def _pivot_links(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 
 def _compare_in_tiles(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, report: Callable[..., Columns], schema: str
+    buckets: DataFrame, sets: DataFrame, threshold: Fraction, report: Callable[..., Columns], schema: str
 ) -> DataFrame:
-    """Compare the sets that share a ``pivot`` but not a ``group_id``; ``report`` gets the similar ones' groups.
+    """Compare the sets that share a cell but not a ``group_id``; ``report`` gets the similar ones' groups.
 
-    A pivot's sets are dealt into tiles of bounded weight, and a task takes two tiles. A large group has tiles of its
+    A cell's sets are dealt into tiles of bounded weight, and a task takes two tiles. A large group has tiles of its
     own, which are never compared with each other.
     """
-    members = materialize(members.select("pivot", "node", "size", "group_id").distinct())
-    groups = members.groupBy("pivot", "group_id").agg(F.sum(F.col("size") + SET_WEIGHT).alias("weight"))
+    members = candidate_cells(buckets, sets, threshold)
+    groups = members.groupBy("cell", "group_id").agg(F.sum(F.col("size") + SET_WEIGHT).alias("weight"))
     part = F.when(F.col("weight") > TILE_WEIGHT, F.col("group_id")).otherwise(POOL)
-    parts = groups.groupBy("pivot", part.alias("part")).agg(F.ceil(F.sum("weight") / TILE_WEIGHT).alias("n_tiles"))
+    parts = groups.groupBy("cell", part.alias("part")).agg(F.ceil(F.sum("weight") / TILE_WEIGHT).alias("n_tiles"))
     layout = F.map_from_entries(F.collect_list(F.struct("part", "n_tiles")))
-    layouts = parts.groupBy("pivot").agg(layout.alias("layout"))
+    layouts = parts.groupBy("cell").agg(layout.alias("layout"))
 
     own_part = F.when(F.map_contains_key("layout", F.col("group_id")), F.col("group_id")).otherwise(POOL)
     home = F.struct(own_part.alias("part"), F.pmod(F.xxhash64("node"), F.col("layout")[own_part]).alias("tile"))
     visited = F.struct("part", "tile")
     loaded = members.join(sets.select("node", "shingles").hint("merge"), "node")
     visits = (
-        lookup(loaded, layouts, "pivot", spread_by="node", like=members)
+        lookup(loaded, layouts, "cell", spread_by="node", like=members)
         .withColumn("home", home)
         .select("*", F.explode("layout").alias("part", "n_tiles"))
         .where(f"part = {POOL} OR part != home.part")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(
-            "pivot",
+            "cell",
             F.least("home", visited).alias("left_tile"),
             F.greatest("home", visited).alias("right_tile"),
             (F.col("home") <= visited).alias("is_left"),
@@ -117,7 +115,7 @@ def _compare_in_tiles(
         )
     )
     as_batch = batch_builder(schema)
-    return visits.groupBy("pivot", "left_tile", "right_tile").applyInArrow(
+    return visits.groupBy("cell", "left_tile", "right_tile").applyInArrow(
         lambda tiles: pa.table(as_batch(report(*_similar_across(tiles, threshold)))), schema
     )
 
@@ -139,29 +137,3 @@ def _similar_across(tiles: pa.Table, threshold: Fraction) -> tuple[np.ndarray, n
     both_sizes = sizes[left, None] + sizes[right]
     found = np.nonzero(_is_similar(overlaps, both_sizes, threshold) & (groups[left, None] != groups[right]))
     return groups[left][found[0]], groups[right][found[1]], overlaps[found] / (both_sizes - overlaps)[found]
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """Each task first turns its share of the links into stars, which spares the distributed search most passes."""
-    as_batch = batch_builder(LINKS)
-
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            yield as_batch(_stars(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns)))
-
-    links = store(links)
-    n_tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    return connected_groups(links.coalesce(n_tasks).mapInArrow(contract, LINKS)).withColumnRenamed("id", "node")
-
-
-def _stars(left: np.ndarray, right: np.ndarray) -> Columns:
-    """Links from each node to the lowest one that it is connected with."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    moved = roots != np.arange(len(nodes))
-    return [nodes[moved], nodes[roots[moved]]]
