@@ -114,8 +114,9 @@ def _compare_in_tiles(
             "shingles",
         )
     )
-    as_batch = batch_builder(schema)
-    return visits.groupBy("cell", "left_tile", "right_tile").applyInArrow(
+    as_batch, meeting = batch_builder(schema), ("cell", "left_tile", "right_tile")
+    # The join may have left the rows partitioned by cell, and Spark would then keep all of a cell's tiles in one task.
+    return visits.repartition(*meeting).groupBy(*meeting).applyInArrow(
         lambda tiles: pa.table(as_batch(report(*_similar_across(tiles, threshold)))), schema
     )
 

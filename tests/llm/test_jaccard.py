@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -99,6 +100,11 @@ def test_every_link_between_different_sets_is_listed(joined, expected, small_til
     assert_same_rows(joined.pairs().collect(), expected[1])
 
 
+def test_the_tiles_of_one_cell_are_dealt_to_different_tasks(joined, capsys):
+    joined.pairs().explain()
+    assert re.search(r"Exchange hashpartitioning\(cell#\w+, left_tile#\w+, right_tile#", capsys.readouterr().out)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, joined, expected):
     kept = joined.one_per_group().collect()
     assert set(kept) <= set(documents(spark, crowded_rows()).collect())
