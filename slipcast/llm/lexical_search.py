@@ -9,12 +9,15 @@ No owner could hold all the postings of a common word, so the documents are also
 and each bundle makes the trip once per shard. An accumulator is left behind as soon as the terms still ahead cannot
 lift it among the shard's best, which never changes the result. Scores are integers, so neither does the order in
 which they are added.
+
+Several bundles travel as a *convoy* and share one copy of the postings. Convoys go one after another and leave only
+their best documents behind, so the disk space in use follows the corpus, however many queries there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -31,12 +34,14 @@ from slipcast.llm.blocks import Columns, batch_builder, map_blocks, map_numbered
 from slipcast.llm.words import Words, count_pairs, offsets_of, utf8_bytes
 from slipcast.operators.joins import lookup
 from slipcast.operators.ranking import number_rows, top_rows
-from slipcast.sources.scratch import materialize
+from slipcast.sources.scratch import materialize, scratch_folder, scratch_scope
 
 BUNDLE_ITEMS = 256
+# A task holds the sparse accumulators that so many bundles have on one shard, and works on one bundle at a time.
+CONVOY_BUNDLES = 8
 # The shares of the documents that separate the terms of one owner from those of the next.
 OWNER_SHARES = (1 / 512, 1 / 64, 1 / 8)
-# One task joins about so many of a term's posting lists to the bundles that ask for it.
+# One task joins about so many of a term's posting lists to the queries that ask for it.
 LISTS_PER_LANE = 1024
 # The size of the bitmap by which the shards skip most of the terms that no query has.
 FILTER_BITS = 1 << 24
@@ -105,14 +110,16 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 20, scoring: Bm
     terms = materialize(postings.groupBy("term").agg(*totals))
     n_docs, n_terms, n_shards = terms.where(F.col("term") == ROSTER).drop("term").first() or (0, 0, 1)
 
-    n_lanes = math.ceil(n_shards * min(1, (items.count() // BUNDLE_ITEMS + 1) / LISTS_PER_LANE))
-    requests = _requests(asked, terms, n_docs).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    in_lanes = postings.withColumn("lane", F.pmod(F.hash("shard"), F.lit(n_lanes))).drop("n_docs", "n_uses")
-    served = store(in_lanes.join(requests.hint("merge"), ["term", "lane"]).sortWithinPartitions("owner"))
-
-    hits = _run_pipeline(served, _Stage(scoring, k, n_docs, n_terms))
-    best = top_rows(hits, ["item_no"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
-    return best.join(items, "item_no").select("item.item_id", "rank", "doc_id", "score")
+    spark, stage = docs.sparkSession, _Stage(scoring, k, n_docs, n_terms)
+    ranks, convoy_items = scratch_folder(spark, "ranks"), CONVOY_BUNDLES * BUNDLE_ITEMS
+    for first in range(0, items.count(), convoy_items):
+        with scratch_scope(spark):
+            convoy = asked.where(F.col("item_no").between(first, first + convoy_items - 1))
+            hits = _run_pipeline(_serve(_requests(convoy, terms, n_docs), postings, n_shards), stage)
+            best = store(top_rows(hits, ["item_no"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank"))
+            best.write.mode("append").parquet(ranks)
+    ranked = spark.read.schema(f"{HITS}, rank int").parquet(ranks)
+    return ranked.join(items, "item_no").select("item.item_id", "rank", "doc_id", "score")
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -162,7 +169,7 @@ def _posting_lists(bitmap: Broadcast, shard: int, block: pa.RecordBatch) -> Colu
 
 
 def _requests(asked: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
-    """Per ``owner``, ``term`` and ``bundle``, the ``askers``: each query's slot in the bundle and the term's weight.
+    """Per ``owner`` and ``term``, the ``askers`` in one convoy: each query's number and the term's weight in it.
 
     Every query also asks each owner for the roster, with the summed weights of the terms that are still ahead of it.
     """
@@ -176,23 +183,30 @@ def _requests(asked: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
     ahead = weighed.withColumn("stage", F.explode(F.lit(list(range(len(OWNER_SHARES) + 1))))).select(
         "item_no", F.lit(ROSTER), "stage", F.col("weight") * (owner > F.col("stage")).cast("int")
     )
-    asker = F.struct((F.col("item_no") % BUNDLE_ITEMS).alias("slot"), "weight")
     return (
         weighed.union(ahead)
         .groupBy(owner, "term", "item_no")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(owner, "term", F.expr(f"item_no div {BUNDLE_ITEMS}").alias("bundle"))
-        .agg(F.collect_list(asker).alias("askers"))
+        .groupBy(owner, "term")
+        .agg(F.collect_list(F.struct("item_no", "weight")).alias("askers"))
     )
 
 
+def _serve(requests: DataFrame, postings: DataFrame, n_shards: int) -> DataFrame:
+    """The requested lists with their askers. A common term has one in every shard, so the join runs in lanes."""
+    n_lanes = math.ceil(n_shards / LISTS_PER_LANE)
+    in_all_lanes = requests.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    in_lanes = postings.withColumn("lane", F.pmod(F.hash("shard"), F.lit(n_lanes))).drop("n_docs", "n_uses")
+    return store(in_lanes.join(in_all_lanes.hint("merge"), ["term", "lane"]).sortWithinPartitions("owner"))
+
+
 def _run_pipeline(served: DataFrame, stage: _Stage) -> DataFrame:
     """Send the bundles, empty at first, past all owners. The last one selects each shard's best."""
     carried = served.sparkSession.createDataFrame([], BUNDLES).limit(0)
     steps = [(stage.pass_on, BUNDLES)] * len(OWNER_SHARES) + [(stage.select, HITS)]
     for owner, (step, schema) in enumerate(steps):
-        owned = served.where(F.col("owner") == owner).groupBy("shard", "bundle")
-        carried = carried.groupBy("shard", "bundle").cogroup(owned).applyInArrow(_as_table(step, schema), schema)
+        owned = served.where(F.col("owner") == owner).groupBy("shard")
+        carried = carried.groupBy("shard").cogroup(owned).applyInArrow(_as_table(step, schema), schema)
     return carried
 
 
@@ -202,7 +216,7 @@ def _as_table(step: Callable[[pa.Table, pa.Table], Columns], schema: str) -> Cal
 
 
 class _Stage(NamedTuple):
-    """What an owner does with one bundle on one shard. ``lists`` are its posting lists, the roster first."""
+    """What an owner does with a convoy on one shard. ``lists`` are its posting lists, the roster first."""
 
     scoring: Bm25
     k: int
@@ -210,36 +224,45 @@ class _Stage(NamedTuple):
     n_terms: int
 
     def pass_on(self, carried: pa.Table, lists: pa.Table) -> Columns:
-        """Keep the accumulators that can still reach the k-th best. One that is opened again later stays below it."""
-        scores = self._accumulate(carried, lists)
-        ahead, headroom = lists["askers"][0].values, np.zeros((BUNDLE_ITEMS, 1), np.int64)
-        headroom[ahead.field("slot").to_numpy(), 0] = ahead.field("weight").to_numpy() * self.scoring.FULL_CREDIT
-        last = scores.shape[1] - min(self.k, scores.shape[1])
-        cells = np.flatnonzero((scores > 0) & (scores + headroom >= np.partition(scores, last)[:, last, None]))
-        address = [lists[name][:1].to_pylist() for name in ("shard", "bundle")]
-        return [*address, [cells.astype(np.int32)], [scores.ravel()[cells]]]
+        """One row per bundle, with the accumulators that it carries to the next owner."""
+        bundles, cells, scores = map(list, zip(*self._accumulate(carried, lists)))
+        return [[lists["shard"][0].as_py()] * len(bundles), bundles, cells, scores]
 
     def select(self, carried: pa.Table, lists: pa.Table) -> Columns:
-        scores = self._accumulate(carried, lists)
-        best = np.argsort(-scores, stable=True)[:, : self.k]
-        slots, places = np.take_along_axis(scores, best, axis=1).nonzero()
-        rows, first_item = best[slots, places], lists["bundle"][0].as_py() * BUNDLE_ITEMS
-        return [first_item + slots, lists["doc_ids"][0].values.take(rows), scores[slots, rows]]
-
-    def _accumulate(self, carried: pa.Table, lists: pa.Table) -> np.ndarray:
-        """The score of each of the bundle's queries for each of the shard's documents, with this owner's terms."""
+        """Each query's ``k`` best documents in the shard. Rows follow the ids, so a stable sort settles ties."""
+        doc_ids = lists["doc_ids"][0].values
+        bundles, cells, scores = zip(*self._accumulate(carried, lists))
+        slots, rows = np.divmod(np.concatenate(cells), len(doc_ids))
+        item_nos, scores = np.repeat(bundles, list(map(len, cells))) * BUNDLE_ITEMS + slots, np.concatenate(scores)
+        best = np.lexsort((-scores, item_nos))[np.arange(len(scores)) - item_nos.searchsorted(item_nos) < self.k]
+        return [item_nos[best], doc_ids.take(rows[best]), scores[best]]
+
+    def _accumulate(self, carried: pa.Table, lists: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Add this owner's terms. Yield each bundle in turn with its open cells, by query and row, and their scores."""
         offsets = offsets_of(pc.list_value_length(lists["rows"]).to_numpy())
         rows, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("rows", "counts"))
         norms = self.scoring.norms(counts[: offsets[1]], self.n_docs, self.n_terms)
         credits = self.scoring.credits(counts, norms[rows])
-        scores = np.zeros((BUNDLE_ITEMS, len(norms)), np.int64)
-        scores.put(*(pc.list_flatten(carried[name]).to_numpy() for name in ("cells", "scores")))
-
-        askers = lists["askers"][1:].combine_chunks()
-        asked_lists = np.repeat(np.arange(1, len(lists)), askers.value_lengths().to_numpy())
-        slots, weights = (field.to_numpy() for field in askers.flatten().flatten())
-        for slot in np.unique(slots):
-            is_own = slots == slot
-            entries, sizes = entries_of(offsets, asked_lists[is_own])
-            np.add.at(scores[slot], rows[entries], credits[entries] * weights[is_own].repeat(sizes))
-        return scores
+
+        askers = lists["askers"].combine_chunks()
+        asked_lists = np.repeat(np.arange(len(lists)), askers.value_lengths().to_numpy())
+        item_nos, weights = (field.to_numpy() for field in askers.flatten().flatten())
+        bundles, slots = np.divmod(item_nos, BUNDLE_ITEMS)
+        for bundle in np.unique(bundles).tolist():
+            brought = carried.filter(pc.equal(carried["bundle"], bundle))
+            scores, headroom = np.zeros((BUNDLE_ITEMS, len(norms)), np.int64), np.zeros(BUNDLE_ITEMS, np.int64)
+            scores.put(*(pc.list_flatten(brought[name]).to_numpy() for name in ("cells", "scores")))
+            ahead, here = (np.flatnonzero((bundles == bundle) & own) for own in (asked_lists == 0, asked_lists > 0))
+            headroom[slots[ahead]] = weights[ahead] * self.scoring.FULL_CREDIT
+            for slot in np.unique(slots[here]):
+                own = here[slots[here] == slot]
+                entries, sizes = entries_of(offsets, asked_lists[own])
+                np.add.at(scores[slot], rows[entries], credits[entries] * weights[own].repeat(sizes))
+            cells = self._hopeful(scores, headroom)
+            yield bundle, cells, scores.ravel()[cells]
+
+    def _hopeful(self, scores: np.ndarray, headroom: np.ndarray) -> np.ndarray:
+        """The cells that can still reach their query's k-th best. One that is opened again later stays below it."""
+        last = scores.shape[1] - min(self.k, scores.shape[1])
+        least = np.maximum(np.partition(scores, last)[:, last] - headroom, 1)
+        return np.flatnonzero(scores >= least[:, None]).astype(np.int32)

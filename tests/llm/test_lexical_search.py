@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,26 @@ def test_several_bundles_through_all_owners_equal_scoring_every_pair(spark, no_b
     assert search(spark, rows, queries, k, scoring) == expected
 
 
+def test_a_convoy_shares_one_copy_of_the_postings_and_frees_it_before_the_next(spark, monkeypatch):
+    serve, copies = lexical_search._serve, []
+
+    def watched(*arguments):
+        assert not any(copy.exists() for copy in copies)
+        served = serve(*arguments)
+        assert served.count() == served.select("shard", "owner", "term").distinct().count()
+        copies.append(Path(served.inputFiles()[0].removeprefix("file:")))
+        assert copies[-1].exists()
+        return served
+
+    monkeypatch.setattr(lexical_search, "_serve", watched)
+    monkeypatch.setattr(lexical_search, "CONVOY_BUNDLES", 2)
+    rows = [(number, f"the {text(number % 25, number)} only{number}") for number in range(200)]
+    # The second convoy asks for nothing that the corpus has.
+    queries = [(n, "unheard" if 512 <= n < 1024 else f"{text(n % 7, -n)} the only{n % 300}") for n in range(1300)]
+    assert search(spark, rows, queries, 3) == by_scoring_every_pair(rows, queries, 3)
+    assert len(copies) == 3
+
+
 def test_norms_do_not_overflow_on_a_large_corpus():
     assert Bm25().norms(np.array([2 * 10**9], np.int32), 10**11, 10**14).tolist() == [75 + 50_000_000]
 
