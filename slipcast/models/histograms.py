@@ -50,6 +50,10 @@ class Histogram(NamedTuple):
     def part(self, places: np.ndarray) -> Histogram:
         return Histogram(self.root_sums, self.keys[places], self.sums.take(places), self.feature_bits)
 
+    def node_sizes(self, n_nodes: int) -> np.ndarray:
+        """How many cells each node has. Repeating a node's values so often is cheaper than looking them up by cell."""
+        return np.diff(self.keys.searchsorted(np.arange(n_nodes + 1) << self.feature_bits + BIN_BITS))
+
 
 def histogram(
     binned: BinnedRows, sample: Sample, nodes: np.ndarray, is_counted: np.ndarray, rule: SplitRule, feature_bits: int
@@ -75,7 +79,7 @@ def histogram(
     if len(positions) << cell_bits < DENSE_TABLE_RATIO * np.max(rule.feature_share) * len(places):
         table = np.zeros(len(positions) << cell_bits, complex)
         np.add.at(table, places, sums)
-        places = (table != 0).nonzero()[0]
+        places = table.astype(bool).nonzero()[0]
         places = places[sampled(places)]
         sums = table[places]
     else:
@@ -102,26 +106,31 @@ class Parents(NamedTuple):
 
     def complete(self, counted: Histogram, nodes: np.ndarray) -> Histogram:
         """The histogram of all open leaves, given that of the ``lighter_siblings``: the others are what is left."""
-        shift = counted.feature_bits + BIN_BITS
+        shift, is_open = counted.feature_bits + BIN_BITS, nodes["feature"] == OPEN
         lighter = np.flatnonzero(lighter_siblings(nodes) & (nodes["node"] > 1))
+        if not len(lighter):
+            return counted
+        heavier = lighter + np.where(nodes["node"][lighter] % 2, -1, 1)
         parents = _addresses(self.nodes, 0).searchsorted(_addresses(nodes, 1)[lighter])
-        # How far a key moves from a parent to its lighter child, and from there to the sibling.
-        has_children, (down, across) = np.zeros(len(self.nodes), bool), np.zeros((2, len(self.nodes)), np.int64)
-        has_children[parents], down[parents] = True, lighter - parents << shift
-        across[parents] = np.where(nodes["node"][lighter] % 2, -1, 1) << shift
-
-        inherited = self.summed.part(has_children[self.summed.keys >> shift].nonzero()[0])
-        owners = inherited.keys >> shift
-        light_keys = np.append(inherited.keys + down[owners], np.iinfo(np.int64).max)
-        places = light_keys.searchsorted(counted.keys)
-        is_inherited = light_keys[places] == counted.keys
-        inherited.sums[places[is_inherited]] -= counted.sums[is_inherited]
-        is_wanted = is_inherited | (nodes["node"] == 1)[counted.keys >> shift]
-
-        keys = np.concatenate([counted.keys[is_wanted], light_keys[:-1] + across[owners]])
-        sums = np.concatenate([counted.sums[is_wanted], inherited.sums])
-        wanted = np.flatnonzero((nodes["feature"] == OPEN)[keys >> shift] & (sums != 0))
-        return counted._replace(keys=keys, sums=sums).part(wanted[keys[wanted].argsort(stable=True)])
+        # How far a key moves from a lighter child to its parent, and from there to the heavier child. A root's keys
+        # move beyond all parents.
+        up, down = np.full(len(nodes), len(self.nodes) << shift), np.zeros(len(self.nodes), np.int64)
+        up[lighter], down[parents] = parents - lighter << shift, heavier - parents << shift
+        has_heir = np.zeros(len(self.nodes), bool)
+        has_heir[parents] = is_open[heavier]
+
+        sizes, parent_sizes = counted.node_sizes(len(nodes)), self.summed.node_sizes(len(self.nodes))
+        in_parents = counted.keys + up.repeat(sizes)
+        places = self.summed.keys.searchsorted(in_parents)
+        is_inherited = np.append(self.summed.keys, -1)[places] == in_parents
+        rest = self.summed.sums.copy()
+        np.subtract.at(rest, places.compress(is_inherited), counted.sums.compress(is_inherited))
+
+        own = np.flatnonzero(is_inherited & is_open.repeat(sizes) | is_new_root(nodes).repeat(sizes))
+        left_over = np.flatnonzero(has_heir.repeat(parent_sizes) & rest.astype(bool))
+        keys = np.concatenate([counted.keys[own], (self.summed.keys + down.repeat(parent_sizes))[left_over]])
+        sums = np.concatenate([counted.sums.take(own), rest.take(left_over)])
+        return counted._replace(keys=keys, sums=sums).part(keys.argsort(stable=True))
 
 
 def _addresses(nodes: np.ndarray, levels_up: int) -> np.ndarray:
@@ -132,8 +141,8 @@ def splittable(summed: Histogram, rule: SplitRule) -> Histogram:
     """Drop empty cells, and the features whose rows are too light to be split off a node, or off any node below it."""
     starts = run_starts(summed.keys >> BIN_BITS)
     least = rule.min_child_weight[summed.keys[starts] >> summed.feature_bits + BIN_BITS]
-    is_heavy = np.add.reduceat(summed.sums.imag, starts) >= least
-    return summed.part(np.flatnonzero(is_heavy.repeat(_run_sizes(starts, len(summed.keys))) & (summed.sums != 0)))
+    is_heavy = (np.add.reduceat(summed.sums.imag, starts) >= least).repeat(_run_sizes(starts, len(summed.keys)))
+    return summed.part(np.flatnonzero(is_heavy & summed.sums.astype(bool)))
 
 
 def best_splits(summed: Histogram, nodes: np.ndarray, rule: SplitRule, bins: Bins) -> np.ndarray:
@@ -142,34 +151,42 @@ def best_splits(summed: Histogram, nodes: np.ndarray, rule: SplitRule, bins: Bin
     node_sums, starts = nodes["sums"].copy(), run_starts(keys >> BIN_BITS)
     node_sums[is_new_root(nodes)] = root_sums
     columns = keys[starts] >> BIN_BITS
-    wholes = node_sums[columns >> feature_bits]
+    wholes, sizes = node_sums[columns >> feature_bits], summed.node_sizes(len(nodes))
     zero_sums = wholes - np.add.reduceat(sums, starts)
-    has_zeros = zero_sums != 0
-    ends = np.cumsum(_run_sizes(starts, len(keys)) + has_zeros)
-    keys = np.concatenate([keys, columns[has_zeros] << BIN_BITS | ZERO_BIN])
-    order = keys.argsort(stable=True)
-    keys, sums = keys[order], np.concatenate([sums, zero_sums[has_zeros]]).take(order)
-
-    # Taking each column's total off the next one's first bin restarts the running sum there.
-    sums[ends[:-1]] -= wholes[:-1]
-    lefts, positions = sums.cumsum(), keys >> feature_bits + BIN_BITS
-    least, most = rule.min_child_weight[positions], (node_sums.imag - rule.min_child_weight)[positions]
-    candidates = np.flatnonzero((lefts.imag >= least) & (lefts.imag <= most))
-    lefts, positions = lefts.take(candidates), positions[candidates]
-    rights = node_sums.take(positions) - lefts
-    gains = rule.scores(lefts, positions) + rule.scores(rights, positions) - rule.scores(node_sums)[positions]
-    winners = _first_maxima(positions, gains)
-    winners = winners[gains[winners] > np.maximum(rule.gamma, MIN_GAIN)[positions[winners]]]
-    best = candidates[winners]
+    lefts = _left_sums(summed, starts, wholes, zero_sums)
+    rights = node_sums.repeat(sizes) - lefts
+    gains = rule.scores(lefts, sizes) + rule.scores(rights, sizes) - rule.scores(node_sums).repeat(sizes)
+    gains *= np.minimum(lefts.imag, rights.imag) >= rule.min_child_weight.repeat(sizes)
+    positions = keys >> feature_bits + BIN_BITS
+    best = _first_maxima(positions, gains)
+    best = best[gains[best] > np.maximum(rule.gamma, MIN_GAIN)[positions[best]]]
+
+    # The occupied bin across the threshold is the next one towards zero, unless the zeros lie between.
+    column, is_negative = starts.searchsorted(best, side="right") - 1, keys[best] % 2**BIN_BITS < ZERO_BIN
+    across, zero = keys.take(best + np.where(is_negative, 1, -1), mode="clip"), columns[column] << BIN_BITS | ZERO_BIN
+    is_nearer = np.sign(across - keys[best]) == np.sign(zero - across)
+    across = np.where(is_nearer | (zero_sums[column] == 0), across, zero)
 
     splits = np.zeros(len(best), SPLIT)
-    splits["position"], splits["feature"] = np.divmod(keys[best] >> BIN_BITS, 2**feature_bits)
-    midway = keys[best] + (keys[best + 1] - keys[best] - 1) // 2
+    splits["position"], splits["feature"] = np.divmod(columns[column], 2**feature_bits)
+    midway = np.minimum(keys[best], across) + (np.abs(keys[best] - across) - 1) // 2
     splits["threshold"] = bins.upper_edges(midway % 2 ** (feature_bits + BIN_BITS))
-    splits["gain"], splits["left"] = gains[winners], lefts[winners]
+    splits["gain"], splits["left"] = gains[best], lefts[best]
     return splits
 
 
+def _left_sums(summed: Histogram, starts: np.ndarray, wholes: np.ndarray, zero_sums: np.ndarray) -> np.ndarray:
+    """For each cell, what goes left of a threshold on its side towards zero. So the zeros need no cell of their own."""
+    steps = np.roll(summed.sums, 1)
+    steps[:1] = 0
+    # Taking each column's total off the next one's first step restarts the running sum there.
+    steps[starts] += zero_sums
+    steps[starts[1:]] -= wholes[:-1]
+    lefts, negative = steps.cumsum(out=steps), np.flatnonzero(summed.keys & 2**BIN_BITS - 1 < ZERO_BIN)
+    lefts[negative] += summed.sums[negative] - zero_sums[starts.searchsorted(negative, side="right") - 1]
+    return lefts
+
+
 def better_splits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Each node's best split among those that two feature shards found; the lower feature wins a tie."""
     splits = np.concatenate([first, second])

@@ -69,17 +69,19 @@ class SplitRule(NamedTuple):
         return SplitRule(*(own[trees] if isinstance(own, np.ndarray) else np.full(len(trees), own) for own in self))
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        gradients, hessians = self._penalized(sums, slice(None))
+        gradients, hessians = self._penalized(sums, 1)
         return -self.learning_rate * np.sign(sums.real) * gradients / hessians
 
-    def scores(self, sums: np.ndarray, positions: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """What rows with these sums would score as a leaf at each position. A split's gain is a difference of them."""
-        gradients, hessians = self._penalized(sums, positions)
+    def scores(self, sums: np.ndarray, sizes: np.ndarray | int = 1) -> np.ndarray:
+        """What rows with these sums, ``sizes`` per node, would score as leaves. A split's gain is a difference."""
+        gradients, hessians = self._penalized(sums, sizes)
         return np.square(gradients) / hessians
 
-    def _penalized(self, sums: np.ndarray, positions: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        damping = np.maximum(self.reg_lambda, 1e-30)[positions]
-        return np.maximum(np.abs(sums.real) - self.reg_alpha[positions], 0), sums.imag + damping
+    def _penalized(self, sums: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        gradients = np.abs(sums.real)
+        if self.reg_alpha.any():
+            gradients = np.maximum(gradients - self.reg_alpha.repeat(sizes), 0)
+        return gradients, sums.imag + np.maximum(self.reg_lambda, 1e-30).repeat(sizes)
 
 
 class Ensemble(NamedTuple):
