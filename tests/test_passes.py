@@ -3,11 +3,15 @@
 import numpy as np
 import pytest
 
+from slipcast.functions import sparse
 from slipcast.models import training_set
+from slipcast.models.bins import EDGES, Bins
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_one, fit_rows
+from slipcast.models.forest import ForestParams
 from slipcast.models.passes import Grove
 from slipcast.models.training_set import TrainingSet
+from slipcast.models.trees import all_leaves
 from tests.support import feature_rows, learnable_rows
 
 PARAMS = BoostingParams(n_estimators=3, learning_rate=0.3, max_depth=3)
@@ -30,3 +34,18 @@ def test_a_partition_sends_one_histogram_however_many_blocks_it_has(rows, booste
     with TrainingSet(rows, ["id"]) as data:
         assert np.array_equal(fit_one(data, PARAMS).nodes, booster.nodes)
         assert data.blocks.count() > 20 and n_pieces == {data.n_partitions}
+
+
+@pytest.mark.parametrize("n_dense", [0, 3, 1000])
+def test_binned_rows_reach_the_right_leaves_however_few_features_fit_a_dense_table(rows, monkeypatch, n_dense):
+    nodes, (matrix, _) = fit_rows(rows, ["id"], ForestParams(4, max_depth=6)).nodes, learnable_rows(300, seed=2)
+    places = {address: place for place, address in enumerate(nodes[["tree", "node"]].tolist())}
+
+    def walk(tree, values, node=1):
+        feature, threshold = nodes[["feature", "threshold"]][places[tree, node]].tolist()
+        return places[tree, node] if feature < 0 else walk(tree, values, 2 * node + (values[feature] > threshold))
+
+    monkeypatch.setattr(sparse, "MAX_DENSE_CELLS", n_dense * len(matrix))
+    binned = Bins({}).apply(sparse.SparseColumns(len(matrix), *matrix.T.nonzero(), matrix.T[matrix.T != 0]))
+    expected = [[walk(tree, values) for values in EDGES[EDGES.searchsorted(matrix)]] for tree in range(4)]
+    assert all_leaves(nodes, binned).tolist() == expected
