@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from slipcast.functions import sparse
-from slipcast.models import training_set
+from slipcast.models import boosting, passes, training_set
 from slipcast.models.bins import EDGES, Bins
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_one, fit_rows
 from slipcast.models.forest import ForestParams
-from slipcast.models.passes import Grove
+from slipcast.models.passes import Grove, SharedPasses
 from slipcast.models.training_set import TrainingSet
 from slipcast.models.trees import all_leaves
 from tests.support import feature_rows, learnable_rows
@@ -49,3 +49,35 @@ def test_binned_rows_reach_the_right_leaves_however_few_features_fit_a_dense_tab
     binned = Bins({}).apply(sparse.SparseColumns(len(matrix), *matrix.T.nonzero(), matrix.T[matrix.T != 0]))
     expected = [[walk(tree, values) for values in EDGES[EDGES.searchsorted(matrix)]] for tree in range(4)]
     assert all_leaves(nodes, binned).tolist() == expected
+
+
+def test_a_sharded_pass_of_one_small_booster_is_one_job_of_two_stages(spark, rows, booster, monkeypatch):
+    monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 9)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    with TrainingSet(rows, ["id"]) as data:
+        data.bins([(0,)])
+        context.setLocalProperty("spark.jobGroup.id", "sharded passes")
+        try:
+            assert np.array_equal(fit_one(data, PARAMS).nodes, booster.nodes)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    n_stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("sharded passes")]
+    assert n_stages == [2] * PARAMS.n_estimators * PARAMS.max_depth
+
+
+def test_subtracting_in_shards_gives_the_same_trees_even_if_the_caches_are_lost(spark, rows, booster, monkeypatch):
+    find_splits = SharedPasses.find_splits
+
+    def after_losing_the_cache(self, groves):
+        assert all(grove.subtracts for grove in groves)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return find_splits(self, groves)
+
+    monkeypatch.setattr(SharedPasses, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "REPLAYS_PER_REFRESH", 1)
+    monkeypatch.setattr(passes, "VERSIONS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_SPLITS", 5)
+    monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 9)
+    monkeypatch.setattr(training_set, "MIN_TASK_ENTRIES", 1)
+    assert np.array_equal(fit_rows(rows, ["id"], PARAMS).nodes, booster.nodes)
