@@ -1,5 +1,7 @@
 """What a pass over the training rows sends around, and that sending less changes no tree."""
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from slipcast.models.bins import EDGES, Bins
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_one, fit_rows
 from slipcast.models.forest import ForestParams
+from slipcast.models.histograms import Histogram
 from slipcast.models.passes import Grove, SharedPasses
 from slipcast.models.training_set import TrainingSet
 from slipcast.models.trees import all_leaves
@@ -81,3 +84,23 @@ def test_subtracting_in_shards_gives_the_same_trees_even_if_the_caches_are_lost(
     monkeypatch.setattr(training_set, "FEATURES_PER_SHARD", 9)
     monkeypatch.setattr(training_set, "MIN_TASK_ENTRIES", 1)
     assert np.array_equal(fit_rows(rows, ["id"], PARAMS).nodes, booster.nodes)
+
+
+def test_a_projects_epics_stay_in_few_partitions_and_a_large_project_is_still_divided(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 1000)
+    keyed = spark.range(8000).selectExpr("id AS cod_version", "if(id < 4000, 0, 1 + id % 40) AS cod_project")
+    rows = keyed.selectExpr("*", "int(cod_version % 3 = 0) AS label", "map(cod_project, 1D) AS features")
+    with TrainingSet(rows, ["cod_version", "cod_project"]) as data:
+        blocks = data.blocks.collect()
+    assert sum(len(set(block.columns.features)) for block in blocks) < 41 + len(blocks)
+    assert sum(block.columns.n_rows for block in blocks) == 8000
+    assert max(block.columns.n_rows for block in blocks) < 2000
+
+
+def test_a_histogram_travels_at_half_its_size_and_arrives_unchanged():
+    sums = np.random.default_rng(0).integers(-(2**26), 2**26, (5000, 2)) @ [1, 1j] * boosting.RESOLUTION
+    sums[:3] = 1e12 + 0.1j, -128 + 128j, 1e-30
+    sent = Histogram(sums[:1], np.append(np.arange(4999) * 4099, 2**62 + 1), sums, 20)
+    arrived = pickle.loads(pickle.dumps(sent))
+    assert all(np.array_equal(*fields) for fields in zip(sent, arrived))
+    assert len(pickle.dumps(sent)) < 0.55 * (sent.keys.nbytes + sent.sums.nbytes)
