@@ -91,3 +91,20 @@ def test_the_rules_of_the_sample_releases_equal_those_of_sorting(spark, medium_f
 def test_rules_need_both_labels(spark, empty_folder):
     with pytest.raises(ValueError, match="both late and on-time"):
         training.boosted_tree_rules(spark, empty_folder)
+
+
+def test_many_rows_give_the_rules_of_sorting_from_far_fewer_cells_than_values(spark, monkeypatch):
+    matrix = np.random.default_rng(0).lognormal(10, 1, (60_000, 2))
+    labels, params = (matrix[:, 1] > matrix[:, 0]).astype(int), ExactBoostingParams(2, 0.5, 2)
+    candidates, n_cells = exact_boosting._candidates, []
+
+    def counting(cells, *others):
+        n_cells.append(len(cells.keys))
+        return candidates(cells, *others)
+
+    monkeypatch.setattr(exact_boosting, "_candidates", counting)
+    rows = feature_rows(spark, matrix, labels)
+    vocabulary = small_frame(spark, [], "attribute string, category string, feature_index bigint")
+    rules = tree_rules(DelayModel(params, fit_rows(rows, ["id"], params), vocabulary), rows)
+    assert_same_rows(rules.collect(), rules_by_sorting(matrix, labels, ["time_original_estimate", "timespent"], params))
+    assert max(n_cells) < matrix.size / 4
