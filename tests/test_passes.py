@@ -1,20 +1,21 @@
 """What a pass over the training rows sends around, and that sending less changes no tree."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from slipcast.functions import sparse
 from slipcast.models import boosting, passes, training_set
-from slipcast.models.bins import EDGES, Bins
+from slipcast.models.bins import BIN_BITS, EDGES, Bins
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_one, fit_rows
 from slipcast.models.forest import ForestParams
-from slipcast.models.histograms import Histogram
+from slipcast.models.histograms import Histogram, Sample, histogram
 from slipcast.models.passes import Grove, SharedPasses
 from slipcast.models.training_set import TrainingSet
-from slipcast.models.trees import all_leaves
+from slipcast.models.trees import SplitRule, all_leaves, new_roots
 from tests.support import feature_rows, learnable_rows
 
 PARAMS = BoostingParams(n_estimators=3, learning_rate=0.3, max_depth=3)
@@ -104,3 +105,16 @@ def test_a_histogram_travels_at_half_its_size_and_arrives_unchanged():
     arrived = pickle.loads(pickle.dumps(sent))
     assert all(np.array_equal(*fields) for fields in zip(sent, arrived))
     assert len(pickle.dumps(sent)) < 0.55 * (sent.keys.nbytes + sent.sums.nbytes)
+
+
+def test_counting_for_many_trees_never_lays_out_all_their_values_at_once():
+    matrix, n_trees = np.random.default_rng(0).integers(1, 9, (20, 10_000)).astype(float), 10
+    binned = Bins({}).apply(sparse.SparseColumns(10_000, *matrix.nonzero(), matrix.ravel()))
+    trees, rows = np.indices((n_trees, 10_000)).reshape(2, -1)
+    sample, rule = Sample(rows, trees, np.full(len(rows), 1j)), SplitRule(5, 1, 0.2, seed=0, per_node=True)
+    tracemalloc.start()
+    counted = histogram(binned, sample, new_roots(range(n_trees)), np.ones(n_trees, bool), rule, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(sparse.sum_by_key(counted.keys >> BIN_BITS, counted.sums)[1]) == {10_000j}
+    assert peak < 32 * n_trees * matrix.size
