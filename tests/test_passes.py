@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from slipcast.functions import sparse
-from slipcast.models import boosting, passes, training_set
+from slipcast.models import boosting, histograms, passes, training_set
 from slipcast.models.bins import BIN_BITS, EDGES, Bins
 from slipcast.models.boosting import BoostingParams
 from slipcast.models.fitting import fit_one, fit_rows
@@ -118,3 +118,28 @@ def test_counting_for_many_trees_never_lays_out_all_their_values_at_once():
     tracemalloc.stop()
     assert set(sparse.sum_by_key(counted.keys >> BIN_BITS, counted.sums)[1]) == {10_000j}
     assert peak < 32 * n_trees * matrix.size
+
+
+@pytest.mark.parametrize("n_table_cells", [0, 2**21], ids=["sorted", "dense"])
+@pytest.mark.parametrize("n_slice_entries", [1, 2**16], ids=["tree by tree", "trees together"])
+def test_rare_features_are_counted_exactly_without_widening_the_table(monkeypatch, n_table_cells, n_slice_entries):
+    generator, n_rows = np.random.default_rng(0), 2000
+    matrix = generator.choice([-1, 1, 2], (n_rows, 300)) * (generator.random((n_rows, 300)) < 0.004)
+    matrix[:, [0, 150]] = generator.choice([0, 1, 2], (n_rows, 2))
+    binned = Bins({}).apply(sparse.SparseColumns(n_rows, *matrix.T.nonzero(), matrix.T[matrix.T != 0].astype(float)))
+    assert len(binned.codes) == 4
+
+    nodes = new_roots([0, 0, 0, 1, 2, 2, 2])
+    nodes["node"], nodes["feature"][[0, 4]] = [1, 2, 3, 1, 1, 2, 3], 0
+    trees, rows = (generator.random((3, n_rows)) < 0.7).nonzero()
+    leaves = np.array([[1, 2], [3, 3], [5, 6]])[trees, rows % 2]
+    sample, expected = Sample(rows, leaves, generator.integers(-9, 9, len(rows)) + 1j), {}
+    for row, leaf, pull in zip(*sample):
+        for feature in matrix[row].nonzero()[0]:
+            key = (leaf << 9 | feature) << BIN_BITS | EDGES.searchsorted(matrix[row, feature])
+            expected[key] = expected.get(key, 0) + pull
+
+    monkeypatch.setattr(histograms, "MAX_TABLE_CELLS", n_table_cells)
+    monkeypatch.setattr(histograms, "RARE_ENTRIES_PER_SLICE", n_slice_entries)
+    counted = histogram(binned, sample, nodes, nodes["feature"] < 0, PARAMS.rule, 9)
+    assert list(zip(counted.keys, counted.sums)) == sorted(expected.items())
