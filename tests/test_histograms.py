@@ -1,7 +1,7 @@
 """Splits from sparse histograms, counted or subtracted, against trying every threshold on a dense matrix."""
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from slipcast.functions.sparse import SparseColumns
@@ -32,6 +32,8 @@ def by_trying_every_threshold(matrix, pulls, rule):
 
 @settings(deadline=None, max_examples=300)
 @given(ROWS, st.integers(0, 3), st.sampled_from([0.0, 0.5]), st.booleans())
+@example([(0, 1, 0, -3, 0), (0, 1, 1, 3, 0), (0, 2, 0, 0, 1)], 0, 0.0, True)
+@example([(0, 0, 0, 0, 1), (0, 0, 1, 3, 0), (0, 1, 1, -3, 0)], 0, 0.0, True)
 def test_every_level_takes_the_first_best_threshold(rows, min_child_weight, reg_alpha, subtracts):
     table = np.array(rows, float)
     matrix, pulls, every = table[:, :3], table[:, 3] + 1j * table[:, 4], np.arange(len(rows))

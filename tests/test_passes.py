@@ -143,3 +143,13 @@ def test_rare_features_are_counted_exactly_without_widening_the_table(monkeypatc
     monkeypatch.setattr(histograms, "RARE_ENTRIES_PER_SLICE", n_slice_entries)
     counted = histogram(binned, sample, nodes, nodes["feature"] < 0, PARAMS.rule, 9)
     assert list(zip(counted.keys, counted.sums)) == sorted(expected.items())
+
+
+def test_a_histogram_is_kept_only_if_its_nodes_children_will_be_searched():
+    values, bins, nodes = np.repeat([1.0, 2.0], 10), Bins({}), new_roots(range(3))
+    binned = bins.apply(sparse.SparseColumns(20, np.zeros(20, int), np.arange(20), values))
+    trees, rows = np.indices((3, 20)).reshape(2, -1)
+    rule = SplitRule(np.array([1, 2, 2]), 1, 1.0, seed=0, gamma=np.array([0, 0, 1000]))
+    counted = histogram(binned, Sample(rows, trees, values[rows] + 1j), nodes, np.ones(3, bool), rule, 1)
+    (_, splits), kept = Grove(0, nodes, rule, None, subtracts=True).choose([counted], None, bins)
+    assert splits["position"].tolist() == [0, 1] and kept.summed.node_sizes(3).tolist() == [0, 2, 0]
