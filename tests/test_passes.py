@@ -153,3 +153,17 @@ def test_a_histogram_is_kept_only_if_its_nodes_children_will_be_searched():
     counted = histogram(binned, Sample(rows, trees, values[rows] + 1j), nodes, np.ones(3, bool), rule, 1)
     (_, splits), kept = Grove(0, nodes, rule, None, subtracts=True).choose([counted], None, bins)
     assert splits["position"].tolist() == [0, 1] and kept.summed.node_sizes(3).tolist() == [0, 2, 0]
+
+
+def test_a_pass_finds_its_blocks_cached_ready_to_send(rows, monkeypatch):
+    pieces, levels = TrainingSet.pieces, []
+
+    def recording(blocks, *others):
+        levels.append(blocks.getStorageLevel())
+        return pieces(blocks, *others)
+
+    with TrainingSet(rows, ["id"]) as data:
+        data.bins([(0,)])
+        monkeypatch.setattr(data, "pieces", recording)
+        fit_one(data, BoostingParams(n_estimators=1))
+    assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
