@@ -1,7 +1,10 @@
 """What a pass over the training rows sends around, and that sending less changes no tree."""
 
 import pickle
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -167,3 +170,18 @@ def test_a_pass_finds_its_blocks_cached_ready_to_send(rows, monkeypatch):
         monkeypatch.setattr(data, "pieces", recording)
         fit_one(data, BoostingParams(n_estimators=1))
     assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
+
+
+def test_a_settled_worker_reuses_the_pages_of_its_last_task():
+    script = """
+import resource
+from slipcast.models.training_set import settle_worker
+settle_worker()
+for _ in range(3):
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    arrays = [bytearray(2**20) for _ in range(24)]
+    del arrays
+print((resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) * resource.getpagesize())
+"""
+    n_new_bytes = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=120)
+    assert int(n_new_bytes) < 2 * 2**20
