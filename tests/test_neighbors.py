@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slipcast.functions.kd_tree import NO_CHILD, KdTree
-from slipcast.operators import neighbor_hashing, neighbor_index
+from slipcast.operators import joins, neighbor_hashing, neighbor_index
 from slipcast.operators.neighbor_hashing import hashed_searches, nearest_found
 from slipcast.operators.neighbor_index import exact_searches
 from slipcast.operators.neighbor_tiles import N_AXES
@@ -15,7 +15,7 @@ from slipcast.operators.neighbors import as_points, nearest_neighbors, standard_
 from slipcast.operators.oversampling import smote
 from slipcast.plans import features_sql
 from slipcast.plans import sampling as jobs
-from slipcast.session import run_side_by_side
+from slipcast.session import run_side_by_side, session_settings
 from slipcast.sources.scratch import small_frame
 from tests.support import dense, feature_rows, run_sql
 
@@ -280,3 +280,13 @@ def test_balanced_releases_are_numbered_real_rows_first(spark, awkward_folder):
             base = exported[row[3:5]]
             expected = base + row.gap * (exported[row[5:7]] - base) if row.is_synthetic else base
             assert row[8:] == pytest.approx(expected)
+
+
+def test_many_rows_learn_the_sizes_of_their_few_cells_without_being_sampled_for_skew(spark, monkeypatch):
+    matrix, measure, calls = np.random.default_rng(0).random((2000, 2)) * 1e6, joins.hot_key_shares, []
+    monkeypatch.setattr(joins, "hot_key_shares", lambda keys: calls.append(1) or measure(keys))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = nearest_neighbors(feature_rows(spark, matrix), ["id"], 1, tile_rows=300).sort("id").collect()
+    expected = np.sort(np.linalg.norm(matrix[:, None] - matrix, axis=2))[:, 1]
+    assert [row.distance for row in found] == pytest.approx(expected)
+    assert not calls
