@@ -157,7 +157,7 @@ def stream_delay_risk(
     ends, ``batch_risk`` checks the table against one pass of the same model over the final issues.
     """
     output = output or scratch_folder(spark, "delay-risk")
-    tracker = Tracker.from_folder(spark, folder)
+    tracker = linking.resolving_links_once(Tracker.from_folder(spark, folder))
     model = DelayModel.load(spark, model_folder or stored_risk_model(spark, tracker, f"{output}/model"))
     if unkept := set(model.attributes) - set(linking.ISSUE_COLUMNS):
         raise ValueError(f"The model needs {', '.join(unkept)}, which this stream does not keep.")

@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from slipcast.operators import joins
+from slipcast.operators import joins, linking
 from slipcast.plans import changes, changes_sql, features_sql, linking_sql
 from slipcast.sources.keyed_table import KeyedTable
 from slipcast.sources.schemas import ISSUE, ISSUE_UPDATE, LINK, WORKLOG_ENTRY, SchemaError
@@ -127,6 +127,14 @@ def test_streamed_risks_equal_one_pass_over_the_final_issues(spark, tmp_path):
     assert len({row.delay_risk for row in rows}) > 1
 
 
+def test_the_risk_stream_resolves_the_links_once_for_fit_stream_and_final_pass(spark, awkward_folder, monkeypatch):
+    first_links, calls = linking.first_links, []
+    monkeypatch.setattr(linking, "first_links", lambda tracker: calls.append(1) or first_links(tracker))
+    rows = jobs.stream_delay_risk(spark, awkward_folder).collect()
+    assert rows and [row.delay_risk for row in rows] == pytest.approx([row.batch_risk for row in rows])
+    assert len(calls) == 1
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     for table, rows in awkward_tables().items():
         columns = {name: data_type for name, data_type in table.columns.items() if name != "timespent"}
