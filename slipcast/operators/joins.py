nest_children: hold a bounded number of ids in each task

Symptom: Tasks that count and gather child lists hold so many rows that they spill on large tables.
Evidence: All ids were copied into one tightly compressed table, so 17 tasks took 6.1 million rows and grouped them before the shuffle, with a relation name on every row; the largest held 101 MB on 0.10 GB of input.
Fix: Size tasks for rows rather than compressed bytes: read the ids from their own tables, count only children, number the relations, and deal rows out by their count before gathering lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 752 s, shuffle 0.87 -> 0.82 GB, spill 0.44 -> 0.00 GB, read 2.06 -> 1.55 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 906 -> 176 MB; at 6 GB of input CPU 3392 -> 2451 s, shuffle 5.31 -> 5.02 GB, spill 4.18 -> 0.00 GB, read 12.38 -> 9.26 GB, longest task 80 -> 6 s, peak JVM execution memory of a task 1107 -> 369 MB; with hot keys, at 1 GB of input CPU 775 -> 736 s, shuffle 0.91 -> 0.85 GB, spill 0.17 -> 0.00 GB, read 2.06 -> 1.60 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 906 -> 176 MB.

@@ -84,6 +84,11 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if _is_small(summary) else materialize(summary)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several passes. They are stored first if each pass would rerun a join or an aggregation."""
+    return rows if _is_scan(rows) else materialize(rows)
+
+
 def hot_key_shares(keys: DataFrame) -> dict[int, float]:
     """The values that hold over ``HOT_KEY_SHARE`` of a one-column frame, about 200 at most, with their shares."""
     n_rows = keys.count()

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipcast.functions.effort import total
-from slipcast.operators.joins import lookup, union_all
+from slipcast.operators.joins import lookup, rereadable, union_all, with_known_size
 from slipcast.operators.ranking import running_sums
+from slipcast.session import session_settings
 from slipcast.sources.schemas import ForeignKey
 from slipcast.sources.scratch import materialize
 from slipcast.sources.tracker import Tracker
 
 PAGE_SIZE = 1000
+# Spark sizes tasks by shuffled bytes, and rows of ids take over ten times as much in memory. So tasks are sized by rows
+# where the plan allows it, and elsewhere by about as many bytes as those rows take in a shuffle.
+MEMBERS_PER_TASK = 400_000
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 
 
 def attach_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
@@ -30,31 +36,45 @@ def child_pages(relations: Mapping[str, tuple[DataFrame, DataFrame]], page_size:
     one empty page.
     """
     family = ["relation", "parent_id"]
-    parents = union_all(ids.select(F.lit(name), "*").toDF(*family) for name, (ids, _) in relations.items())
-    children = union_all(
-        pairs.dropna().select(F.lit(name), "*").toDF(*family, "child_id") for name, (_, pairs) in relations.items()
-    )
+    # Relations go by number until the end: in a task's memory, a name takes more room than both ids of a row.
+    numbered = list(enumerate(relations.values()))
+    parents = union_all(ids.select(F.lit(n), "*").toDF(*family) for n, (ids, _) in numbered)
+    with session_settings(parents.sparkSession, SMALL_TASKS):
+        # Children are read where they lie. Stored apart, their ids would pack millions of rows into every task.
+        children = union_all(
+            rereadable(pairs).dropna().select(F.lit(n), "*").toDF(*family, "child_id") for n, (_, pairs) in numbered
+        )
+        large = materialize(children.groupBy(*family).count().where(F.col("count") > page_size).select(*family))
     # A parent joins its own family as a null child.
-    members = materialize(union_all([children, parents]))
-    sizes = [F.count("child_id").alias("n_children"), F.bool_or(F.isnull("child_id")).alias("has_parent")]
-    large = materialize(members.groupBy(*family).agg(*sizes).where(F.col("n_children") > page_size))
+    members, is_parent = union_all([children, parents]), F.isnull("child_id")
+    marked = lookup(members, large.withColumn("is_large", F.lit(True)), family, "left", spread_by="child_id")
     child_ids = F.sort_array(F.collect_list("child_id")).alias("child_ids")
 
     # Nearly all lists fit in one page and need no sorting across tasks.
     single_pages = (
-        lookup(members, large, family, "anti", spread_by="child_id")
+        marked.where(F.isnull("is_large"))
+        .repartition(_n_tasks(members), *family)
         .groupBy(*family)
-        .agg(*sizes, child_ids)
+        .agg(F.count("child_id").alias("n_children"), F.bool_or(is_parent).alias("has_parent"), child_ids)
         .where("has_parent")
         .select(*family, F.lit(0).alias("page_no"), "n_children", "child_ids")
     )
-    crowded = lookup(members.dropna(), large.where("has_parent"), family, "semi", spread_by="child_id")
+    crowds = materialize(marked.where("is_large").drop("is_large"))
+    with_parent = with_known_size(crowds.where(is_parent).select(*family))
+    crowded = lookup(crowds.where(~is_parent), with_parent, family, "semi", spread_by="child_id")
     more_pages = (
         running_sums(crowded.withColumn("children", F.lit(1)), family, ["child_id"], ["children"])
-        .groupBy(*family, F.expr(f"int((running_children - 1) div {page_size})").alias("page_no"))
+        .withColumn("page_no", F.expr(f"int((running_children - 1) div {page_size})"))
+        .repartition(_n_tasks(crowds), *family, "page_no")
+        .groupBy(*family, "page_no")
         .agg(F.max("total_children").alias("n_children"), child_ids)
     )
-    return single_pages.unionByName(more_pages)
+    return single_pages.unionByName(more_pages).withColumn("relation", F.lit(list(relations))[F.col("relation")])
+
+
+def _n_tasks(members: DataFrame) -> int:
+    """How many tasks share the ``members``. They are dealt out first, as gathering lists holds all of a task's rows."""
+    return max(math.ceil(members.count() / MEMBERS_PER_TASK), members.sparkSession.sparkContext.defaultParallelism)
 
 
 def audit_foreign_key(tracker: Tracker, foreign_key: ForeignKey) -> DataFrame:
